@@ -17,8 +17,8 @@ from stipend.sources.scratch import materialize
 # Every trait has only a few values, so persons fall into a bounded number of like cases.
 TRAITS = ["amount_band", "amount_trend", "record", "timing", "moved", "state"]
 
-# How strongly rare trait values are pulled towards no effect, in units of observations.
-PRIOR_STRENGTH = 5.0
+# Keeps the effect of a rare trait value finite.
+RIDGE_PENALTY = 0.01
 
 
 def _amount_band(amount: Column) -> Column:
@@ -83,15 +83,13 @@ def train_exit_model(histories: DataFrame) -> PipelineModel:
     # One imagined stay and one imagined exit keep the odds finite on a one-sided history.
     imagined = histories.sparkSession.range(2, numPartitions=1).toDF("label")
     cases = observed.unionByName(imagined.withColumn("weight", F.lit(1)), allowMissingColumns=True)
-    cases = materialize(cases)
-    observations = cases.agg(F.sum("weight")).first()[0]
     encoder = FeatureHasher(
         inputCols=TRAITS, categoricalCols=TRAITS, outputCol="features", numFeatures=2**14
     )
-    regression = LogisticRegression(
-        weightCol="weight", regParam=PRIOR_STRENGTH / observations, standardization=False, tol=1e-5
-    )
-    return Pipeline(stages=[encoder, regression]).fit(cases)
+    regression = LogisticRegression(weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-5)
+    # A fixed order of summation makes the fit repeatable.
+    in_order = materialize(cases.sortWithinPartitions(*TRAITS, "label"))
+    return Pipeline(stages=[encoder, regression]).fit(in_order)
 
 
 def score_exits(model: PipelineModel, histories: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stipend.functions.periods import month_start
 from stipend.operators.graph import connected_components, follow_links
-from stipend.operators.joins import as_lookup
+from stipend.operators.joins import as_lookup, broadcast_if_small
+from stipend.sources.scratch import materialize
 
 
 def resolve_id_chains(changes: DataFrame) -> DataFrame:
@@ -53,9 +54,9 @@ def link_person_records(persons: DataFrame, changes: DataFrame, payments: DataFr
     linked = connected_components(edges).select(
         F.explode(F.array("node", "component")).alias("person_id"), "component"
     )
-    members = as_lookup(linked.distinct().join(persons.select("person_id"), "person_id"))
+    members = materialize(linked.distinct().join(persons.select("person_id"), "person_id"))
     double_paid = (
-        payments.join(members, "person_id")
+        payments.join(broadcast_if_small(members), "person_id")
         .groupBy("component", month_start("reference_month").alias("month"))
         .agg((F.min("person_id") != F.max("person_id")).alias("several"))
         .where("several")

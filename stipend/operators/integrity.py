@@ -99,16 +99,8 @@ def key_faults(primary: Mapping[str, DataFrame], foreign: Mapping[str, DataFrame
 
 def require_sound_keys(municipalities: DataFrame, persons: DataFrame, payments: DataFrame) -> None:
     """Raise `IntegrityError` unless the three primary keys and both foreign keys hold."""
-    require_no_key_faults(
-        {"municipality_id": municipalities, "person_id": persons, "payment_id": payments},
-        {"municipality_id": payments, "person_id": payments},
-    )
-
-
-def require_no_key_faults(
-    primary: Mapping[str, DataFrame], foreign: Mapping[str, DataFrame]
-) -> None:
-    """Raise `IntegrityError` if `key_faults` finds any."""
+    primary = {"municipality_id": municipalities, "person_id": persons, "payment_id": payments}
+    foreign = {"municipality_id": payments, "person_id": payments}
     found = [
         f"{row.key} has {row[kind]} {kind}"
         for row in key_faults(primary, foreign).collect()

@@ -38,12 +38,12 @@ def judge_deletes(
     )
 
 
-def keys_named_by(changes: DataFrame, key: str) -> DataFrame:
+def _keys_named_by(changes: DataFrame, key: str) -> DataFrame:
     """The old and the new ids of changes, together in the column `key`."""
     return changes.select(F.explode(F.array(f"old_{key}", f"new_{key}")).alias(key))
 
 
-def with_facts_of_both_ids(changes: DataFrame, facts: DataFrame, key: str) -> DataFrame:
+def _with_facts_of_both_ids(changes: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Add the row of `facts` for a change's old and new id, as the structs `old` and `new`."""
     lookup = as_lookup(facts)
     for side in ("old", "new"):
@@ -65,7 +65,7 @@ def judge_key_changes(requested: DataFrame, parent: DataFrame, key: str) -> Data
         key,
         as_old=changes.withColumnRenamed(old, key),
         as_new=changes.withColumnRenamed(new, key),
-        stored=narrowed(parent, keys_named_by(requested, key), key),
+        stored=narrowed(parent, _keys_named_by(requested, key), key),
     ).where(F.col("as_old") + F.col("as_new") > 0)
     outcome = (
         F.when(F.col("old.stored") == 0, "unknown")
@@ -73,10 +73,31 @@ def judge_key_changes(requested: DataFrame, parent: DataFrame, key: str) -> Data
         .when((F.col("new.stored") > 0) | (F.col("new.as_new") > 1), "collision")
         .otherwise(APPLIED)
     )
-    return with_facts_of_both_ids(changes, usage, key).select(old, new, outcome.alias("outcome"))
+    return _with_facts_of_both_ids(changes, usage, key).select(old, new, outcome.alias("outcome"))
 
 
 def recode(rows: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     """Replace `key` by `new_<key>` in the rows that `mapping`, which has both columns, names."""
     recoded = rows.join(mapping, key, "left").withColumn(key, F.coalesce(f"new_{key}", key))
     return recoded.select(rows.columns)
+
+
+def effects_of_changes(
+    verdicts: DataFrame, parent: DataFrame, payments: DataFrame, key: str
+) -> DataFrame:
+    """Look up each judged change in the tables as they are afterwards.
+
+    Adds `payments_old` and `payments_new`, the payments that carry either id, and `botched`: true
+    for an applied change that left payments behind or whose new id is not stored exactly once.
+    """
+    named = _keys_named_by(verdicts, key)
+    usage = count_by_key(
+        key, named=named, stored=narrowed(parent, named, key), payments=narrowed(payments, named, key)
+    ).where(F.col("named") > 0)
+    unsound = (F.col("old.payments") > 0) | (F.col("new.stored") != 1)
+    return _with_facts_of_both_ids(verdicts, usage, key).select(
+        *verdicts.columns,
+        F.col("old.payments").alias("payments_old"),
+        F.col("new.payments").alias("payments_new"),
+        ((F.col("outcome") == APPLIED) & unsound).alias("botched"),
+    )

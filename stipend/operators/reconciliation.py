@@ -4,10 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stipend.functions.money import total
-from stipend.functions.parsing import parse_id
+from stipend.functions.parsing import parse_date, parse_id
+from stipend.functions.periods import month_start
+from stipend.operators.integrity import domain_violations
 from stipend.operators.joins import count_by_key
-from stipend.operators.staging import build_payments
-from stipend.schema import MUNICIPALITIES, PAYMENT_VALUES, PERSONS
+from stipend.operators.staging import build_payments, staging_rules
+from stipend.schema import MUNICIPALITIES, PAYMENT_VALUES, PERSONS, STAGING
+
+
+def extract_quality(staging: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Per payroll month, column and broken rule: the number of offending values and one example.
+
+    `delivery_month` is null for rows without a valid payroll month.
+    """
+    name = F.col("column_name")
+    value = F.coalesce(*(F.when(name == column, F.col(column)) for column in STAGING.names))
+    delivery = month_start(parse_date(F.col("payroll_month"), date_format))
+    return (
+        domain_violations(staging, staging_rules(date_format))
+        .groupBy(delivery.alias("delivery_month"), "column_name", "rule")
+        .agg(F.count("*").alias("violations"), F.min(value).alias("example"))
+    )
 
 
 def attribute_conflicts(staging: DataFrame) -> DataFrame:

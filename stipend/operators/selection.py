@@ -1,10 +1,11 @@
 """Choosing payments by year and by place in ways that let the scan skip data."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stipend.functions.money import total
-from stipend.functions.periods import in_year
 from stipend.operators.joins import broadcast_if_small
 
 MAX_PUSHED_IDS = 1_000
@@ -17,14 +18,20 @@ def reference_year(payments: DataFrame) -> Column:
     return F.year("reference_month")
 
 
-def owed_in(payments: DataFrame, year: int) -> DataFrame:
-    """The payments owed for a month of `year`, whenever they were paid.
+def owed_between(payments: DataFrame, first: date, last: date) -> DataFrame:
+    """The payments owed for the calendar months from that of `first` to that of `last`.
 
     Payments read from a warehouse carry its partition column, and other years are not opened.
     """
     if "reference_year" in payments.columns:
-        payments = payments.where(F.col("reference_year") == year)
-    return payments.where(in_year("reference_month", year))
+        payments = payments.where(F.col("reference_year").between(first.year, last.year))
+    days = (first.replace(day=1), F.last_day(F.lit(last)))
+    return payments.where(F.col("reference_month").between(*days))
+
+
+def owed_in(payments: DataFrame, year: int) -> DataFrame:
+    """The payments owed for a month of `year`, whenever they were paid."""
+    return owed_between(payments, date(year, 1, 1), date(year, 12, 1))
 
 
 def located(payments: DataFrame, municipalities: DataFrame) -> DataFrame:

@@ -97,10 +97,16 @@ def distinct_persons(rows: DataFrame) -> DataFrame:
     return first_per_key(rows.select(PERSONS.names), "person_id")
 
 
+def _evaluated_once(rows: DataFrame, values: dict[str, Column], *kept: str) -> DataFrame:
+    """Select costly `values` through a generator, so that a later filter cannot repeat them."""
+    as_row = F.struct(*(value.alias(name) for name, value in values.items()))
+    return rows.select(F.inline(F.array(as_row)), *kept)
+
+
 def _usable(staging: DataFrame, key: str, *texts: str) -> DataFrame:
     """The rows whose `key` converts and whose `texts` are valid, with the key converted."""
     sound = staging.where(F.coalesce(*map(text_rule, texts)).isNull())
-    return sound.withColumn(key, parse_id(F.col(key))).where(F.col(key).isNotNull())
+    return _evaluated_once(sound, {key: parse_id(F.col(key))}, *texts).dropna(subset=key)
 
 
 def extract_municipalities(staging: DataFrame) -> DataFrame:
@@ -115,7 +121,7 @@ def extract_persons(staging: DataFrame) -> DataFrame:
 
 def build_payments(staging: DataFrame, date_format: str | None = None) -> DataFrame:
     """A typed payment for each row whose two months, two ids and amount convert, repeats kept."""
-    return staging.withColumns(_conversions(date_format)).select(*PAYMENT_VALUES).dropna()
+    return _evaluated_once(staging, _conversions(date_format)).dropna()
 
 
 def unconvertible_payments(staging: DataFrame, date_format: str | None = None) -> DataFrame:

@@ -7,10 +7,17 @@ database statement: a single refusal raises `IntegrityError` and nothing changes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stipend.operators.identities import resolve_id_chains
 from stipend.operators.inserts import INSERTED, absent_rows, usable_persons
-from stipend.operators.integrity import require_no_key_faults
 from stipend.operators.joins import as_lookup, narrowed
-from stipend.operators.key_changes import APPLIED, DELETED, judge_deletes, judge_key_changes, recode
+from stipend.operators.key_changes import (
+    APPLIED,
+    DELETED,
+    effects_of_changes,
+    judge_deletes,
+    judge_key_changes,
+    recode,
+)
 from stipend.plans import steps
 from stipend.schema import PAYMENTS, PRIMARY_KEY
 from stipend.session import side_by_side
@@ -39,17 +46,12 @@ def append_rows(
     payment, the new `payment_id`.
     """
     with warehouse.change() as draft:
-        of_persons = steps.insert_persons(draft, persons)
-        judged = materialize(steps.judged_payments(draft, payments))
-        of_payments = steps.insert_payments(draft, judged)
-        outcomes = (
-            of_persons.withColumn("target", F.lit("persons"))
-            .unionByName(of_payments.withColumn("target", F.lit("payments")), True)
-            .select("target", "outcome", *PAYMENTS.names)
-        )
+        of_persons = steps.insert_persons(draft, persons).withColumn("target", F.lit("persons"))
+        of_payments = steps.insert_payments(draft, payments).withColumn("target", F.lit("payments"))
+        outcomes = of_persons.unionByName(of_payments, allowMissingColumns=True)
         if strict:
             steps.require_none(outcomes.where(F.col("outcome") != INSERTED), "refused rows")
-    return outcomes
+    return outcomes.select("target", "outcome", *PAYMENTS.names)
 
 
 def delete_restrict(
@@ -85,7 +87,8 @@ def update_cascade(
 ) -> DataFrame:
     """Change ids of persons or municipalities, in their payments and the counter's record too.
 
-    Returns `judge_key_changes`. Refused changes are also kept in `refused_<key>_changes`.
+    Returns `judge_key_changes` with the number of payments that carry the old and the new id
+    afterwards. Refused changes are also kept, in the table `refused_<key>_changes`.
     """
     key = PRIMARY_KEY[table]
     verdicts = materialize(judge_key_changes(changes, warehouse.read(table), key))
@@ -111,5 +114,22 @@ def update_cascade(
             lambda: renumber(steps.COUNTED_PAIRS),
             lambda: steps.quarantine(draft, f"refused_{key}_changes", refused),
         )
-        require_no_key_faults({key: draft.read(table)}, {key: draft.read("payments")})
-    return verdicts
+        effects = materialize(
+            effects_of_changes(verdicts, draft.read(table), draft.read("payments"), key)
+        )
+        steps.require_none(effects.where("botched"), "changes that would break a key")
+    return effects.drop("botched")
+
+
+def cascade_id_chains(warehouse: Warehouse, changes: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Work off a backlog of successive person id changes in one `update_cascade`.
+
+    Each stored person goes straight to the id that their chain ends in. Loops are left alone.
+    """
+    shortcuts = (
+        resolve_id_chains(changes)
+        .where(~F.col("in_loop"))
+        .join(warehouse.read("persons"), F.col("old_person_id") == F.col("person_id"), "left_semi")
+        .withColumnRenamed("final_person_id", "new_person_id")
+    )
+    return update_cascade(warehouse, "persons", materialize(shortcuts), strict=strict)

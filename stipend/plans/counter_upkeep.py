@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stipend.operators import counters
 from stipend.operators.counters import COUNTER
 from stipend.operators.inserts import INSERTED
-from stipend.operators.joins import union_all
 from stipend.plans import steps
 from stipend.schema import NEW_PAYMENTS, PAYMENTS
 from stipend.sources.scratch import materialize, scratch_table
 from stipend.sources.tables import empty_table
 from stipend.sources.warehouse import Warehouse
 
+_BATCH_LOG = """
+    week_start DATE, municipality_id BIGINT, payment_id BIGINT,
+    count_before BIGINT, count_after BIGINT
+"""
+
 
 def add_counter(warehouse: Warehouse, *, backfill: bool = True, keep_current: bool = False) -> None:
     """Give every municipality a counter: its distinct persons so far or, without `backfill`, 0.
@@ -85,29 +90,28 @@ def insert_weekly(warehouse: Warehouse, persons: DataFrame, payments: DataFrame)
     with warehouse.change() as draft:
         steps.insert_persons(draft, persons)
     judged = steps.judged_payments(warehouse, payments, required=NEW_PAYMENTS.names)
-    accepted = F.col("outcome") == INSERTED
-    week = F.when(accepted, F.trunc(F.to_date("entered_at"), "week"))
-    with scratch_table(judged.withColumn("week", week), "week") as batches:
-        weeks = sorted(row.week for row in batches.select("week").dropna().distinct().collect())
-        # Refused rows belong to no week. They go first, as a batch that inserts nothing.
-        readings = []
-        for week_start in (F.lit(monday).cast("date") for monday in [None, *weeks]):
-            batch = batches.where(F.col("week").eqNullSafe(week_start)).drop("week")
-            reading = _insert_between_readings(warehouse, batch)
-            readings.append(reading.select(week_start.alias("week_start"), "*"))
-    return union_all(readings)
-
-
-def _insert_between_readings(warehouse: Warehouse, judged: DataFrame) -> DataFrame:
-    before = _reading(warehouse, "count_before")
-    with warehouse.change() as draft:
-        written = steps.insert_payments(draft, judged)
+    monday = F.when(F.col("outcome") == INSERTED, F.trunc(F.to_date("entered_at"), "week"))
+    log = empty_table(warehouse.spark, StructType.fromDDL(_BATCH_LOG))
+    with scratch_table(judged.withColumn("week", monday), "week") as batches:
+        with warehouse.change() as draft:
+            refused = batches.where(F.isnull("week")).drop("week")
+            steps.quarantine(draft, steps.REFUSED_PAYMENTS, refused)
+        for (week,) in sorted(batches.select("week").dropna().distinct().collect()):
+            before = _reading(warehouse, "count_before")
+            with warehouse.change() as draft:
+                added = steps.append_and_count(draft, batches.where(F.col("week") == week))
+            after = _reading(warehouse, "count_after")
+            for entries in (before, added.select("municipality_id", "payment_id"), after):
+                dated = entries.withColumn("week_start", F.lit(week))
+                log = log.unionByName(dated, allowMissingColumns=True)
     return (
-        written.where(F.col("payment_id").isNotNull())
-        .groupBy("municipality_id")
-        .agg(F.count("*").alias("inserted_payments"))
-        .join(before, "municipality_id")
-        .join(_reading(warehouse, "count_after"), "municipality_id")
+        log.groupBy("week_start", "municipality_id")
+        .agg(
+            F.count("payment_id").alias("inserted_payments"),
+            F.max("count_before").alias("count_before"),
+            F.max("count_after").alias("count_after"),
+        )
+        .where(F.col("inserted_payments") > 0)
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from stipend import defaults
-from stipend.models import clusters, exits, forecast
+from stipend.models import anomalies, clusters, exits, forecast
 from stipend.sources.scratch import scratch_table
 from stipend.sources.warehouse import Warehouse
 
@@ -51,3 +51,11 @@ def cluster_municipalities(warehouse: Warehouse, year: int = defaults.YEAR) -> D
         members = draft.replace("municipality_clusters", clusters.cluster_municipalities(features))
         draft.replace("cluster_profiles", clusters.cluster_profiles(members))
     return members
+
+
+def score_anomalies(warehouse: Warehouse) -> DataFrame:
+    """Publish and return `anomaly_scores`, which has a row for every payment."""
+    scores = anomalies.payment_anomaly_scores(
+        warehouse.read("payments"), warehouse.read("municipalities")
+    )
+    return warehouse.replace("anomaly_scores", scores)

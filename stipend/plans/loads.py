@@ -2,9 +2,11 @@
 
 Every load parses its extract once, into a scratch table that is gone when the load ends. The
 extract is any DataFrame with the nine staging columns, such as that of `read_extract_files`.
+Invalid rows are quarantined with a reason or, with `strict`, make the load fail and change nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +15,12 @@ from pyspark.sql import functions as F
 from stipend import schema
 from stipend.functions.money import total
 from stipend.functions.periods import month_start
-from stipend.operators.joins import as_lookup
+from stipend.operators.joins import as_lookup, broadcast_if_small
 from stipend.operators.staging import check_staging
 from stipend.plans import steps
 from stipend.session import side_by_side
 from stipend.sources.extract_files import read_extract_files
-from stipend.sources.scratch import scratch_table
+from stipend.sources.scratch import materialize, scratch_table
 from stipend.sources.warehouse import Draft, Snapshot, Warehouse
 
 STAGING = "staging_payments"
@@ -46,16 +48,23 @@ def import_extract_files(
     return staged.unionByName(set_aside, allowMissingColumns=True)
 
 
+@contextmanager
+def _checked(staging: DataFrame, date_format: str | None, strict: bool) -> Iterator[DataFrame]:
+    with scratch_table(check_staging(staging, date_format)) as checked:
+        if strict:
+            _require_all_valid(checked)
+        yield checked
+
+
+def _require_all_valid(checked: DataFrame) -> None:
+    steps.require_none(checked.where(~F.col("valid")), "invalid rows in the extract")
+
+
 def load_into(
     draft: Draft, staging: DataFrame, *, date_format: str | None = None, strict: bool = False
 ) -> None:
-    """Check an extract and add it to a draft.
-
-    Invalid rows are quarantined or, with `strict`, fail the whole load.
-    """
-    with scratch_table(check_staging(staging, date_format)) as checked:
-        if strict:
-            steps.require_none(checked.where(~F.col("valid")), "invalid rows in the extract")
+    """Check an extract and add it to a draft."""
+    with _checked(staging, date_format, strict) as checked:
         steps.insert_extract(draft, checked)
 
 
@@ -93,14 +102,19 @@ def load_increment(
 
 
 def merge_republished_extract(
-    warehouse: Warehouse, staging: DataFrame, *, date_format: str | None = None
+    warehouse: Warehouse,
+    staging: DataFrame,
+    *,
+    date_format: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Load an extract whose payments replace those stored for the same person and two months.
 
     Returns all payments afterwards, with `from_extract` true for the inserted ones.
     """
     slot = ["person_id", "payroll_month", "reference_month"]
-    with warehouse.change() as draft, scratch_table(check_staging(staging, date_format)) as checked:
+    with warehouse.change() as draft, _checked(staging, date_format, strict) as checked:
+        steps.create_missing_tables(draft)
         # Noted before any payment is removed, so that no replaced id is handed out again.
         last_stored_id = draft.marks[steps.LAST_PAYMENT_ID] = steps.last_payment_id(draft)
         republished = as_lookup(steps.valid_payments(checked).select(slot).distinct())
@@ -128,13 +142,13 @@ def load_months_strict(
         return rows.withColumn("delivery", F.struct(month_start("payroll_month").alias("month")))
 
     with warehouse.change() as draft, scratch_table(check_staging(staging, date_format)) as checked:
-        deliveries = as_lookup(
+        deliveries = materialize(
             by_delivery(checked)
             .groupBy("delivery")
             .agg(F.count("*").alias("total_rows"), F.count_if(~F.col("valid")).alias("invalid_rows"))
             .withColumn("accepted", F.col("invalid_rows") == 0)
         )
-        rows = by_delivery(checked).join(deliveries, "delivery")
+        rows = by_delivery(checked).join(broadcast_if_small(deliveries), "delivery")
         added = steps.insert_extract(draft, rows.where(F.col("accepted") | ~F.col("valid")))
     loaded = (
         by_delivery(added)
@@ -163,6 +177,7 @@ def load_by_month(
     staging: DataFrame,
     *,
     date_format: str | None = None,
+    strict: bool = False,
     before_publishing: Callable[[MonthProgress], None] | None = None,
 ) -> list[str]:
     """Load the payroll months that are not loaded yet, oldest first, and return them.
@@ -182,6 +197,8 @@ def load_by_month(
         .where(~F.col("payroll").isin(warehouse.marks[LOADED_MONTHS]))
     )
     with scratch_table(unloaded, "payroll") as checked:
+        if strict:
+            _require_all_valid(checked)
         months = sorted(row.payroll for row in checked.select("payroll").distinct().collect())
         for position, month in enumerate(months, start=1):
             with warehouse.change() as draft:

@@ -127,9 +127,3 @@ def files_to_reports(
     warehouse = Warehouse(spark, f"{output_folder}/tables")
     load_star(warehouse, extract, date_format=date_format)
     return publish_reports(spark, warehouse.root, f"{output_folder}/reports", parameters)
-
-
-def publish_table(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Replace a single table and return it as written."""
-    with warehouse.change() as draft:
-        return draft.replace(table, rows)

@@ -129,17 +129,27 @@ def judged_payments(
     return judge_payments(offered, tables.read("persons"), tables.read("municipalities"), required)
 
 
-def insert_payments(draft: Draft, judged: DataFrame) -> DataFrame:
-    """Store the accepted rows of stored `judged_payments` and quarantine the others.
+def append_and_count(draft: Draft, payments: DataFrame) -> DataFrame:
+    """`append_payments` together with the counter update that it calls for."""
+    added, _ = side_by_side(
+        draft.spark,
+        lambda: append_payments(draft, payments),
+        lambda: count_first_payments(draft, payments),
+    )
+    return added
+
+
+def insert_payments(draft: Draft, offered: DataFrame) -> DataFrame:
+    """Store the offered payments that break no rule and quarantine the others.
 
     Returns every row as written, with its `outcome` and, if inserted, its `payment_id`.
     """
-    accepted = judged.where(F.col("outcome") == INSERTED)
-    added, refused, _ = side_by_side(
+    judged = materialize(judged_payments(draft, offered))
+    accepted = F.col("outcome") == INSERTED
+    added, refused = side_by_side(
         draft.spark,
-        lambda: append_payments(draft, accepted),
-        lambda: quarantine(draft, REFUSED_PAYMENTS, judged.where(F.col("outcome") != INSERTED)),
-        lambda: count_first_payments(draft, accepted),
+        lambda: append_and_count(draft, judged.where(accepted)),
+        lambda: quarantine(draft, REFUSED_PAYMENTS, judged.where(~accepted)),
     )
     return _outcomes(added, refused)
 

@@ -65,8 +65,7 @@ def update_cascade_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Renumber persons and their payments, and give each change's outcome and effect."""
     warehouse = trial_warehouse(spark, data_dir, *STAR)
     requested = read_table(spark, data_dir, "person_id_changes")
-    verdicts = changes.update_cascade(warehouse, "persons", requested)
-    return load_summaries.payments_after_changes(verdicts, warehouse.read("payments"), "person_id")
+    return changes.update_cascade(warehouse, "persons", requested)
 
 
 def update_cascade_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +81,12 @@ def resolve_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_id_chains(read_table(spark, data_dir, "person_id_changes"))
 
 
+def cascade_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move each person straight to the end of their chain of id changes, payments included."""
+    warehouse = trial_warehouse(spark, data_dir, *STAR)
+    return changes.cascade_id_chains(warehouse, read_table(spark, data_dir, "person_id_changes"))
+
+
 def link_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored persons who are probably one human, and the months paid under several of their ids."""
     tables = read_tables(spark, data_dir, "persons", "person_id_changes", "payments")

@@ -37,6 +37,12 @@ def median_from_counter(spark: SparkSession, data_dir: str) -> DataFrame:
     return headcounts.median_from_counter(add_counter(spark, data_dir))
 
 
+def median_counter_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each state's median from the counter lies from the recounted one, and why."""
+    payments = read_table(spark, data_dir, "payments")
+    return headcounts.median_counter_gap(payments, add_counter(spark, data_dir))
+
+
 def count_new_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counters that start at 0 and rise where each new person is first paid."""
     warehouse = _with_counter(spark, data_dir, backfill=False)

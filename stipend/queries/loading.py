@@ -22,6 +22,11 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.domain_violations(_extract(spark, data_dir), staging.staging_rules())
 
 
+def extract_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each monthly delivery breaks each rule, to send back to its publisher."""
+    return reconciliation.extract_quality(_extract(spark, data_dir))
+
+
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that the extract gives several names, states or tax ids."""
     return reconciliation.attribute_conflicts(_extract(spark, data_dir))

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stipend import defaults
-from stipend.plans.publishing import control_totals, publish_reports, publish_table
+from stipend.plans.publishing import control_totals, publish_reports
 from stipend.queries import trial_warehouse
 from stipend.reports import (
     amounts,
     audits,
     concentration,
     estimates,
+    flows,
     headcounts,
     histories,
     profiles,
@@ -100,13 +101,13 @@ def municipality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def municipality_profiles_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summary of every municipality and year."""
     summaries = profiles.municipality_profiles_all(*_with_places(spark, data_dir))
-    return publish_table(trial_warehouse(spark), "municipality_profiles", summaries)
+    return trial_warehouse(spark).replace("municipality_profiles", summaries)
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish money and exact beneficiaries for every area and period."""
     cells = profiles.spend_rollup(*_with_places(spark, data_dir))
-    return publish_table(trial_warehouse(spark), "spend_rollup", cells)
+    return trial_warehouse(spark).replace("spend_rollup", cells)
 
 
 def beneficiary_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,12 +132,22 @@ def city_trends_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beneficiary_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's monthly entries, exits and moves."""
-    return headcounts.beneficiary_flows(*_with_places(spark, data_dir))
+    return flows.beneficiary_flows(*_with_places(spark, data_dir))
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's newcomers a state still pays in the months that follow."""
+    return flows.cohort_retention(*_with_places(spark, data_dir))
+
+
+def spend_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's monthly change in money, split into newcomers, leavers, raises and cuts."""
+    return flows.spend_change_breakdown(*_with_places(spark, data_dir))
 
 
 def municipality_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beneficiaries' moves from one municipality to another."""
-    return headcounts.municipality_moves(read_table(spark, data_dir, "payments"))
+    return flows.municipality_moves(read_table(spark, data_dir, "payments"))
 
 
 def municipality_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +183,12 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_beneficiary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per municipality and month, and estimate every area and period from them."""
     sketches = estimates.municipality_sketches(*_with_places(spark, data_dir))
-    stored = publish_table(trial_warehouse(spark), "municipality_sketches", sketches)
+    stored = trial_warehouse(spark).replace("municipality_sketches", sketches)
     return estimates.approx_beneficiary_rollup(stored)
 
 
 def approx_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per state and month, and estimate month-to-month retention from them."""
     sketches = estimates.state_sketches(*_with_places(spark, data_dir))
-    stored = publish_table(trial_warehouse(spark), "state_sketches", sketches)
+    stored = trial_warehouse(spark).replace("state_sketches", sketches)
     return estimates.approx_retention(stored)

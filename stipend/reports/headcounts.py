@@ -1,4 +1,4 @@
-"""How many beneficiaries there are, and how that number moves between months and places."""
+"""How many beneficiaries the municipalities and states have, and how that number changes."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stipend import defaults
-from stipend.functions.bits import bit_set, has_bit
-from stipend.functions.money import nearest_quotient, rounded_percent, total, widened
-from stipend.functions.periods import month_number, month_start
-from stipend.operators.selection import located, owed_in, paid_in
+from stipend.functions.money import nearest_quotient, rounded_percent, widened
+from stipend.functions.periods import month_start
+from stipend.operators.selection import located, owed_between, owed_in, paid_in
 
 
 def _monthly_persons(payments: DataFrame, *area: str) -> DataFrame:
@@ -97,8 +96,9 @@ def beneficiary_change(
 ) -> DataFrame:
     """Per state, the persons paid for two exact reference dates, largest gain first."""
     day = F.col("reference_month")
+    on_either = owed_between(payments, *sorted([start, end])).where(day.isin(start, end))
     return (
-        located(payments.where(day.isin(start, end)), municipalities)
+        located(on_either, municipalities)
         .groupBy("state", "person_id")
         .agg(F.bool_or(day == start).alias("at_start"), F.bool_or(day == end).alias("at_end"))
         .groupBy("state")
@@ -158,75 +158,26 @@ def counter_lookup(municipalities: DataFrame, municipality_id: int) -> DataFrame
     return place.select("municipality_name", "beneficiary_count")
 
 
-def beneficiary_flows(
+def median_counter_gap(
     payments: DataFrame,
     municipalities: DataFrame,
     *,
-    start: date = defaults.FIRST_MONTH,
-    end: date = defaults.LAST_MONTH,
+    exclude_states: Sequence[str] = defaults.STATES_WITHOUT_MEDIAN,
 ) -> DataFrame:
-    """Explain each state's monthly change in persons by entries, exits and moves between states.
+    """Per state, how far the quick median from the counter lies from the recounted one.
 
-    Covers the months after that of `start`, up to that of `end`: at most 63 of them.
+    Even a correct counter leaves a gap, so its two causes are counted too: `unpaid`
+    municipalities, and `namesakes` beyond the first of each name.
     """
-    span = (end.year - start.year) * 12 + end.month - start.month
-    if not 1 <= span <= 63:
-        raise ValueError(f"end must lie 1 to 63 months after start, not {span}")
-    first_day = F.lit(start.replace(day=1))
-    in_period = payments.where(F.col("reference_month").between(first_day, F.last_day(F.lit(end))))
-    # Persons with the same paid months, in the state and anywhere, flow alike and are merged
-    # before the months are spelled out.
-    patterns = (
-        located(in_period, municipalities)
-        .groupBy("person_id", "state")
-        .agg(bit_set(month_number("reference_month") - month_number(first_day)).alias("here"))
-        .withColumn("anywhere", F.bit_or("here").over(Window.partitionBy("person_id")))
-        .groupBy("state", "here", "anywhere")
-        .agg(F.count("*").alias("persons"))
+    causes = municipalities.groupBy("state").agg(
+        F.count_if(F.col("beneficiary_count") == 0).alias("unpaid"),
+        (F.count("*") - F.count_distinct("municipality_name")).alias("namesakes"),
     )
-    step = F.col("step")
-    here_now, here_before = has_bit("here", step), has_bit("here", step - 1)
-    paid_now, paid_before = has_bit("anywhere", step), has_bit("anywhere", step - 1)
-
-    def persons(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("persons")).otherwise(0))
-
+    quick = median_from_counter(municipalities, exclude_states=exclude_states)
+    recounted = median_beneficiaries(payments, municipalities, exclude_states=exclude_states)
     return (
-        patterns.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(span))))
-        .where(here_now | here_before)
-        .groupBy("state", F.add_months(first_day, step).alias("month"))
-        .agg(
-            persons(here_now & here_before).alias("stayed"),
-            persons(here_now & ~paid_before).alias("entered"),
-            persons(here_now & ~here_before & paid_before).alias("moved_in"),
-            persons(here_before & ~paid_now).alias("exited"),
-            persons(here_before & ~here_now & paid_now).alias("moved_out"),
-            (persons(here_now) - persons(here_before)).alias("net_change"),
-        )
-    )
-
-
-def municipality_moves(payments: DataFrame) -> DataFrame:
-    """How often, and by how many persons, each move between two municipalities was made.
-
-    A person's home in a month is the municipality that paid them most for it, ties to the lowest
-    id. A move is a change of home from one paid month to the next.
-    """
-    # After this aggregation a person's window is bounded by months times municipalities.
-    amounts = payments.groupBy(
-        "person_id", month_start("reference_month").alias("month"), "municipality_id"
-    ).agg(total().alias("amount"))
-    person = Window.partitionBy("person_id")
-    home_first = person.orderBy("month", F.desc("amount"), "municipality_id")
-    return (
-        amounts.withColumn("is_home", ~F.lag("month").over(home_first).eqNullSafe(F.col("month")))
-        .where("is_home")
-        .select(
-            "person_id",
-            F.lag("municipality_id").over(person.orderBy("month")).alias("from_municipality_id"),
-            F.col("municipality_id").alias("to_municipality_id"),
-        )
-        .where(F.col("from_municipality_id") != F.col("to_municipality_id"))
-        .groupBy("from_municipality_id", "to_municipality_id")
-        .agg(F.count("*").alias("moves"), F.count_distinct("person_id").alias("persons"))
+        quick.toDF("state", "counter_median")
+        .join(recounted.toDF("state", "recounted_median"), "state", "left")
+        .withColumn("gap", F.col("counter_median") - F.col("recounted_median"))
+        .join(causes, "state")
     )

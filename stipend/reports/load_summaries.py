@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stipend.functions.money import total
 from stipend.functions.periods import month_start
-from stipend.operators.joins import count_by_key, narrowed
-from stipend.operators.key_changes import APPLIED, keys_named_by, with_facts_of_both_ids
+from stipend.operators.key_changes import APPLIED
 from stipend.operators.selection import located, municipality_totals
 from stipend.schema import MUNICIPALITIES, PERSONS
 from stipend.sources.warehouse import Snapshot
@@ -89,17 +88,6 @@ def payroll_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def payments_after_changes(verdicts: DataFrame, payments: DataFrame, key: str) -> DataFrame:
-    """Add to each key change the number of payments that now carry its old and its new id."""
-    named = keys_named_by(verdicts, key)
-    counts = count_by_key(key, named=named, payments=narrowed(payments, named, key))
-    return with_facts_of_both_ids(verdicts, counts.where(F.col("named") > 0), key).select(
-        *verdicts.columns,
-        F.col("old.payments").alias("payments_old"),
-        F.col("new.payments").alias("payments_new"),
-    )
-
-
 def municipalities_after_changes(verdicts: DataFrame, tables: Snapshot) -> DataFrame:
     """Every municipality with the id it had before a recoding, and its payments and money."""
     recoded = verdicts.where(F.col("outcome") == APPLIED).select(

@@ -1,7 +1,6 @@
 """Reading tables with their declared schemas, in batch or as files arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stipend import schema
@@ -42,5 +41,4 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, **options: str) -
 
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins against it cost nothing."""
-    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
-    return spark.range(0).select(*nulls).where(F.lit(False))
+    return spark.read.schema(columns).parquet().where("false")

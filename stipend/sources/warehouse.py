@@ -15,17 +15,35 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
+from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from stipend import schema
 from stipend.sources.folder import Folder
 from stipend.sources.tables import empty_table, table_path
 
+# Columns whose values stand in folder names rather than in files.
+_FOLDER_COLUMNS = StructType().add("part", StringType()).add("reference_year", IntegerType())
+
+# Sorted files let Parquet statistics skip what a filter on a month, place or person excludes.
+_SORT_ORDER = {
+    "payments": ("reference_month", "municipality_id", "person_id"),
+    "persons": ("person_id",),
+}
+
+
+def _partition_columns(table: str) -> dict[str, Column]:
+    return {"reference_year": F.year("reference_month")} if table == "payments" else {}
+
+
+def _is_attached(part: str) -> bool:
+    return "/" in part
+
 
 class Snapshot:
     """The tables of a warehouse at one moment.
@@ -55,6 +73,10 @@ class Snapshot:
         """A table's rows. The DataFrame keeps showing them whatever is published later."""
         return self._read_parts(table, self.parts(table)).drop("part")
 
+    def read_or_empty(self, table: str, columns: StructType) -> DataFrame:
+        """`read`, for a table that may not have been written yet."""
+        return self.read(table) if table in self.tables else empty_table(self.spark, columns)
+
     def pinned(self) -> "Snapshot":
         """A copy that stays at this moment."""
         return Snapshot(self.spark, self.root, deepcopy(self._contents))
@@ -77,18 +99,19 @@ class Snapshot:
 
     def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
         """Some parts of a table, with a column `part` that tells them apart."""
-        columns = self._schema(table)
-        rows = empty_table(self.spark, columns).withColumn("part", F.lit(""))
-        for path in filter(_is_attached, parts):
-            attached = self.spark.read.schema(columns).parquet(path)
-            rows = rows.unionByName(attached.withColumn("part", F.lit(path)))
-        rows = rows.withColumns(_partition_columns(table))
+        columns, partitions = self._schema(table), _partition_columns(table)
         folder = f"{self.root}/{table}"
-        own = [f"{folder}/part={part}" for part in parts if not _is_attached(part)]
-        if own:
-            reader = self.spark.read.schema(rows.schema).option("basePath", folder)
-            rows = rows.unionByName(reader.parquet(*own))
-        return rows
+        frames = [
+            self.spark.read.schema(columns)
+            .parquet(path)
+            .withColumns({"part": F.lit(path), **partitions})
+            for path in filter(_is_attached, parts)
+        ]
+        for name in ("part", *partitions):
+            columns = StructType([*columns, _FOLDER_COLUMNS[name]])
+        if own := [f"{folder}/part={part}" for part in parts if not _is_attached(part)]:
+            frames.append(self.spark.read.schema(columns).option("basePath", folder).parquet(*own))
+        return reduce(DataFrame.union, frames) if frames else empty_table(self.spark, columns)
 
 
 class Draft(Snapshot):
@@ -175,6 +198,11 @@ class Warehouse(Snapshot):
                 draft.create(table, schema.TABLES[table], [table_path(folder, table)])
         return self
 
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Publish `rows` as the new content of a single table, and return them as written."""
+        with self.change() as draft:
+            return draft.replace(table, rows)
+
     def unused_parts(self) -> list[str]:
         """Folders that this version does not list: replaced parts and those of failed jobs."""
         return [
@@ -195,18 +223,3 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
     for table, columns in schema.STAR.items():
         plain.create(table, columns, [table_path(location, table)])
     return plain
-
-
-# Sorted files let Parquet statistics skip what a filter on a month, place or person excludes.
-_SORT_ORDER = {
-    "payments": ("reference_month", "municipality_id", "person_id"),
-    "persons": ("person_id",),
-}
-
-
-def _partition_columns(table: str) -> dict:
-    return {"reference_year": F.year("reference_month")} if table == "payments" else {}
-
-
-def _is_attached(part: str) -> bool:
-    return "/" in part

@@ -78,10 +78,8 @@ def stream_new_person_counts(
 
     def credit_batch(draft: Draft, batch: DataFrame) -> None:
         touched = materialize(batch)
-        if NEW_PERSON_CREDITS not in draft.tables:
-            draft.create(NEW_PERSON_CREDITS, touched.withColumn("replaced", F.col("first")).schema)
         credited = (
-            narrowed(draft.read(NEW_PERSON_CREDITS), touched, "person_id")
+            narrowed(draft.read_or_empty(NEW_PERSON_CREDITS, batch.schema), touched, "person_id")
             .groupBy("person_id")
             .agg(F.min("first").alias("replaced"))
         )
@@ -140,8 +138,7 @@ def stream_continuous_dependency(
     def adjust(draft: Draft, batch: DataFrame) -> None:
         changes = [change(*limits).alias(name) for name, limits in classes.items()]
         rows = batch.select("municipality_id", *changes)
-        if DEPENDENCY_COUNTS in draft.tables:
-            rows = draft.read(DEPENDENCY_COUNTS).unionByName(rows)
+        rows = draft.read_or_empty(DEPENDENCY_COUNTS, rows.schema).unionByName(rows)
         sums = [F.sum(name).alias(name) for name in classes]
         draft.replace(DEPENDENCY_COUNTS, rows.groupBy("municipality_id").agg(*sums))
 

@@ -11,7 +11,6 @@ from stipend.operators.inserts import INSERTED
 from stipend.plans import steps
 from stipend.plans.loads import load_into
 from stipend.schema import NEW_PAYMENTS
-from stipend.sources.scratch import materialize
 from stipend.sources.warehouse import Draft, Snapshot, Warehouse
 from stipend.streaming.sink import start_stream
 
@@ -39,7 +38,7 @@ def stream_checked_append(
 
     def append_batch(draft: Draft, batch: DataFrame) -> None:
         draft.add_column("payments", NEW_PAYMENTS["entered_at"])
-        steps.insert_payments(draft, materialize(steps.judged_payments(draft, batch)))
+        steps.insert_payments(draft, batch)
 
     return start_stream(payments, warehouse, "checked_append", append_batch, interval)
 

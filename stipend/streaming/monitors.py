@@ -11,7 +11,6 @@ from stipend.functions.money import total
 from stipend.functions.periods import month_start, months_late
 from stipend.operators.joins import broadcast_if_small
 from stipend.operators.selection import located, municipality_totals, owed_in
-from stipend.plans.publishing import publish_table
 from stipend.reports.audits import above_mean
 from stipend.schema import PAYMENT_VALUES
 from stipend.sources.scratch import materialize
@@ -48,10 +47,9 @@ def stream_monthly_totals(
     )
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
-        rows = changed = materialize(batch)
-        if MONTHLY_TOTALS in draft.tables:
-            rows = draft.read(MONTHLY_TOTALS).join(changed, key, "left_anti").unionByName(changed)
-        draft.replace(MONTHLY_TOTALS, rows.hint("rebalance"))
+        changed = materialize(batch)
+        unchanged = draft.read_or_empty(MONTHLY_TOTALS, batch.schema).join(changed, key, "left_anti")
+        draft.replace(MONTHLY_TOTALS, unchanged.unionByName(changed).hint("rebalance"))
 
     return start_stream(totals, warehouse, MONTHLY_TOTALS, upsert, interval)
 
@@ -72,7 +70,7 @@ def stream_outlier_alerts(
     baseline = f"{OUTLIER_BASELINE}_{year}"
     if baseline not in warehouse.tables:
         stored = owed_in(warehouse.read("payments"), year)
-        publish_table(warehouse, baseline, municipality_totals(stored))
+        warehouse.replace(baseline, municipality_totals(stored))
     totals = broadcast_if_small(warehouse.read(baseline))
     alerts = above_mean(owed_in(payments, year), totals, factor)
 
