@@ -58,7 +58,7 @@ def _extract(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 
 def _report_parameters(args: Namespace) -> ReportParameters:
-    return ReportParameters(**{field.name: getattr(args, field.name) for field in fields(ReportParameters)})
+    return ReportParameters(*(getattr(args, field.name) for field in fields(ReportParameters)))
 
 
 def attach(spark: SparkSession, args: Namespace) -> None:
@@ -226,7 +226,7 @@ def _add_extract(parser: ArgumentParser) -> None:
 
 
 def _add_strict(parser: ArgumentParser) -> None:
-    parser.add_argument("--strict", action="store_true", help="change nothing if any row is refused")
+    parser.add_argument("--strict", action="store_true", help="change nothing if a row is refused")
 
 
 def _add_requests(parser: ArgumentParser) -> None:

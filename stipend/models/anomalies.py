@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stipend.functions.periods import month_start, months_late
-from stipend.operators.joins import as_lookup
+from stipend.operators.joins import lookup
 from stipend.schema import PAYMENTS
 from stipend.session import side_by_side
+from stipend.sources.scratch import materialize
 
 # A municipality's norm counts its state's as this many payments, which steadies small ones.
 STATE_WEIGHT = 30
@@ -107,8 +108,8 @@ def payment_anomaly_scores(payments: DataFrame, municipalities: DataFrame) -> Da
     )
     personal, local = side_by_side(
         payments.sparkSession,
-        lambda: as_lookup(_personal_norms(rows)),
-        lambda: as_lookup(_local_norms(rows, municipalities)),
+        lambda: materialize(_personal_norms(rows)),
+        lambda: materialize(_local_norms(rows, municipalities)),
     )
     parts = {
         "person": _surprise("own_level"),
@@ -116,14 +117,11 @@ def payment_anomaly_scores(payments: DataFrame, municipalities: DataFrame) -> Da
         "timing": F.log(1 / F.col("delay_share")),
         "repeat": REPEAT_EXPONENT * F.log(F.try_element_at("repeats", "month")),
     }
-    scored = (
-        rows.join(personal, "person_id")
-        .join(local, ["municipality_id", "delay"])
-        .select(
-            *PAYMENTS.names,
-            "state",
-            *(F.coalesce(score, F.lit(0.0)).alias(f"{name}_score") for name, score in parts.items()),
-        )
+    with_norms = lookup(lookup(rows, personal, "person_id"), local, ["municipality_id", "delay"])
+    scored = with_norms.select(
+        *PAYMENTS.names,
+        "state",
+        *(F.zeroifnull(score).alias(f"{name}_score") for name, score in parts.items()),
     )
     scores = {name: F.col(f"{name}_score") for name in parts}
     largest = F.greatest(*scores.values())

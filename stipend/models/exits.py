@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stipend.functions.money import total
 from stipend.functions.periods import month_number, months_late
-from stipend.operators.joins import broadcast_if_small
+from stipend.operators.joins import lookup, marked
 from stipend.sources.scratch import materialize
 
 # Every trait has only a few values, so persons fall into a bounded number of like cases.
@@ -55,18 +55,17 @@ def payroll_histories(payments: DataFrame, municipalities: DataFrame, month: dat
     )
     timing = F.concat_ws(" ", *(F.when(F.col(kind), kind) for kind in ("late", "on_time", "early")))
     stayed = F.lead(payroll).over(history).eqNullSafe(payroll + 1)
-    states = broadcast_if_small(municipalities.select("municipality_id", "state"))
-    return monthly.select(
+    return lookup(monthly, municipalities, "municipality_id", "left").select(
         "person_id",
         "payroll",
-        "municipality_id",
+        "state",
         _amount_band(F.col("amount")).alias("amount_band"),
         F.signum(F.col("amount") - F.lag("amount").over(history)).alias("amount_trend"),
         record.alias("record"),
         timing.alias("timing"),
         F.coalesce(F.lag(place).over(history) != place, F.lit(False)).alias("moved"),
         F.when(payroll < -1, ~stayed).alias("exited"),
-    ).join(states, "municipality_id", "left")
+    )
 
 
 def train_exit_model(histories: DataFrame) -> PipelineModel:
@@ -101,7 +100,7 @@ def score_exits(model: PipelineModel, histories: DataFrame) -> DataFrame:
 def with_actual_exits(scores: DataFrame, payments: DataFrame, month: date) -> DataFrame:
     """Add `exited`: whether the person has no payment on the payroll of `month`."""
     in_month = F.col("payroll_month").between(month.replace(day=1), F.last_day(F.lit(month)))
-    paid = payments.where(in_month).select("person_id", F.lit(True).alias("paid")).distinct()
+    paid = marked(payments.where(in_month), "person_id", "paid").distinct()
     return scores.join(paid, "person_id", "left").select(
         "person_id", F.isnull("paid").alias("exited"), "exit_probability"
     )

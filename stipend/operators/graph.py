@@ -1,20 +1,19 @@
 """Following chains and finding connected groups, in a logarithmic number of joins.
 
-Every pass is checkpointed, so plans stay short and a lost executor costs one pass at most. Both
-sides of each join are then stored data, which lets Spark split a node that many others point to.
+Every pass is checkpointed, so plans stay short and a lost executor costs one pass at most.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stipend.operators.joins import broadcast_if_small, union_all
+from stipend.operators.joins import lookup, union_all
 from stipend.sources.scratch import materialize_counting
 
 
-def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
+def _jump(paths: DataFrame, known: DataFrame, nodes: int) -> DataFrame:
     """Extend each path by the known path that starts at its end. Without one, it has ended."""
     onward = known.select(F.col("node").alias("end"), F.struct("*").alias("onward"))
-    return paths.join(onward, "end", "left").select(
+    return lookup(paths, onward, "end", "left", size=nodes).select(
         "node",
         F.coalesce("onward.end", "end").alias("end"),
         (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
@@ -38,8 +37,8 @@ def follow_links(links: DataFrame) -> DataFrame:
     open_paths, size = materialize_counting(start, nodes=F.lit(True))
     ended, finished = F.col("ended"), []
     while True:
-        known = broadcast_if_small(union_all([open_paths, *finished]), size["nodes"])
-        paths, counts = materialize_counting(_jump(open_paths, known), ended=ended, open=~ended)
+        longer = _jump(open_paths, union_all([open_paths, *finished]), size["nodes"])
+        paths, counts = materialize_counting(longer, ended=ended, open=~ended)
         if not counts["ended"] or not counts["open"]:
             return union_all([paths, *finished])
         finished.append(paths.where(ended))
@@ -64,11 +63,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = [remaining.where(F.lit(False)).toDF("node", "end")]
     while size["edges"]:
         lowest_neighbours = remaining.groupBy("high").agg(F.min("low")).toDF("node", "next")
-        merges.append(follow_links(lowest_neighbours).select("node", "end"))
-        roots = broadcast_if_small(merges[-1], size["edges"])
+        roots = follow_links(lowest_neighbours).select("node", "end")
+        merges.append(roots)
         for side in ("high", "low"):
             remaining = (
-                remaining.join(roots.toDF(side, "root"), side, "left")
+                lookup(remaining, roots.toDF(side, "root"), side, "left", size=size["edges"])
                 .withColumn(side, F.coalesce("root", side))
                 .drop("root")
             )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stipend.functions.periods import month_start
 from stipend.operators.graph import connected_components, follow_links
-from stipend.operators.joins import as_lookup, broadcast_if_small
+from stipend.operators.joins import lookup
 from stipend.sources.scratch import materialize
 
 
@@ -41,7 +41,8 @@ def _same_identity_links(persons: DataFrame) -> DataFrame:
         .agg(F.min("person_id").alias("lowest_id"), F.count("*").alias("ids"))
         .where(F.col("ids") > 1)
     )
-    return identities.join(as_lookup(shared), ["tax_id", "name"]).select("person_id", "lowest_id")
+    linked = lookup(identities, materialize(shared), ["tax_id", "name"])
+    return linked.select("person_id", "lowest_id")
 
 
 def link_person_records(persons: DataFrame, changes: DataFrame, payments: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def link_person_records(persons: DataFrame, changes: DataFrame, payments: DataFr
     )
     members = materialize(linked.distinct().join(persons.select("person_id"), "person_id"))
     double_paid = (
-        payments.join(broadcast_if_small(members), "person_id")
+        lookup(payments, members, "person_id")
         .groupBy("component", month_start("reference_month").alias("month"))
         .agg((F.min("person_id") != F.max("person_id")).alias("several"))
         .where("several")
@@ -71,4 +72,4 @@ def link_person_records(persons: DataFrame, changes: DataFrame, payments: DataFr
         )
         .where(F.col("group_size") > 1)
     )
-    return members.join(as_lookup(groups), "component").drop("component")
+    return lookup(members, materialize(groups), "component").drop("component")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stipend.operators.integrity import text_rule
-from stipend.operators.joins import broadcast_if_small, narrowed
+from stipend.operators.joins import lookup, marked, narrowed
 from stipend.operators.ordering import first_per_key, number_rows
 from stipend.schema import PAYMENT_VALUES, PAYMENTS
 from stipend.sources.scratch import materialize
@@ -83,16 +83,13 @@ def judge_payments(
     It is the first that applies of missing_value (a null in a `required` column),
     unknown_municipality, unknown_person and inserted.
     """
-    places = municipalities.select("municipality_id", F.lit(True).alias("_place"))
-    people = narrowed(persons, offered, "person_id").select("person_id", F.lit(True).alias("_person"))
+    people = marked(persons, "person_id", "_person")
+    places = marked(municipalities, "municipality_id", "_place")
+    rows = lookup(lookup(offered, people, "person_id", "left"), places, "municipality_id", "left")
     outcome = (
         F.when(_any_null(required), "missing_value")
         .when(F.isnull("_place"), "unknown_municipality")
         .when(F.isnull("_person"), "unknown_person")
         .otherwise(INSERTED)
     )
-    return (
-        offered.join(broadcast_if_small(places), "municipality_id", "left")
-        .join(people, "person_id", "left")
-        .select(*offered.columns, outcome.alias("outcome"))
-    )
+    return rows.select(*offered.columns, outcome.alias("outcome"))

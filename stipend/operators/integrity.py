@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stipend.functions.bits import single_bit
-from stipend.operators.joins import as_lookup, count_by_key, union_all
+from stipend.operators.joins import count_by_key, lookup, marked, union_all
 from stipend.schema import MAX_LENGTH, OPTIONAL_COLUMNS
+from stipend.sources.scratch import materialize
 
 
 class IntegrityError(ValueError):
@@ -32,7 +33,8 @@ def domain_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame
     `rules` gives, per column, an expression that names the broken rule or is null.
     """
     verdicts = [
-        F.struct(F.lit(name).alias("column_name"), rule.alias("rule")) for name, rule in rules.items()
+        F.struct(F.lit(name).alias("column_name"), rule.alias("rule"))
+        for name, rule in rules.items()
     ]
     return (
         rows.where(F.coalesce(*rules.values()).isNotNull())
@@ -51,7 +53,7 @@ def orphan_rows(child: DataFrame, **parents: DataFrame) -> DataFrame:
     for key, parent in parents.items():
         flag = f"missing_{key.removesuffix('_id')}"
         missing = count_by_key(key, used=child, held=parent).where(F.col("held") == 0)
-        flagged = flagged.join(as_lookup(missing.select(key, F.lit(True).alias(flag))), key, "left")
+        flagged = lookup(flagged, materialize(marked(missing, key, flag)), key, "left")
         flags.append(flag)
     return flagged.where(F.coalesce(*flags)).fillna(False, flags).select(*child.columns, *flags)
 

@@ -1,59 +1,95 @@
 """Joins that broadcast only what was measured to be small, and that tolerate hot keys."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stipend.sources.scratch import materialize_counting
+from stipend.session import broadcast_rows, shuffle_partitions
+from stipend.sources.scratch import materialize
 
-# Broadcast rows are keys with a few numbers or one length-limited name, so a row limit bounds
-# their size in bytes too: the default comes to some tens of megabytes.
-BROADCAST_SETTING = "spark.stipend.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+# Keys are counted in this many hash buckets for each task of the join, and a bucket is split into
+# pieces of half an average task. The copies that this needs add at most a quarter to the table.
+BUCKETS_PER_TASK = 16
+PIECES_PER_TASK = 2
 
 
-def _broadcast_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+def is_small(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether `rows` may be broadcast.
 
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` may be broadcast. Reads no column and stops once the limit is passed."""
-    return rows.select().offset(_broadcast_rows(rows.sparkSession)).first() is None
+    Unless `size` already bounds their number, they are read, without any column, until the limit
+    is passed.
+    """
+    limit = broadcast_rows(rows.sparkSession)
+    return rows.select().offset(limit).first() is None if size is None else size <= limit
 
 
-def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
-    """Mark `rows` for broadcast if they are few; otherwise leave them to a shuffle join.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
+) -> DataFrame:
+    """Join `rows`, in which any key may be hot, to a `table` that has one row per key.
 
-    They are measured, unless `count` already gives an upper bound.
+    A small table (see `is_small`) is broadcast. Otherwise hot keys are salted. Both inputs may be
+    read more than once, so a costly one should be materialized. `how` is inner or a left join.
     """
-    small = is_small(rows) if count is None else count <= _broadcast_rows(rows.sparkSession)
-    return F.broadcast(rows) if small else rows
+    keys = [on] if isinstance(on, str) else list(on)
+    if is_small(table, size):
+        return rows.join(F.broadcast(table), keys, how)
+    if rows.isStreaming:
+        return rows.join(table, keys, how)
+    return _salted_join(rows, table, keys, how)
 
 
-def as_lookup(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate for being joined back to the large, possibly skewed rows behind it.
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Spread each key over as many tasks as its share of the rows calls for.
 
-    It is materialized first, for two reasons. Its size is then known before the join is planned,
-    so a small one is broadcast and the large side is never shuffled. And a large one enters the
-    join through a shuffle of its own, without which Spark cannot split a hot key.
+    Spark's own skew handling goes by compressed bytes and so overlooks a flood of identical rows.
+    The salt is the row's input split, which unlike a random number is the same in a retried task.
     """
-    stored, counts = materialize_counting(aggregate, size=F.lit(True))
-    return broadcast_if_small(stored, counts["size"])
-
-
-def narrowed(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    tasks = shuffle_partitions(rows.sparkSession)
+    types = [rows.schema[key].dataType for key in keys]
+    hashed = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, types)))
+    bucket = F.pmod(hashed, F.lit(tasks * BUCKETS_PER_TASK))
+    sizes = materialize(rows.groupBy(bucket.alias("_bucket")).count())
+    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if is_small(rows, total):
+        return rows.join(narrowed(table, rows, *keys, size=total), keys, how)
+    piece = max(total // (tasks * PIECES_PER_TASK), 1)
+    if largest <= piece:
+        return rows.join(table, keys, how)
+    # One row per bucket, however large the inputs are.
+    pieces = F.broadcast(sizes.select("_bucket", F.ceil(F.col("count") / piece).alias("_pieces")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        in_buckets = side.withColumn("_bucket", bucket).join(pieces, "_bucket")
+        return in_buckets.select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.spark_partition_id() % F.col("_pieces"))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrowed(table: DataFrame, batch: DataFrame, *keys: str, size: int | None = None) -> DataFrame:
     """A part of `table` that holds every row matching `batch` on `keys`, and perhaps more.
 
     A small batch filters the table as it is scanned, which spares the next step from shuffling a
     huge table for the sake of a few keys. For a large batch this is the whole table.
     """
-    if is_small(batch):
+    if is_small(batch, size):
         return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
     return table
 
 
+def marked(rows: DataFrame, key: str, flag: str) -> DataFrame:
+    """Only `key` and a true `flag`, which after a left join tells the rows that had a match."""
+    return rows.select(key, F.lit(True).alias(flag))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

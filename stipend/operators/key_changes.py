@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stipend.operators.joins import as_lookup, count_by_key, narrowed
+from stipend.operators.joins import count_by_key, lookup, marked, narrowed
+from stipend.sources.scratch import materialize
 
 DELETED = "deleted"
 APPLIED = "applied"
@@ -24,16 +25,16 @@ def judge_deletes(
         stored=narrowed(parent, asked, key),
         payments=narrowed(payments, asked, key),
     )
-    rows = asked.distinct().join(as_lookup(usage.where(F.col("asked") > 0)), key)
+    rows = lookup(asked.distinct(), materialize(usage.where(F.col("asked") > 0)), key)
     blocked = (F.col("stored") > 0) & (F.col("payments") > 0)
-    refused = rows.where(blocked).select("request_id", F.lit(True).alias("refused")).distinct()
+    refused = materialize(marked(rows.where(blocked), "request_id", "refused").distinct())
     outcome = (
         F.when(blocked, "blocked")
         .when(F.col("refused"), "refused")
         .when(F.col("stored") == 0, "absent")
         .otherwise(DELETED)
     )
-    return rows.join(as_lookup(refused), "request_id", "left").select(
+    return lookup(rows, refused, "request_id", "left").select(
         "request_id", key, "payments", outcome.alias("outcome")
     )
 
@@ -45,10 +46,10 @@ def _keys_named_by(changes: DataFrame, key: str) -> DataFrame:
 
 def _with_facts_of_both_ids(changes: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """Add the row of `facts` for a change's old and new id, as the structs `old` and `new`."""
-    lookup = as_lookup(facts)
+    facts = materialize(facts)
     for side in ("old", "new"):
-        of_side = lookup.select(F.col(key).alias(f"{side}_{key}"), F.struct("*").alias(side))
-        changes = changes.join(of_side, f"{side}_{key}", "left")
+        of_side = facts.select(F.col(key).alias(f"{side}_{key}"), F.struct("*").alias(side))
+        changes = lookup(changes, of_side, f"{side}_{key}", "left")
     return changes
 
 
@@ -78,7 +79,7 @@ def judge_key_changes(requested: DataFrame, parent: DataFrame, key: str) -> Data
 
 def recode(rows: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
     """Replace `key` by `new_<key>` in the rows that `mapping`, which has both columns, names."""
-    recoded = rows.join(mapping, key, "left").withColumn(key, F.coalesce(f"new_{key}", key))
+    recoded = lookup(rows, mapping, key, "left").withColumn(key, F.coalesce(f"new_{key}", key))
     return recoded.select(rows.columns)
 
 
@@ -92,7 +93,10 @@ def effects_of_changes(
     """
     named = _keys_named_by(verdicts, key)
     usage = count_by_key(
-        key, named=named, stored=narrowed(parent, named, key), payments=narrowed(payments, named, key)
+        key,
+        named=named,
+        stored=narrowed(parent, named, key),
+        payments=narrowed(payments, named, key),
     ).where(F.col("named") > 0)
     unsound = (F.col("old.payments") > 0) | (F.col("new.stored") != 1)
     return _with_facts_of_both_ids(verdicts, usage, key).select(

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stipend.session import shuffle_partitions
 from stipend.sources.scratch import materialize
 
 # Amounts have two decimal places, so a band holds at most 10,000 different ones.
@@ -32,11 +33,12 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     sizes of those before it. The input split breaks ties, so a flood of equal rows spreads over
     many ranges. The checkpoint pins the ranges, whose bounds come from a sample.
     """
-    in_order = rows.withColumn("_split", F.spark_partition_id()).orderBy(
-        *map(F.asc_nulls_last, order), "_split"
-    )
+    sort_keys = [F.asc_nulls_last(column) for column in (*order, "_split")]
     placed = materialize(
-        in_order.select(
+        rows.withColumn("_split", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows.sparkSession), *sort_keys)
+        .sortWithinPartitions(sort_keys)
+        .select(
             *rows.columns,
             F.spark_partition_id().alias("_range"),
             F.monotonically_increasing_id().alias("_slot"),

@@ -33,7 +33,9 @@ def attribute_conflicts(staging: DataFrame) -> DataFrame:
     Each row has the number of variants and of rows, and the commonest value, ties to the least.
     """
     attributes = [
-        F.struct(F.lit(name).alias("attribute"), F.col(key).alias("key_id"), F.col(name).alias("value"))
+        F.struct(
+            F.lit(name).alias("attribute"), F.col(key).alias("key_id"), F.col(name).alias("value")
+        )
         for key, *names in (MUNICIPALITIES.names, PERSONS.names)
         for name in names
     ]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stipend.functions.money import total
-from stipend.operators.joins import broadcast_if_small
+from stipend.operators.joins import lookup
 
 MAX_PUSHED_IDS = 1_000
 
@@ -36,7 +36,7 @@ def owed_in(payments: DataFrame, year: int) -> DataFrame:
 
 def located(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Payments with the columns of their municipality; those without one are left out."""
-    return payments.join(broadcast_if_small(municipalities), "municipality_id")
+    return lookup(payments, municipalities, "municipality_id")
 
 
 def paid_in(payments: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def paid_in(payments: DataFrame, chosen: DataFrame) -> DataFrame:
     if len(ids) > MAX_PUSHED_IDS:
         return located(payments, chosen)
     selected = payments.where(F.col("municipality_id").isin(ids))
-    return selected.join(broadcast_if_small(chosen, len(ids)), "municipality_id")
+    return lookup(selected, chosen, "municipality_id", size=len(ids))
 
 
 def municipality_totals(payments: DataFrame) -> DataFrame:

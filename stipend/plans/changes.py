@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stipend.operators.identities import resolve_id_chains
 from stipend.operators.inserts import INSERTED, absent_rows, usable_persons
-from stipend.operators.joins import as_lookup, narrowed
+from stipend.operators.joins import lookup, marked
 from stipend.operators.key_changes import (
     APPLIED,
     DELETED,
@@ -67,16 +67,10 @@ def delete_restrict(
     )
     if strict:
         steps.require_none(verdicts.where(F.col("outcome") == "blocked"), "blocked deletes")
-    deleted = as_lookup(verdicts.where(F.col("outcome") == DELETED).select(key).distinct())
     with warehouse.change() as draft:
-        draft.revise(
-            table,
-            affected=lambda rows: rows.join(deleted, key, "left_semi"),
-            change=lambda rows: rows.join(deleted, key, "left_anti"),
-        )
-    remaining = narrowed(warehouse.read(table), verdicts, key)
+        steps.delete_matching(draft, table, verdicts.where(F.col("outcome") == DELETED).select(key))
     return (
-        verdicts.join(remaining.select(key, F.lit(True).alias("still_stored")), key, "left")
+        lookup(verdicts, marked(warehouse.read(table), key, "still_stored"), key, "left")
         .fillna(False, ["still_stored"])
         .select(*verdicts.columns, "still_stored")
     )
@@ -96,14 +90,14 @@ def update_cascade(
     if strict:
         steps.require_none(refused, "refused key changes")
     applied = verdicts.where(F.col("outcome") == APPLIED)
-    mapping = as_lookup(applied.select(F.col(f"old_{key}").alias(key), f"new_{key}"))
+    mapping = materialize(applied.select(F.col(f"old_{key}").alias(key), f"new_{key}"))
     with warehouse.change() as draft:
 
         def renumber(name: str) -> None:
             if name in draft.tables:
                 draft.revise(
                     name,
-                    affected=lambda rows: rows.join(mapping, key, "left_semi"),
+                    affected=lambda rows: lookup(rows, mapping, key, "left_semi"),
                     change=lambda rows: recode(rows, mapping, key),
                 )
 
@@ -121,7 +115,9 @@ def update_cascade(
     return effects.drop("botched")
 
 
-def cascade_id_chains(warehouse: Warehouse, changes: DataFrame, *, strict: bool = False) -> DataFrame:
+def cascade_id_chains(
+    warehouse: Warehouse, changes: DataFrame, *, strict: bool = False
+) -> DataFrame:
     """Work off a backlog of successive person id changes in one `update_cascade`.
 
     Each stored person goes straight to the id that their chain ends in. Loops are left alone.

@@ -49,7 +49,9 @@ def count_first_payments(warehouse: Warehouse, new_payments: DataFrame) -> DataF
     return readings.select(*before.columns, added, COUNTER)
 
 
-def count_new_persons(warehouse: Warehouse, new_persons: DataFrame, new_payments: DataFrame) -> None:
+def count_new_persons(
+    warehouse: Warehouse, new_persons: DataFrame, new_payments: DataFrame
+) -> None:
     """Credit each person who is not stored to the municipality of their first new payment.
 
     Run it once per batch, before the batch's persons are stored.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stipend import schema
 from stipend.functions.money import total
 from stipend.functions.periods import month_start
-from stipend.operators.joins import as_lookup, broadcast_if_small
+from stipend.operators.joins import lookup
 from stipend.operators.staging import check_staging
 from stipend.plans import steps
 from stipend.session import side_by_side
@@ -117,12 +117,7 @@ def merge_republished_extract(
         steps.create_missing_tables(draft)
         # Noted before any payment is removed, so that no replaced id is handed out again.
         last_stored_id = draft.marks[steps.LAST_PAYMENT_ID] = steps.last_payment_id(draft)
-        republished = as_lookup(steps.valid_payments(checked).select(slot).distinct())
-        draft.revise(
-            "payments",
-            affected=lambda payments: payments.join(republished, slot, "left_semi"),
-            change=lambda payments: payments.join(republished, slot, "left_anti"),
-        )
+        steps.delete_matching(draft, "payments", steps.valid_payments(checked).select(slot))
         steps.insert_extract(draft, checked)
     from_extract = (F.col("payment_id") > last_stored_id).alias("from_extract")
     return warehouse.read("payments").select(*schema.PAYMENTS.names, from_extract)
@@ -145,10 +140,13 @@ def load_months_strict(
         deliveries = materialize(
             by_delivery(checked)
             .groupBy("delivery")
-            .agg(F.count("*").alias("total_rows"), F.count_if(~F.col("valid")).alias("invalid_rows"))
-            .withColumn("accepted", F.col("invalid_rows") == 0)
+            .agg(
+                F.count("*").alias("total_rows"),
+                F.count_if(~F.col("valid")).alias("invalid_rows"),
+                F.bool_and("valid").alias("accepted"),
+            )
         )
-        rows = by_delivery(checked).join(broadcast_if_small(deliveries), "delivery")
+        rows = lookup(by_delivery(checked), deliveries, "delivery")
         added = steps.insert_extract(draft, rows.where(F.col("accepted") | ~F.col("valid")))
     loaded = (
         by_delivery(added)
@@ -211,6 +209,4 @@ def load_by_month(
 
 def compact(warehouse: Warehouse, table: str) -> None:
     """Rewrite a table that many small appends have fragmented as one part of well-sized files."""
-    with warehouse.change() as draft:
-        rows = draft.read(table).drop("reference_year")
-        draft.replace(table, rows.hint("rebalance"))
+    warehouse.replace(table, warehouse.read(table).hint("rebalance"))

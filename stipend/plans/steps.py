@@ -1,6 +1,7 @@
 """Steps that the batch and streaming jobs share. Each works on an unpublished draft."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from stipend import schema
 from stipend.operators.counters import add_counter, first_payment_credits, raise_counters
 from stipend.operators.inserts import INSERTED, judge_payments, judge_persons
 from stipend.operators.integrity import IntegrityError, require_sound_keys
-from stipend.operators.joins import narrowed
+from stipend.operators.joins import lookup, narrowed
 from stipend.operators.staging import distinct_municipalities, distinct_persons
 from stipend.session import side_by_side
 from stipend.sources.scratch import materialize
@@ -74,6 +75,12 @@ def count_first_payments(draft: Draft, payments: DataFrame) -> None:
         draft.replace("municipalities", raise_counters(municipalities, counted))
 
 
+def delete_matching(draft: Draft, table: str, keys: DataFrame) -> None:
+    """Remove the rows of a table that agree with a row of `keys` in all of its columns."""
+    matched = partial(lookup, table=materialize(keys.distinct()), on=keys.columns)
+    draft.revise(table, partial(matched, how="left_semi"), partial(matched, how="left_anti"))
+
+
 def valid_payments(checked: DataFrame) -> DataFrame:
     """The rows of `check_staging` that are payments: valid, and with a person."""
     return checked.where(F.col("valid") & F.col("person_id").isNotNull())

@@ -30,4 +30,5 @@ def duckdb_sql(name: str) -> str:
 def expand_sql(statement: str) -> str:
     """Replace each `$name` by the statement of that name, as a subquery."""
     template = Template(statement)
-    return template.substitute({name: f"({duckdb_sql(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"({duckdb_sql(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)

@@ -57,7 +57,7 @@ def count_first_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def counter_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise the counter for new persons only, then repair it and list where it had fallen behind."""
+    """Raise the counter for new persons only, then repair it and list where it fell behind."""
     warehouse = _with_counter(spark, data_dir)
     new_persons, new_payments = _offered(spark, data_dir)
     upkeep.count_new_persons(warehouse, new_persons, new_payments)

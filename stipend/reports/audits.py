@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from stipend import defaults
 from stipend.functions.money import percent, ratio, total
 from stipend.functions.periods import month_start, months_late
-from stipend.operators.joins import as_lookup
+from stipend.operators.joins import lookup
 from stipend.operators.selection import located, municipality_totals, owed_in
 from stipend.schema import PAYMENT_VALUES
+from stipend.sources.scratch import materialize
 
 
 def above_mean(payments: DataFrame, totals: DataFrame, factor: Decimal) -> DataFrame:
@@ -19,7 +20,7 @@ def above_mean(payments: DataFrame, totals: DataFrame, factor: Decimal) -> DataF
     Adds that mean as `municipality_avg`. The comparison is multiplied out, so it is exact.
     """
     return (
-        payments.join(totals, "municipality_id")
+        lookup(payments, totals, "municipality_id")
         .where(F.col("amount") * F.col("payments") > F.col("total_amount") * Decimal(str(factor)))
         .withColumn("municipality_avg", ratio("total_amount", "payments"))
     )
@@ -35,10 +36,10 @@ def payment_outliers(
 ) -> DataFrame:
     """The year's payments above `factor` times their municipality's mean, largest first."""
     owed = owed_in(payments, year)
-    totals = as_lookup(municipality_totals(owed).join(municipalities, "municipality_id"))
+    totals = materialize(municipality_totals(owed).join(municipalities, "municipality_id"))
+    outliers = materialize(above_mean(owed, totals, factor))
     return (
-        above_mean(owed, totals, factor)
-        .join(persons, "person_id")
+        lookup(outliers, persons, "person_id")
         .orderBy(F.desc("amount"), "payment_id")
         .select("person_name", "municipality_name", "state", "amount", "municipality_avg")
     )
@@ -53,7 +54,7 @@ def repeated_payments(payments: DataFrame) -> DataFrame:
     person_month = ["person_id", "month"]
     repeated = dated.groupBy(person_month).count().where(F.col("count") > 1).select(person_month)
     return (
-        dated.join(as_lookup(repeated), person_month, "left_semi")
+        lookup(dated, materialize(repeated), person_month, "left_semi")
         .groupBy(*PAYMENT_VALUES)
         .agg(F.count("*").alias("copies"))
         .groupBy("person_id", month_start("reference_month").alias("month"))

@@ -111,10 +111,9 @@ def spend_change_breakdown(
 
     Leavers and cuts carry a minus sign, so the four add up to `net_change`.
     """
-    amounts = [
-        F.sum(F.when(F.col("step") == step, F.col("amount"))) for step in range(period.last_step + 1)
-    ]
-    now, before = F.col("amounts")[F.col("step")], F.col("amounts")[F.col("step") - 1]
+    step = F.col("step")
+    amounts = [F.sum(F.when(step == each, F.col("amount"))) for each in range(period.last_step + 1)]
+    now, before = F.col("amounts")[step], F.col("amounts")[step - 1]
     return (
         located(period.select(payments), municipalities)
         .groupBy("state", "person_id")

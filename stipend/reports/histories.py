@@ -13,7 +13,7 @@ from stipend.functions.periods import (
     month_number,
     month_start,
 )
-from stipend.operators.joins import broadcast_if_small
+from stipend.operators.joins import lookup
 from stipend.operators.selection import located, owed_in, paid_in
 
 
@@ -41,10 +41,10 @@ def payment_history(
         person_id = first_retroactive_person(payments, municipality_id, year)
     is_person = F.col("person_id") == F.lit(person_id)
     place = municipalities.where(F.col("municipality_id") == municipality_id)
+    received = paid_in(payments.where(is_person), place)
     label = F.date_format("reference_month", "MM-yyyy")
     return (
-        paid_in(payments.where(is_person), place)
-        .join(broadcast_if_small(persons.where(is_person), count=1), "person_id")
+        lookup(received, persons.where(is_person), "person_id", size=1)
         .orderBy("reference_month", "payment_id")
         .select(
             "person_name",

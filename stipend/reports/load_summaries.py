@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stipend.functions.money import total
 from stipend.functions.periods import month_start
+from stipend.operators.joins import lookup, marked
 from stipend.operators.key_changes import APPLIED
 from stipend.operators.selection import located, municipality_totals
 from stipend.schema import MUNICIPALITIES, PERSONS
@@ -18,7 +19,7 @@ def flat_payments(tables: Snapshot) -> DataFrame:
     paid_places = payments.select("municipality_id").distinct()
     unpaid = municipalities.join(paid_places, "municipality_id", "left_anti")
     return (
-        located(payments.join(tables.read("persons"), "person_id"), municipalities)
+        located(lookup(payments, tables.read("persons"), "person_id"), municipalities)
         .unionByName(unpaid, allowMissingColumns=True)
         .select(
             "payment_id",
@@ -48,16 +49,16 @@ def municipality_summary(tables: Snapshot) -> DataFrame:
 
 def increment_summary(tables: Snapshot, added: Snapshot) -> DataFrame:
     """Per municipality, what a load `added` (see `Snapshot.since`) and what it has now."""
-    new_persons = added.read("persons").select("person_id", F.col("person_id").alias("new_id"))
+    new_persons = marked(added.read("persons"), "person_id", "is_new")
     additions = (
         added.read("payments")
         .groupBy("municipality_id", "person_id")
         .count()
         .join(new_persons, "person_id", "left")
         .groupBy("municipality_id")
-        .agg(F.sum("count").alias("added_payments"), F.count("new_id").alias("added_persons"))
+        .agg(F.sum("count").alias("added_payments"), F.count("is_new").alias("added_persons"))
     )
-    new_places = added.read("municipalities").select("municipality_id", F.lit(True).alias("is_new"))
+    new_places = marked(added.read("municipalities"), "municipality_id", "is_new")
     summary = tables.read("municipalities").select("municipality_id")
     for figures in (new_places, additions, municipality_totals(tables.read("payments"))):
         summary = summary.join(figures, "municipality_id", "left")

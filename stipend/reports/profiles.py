@@ -21,16 +21,19 @@ RETURNS TABLE (
     municipality_name STRING, state STRING, total_amount DECIMAL(20, 2), persons BIGINT,
     avg_amount DOUBLE, first_month DATE, last_month DATE
 )
-RETURN SELECT * EXCEPT (municipality_id, year) FROM {profiles}
-       WHERE municipality_id = wanted_id AND year = wanted_year
+RETURN
+    SELECT municipality_name, state, sum(amount), count(DISTINCT person_id),
+           double(sum(amount) * 100) / (count(*) * 100), min(reference_month), max(reference_month)
+    FROM {located_payments}
+    WHERE municipality_id = wanted_id AND reference_year = wanted_year
+      AND reference_month >= make_date(wanted_year, 1, 1)
+      AND reference_month <= make_date(wanted_year, 12, 31)
+    GROUP BY municipality_name, state
 """
 
 
 def municipality_profiles_all(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Money, persons, mean payment and first and last reference date per municipality and year.
-
-    Filters on `municipality_id` and `year` reach the scan, so this also serves single lookups.
-    """
+    """Money, persons, mean payment and first and last reference date per place and year."""
     summaries = payments.groupBy("municipality_id", reference_year(payments).alias("year")).agg(
         total().alias("total_amount"),
         F.count_distinct("person_id").alias("persons"),
@@ -61,8 +64,9 @@ def register_profile_function(
     if not name.isidentifier():
         raise ValueError(f"not a function name: {name!r}")
     view = f"{name}_{uuid4().hex}"
-    municipality_profiles_all(payments, municipalities).createTempView(view)
-    payments.sparkSession.sql(_PROFILE_FUNCTION.format(name=name, profiles=view))
+    dated = payments.withColumn("reference_year", reference_year(payments))
+    located(dated, municipalities).createTempView(view)
+    payments.sparkSession.sql(_PROFILE_FUNCTION.format(name=name, located_payments=view))
 
 
 def roll_up(monthly: DataFrame, *measures: Column) -> DataFrame:

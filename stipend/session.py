@@ -1,4 +1,4 @@
-"""Creating a Spark session and running independent jobs on it side by side."""
+"""Creating a Spark session, reading its settings and running independent jobs side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Broadcast rows are keys with a few numbers or one length-limited name, so a row limit bounds
+# their size in bytes too: the default comes to some tens of megabytes.
+BROADCAST_SETTING = "spark.stipend.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Joins too large to broadcast count on adaptive execution to split their hot keys.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Long-running streams would otherwise pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression slows plan building severalfold.
@@ -33,6 +35,17 @@ def build_session(
     return builder.getOrCreate()
 
 
+def broadcast_rows(spark: SparkSession) -> int:
+    """The most rows that the library will broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so small ones fill the gaps that large ones leave.
 

@@ -45,31 +45,34 @@ def parse_lines(lines: DataFrame, delimiter: str = ";") -> DataFrame:
     quotes and delimiters; empty fields become null. Any other line has nine nulls and its text
     in `bad_line`. Empty lines and headers, wherever they stand, give no row.
 
-    Spark's CSV parser quietly repairs a cut-off quote, which would turn `"1294,` into an amount,
-    so it only gets the lines that a strict pattern has accepted.
+    Spark's CSV parser is no use here, because it quietly repairs a cut-off quote and would turn
+    `"1294,` into an amount. One pattern both judges the line and finds its fields.
     """
-    if len(delimiter) != 1 or delimiter in '"\\\r\n':
+    if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"not a usable delimiter: {delimiter!r}")
     separator = rf"\x{{{ord(delimiter):x}}}"
-    # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-    field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{separator}]*+)'
-    line = F.col("line_text")
 
-    def consists_of(fields: list[str]) -> Column:
-        return line.rlike(rf"\A{separator.join(fields)}\z")
+    def whole_line(fields: list[str]) -> str:
+        return rf"\A{separator.join(fields)}\z"
 
-    is_header = consists_of([f'(?:{name}|"{name}")' for name in STAGING.names])
-    well_formed = F.is_valid_utf8(line) & consists_of([field] * len(STAGING))
-    fields = F.from_csv(line, STAGING.toDDL(), {"sep": delimiter, "escape": '"'})
+    # Possessive quantifiers keep matching linear and off the stack, however long a line is.
+    quoted_or_bare = rf'(?:"([^"]*+(?:""[^"]*+)*+)"|([^"{separator}]*+))'
+    record = whole_line([quoted_or_bare] * len(STAGING))
+    header = whole_line([f'(?:{name}|"{name}")' for name in STAGING.names])
+    # No line holds a line break, so that can separate the fields once their quotes are gone.
+    contents = "\n".join(f"${2 * at + 1}${2 * at + 2}" for at in range(len(STAGING)))
+    line, well_formed = F.col("line_text"), F.col("well_formed")
+    unquoted = F.replace(F.regexp_replace(line, record, contents), F.lit('""'), F.lit('"'))
+    fields = [
+        F.nullif(F.get("fields", at), F.lit("")).alias(name)
+        for at, name in enumerate(STAGING.names)
+    ]
     return (
-        lines.where((line != "") & ~is_header)
-        .withColumn("well_formed", well_formed)
-        .select(
-            "file_name",
-            F.when(F.col("well_formed"), fields).alias("fields"),
-            F.when(~F.col("well_formed"), F.make_valid_utf8(line)).alias("bad_line"),
-        )
-        .select("file_name", "fields.*", "bad_line")
+        lines.where((line != "") & ~line.rlike(header))
+        .withColumn("well_formed", F.is_valid_utf8(line) & line.rlike(record))
+        .withColumn("fields", F.when(well_formed, F.split(unquoted, "\n")))
+        .withColumn("bad_line", F.when(~well_formed, F.make_valid_utf8(line)))
+        .select("file_name", *fields, "bad_line")
     )
 
 

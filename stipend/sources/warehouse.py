@@ -122,8 +122,10 @@ class Draft(Snapshot):
 
     def create(self, table: str, columns: StructType, attached: Sequence[str] = ()) -> None:
         """Start a table afresh: empty, or on top of Parquet paths that are read where they lie."""
-        nullable = StructType([StructField(column.name, column.dataType) for column in columns])
-        self._contents["tables"][table] = {"schema": nullable.jsonValue(), "parts": [*attached]}
+        derived = _partition_columns(table)
+        stored = StructType([column for column in columns if column.name not in derived])
+        entry = {"schema": stored.toNullable().jsonValue(), "parts": list(attached)}
+        self._contents["tables"][table] = entry
 
     def drop(self, table: str) -> None:
         """Leave a table out of this version, if it is there."""

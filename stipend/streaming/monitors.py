@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from stipend import defaults
 from stipend.functions.money import total
 from stipend.functions.periods import month_start, months_late
-from stipend.operators.joins import broadcast_if_small
 from stipend.operators.selection import located, municipality_totals, owed_in
 from stipend.reports.audits import above_mean
 from stipend.schema import PAYMENT_VALUES
@@ -48,8 +47,8 @@ def stream_monthly_totals(
 
     def upsert(draft: Draft, batch: DataFrame) -> None:
         changed = materialize(batch)
-        unchanged = draft.read_or_empty(MONTHLY_TOTALS, batch.schema).join(changed, key, "left_anti")
-        draft.replace(MONTHLY_TOTALS, unchanged.unionByName(changed).hint("rebalance"))
+        kept = draft.read_or_empty(MONTHLY_TOTALS, batch.schema).join(changed, key, "left_anti")
+        draft.replace(MONTHLY_TOTALS, kept.unionByName(changed).hint("rebalance"))
 
     return start_stream(totals, warehouse, MONTHLY_TOTALS, upsert, interval)
 
@@ -71,8 +70,7 @@ def stream_outlier_alerts(
     if baseline not in warehouse.tables:
         stored = owed_in(warehouse.read("payments"), year)
         warehouse.replace(baseline, municipality_totals(stored))
-    totals = broadcast_if_small(warehouse.read(baseline))
-    alerts = above_mean(owed_in(payments, year), totals, factor)
+    alerts = above_mean(owed_in(payments, year), warehouse.read(baseline), factor)
 
     def append_alerts(draft: Draft, batch: DataFrame) -> None:
         draft.append(OUTLIER_ALERTS, batch.select(*PAYMENT_VALUES, "municipality_avg"))

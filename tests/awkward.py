@@ -21,7 +21,7 @@ MUNICIPALITIES = [
     (6, "BRASILIA", "DF"),
     (0, "", ""),
     (-(2**63), "\U0001d400", "mg"),
-    (2**63 - 1, "Ａ", "mg"),
+    (2**63 - 1, "\uff21", "mg"),
     *((place, f"TOWN {place}", "SE") for place in range(10, 22)),
     (30, "NEVER PAID", "MG"),
     (31, "NEVER PAID", "RR"),
@@ -40,15 +40,14 @@ OWED = [*map(month, range(1, 8))] * 3 + [
     month(12, 2022),
     month(1, 2025),
 ]
-AMOUNTS = [
-    Decimal(amount) for amount in ["600"] * 8 + ["700", "700.01", "0", "-600", "0.01", "1200", "6000"]
-]
-NAMES = ["ANA LIMA", "ana  lima ", "ANA LIMA", "ÂNA", "ÂNA", "", 'O"NEIL; JR', "é" * 150]
+AMOUNTS = [*map(Decimal, ["600"] * 8 + ["700", "700.01", "0", "-600", "0.01", "1200", "6000"])]
+NAMES = ["ANA LIMA", "ana  lima ", "ANA LIMA", "ÂNA", "A\u0302NA", "", 'O"NEIL; JR', "é" * 150]
 TAX_IDS = [None, "", "***.000.001-**", "***.000.002-**", " "]
 TIMES = [datetime(2024, 7, 7, 23, 59, 59), datetime(2024, 7, 8), datetime(2024, 7, 8)]
 
 ODD_DATES = ["2024-1-1", " 2024-02-29 ", "2023-02-29", "202402", "2024-01", "2024-01-01T00", ""]
-ODD_IDS = ["", " ", " 0042 ", "+5403", "-0", "4.0", "1e2", "\t7", "7\n", "٣", str(2**63), "9" * 60]
+ODD_IDS = ["", " ", " 0042 ", "+5403", "-0", "4.0", "1e2", "\t7", "7\n", "\u0663"]
+ODD_IDS += [str(2**63), "9" * 60]
 ODD_TEXT = {
     "payroll_month": [*ODD_DATES, "0000-01-01", "12024-01-01"],
     "reference_month": [*ODD_DATES, "0001-01-01", "1582-10-10", "9999-12-31"],
@@ -79,9 +78,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     pick = random.choice
 
     def dirty(count: int, make: Callable[[], tuple]) -> list[tuple]:
-        made = [
-            tuple(None if random.random() < 0.04 else value for value in make()) for _ in range(count)
-        ]
+        made = [tuple(pick([value] * 24 + [None]) for value in make()) for _ in range(count)]
         return made + random.sample(made, count // 5)
 
     def payment(persons: Sequence[int]) -> tuple:
@@ -91,7 +88,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         payroll, owed, place, person, amount = pick([pick(stored), payment(OFFERED_IDS)])
         _, name, state = pick(MUNICIPALITIES[:7])
         values = (payroll, owed, state, place, name, pick(TAX_IDS), person, pick(NAMES), amount)
-        row = {key: None if value is None else str(value) for key, value in zip(STAGING.names, values)}
+        row = dict(zip(STAGING.names, (None if value is None else str(value) for value in values)))
         if payroll != month(6) and random.random() < 0.6:
             for column in random.sample(STAGING.names, pick([1, 1, 2])):
                 row[column] = pick([None, *ODD_TEXT[column]])
@@ -101,7 +98,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     stored += [*random.sample(stored, 30), (month(1), month(1, 2023), 4, 5, Decimal("99999999.99"))]
     extract = [staging_row() for _ in range(500)] + [tuple(STAGING.names), (None,) * 9]
     lines = [_delivered_line(random, row) for row in [*extract[:200], *extract[-2:] * 3]]
-    persons, places = [*PERSON_IDS, *range(200, 280)], [*PAID_PLACES, *[30, 31] * 15, *range(50, 70)]
+    persons = [*PERSON_IDS, *range(200, 280)]
+    places = [*PAID_PLACES, *[30, 31] * 15, *range(50, 70)]
     return {
         "municipalities": MUNICIPALITIES,
         "persons": [(person, pick(NAMES), pick(TAX_IDS)) for person in PERSON_IDS],

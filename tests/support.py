@@ -54,7 +54,8 @@ def numbered(payments: Iterable[tuple]) -> list[tuple]:
 
 def arrow_table(table: str, rows: Iterable[Sequence]) -> pa.Table:
     columns = to_arrow_schema(schema.TABLES[table])
-    return pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], columns)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, columns)
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -93,7 +94,7 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(in_order(result, *columns), key=_sort_key)
 
 
-def assert_rows(actual: Sequence[tuple], expected: Sequence[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:
     """Equal rows in equal order. Only floats get a tolerance."""
 
     def same(one: object, other: object) -> bool:
@@ -113,8 +114,8 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
     return database.sql(statement)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str, ordered: bool = False) -> None:
-    expected = run_sql(folder, statement)
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, ordered: bool = False) -> None:
+    expected = run_sql(folder, sql)
     assert result.columns == expected.columns, (result.columns, expected.columns)
     if ordered:
         assert_rows(in_order(result), expected.fetchall())
