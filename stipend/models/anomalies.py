@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stipend.functions.periods import month_start, months_late
 from stipend.operators.joins import lookup
+from stipend.operators.skew import gathered
 from stipend.schema import PAYMENTS
 from stipend.session import side_by_side
 from stipend.sources.scratch import materialize
@@ -108,7 +109,7 @@ def payment_anomaly_scores(payments: DataFrame, municipalities: DataFrame) -> Da
     )
     personal, local = side_by_side(
         payments.sparkSession,
-        lambda: materialize(_personal_norms(rows)),
+        lambda: materialize(_personal_norms(gathered(rows, "person_id"))),
         lambda: materialize(_local_norms(rows, municipalities)),
     )
     parts = {

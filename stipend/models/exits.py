@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from stipend.functions.money import total
 from stipend.functions.periods import month_number, months_late
 from stipend.operators.joins import lookup, marked
+from stipend.operators.skew import gathered
 from stipend.sources.scratch import materialize
 
 # Every trait has only a few values, so persons fall into a bounded number of like cases.
@@ -34,7 +35,7 @@ def payroll_histories(payments: DataFrame, municipalities: DataFrame, month: dat
     """
     first_day = F.lit(month.replace(day=1))
     monthly = (
-        payments.where(F.col("payroll_month") < first_day)
+        gathered(payments.where(F.col("payroll_month") < first_day), "person_id")
         .withColumn("payroll", month_number("payroll_month") - month_number(first_day))
         .groupBy("person_id", "payroll")
         .agg(

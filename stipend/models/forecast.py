@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stipend.functions.periods import month_number
-from stipend.sources.scratch import materialize, materialize_counting
+from stipend.sources.scratch import materialize, materialize_measuring
 
 FEATURES = ["own_trend", "state_trend", "last_change"]
 
@@ -67,9 +67,8 @@ def forecast_persons(counts: DataFrame) -> DataFrame:
     `last_persons`, `actual_persons` and `forecast_persons` per municipality.
     """
     is_example = F.col("label").isNotNull()
-    examples, found = materialize_counting(
-        _examples(counts), telling=is_example & (F.col("own_trend") != 0) & (F.col("label") != 0)
-    )
+    telling = (F.col("own_trend") != 0) & (F.col("label") != 0)
+    examples, found = materialize_measuring(_examples(counts), telling=F.count_if(telling))
     examples = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
     latest = examples.where(F.col("payroll") == -1)
     if found["telling"]:

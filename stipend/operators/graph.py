@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stipend.operators.joins import lookup, union_all
-from stipend.sources.scratch import materialize_counting
+from stipend.sources.scratch import materialize_measuring
 
 
 def _jump(paths: DataFrame, known: DataFrame, nodes: int) -> DataFrame:
@@ -34,11 +34,13 @@ def follow_links(links: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("hops"),
         F.lit(False).alias("ended"),
     )
-    open_paths, size = materialize_counting(start, nodes=F.lit(True))
+    open_paths, size = materialize_measuring(start, nodes=F.count("*"))
     ended, finished = F.col("ended"), []
     while True:
         longer = _jump(open_paths, union_all([open_paths, *finished]), size["nodes"])
-        paths, counts = materialize_counting(longer, ended=ended, open=~ended)
+        paths, counts = materialize_measuring(
+            longer, ended=F.count_if(ended), open=F.count_if(~ended)
+        )
         if not counts["ended"] or not counts["open"]:
             return union_all([paths, *finished])
         finished.append(paths.where(ended))
@@ -59,7 +61,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lowest neighbour, the resulting trees collapse into their roots, and only edges between
     different roots remain. Two passes at least halve the nodes that still have an edge.
     """
-    remaining, size = materialize_counting(_downhill(edges), edges=F.lit(True))
+    remaining, size = materialize_measuring(_downhill(edges), edges=F.count("*"))
     merges = [remaining.where(F.lit(False)).toDF("node", "end")]
     while size["edges"]:
         lowest_neighbours = remaining.groupBy("high").agg(F.min("low")).toDF("node", "next")
@@ -71,6 +73,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .withColumn(side, F.coalesce("root", side))
                 .drop("root")
             )
-        remaining, size = materialize_counting(_downhill(remaining), edges=F.lit(True))
+        remaining, size = materialize_measuring(_downhill(remaining), edges=F.count("*"))
     merged = follow_links(union_all(merges).toDF("node", "next"))
     return merged.select("node", F.col("end").alias("component"))

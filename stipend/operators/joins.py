@@ -3,16 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stipend.session import broadcast_rows, shuffle_partitions
-from stipend.sources.scratch import materialize
-
-# Keys are counted in this many hash buckets for each task of the join, and a bucket is split into
-# pieces of half an average task. The copies that this needs add at most a quarter to the table.
-BUCKETS_PER_TASK = 16
-PIECES_PER_TASK = 2
+from stipend.operators.skew import measure_spread
+from stipend.session import broadcast_rows
 
 
 def is_small(rows: DataFrame, size: int | None = None) -> bool:
@@ -42,36 +37,11 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     if rows.isStreaming:
         return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how)
-
-
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each key over as many tasks as its share of the rows calls for.
-
-    Spark's own skew handling goes by compressed bytes and so overlooks a flood of identical rows.
-    The salt is the row's input split, which unlike a random number is the same in a retried task.
-    """
-    tasks = shuffle_partitions(rows.sparkSession)
-    types = [rows.schema[key].dataType for key in keys]
-    hashed = F.xxhash64(*(F.col(key).cast(kind) for key, kind in zip(keys, types)))
-    bucket = F.pmod(hashed, F.lit(tasks * BUCKETS_PER_TASK))
-    sizes = materialize(rows.groupBy(bucket.alias("_bucket")).count())
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
-    if is_small(rows, total):
-        return rows.join(narrowed(table, rows, *keys, size=total), keys, how)
-    piece = max(total // (tasks * PIECES_PER_TASK), 1)
-    if largest <= piece:
-        return rows.join(table, keys, how)
-    # One row per bucket, however large the inputs are.
-    pieces = F.broadcast(sizes.select("_bucket", F.ceil(F.col("count") / piece).alias("_pieces")))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        in_buckets = side.withColumn("_bucket", bucket).join(pieces, "_bucket")
-        return in_buckets.select(*side.columns, salt.alias("_salt"))
-
-    spread = salted(rows, F.spark_partition_id() % F.col("_pieces"))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    spread = measure_spread(rows, keys)
+    if spread.is_even or is_small(rows, spread.rows):
+        return rows.join(narrowed(table, rows, *keys, size=spread.rows), keys, how)
+    dealt, copied = spread.salted(rows, copied=False), spread.salted(table, copied=True)
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed(table: DataFrame, batch: DataFrame, *keys: str, size: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """How the money concentrates in states, municipalities and persons.
 
-Windows here run over one row per state or municipality, never over payments or persons.
+No window here holds more than one row per state or per municipality.
 """
 
 from decimal import Decimal
@@ -12,6 +12,8 @@ from stipend import defaults
 from stipend.functions.money import percent, ratio, total, widened
 from stipend.operators.ordering import exact_percentile, rank_histogram
 from stipend.operators.selection import located, municipality_totals, owed_in, paid_in
+from stipend.operators.skew import gathered
+from stipend.schema import TOTAL
 
 
 def state_concentration(
@@ -120,14 +122,19 @@ def person_concentration(
 
     One row per state, and one with a null state for the nation.
     """
-    in_state = (
-        located(owed_in(payments, year), municipalities)
-        .groupBy("state", "person_id")
-        .agg(total().alias("value"))
+    person = Window.partitionBy("person_id")
+    once_per_person = F.col("state") == F.min("state").over(person)
+    in_state = F.struct("state", F.col("received").alias("value"))
+    in_nation = F.struct(
+        F.lit(None).alias("state"),
+        F.when(once_per_person, F.sum("received").over(person)).cast(TOTAL).alias("value"),
     )
-    in_nation = in_state.groupBy("person_id").agg(total("value").alias("value"))
     histogram = (
-        in_state.unionByName(in_nation, allowMissingColumns=True)
+        located(gathered(owed_in(payments, year), "person_id"), municipalities)
+        .groupBy("state", "person_id")
+        .agg(total().alias("received"))
+        .select(F.array(in_state, in_nation).alias("totals"))
+        .select(F.inline("totals"))
         .where(F.col("value") > 0)
         .groupBy("state", "value")
         .agg(F.count("*").alias("copies"))

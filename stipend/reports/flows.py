@@ -11,6 +11,7 @@ from stipend.functions.bits import bit_set, has_bit
 from stipend.functions.money import percent, total
 from stipend.functions.periods import month_number, month_start
 from stipend.operators.selection import located, owed_between
+from stipend.operators.skew import gathered
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def beneficiary_flows(
     # Persons with the same paid months, in the state and anywhere, flow alike and are merged
     # before the months are spelled out.
     patterns = (
-        located(period.select(payments), municipalities)
+        located(gathered(period.select(payments), "person_id"), municipalities)
         .groupBy("person_id", "state")
         .agg(bit_set(F.col("step")).alias("here"))
         .withColumn("anywhere", F.bit_or("here").over(Window.partitionBy("person_id")))
@@ -138,9 +139,11 @@ def municipality_moves(payments: DataFrame) -> DataFrame:
     id. A move is a change of home from one paid month to the next.
     """
     # After this aggregation a person's window is bounded by months times municipalities.
-    amounts = payments.groupBy(
-        "person_id", month_start("reference_month").alias("month"), "municipality_id"
-    ).agg(total().alias("amount"))
+    amounts = (
+        gathered(payments, "person_id")
+        .groupBy("person_id", month_start("reference_month").alias("month"), "municipality_id")
+        .agg(total().alias("amount"))
+    )
     person = Window.partitionBy("person_id")
     home_first = person.orderBy("month", F.desc("amount"), "municipality_id")
     return (

@@ -15,6 +15,7 @@ from stipend.functions.periods import (
 )
 from stipend.operators.joins import lookup
 from stipend.operators.selection import located, owed_in, paid_in
+from stipend.operators.skew import gathered
 
 
 def first_retroactive_person(payments: DataFrame, municipality_id: int, year: int) -> int | None:
@@ -63,7 +64,7 @@ def beneficiary_statements(
     """The payment history in one line, for every person in every municipality that paid them."""
     amount, retroactive = F.col("amount"), is_retroactive(year)
     statements = (
-        located(payments, municipalities)
+        located(gathered(payments, "person_id"), municipalities)
         .groupBy("person_id", "municipality_id")
         .agg(
             F.count("*").alias("payments"),
@@ -147,22 +148,22 @@ def receipt_spells(payments: DataFrame) -> DataFrame:
 
     Payments are reduced to months first, so a person's window holds one row per month at most.
     """
-    monthly = payments.groupBy("person_id", month_start("reference_month").alias("month")).agg(
-        total().alias("amount")
-    )
-    history = Window.partitionBy("person_id").orderBy("month")
-    month = month_number("month")
+    person = Window.partitionBy("person_id")
     # Month and row number advance together within a spell, so their difference identifies it.
-    in_spells = monthly.select(
-        "*",
-        (month - F.row_number().over(history)).alias("spell"),
-        (month - month_number(F.lag("month").over(history)) - 1).alias("gap"),
-    )
-    spells = in_spells.groupBy("person_id", "spell").agg(
-        F.min("month").alias("start_month"),
-        F.max("month").alias("end_month"),
-        F.count("*").cast("int").alias("months"),
-        total().alias("total_amount"),
-        F.max(F.when(F.col("gap") > 0, F.col("gap"))).alias("gap_before"),
+    spell = month_number("month") - F.row_number().over(person.orderBy("month"))
+    previous_end = F.lag("end_month").over(person.orderBy("start_month"))
+    return (
+        gathered(payments, "person_id")
+        .groupBy("person_id", month_start("reference_month").alias("month"))
+        .agg(total().alias("amount"))
+        .withColumn("spell", spell)
+        .groupBy("person_id", "spell")
+        .agg(
+            F.min("month").alias("start_month"),
+            F.max("month").alias("end_month"),
+            F.count("*").cast("int").alias("months"),
+            total().alias("total_amount"),
+        )
+        .withColumn("gap_before", month_number("start_month") - month_number(previous_end) - 1)
+        .drop("spell")
     )
-    return spells.drop("spell")

@@ -2,15 +2,15 @@
 
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stipend import defaults
 from stipend.functions.bits import bit_set, has_bit
 from stipend.functions.money import ratio, total
 from stipend.functions.periods import MONTHS_OF_YEAR
-from stipend.operators.joins import union_all
 from stipend.operators.selection import located, owed_in, reference_year
+from stipend.operators.skew import gathered
 
 # The columns that name an area at each level: municipality, state and nation.
 AREAS = (("state", "municipality_id"), ("state",), ())
@@ -89,18 +89,27 @@ def cell_labels(year: int) -> list[Column]:
 def _persons_per_cell(payments: DataFrame) -> DataFrame:
     """Distinct persons for every row of `roll_up`, in pieces that add up to it.
 
-    Grouping sets would copy each payment six times before the shuffle. Here each person is one
-    row per area with a set of months, and each level is merged from the level below.
+    Grouping sets would copy each payment six times before the shuffle. Here a person is one row
+    per municipality with a set of months, and the sets are merged upwards within the person.
     """
-    level = payments.groupBy(*AREAS[0], "person_id").agg(bit_set(F.col("month")).alias("months"))
-    patterns = []
-    for area in AREAS:
-        if area != AREAS[0]:
-            level = level.groupBy(*area, "person_id").agg(F.bit_or("months").alias("months"))
-        counted = level.groupBy(*area, "months").agg(F.count("*").alias("persons"))
-        patterns.append(counted.withColumns({name: F.lit(None) for name in AREAS[0][len(area) :]}))
+
+    def months_in(area: tuple[str, ...]) -> Column:
+        """The person's months in the area, on just one of their rows there."""
+        in_area = Window.partitionBy("person_id", *area)
+        chosen = F.col("municipality_id") == F.min("municipality_id").over(in_area)
+        names = [(F.col(name) if name in area else F.lit(None)).alias(name) for name in AREAS[0]]
+        return F.when(chosen, F.struct(*names, F.bit_or("months").over(in_area).alias("months")))
+
+    levels = F.array(F.struct(*AREAS[0], "months"), *map(months_in, AREAS[1:]))
     return (
-        union_all(patterns)
+        gathered(payments, "person_id")
+        .groupBy(*AREAS[0], "person_id")
+        .agg(bit_set(F.col("month")).alias("months"))
+        .select(levels.alias("levels"))
+        .select(F.inline("levels"))
+        .dropna(subset="months")
+        .groupBy(*AREAS[0], "months")
+        .agg(F.count("*").alias("persons"))
         .withColumn("month", F.explode(F.lit([*MONTHS_OF_YEAR, None])))
         .where(F.col("month").isNull() | has_bit("months", F.col("month")))
     )

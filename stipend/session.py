@@ -1,5 +1,6 @@
 """Creating a Spark session, reading its settings and running independent jobs side by side."""
 
+import re
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -20,6 +21,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Long-running streams would otherwise pile up the checkpoints of finished batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Batch after batch runs the same plans. These let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -35,6 +39,11 @@ def build_session(
     return builder.getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in this process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """The most rows that the library will broadcast."""
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))

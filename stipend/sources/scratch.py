@@ -1,14 +1,13 @@
 """Intermediate results, kept in the shared folder so that they outlive any executor."""
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
+from stipend.session import is_single_machine
 from stipend.sources.folder import TemporaryFolder
 
 
@@ -20,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="stipend-")
     if not context.getCheckpointDir():
@@ -39,11 +38,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_counting(rows: DataFrame, **conditions: Column) -> tuple[DataFrame, dict[str, int]]:
-    """Materialize `rows` and, in the same pass, count those that meet each named condition."""
+def materialize_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize `rows` and, in the same pass, compute the named aggregates over them."""
     observation = Observation()
-    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
-    return materialize(rows.observe(observation, *counts)), observation.get
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 @contextmanager

@@ -1,8 +1,7 @@
 """Streams that keep counts of beneficiaries current. No row is too late, so none has a watermark.
 
 The state of each stream is an aggregation, which unlike `dropDuplicates` merges copies before the
-shuffle. It notes the start time of the batch in which something was first seen. Spark keeps that
-time when it replays a batch, so it tells what is new, and the small result tables are adjusted by
+shuffle. It tells what each batch brings that is new, so the small result tables are adjusted by
 the difference instead of being recounted.
 """
 
@@ -25,11 +24,21 @@ NEW_PERSON_CREDITS = "new_person_credits"
 DEPENDENCY_COUNTS = "dependency_counts"
 
 
-def _stamped(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
-    """The payments with a person and a stored municipality, with the start of their batch."""
+def _countable(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
+    """The payments with a person and a stored municipality, stamped with their batch's start."""
     places = warehouse.read("municipalities").select("municipality_id")
     countable = located(payments.where(F.col("person_id").isNotNull()), places)
-    return countable.withColumn("seen_at", F.current_timestamp())
+    return countable.withColumn("batch_start", F.current_timestamp())
+
+
+def _new_in_batch(condition: Column) -> Column:
+    """Aggregate: whether all rows that ever met `condition` are of this batch; null if none did.
+
+    Spark logs a batch's start time and keeps it in a replay, so it identifies the batch. Only
+    equality is tested, so a clock that was set back does no harm.
+    """
+    seen, this_batch = F.when(condition, F.col("batch_start")), F.current_timestamp()
+    return (F.min(seen) == this_batch) & (F.max(seen) == this_batch)
 
 
 def _shift_counters(draft: Draft, table: str, steps: DataFrame) -> None:
@@ -48,10 +57,10 @@ def stream_beneficiary_counts(
     For all-time counts, let the payment history arrive first.
     """
     first_payments = (
-        _stamped(warehouse, payments)
+        _countable(warehouse, payments)
         .groupBy(*counters.PAIR)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("in_one_batch_only"))
-        .where("in_one_batch_only")
+        .agg(_new_in_batch(F.lit(True)).alias("is_new"))
+        .where("is_new")
     )
 
     def count_batch(draft: Draft, pairs: DataFrame) -> None:
@@ -106,23 +115,20 @@ def stream_continuous_dependency(
 ) -> StreamingQuery:
     """Keep `dependency_counts` at each municipality's persons by their paid months of `year`.
 
-    It counts all of them, those with exactly `months` months and those with more. This relies on
-    each batch starting later than the one before, also across a restart on another machine.
+    It counts all of them, those with exactly `months` months and those with more.
     """
-    first_seen = [
-        F.min(F.when(F.col("month") == month, F.col("seen_at"))) for month in MONTHS_OF_YEAR
-    ]
+    is_new = [_new_in_batch(F.col("month") == month) for month in MONTHS_OF_YEAR]
 
     def how_many(conditions: list[Column]) -> Column:
         return sum(F.when(condition, 1).otherwise(0) for condition in conditions)
 
     paid_months = (
-        _stamped(warehouse, owed_in(payments, year))
+        _countable(warehouse, owed_in(payments, year))
         .withColumn("month", F.month("reference_month"))
         .groupBy(*counters.PAIR)
         .agg(
-            how_many([seen < F.max("seen_at") for seen in first_seen]).alias("before"),
-            how_many([seen.isNotNull() for seen in first_seen]).alias("now"),
+            how_many([~new for new in is_new]).alias("before"),
+            how_many([new.isNotNull() for new in is_new]).alias("now"),
         )
     )
     classes = {

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stipend.session import is_single_machine, shuffle_partitions
 from stipend.sources.warehouse import Draft, Warehouse
 
 # No stream here ever forgets a key, so state belongs on disk rather than on the heap.
@@ -45,7 +46,7 @@ def start_stream(
             draft.marks[mark] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _unless_set(stream.sparkSession, STATE_SETTINGS):
+    with _state_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
@@ -56,8 +57,15 @@ def start_stream(
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the moment in which a starting query copies them."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in unset settings for the moment in which a starting query copies them.
+
+    State keeps its number of partitions for good. That defaults to one per core, but a cluster,
+    which may still be growing, gets no fewer than Spark's own default.
+    """
+    fewest = 1 if is_single_machine(spark) else shuffle_partitions(spark)
+    partitions = max(spark.sparkContext.defaultParallelism, fewest)
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

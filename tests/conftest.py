@@ -12,6 +12,8 @@ from tests import small_country
 from tests.awkward import awkward_tables
 from tests.support import warehouse_of, write_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+
 # Every example runs Spark jobs, so there are few of them and they are not shrunk.
 settings.register_profile(
     "spark",
@@ -30,6 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*,2]",
         {
             "spark.driver.memory": "3g",
+            # The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stipend.operators.inserts import assign_payment_ids
 from stipend.operators.joins import is_small, lookup
 from stipend.operators.ordering import exact_percentile, number_rows, rank_histogram
+from stipend.operators.skew import gathered
 from stipend.plans import loads, steps
 from stipend.plans.publishing import ReportParameters, standard_reports
 from stipend.queries import reporting
@@ -65,6 +66,13 @@ def test_a_few_rows_filter_a_large_table_instead_of_shuffling_it(spark, nothing_
     assert "BroadcastHashJoin LeftSemi" in plan(joined)
 
 
+def test_steps_share_one_shuffle_unless_a_key_is_hot(spark, skewed):
+    even = spark.range(ROWS).select(F.col("id").alias("key"), (F.col("id") % 3).alias("month"))
+    two_steps = gathered(even, "key").groupBy("key", "month").count().groupBy("key").max("count")
+    assert plan(two_steps).count("hashpartitioning") == 1
+    assert gathered(skewed, "key") is skewed
+
+
 def test_numbering_spreads_a_flood_of_equal_rows(skewed):
     result = number_rows(skewed, ["key"], "number", start=5)
     assert rows(result) == [(number, *row) for number, row in enumerate(rows(skewed), start=5)]
