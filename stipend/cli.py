@@ -1,22 +1,24 @@
 """Load, check and analyse benefit payments from the command line."""
 
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stipend import defaults, schema
-from stipend.operators.integrity import IntegrityError, require_sound_keys
+from stipend.operators.integrity import require_sound_keys
 from stipend.plans import changes, counter_upkeep, learning, loads, publishing
 from stipend.plans.publishing import ReportParameters
+from stipend.reports.load_summaries import table_sizes
 from stipend.reports.profiles import register_profile_function
 from stipend.session import build_session
 from stipend.sources.extract_files import ENCODINGS, read_extract_files, stream_extract_files
-from stipend.sources.tables import read_arrivals, read_staging
+from stipend.sources.tables import empty_table, read_arrivals, read_staging
 from stipend.sources.warehouse import Warehouse, open_tables
 from stipend.streaming import counters as stream_counters
 from stipend.streaming import loads as stream_loads
@@ -31,6 +33,11 @@ LOADS = {
     "by-month": loads.load_by_month,
 }
 
+PREDICTIONS = {
+    "exits": (learning.predict_exit, learning.EXIT_QUALITY),
+    "forecast": (learning.forecast_beneficiaries, learning.FORECAST_ERRORS),
+}
+
 PAYMENT_STREAMS = {
     "append": stream_loads.stream_checked_append,
     "beneficiaries": stream_counters.stream_beneficiary_counts,
@@ -42,7 +49,8 @@ PAYMENT_STREAMS = {
 
 def _read(spark: SparkSession, path: str | None, table: str) -> DataFrame:
     """Parquet at `path` with the declared schema of `table`; no rows without a path."""
-    return spark.read.schema(schema.TABLES[table]).parquet(*filter(None, [path]))
+    columns = schema.TABLES[table]
+    return spark.read.schema(columns).parquet(path) if path else empty_table(spark, columns)
 
 
 def _file_options(args: Namespace) -> dict[str, str]:
@@ -66,16 +74,23 @@ def attach(spark: SparkSession, args: Namespace) -> None:
     Warehouse(spark, args.warehouse).attach(args.folder, *schema.STAR)
 
 
-def stage(spark: SparkSession, args: Namespace) -> None:
+def stage(spark: SparkSession, args: Namespace) -> DataFrame:
     """Import delivered files into the staging table, setting malformed lines aside."""
-    loads.import_extract_files(Warehouse(spark, args.warehouse), args.folder, **_file_options(args))
+    warehouse = Warehouse(spark, args.warehouse)
+    before = warehouse.pinned()
+    loads.import_extract_files(warehouse, args.folder, **_file_options(args))
+    return table_sizes(warehouse.since(before))
 
 
-def load(spark: SparkSession, args: Namespace) -> None:
-    """Load an extract into the municipality, person and payment tables."""
+def load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load an extract into the three tables, and show how many rows were written to each."""
     warehouse = Warehouse(spark, args.warehouse)
-    extract = _extract(warehouse, args)
-    LOADS[args.mode](warehouse, extract, date_format=args.date_format, strict=args.strict)
+    before, extract = warehouse.pinned(), _extract(warehouse, args)
+    options = {"date_format": args.date_format, "strict": args.strict}
+    if args.mode == "by-month":
+        options["name"] = args.name
+    LOADS[args.mode](warehouse, extract, **options)
+    return table_sizes(warehouse.since(before))
 
 
 def load_sound_months(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -146,18 +161,16 @@ def repair_counter(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def learn(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fit a model, publish its results and show their summary."""
+    """Fit a model and publish its results. Shows their summary if there is one."""
     warehouse = Warehouse(spark, args.warehouse)
-    if args.model == "exits":
-        learning.predict_exit(warehouse, args.month)
-        return warehouse.read("exit_quality")
-    if args.model == "forecast":
-        learning.forecast_beneficiaries(warehouse, args.month)
-        return warehouse.read("forecast_errors")
+    if args.model == "anomalies":
+        return learning.score_anomalies(warehouse).orderBy("anomaly_score", ascending=False)
     if args.model == "clusters":
         learning.cluster_municipalities(warehouse, args.month.year)
-        return warehouse.read("cluster_profiles")
-    return learning.score_anomalies(warehouse).orderBy("anomaly_score", ascending=False)
+        return warehouse.read(learning.CLUSTER_PROFILES)
+    predict, quality = PREDICTIONS[args.model]
+    predictions = predict(warehouse, args.month)
+    return warehouse.read(quality) if quality in warehouse.tables else predictions
 
 
 def stream_files(spark: SparkSession, args: Namespace) -> None:
@@ -205,6 +218,13 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     print(*warehouse.unused_parts(), sep="\n")
 
 
+def _number(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise ArgumentTypeError(f"not a number: {text!r}") from None
+
+
 def _add_file_options(parser: ArgumentParser) -> None:
     parser.add_argument("--delimiter", default=";")
     parser.add_argument("--encoding", default=ENCODINGS[0], type=str.upper, choices=ENCODINGS)
@@ -240,7 +260,7 @@ def _add_inbox(parser: ArgumentParser) -> None:
 
 
 def _add_report_parameters(parser: ArgumentParser) -> None:
-    converters = {date: date.fromisoformat, Decimal: Decimal, str: str}
+    converters = {date: date.fromisoformat, Decimal: _number, str: str}
     for field in fields(ReportParameters):
         if isinstance(field.default, tuple):
             how = {"nargs": "*"}
@@ -270,6 +290,7 @@ def build_parser() -> ArgumentParser:
     add(stage, _add_warehouse, _add_file_options).add_argument("folder")
     loading = add(load, _add_warehouse, _add_extract, _add_strict)
     loading.add_argument("--mode", choices=LOADS, required=True)
+    loading.add_argument("--name", default="extract", help="by-month skips months done under it")
     add(load_sound_months, _add_warehouse, _add_extract)
     add(reports, _add_warehouse, _add_report_parameters).add_argument("output")
     inserting = add(insert, _add_warehouse, _add_strict)
@@ -281,7 +302,7 @@ def build_parser() -> ArgumentParser:
     add(add_counter, _add_warehouse)
     add(repair_counter, _add_warehouse)
     fitting = add(learn, _add_warehouse)
-    fitting.add_argument("model", choices=["exits", "forecast", "clusters", "anomalies"])
+    fitting.add_argument("model", choices=[*PREDICTIONS, "clusters", "anomalies"])
     fitting.add_argument("--month", type=date.fromisoformat, default=defaults.LAST_MONTH)
     add(stream_files, _add_warehouse, _add_inbox, _add_file_options, _add_date_format)
     add(stream_payments, _add_warehouse, _add_inbox).add_argument("job", choices=PAYMENT_STREAMS)
@@ -292,11 +313,11 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the tables' rules refused it."""
+    """Run one command. The exit status is 1 if it is refused, for its input or by a rule."""
     args = build_parser().parse_args(argv)
     try:
         result = args.command(build_session(), args)
-    except IntegrityError as refusal:
+    except (AnalysisException, FileExistsError, LookupError, ValueError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     if result is not None:

@@ -23,6 +23,11 @@ def in_year(day: str, year: int) -> Column:
     return F.col(day).between(date(year, 1, 1), date(year, 12, 31))
 
 
+def on_payroll(month: date) -> Column:
+    """Whether a payment was made in the calendar month of `month`."""
+    return F.col("payroll_month").between(month.replace(day=1), F.last_day(F.lit(month)))
+
+
 def months_late() -> Column:
     """Calendar months from the month a payment is owed for to its payroll; negative if ahead."""
     return month_number("payroll_month") - month_number("reference_month")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stipend.functions.money import total
-from stipend.functions.periods import month_number, months_late
+from stipend.functions.periods import month_number, months_late, on_payroll
 from stipend.operators.joins import lookup, marked
 from stipend.operators.skew import gathered
 from stipend.sources.scratch import materialize
@@ -100,8 +100,7 @@ def score_exits(model: PipelineModel, histories: DataFrame) -> DataFrame:
 
 def with_actual_exits(scores: DataFrame, payments: DataFrame, month: date) -> DataFrame:
     """Add `exited`: whether the person has no payment on the payroll of `month`."""
-    in_month = F.col("payroll_month").between(month.replace(day=1), F.last_day(F.lit(month)))
-    paid = marked(payments.where(in_month), "person_id", "paid").distinct()
+    paid = marked(payments.where(on_payroll(month)), "person_id", "paid").distinct()
     return scores.join(paid, "person_id", "left").select(
         "person_id", F.isnull("paid").alias("exited"), "exit_probability"
     )

@@ -79,8 +79,9 @@ def new_person_credits(
     municipalities: DataFrame, persons: DataFrame, new_persons: DataFrame, new_payments: DataFrame
 ) -> DataFrame:
     """Each offered person who is not stored yet, with the municipality of their first payment."""
+    their_payments = narrowed(new_payments, new_persons, "person_id")
     return (
-        registered_first_payments(municipalities, new_persons, new_payments)
+        registered_first_payments(municipalities, new_persons, their_payments)
         .join(narrowed(persons, new_persons, "person_id"), "person_id", "left_anti")
         .select("first.municipality_id", "person_id")
     )

@@ -86,10 +86,12 @@ def check_staging(staging: DataFrame, date_format: str | None = None) -> DataFra
 
 
 def distinct_municipalities(rows: DataFrame) -> DataFrame:
-    """One municipality per id of converted rows: the least spelling by state, then name."""
-    # Choosing among texts needs a sort; hashing first leaves only a few spellings to sort.
-    spellings = rows.select(MUNICIPALITIES.names).distinct()
-    return first_per_key(spellings, "municipality_id", ["state"])
+    """One municipality per id of converted rows: its least state and the commonest name there.
+
+    Reports find cities by name, so a stray misspelling must not win. Ties go to the least name.
+    """
+    spellings = rows.groupBy(MUNICIPALITIES.names).agg((-F.count("*")).alias("rarity"))
+    return first_per_key(spellings, "municipality_id", ["state", "rarity"]).drop("rarity")
 
 
 def distinct_persons(rows: DataFrame) -> DataFrame:

@@ -7,18 +7,30 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
 from stipend import defaults
+from stipend.functions.periods import on_payroll
 from stipend.models import anomalies, clusters, exits, forecast
 from stipend.sources.scratch import scratch_table
-from stipend.sources.warehouse import Warehouse
+from stipend.sources.warehouse import Draft, Warehouse
 
 EXIT_MODEL = "exit_model"
+EXIT_QUALITY = "exit_quality"
+FORECAST_ERRORS = "forecast_errors"
+CLUSTER_PROFILES = "cluster_profiles"
+
+
+def _grade(draft: Draft, month: date, table: str, quality: DataFrame) -> None:
+    """Store the quality of a prediction, unless its payroll is still to come."""
+    if draft.read("payments").where(on_payroll(month)).isEmpty():
+        draft.drop(table)
+    else:
+        draft.replace(table, quality)
 
 
 def predict_exit(warehouse: Warehouse, month: date = defaults.LAST_MONTH) -> DataFrame:
-    """Predict who of the payroll before `month` will miss that of `month`, and compare.
+    """Predict who of the payroll before `month` will miss that of `month`.
 
-    Publishes and returns `exit_scores`, and publishes `exit_quality`. The scores come from the
-    saved model, whose path is the warehouse's mark `exit_model`.
+    Publishes and returns `exit_scores`, with `exit_quality` if `month` has been paid. The scores
+    come from the saved model, whose path is the warehouse's mark `exit_model`.
     """
     payments = warehouse.read("payments")
     traits = exits.payroll_histories(payments, warehouse.read("municipalities"), month)
@@ -27,20 +39,20 @@ def predict_exit(warehouse: Warehouse, month: date = defaults.LAST_MONTH) -> Dat
         exits.train_exit_model(histories).save(path)
         scores = exits.score_exits(PipelineModel.load(path), histories)
         outcomes = draft.replace("exit_scores", exits.with_actual_exits(scores, payments, month))
-        draft.replace("exit_quality", exits.exit_quality(outcomes))
+        _grade(draft, month, EXIT_QUALITY, exits.exit_quality(outcomes))
     return outcomes
 
 
 def forecast_beneficiaries(warehouse: Warehouse, month: date = defaults.LAST_MONTH) -> DataFrame:
-    """Forecast the payroll of `month` from earlier ones, and compare.
+    """Forecast the payroll of `month` from earlier ones.
 
-    Publishes and returns `beneficiary_forecast`, and publishes `forecast_errors`.
+    Publishes and returns `beneficiary_forecast`, with `forecast_errors` if `month` has been paid.
     """
     payments, municipalities = warehouse.read("payments"), warehouse.read("municipalities")
     counts = forecast.payroll_counts(payments, municipalities, month)
     with warehouse.change() as draft:
         forecasts = draft.replace("beneficiary_forecast", forecast.forecast_persons(counts))
-        draft.replace("forecast_errors", forecast.forecast_errors(forecasts))
+        _grade(draft, month, FORECAST_ERRORS, forecast.forecast_errors(forecasts))
     return forecasts
 
 
@@ -49,7 +61,7 @@ def cluster_municipalities(warehouse: Warehouse, year: int = defaults.YEAR) -> D
     features = clusters.municipality_features(warehouse.read("payments"), year=year)
     with warehouse.change() as draft:
         members = draft.replace("municipality_clusters", clusters.cluster_municipalities(features))
-        draft.replace("cluster_profiles", clusters.cluster_profiles(members))
+        draft.replace(CLUSTER_PROFILES, clusters.cluster_profiles(members))
     return members
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stipend import schema
 from stipend.functions.money import total
-from stipend.functions.periods import month_start
+from stipend.functions.periods import month_number, month_start
 from stipend.operators.joins import lookup
 from stipend.operators.staging import check_staging
 from stipend.plans import steps
@@ -131,30 +131,23 @@ def load_months_strict(
     Rows without a valid payroll month form one more delivery. Returns a row per delivery with
     its verdict and what it loaded. The offending rows go to the quarantine.
     """
-
-    def by_delivery(rows: DataFrame) -> DataFrame:
-        # Inside a struct, a null month joins like any other.
-        return rows.withColumn("delivery", F.struct(month_start("payroll_month").alias("month")))
-
-    with warehouse.change() as draft, scratch_table(check_staging(staging, date_format)) as checked:
-        deliveries = materialize(
-            by_delivery(checked)
-            .groupBy("delivery")
-            .agg(
+    delivery = F.zeroifnull(month_number("payroll_month"))
+    with warehouse.change() as draft, _checked(staging, date_format, strict=False) as checked:
+        rows = checked.withColumn("delivery", delivery)
+        verdicts = materialize(
+            rows.groupBy("delivery").agg(
+                month_start(F.min("payroll_month")).alias("delivery_month"),
                 F.count("*").alias("total_rows"),
                 F.count_if(~F.col("valid")).alias("invalid_rows"),
                 F.bool_and("valid").alias("accepted"),
             )
         )
-        rows = lookup(by_delivery(checked), deliveries, "delivery")
-        added = steps.insert_extract(draft, rows.where(F.col("accepted") | ~F.col("valid")))
-    loaded = (
-        by_delivery(added)
-        .groupBy("delivery")
-        .agg(F.count("*").alias("payments"), total().alias("total_amount"))
+        accepted_or_offending = lookup(rows, verdicts, "delivery").where("accepted OR NOT valid")
+        added = steps.insert_extract(draft, accepted_or_offending)
+    loaded = added.groupBy(delivery.alias("delivery")).agg(
+        F.count("*").alias("payments"), total().alias("total_amount")
     )
-    report = deliveries.join(loaded, "delivery", "left").fillna(0, ["payments", "total_amount"])
-    return report.select(F.col("delivery.month").alias("delivery_month"), *report.columns[1:])
+    return verdicts.join(loaded, "delivery", "left").fillna(0).drop("delivery")
 
 
 @dataclass(frozen=True)
@@ -174,25 +167,28 @@ def load_by_month(
     warehouse: Warehouse,
     staging: DataFrame,
     *,
+    name: str = "extract",
     date_format: str | None = None,
     strict: bool = False,
     before_publishing: Callable[[MonthProgress], None] | None = None,
 ) -> list[str]:
-    """Load the payroll months that are not loaded yet, oldest first, and return them.
+    """Load an extract's payroll months that are not loaded yet, oldest first, and return them.
 
     Each month is published together with the record that it is done, so a stopped load can simply
-    be started again. Rows without a valid payroll month come last, as the month `undated`.
+    be started again. The record is kept under `name`, so a different extract needs a different
+    one. Rows without a valid payroll month come last, as the month `undated`.
+
     `before_publishing` is called once a month's files are written; if it raises, that month is
     abandoned and the load stops.
     """
-    if LOADED_MONTHS not in warehouse.marks:
+    if name not in warehouse.marks.get(LOADED_MONTHS, {}):
         with warehouse.change() as draft:
             steps.create_missing_tables(draft)
-            draft.marks[LOADED_MONTHS] = []
+            draft.marks.setdefault(LOADED_MONTHS, {})[name] = []
     unloaded = (
         check_staging(staging, date_format)
         .withColumn("payroll", _payroll_label())
-        .where(~F.col("payroll").isin(warehouse.marks[LOADED_MONTHS]))
+        .where(~F.col("payroll").isin(warehouse.marks[LOADED_MONTHS][name]))
     )
     with scratch_table(unloaded, "payroll") as checked:
         if strict:
@@ -201,7 +197,7 @@ def load_by_month(
         for position, month in enumerate(months, start=1):
             with warehouse.change() as draft:
                 steps.insert_extract(draft, checked.where(F.col("payroll") == month))
-                draft.marks[LOADED_MONTHS].append(month)
+                draft.marks[LOADED_MONTHS][name].append(month)
                 if before_publishing:
                     before_publishing(MonthProgress(month, position, len(months)))
     return months

@@ -1,7 +1,7 @@
 -- Without payment_id, whose values are free.
 WITH loaded AS (FROM $checked_staging WHERE valid), places AS (
     SELECT DISTINCT ON (municipality_id) municipality_id, municipality_name, state
-    FROM loaded ORDER BY municipality_id, state, municipality_name
+    FROM loaded GROUP BY 1, 2, 3 ORDER BY municipality_id, state, count(*) DESC, municipality_name
 ), people AS (
     SELECT DISTINCT ON (person_id) person_id, person_name, tax_id
     FROM loaded ORDER BY person_id, person_name, tax_id NULLS LAST

@@ -5,13 +5,22 @@ from pyspark.sql import functions as F
 
 from stipend.functions.money import total
 from stipend.functions.periods import month_start
-from stipend.operators.joins import lookup, marked
+from stipend.operators.joins import lookup, marked, union_all
 from stipend.operators.key_changes import APPLIED
 from stipend.operators.selection import located, municipality_totals
+from stipend.operators.skew import gathered
 from stipend.schema import MUNICIPALITIES, PERSONS
 from stipend.sources.warehouse import Snapshot
 
 
+def table_sizes(tables: Snapshot) -> DataFrame:
+    """The number of rows in each table."""
+    return union_all(
+        tables.read(name).select(F.lit(name).alias("table"), F.count("*").alias("rows"))
+        for name in tables.tables
+    )
+
+
 def flat_payments(tables: Snapshot) -> DataFrame:
     """Each payment with its person and municipality, plus a row for each unpaid municipality."""
     payments, municipalities = tables.read("payments"), tables.read("municipalities")
@@ -51,7 +60,7 @@ def increment_summary(tables: Snapshot, added: Snapshot) -> DataFrame:
     """Per municipality, what a load `added` (see `Snapshot.since`) and what it has now."""
     new_persons = marked(added.read("persons"), "person_id", "is_new")
     additions = (
-        added.read("payments")
+        gathered(added.read("payments"), "person_id")
         .groupBy("municipality_id", "person_id")
         .count()
         .join(new_persons, "person_id", "left")

@@ -9,10 +9,11 @@ class Folder:
     """A folder on HDFS, an object store or a local disk, through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._location = self._to_path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._to_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._location = self._files.makeQualified(given)
+        self.path: str = self._location.toString()
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
@@ -39,7 +40,7 @@ class Folder:
         target = self._to_path(self._location, name)
         if self._files.exists(target) or not self._files.rename(unfinished, target):
             self._files.delete(unfinished, False)
-            raise FileExistsError(f"{self.path}/{name}")
+            raise FileExistsError(f"another writer has created {self.path}/{name}")
 
 
 class TemporaryFolder(Folder):

@@ -41,4 +41,4 @@ def read_arrivals(spark: SparkSession, inbox: str, table: str, **options: str) -
 
 def empty_table(spark: SparkSession, columns: StructType) -> DataFrame:
     """A table that the optimizer knows to be empty, so joins against it cost nothing."""
-    return spark.read.schema(columns).parquet().where("false")
+    return spark.range(0).where("false").select().to(columns.toNullable())

@@ -137,7 +137,10 @@ class Draft(Snapshot):
             self._entry(table)["schema"] = self._schema(table).add(column).jsonValue()
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, which is created if need be, and return them as written."""
+        """Add rows to a table, which is created if need be, and return them as written.
+
+        Columns that the table lacks are left out, and those that the rows lack are null.
+        """
         if table not in self.tables:
             self.create(table, rows.schema)
         partitions = _partition_columns(table)
@@ -195,9 +198,12 @@ class Warehouse(Snapshot):
 
     def attach(self, folder: str, *tables: str) -> "Warehouse":
         """Take plain tables from `folder` as the starting point, without copying them."""
+        if taken := sorted(set(tables) & set(self.tables)):
+            raise ValueError(f"{self.root} already has {', '.join(taken)}")
+        absolute = Folder(self.spark, folder).path
         with self.change() as draft:
             for table in tables:
-                draft.create(table, schema.TABLES[table], [table_path(folder, table)])
+                draft.create(table, schema.TABLES[table], [table_path(absolute, table)])
         return self
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:

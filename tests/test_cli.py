@@ -79,3 +79,22 @@ def test_each_way_of_loading_adds_to_the_same_tables(spark, delivered, tmp_path)
     assert stipend("load", root, correction, "--format", "parquet", "--mode", "merge") == 0
     assert stipend("stream-payments", root, tmp_path / "inbox", "append") == 0
     assert Warehouse(spark, str(root)).read("payments").count() == 15 + 15 - 2 + 1 + 1
+
+
+@pytest.mark.parametrize(
+    ("arguments", "column"),
+    [
+        (["forecast"], "error_ratio"),
+        (["forecast", "--month", "2024-07-01"], "forecast_persons"),
+        (["clusters"], "late_share"),
+        (["anomalies"], "main_reason"),
+    ],
+)
+def test_learning_shows_a_summary_or_else_the_results(country, capsys, arguments, column):
+    assert stipend("learn", country.root, *arguments) == 0
+    assert column in capsys.readouterr().out
+
+
+def test_a_missing_folder_is_refused_in_one_line(tmp_path, capsys):
+    assert stipend("reports", tmp_path / "nowhere", tmp_path / "out") == 1
+    assert "refused: [PATH_NOT_FOUND]" in capsys.readouterr().err

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from stipend.operators.integrity import IntegrityError, require_sound_keys
-from stipend.operators.staging import unconvertible_payments
+from stipend.operators.staging import extract_municipalities, unconvertible_payments
 from stipend.plans import loads, steps
 from stipend.schema import PAYMENT_VALUES, STAGING, STAR
 from stipend.sources.warehouse import Warehouse
@@ -141,6 +141,7 @@ def test_a_stopped_monthly_load_resumes_without_loss_or_doubling(spark, new_ware
         ("amount: format",),
         ("payroll_month: format",),
     ]
+    assert loads.load_by_month(restarted, extract(staged()), name="late rows") == ["2024-01"]
 
 
 def test_import_separates_malformed_lines_and_a_refresh_drops_staging(new_warehouse, tmp_path):
@@ -155,6 +156,11 @@ def test_import_separates_malformed_lines_and_a_refresh_drops_staging(new_wareho
     assert rows(new_warehouse.read("payments"), *PAYMENT_VALUES) == [paid(1, 10)]
 
 
+def test_a_stray_misspelling_does_not_rename_a_municipality(extract):
+    staging = extract(staged(), staged(), staged(municipality_name=" ALFA"))
+    assert rows(extract_municipalities(staging)) == [(10, "ALFA", "MG")]
+
+
 def test_only_rows_with_a_person_count_as_unconvertible(extract):
     staging = extract(staged(state=None), staged(amount="x"), staged(amount="x", person_id=""))
     assert rows(unconvertible_payments(staging)) == [(*staged(amount="x"), "amount")]

@@ -76,6 +76,7 @@ def test_exit_model_beats_lowest_amount_first_without_seeing_june(sample, sample
 
     blind = learning.predict_exit(forget_june(sample))
     assert_rows(rows(blind.drop("exited")), rows(scores.drop("exited")))
+    assert learning.EXIT_QUALITY not in sample.tables
 
 
 def test_forecast_rivals_repeating_may_without_seeing_june(sample):

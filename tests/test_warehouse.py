@@ -50,6 +50,11 @@ def test_the_second_of_two_writers_is_refused(country):
     assert rows(reopened(country).read("persons"), "person_id")[-1] == (7,)
 
 
+def test_attaching_never_replaces_a_table(country, empty):
+    with pytest.raises(ValueError, match="already has payments"):
+        country.attach(empty, "payments")
+
+
 def test_readers_keep_their_version_and_can_see_what_came_since(country):
     earlier, old_rows = country.pinned(), country.read("persons")
     add_person(country, 7)
