@@ -14,6 +14,7 @@ from stipend import defaults, schema
 from stipend.operators.integrity import require_sound_keys
 from stipend.plans import changes, counter_upkeep, learning, loads, publishing
 from stipend.plans.publishing import ReportParameters
+from stipend.queries.catalog import QUERIES
 from stipend.reports.load_summaries import table_sizes
 from stipend.reports.profiles import register_profile_function
 from stipend.session import build_session
@@ -107,6 +108,21 @@ def reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.control_totals(published)
 
 
+def report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show one of the twelve standard reports."""
+    tables = open_tables(spark, args.warehouse)
+    return publishing.standard_reports(tables, _report_parameters(args))[args.name]()
+
+
+def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Run a ready-made query on a folder of plain tables, which it leaves as they are."""
+    result = QUERIES[args.name](spark, args.folder)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
 def files_to_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load delivered files and publish the twelve standard reports, in one go."""
     published = publishing.files_to_reports(
@@ -293,6 +309,12 @@ def build_parser() -> ArgumentParser:
     loading.add_argument("--name", default="extract", help="by-month skips months done under it")
     add(load_sound_months, _add_warehouse, _add_extract)
     add(reports, _add_warehouse, _add_report_parameters).add_argument("output")
+    one_report = add(report, _add_warehouse, _add_report_parameters)
+    one_report.add_argument("name", choices=publishing.CONTROL_COLUMNS)
+    ready_made = add(query)
+    ready_made.add_argument("folder", help="holds <table>.parquet")
+    ready_made.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
+    ready_made.add_argument("--output", help="new folder for the whole result, as Parquet")
     inserting = add(insert, _add_warehouse, _add_strict)
     inserting.add_argument("--persons", help="Parquet path")
     inserting.add_argument("--payments", help="Parquet path")

@@ -35,13 +35,17 @@ def lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table, size):
         return rows.join(F.broadcast(table), keys, how)
+    # Spark's estimate of a size can be far too low, and must not overrule the measurement.
+    shuffled = table.hint("merge")
     if rows.isStreaming:
-        return rows.join(table, keys, how)
+        return rows.join(shuffled, keys, how)
     spread = measure_spread(rows, keys)
-    if spread.is_even or is_small(rows, spread.rows):
+    if is_small(rows, spread.rows):
         return rows.join(narrowed(table, rows, *keys, size=spread.rows), keys, how)
+    if spread.is_even:
+        return rows.join(shuffled, keys, how)
     dealt, copied = spread.salted(rows, copied=False), spread.salted(table, copied=True)
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def narrowed(table: DataFrame, batch: DataFrame, *keys: str, size: int | None = None) -> DataFrame:

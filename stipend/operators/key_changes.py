@@ -24,8 +24,8 @@ def judge_deletes(
         asked=asked,
         stored=narrowed(parent, asked, key),
         payments=narrowed(payments, asked, key),
-    )
-    rows = lookup(asked.distinct(), materialize(usage.where(F.col("asked") > 0)), key)
+    ).where(F.col("asked") > 0)
+    rows = materialize(lookup(asked.distinct(), materialize(usage), key))
     blocked = (F.col("stored") > 0) & (F.col("payments") > 0)
     refused = materialize(marked(rows.where(blocked), "request_id", "refused").distinct())
     outcome = (
@@ -61,12 +61,12 @@ def judge_key_changes(requested: DataFrame, parent: DataFrame, key: str) -> Data
     are judged together against the table as given, so swaps and chains are refused.
     """
     old, new = f"old_{key}", f"new_{key}"
-    changes = requested.where(F.col(old) != F.col(new)).select(old, new).distinct()
+    changes = materialize(requested.where(F.col(old) != F.col(new)).select(old, new).distinct())
     usage = count_by_key(
         key,
         as_old=changes.withColumnRenamed(old, key),
         as_new=changes.withColumnRenamed(new, key),
-        stored=narrowed(parent, _keys_named_by(requested, key), key),
+        stored=narrowed(parent, _keys_named_by(changes, key), key),
     ).where(F.col("as_old") + F.col("as_new") > 0)
     outcome = (
         F.when(F.col("old.stored") == 0, "unknown")

@@ -90,7 +90,7 @@ def update_cascade(
     if strict:
         steps.require_none(refused, "refused key changes")
     applied = verdicts.where(F.col("outcome") == APPLIED)
-    mapping = materialize(applied.select(F.col(f"old_{key}").alias(key), f"new_{key}"))
+    mapping = applied.select(F.col(f"old_{key}").alias(key), f"new_{key}")
     with warehouse.change() as draft:
 
         def renumber(name: str) -> None:

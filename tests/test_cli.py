@@ -95,6 +95,14 @@ def test_learning_shows_a_summary_or_else_the_results(country, capsys, arguments
     assert column in capsys.readouterr().out
 
 
+def test_a_single_report_or_query_can_be_run(spark, tmp_path, capsys):
+    plain, output = write_tables(tmp_path / "plain", **small_country.TABLES), str(tmp_path / "out")
+    assert stipend("report", plain, "high_spend_municipalities", "--threshold", "2400") == 0
+    assert "7900.00" in capsys.readouterr().out
+    assert stipend("query", plain, "municipality_moves", "--output", output) == 0
+    assert rows(spark.read.parquet(output)) == [(10, 11, 1, 1)]
+
+
 def test_a_missing_folder_is_refused_in_one_line(tmp_path, capsys):
     assert stipend("reports", tmp_path / "nowhere", tmp_path / "out") == 1
     assert "refused: [PATH_NOT_FOUND]" in capsys.readouterr().err

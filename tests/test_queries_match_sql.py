@@ -1,20 +1,16 @@
 """Every query whose result SQL can state is compared with that SQL, as run by DuckDB."""
 
 from importlib.resources import files
-from inspect import getmembers, isfunction
 
 import pytest
 from pyspark.sql import functions as F
 
-from stipend.queries import changes, counting, duckdb_sql, loading, reporting
+from stipend.queries import duckdb_sql
+from stipend.queries.catalog import QUERIES
 from tests.support import assert_matches_sql
 
-QUERIES = {
-    name: query
-    for module in (reporting, loading, changes, counting)
-    for name, query in getmembers(module, isfunction)
-    if (files("stipend.queries") / "sql" / f"{name}.sql").is_file()
-}
+STATEMENTS = files("stipend.queries") / "sql"
+WITH_SQL = [name for name in QUERIES if (STATEMENTS / f"{name}.sql").is_file()]
 
 ORDERED = {
     "payment_history",
@@ -55,7 +51,7 @@ def check(spark, name, folder):
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward"])
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(spark, request, name, tables):
     check(spark, name, request.getfixturevalue(tables))
 

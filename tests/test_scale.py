@@ -58,6 +58,11 @@ def test_a_salted_lookup_equals_a_join_and_has_no_hot_task(spark, skewed, nothin
     assert largest_task_share(joined) < 0.35 < largest_task_share(skewed.join(table, "key"))
 
 
+def test_a_table_measured_as_large_is_not_broadcast_on_sparks_estimate(spark, nothing_is_small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    assert "Broadcast" not in plan(lookup(spark.range(ROWS), spark.range(ROWS), "id"))
+
+
 def test_a_few_rows_filter_a_large_table_instead_of_shuffling_it(spark, nothing_is_small):
     spark.conf.set(BROADCAST_SETTING, "10")
     table = spark.range(100).withColumn("held", F.lit(1))
