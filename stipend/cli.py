@@ -58,6 +58,10 @@ def _file_options(args: Namespace) -> dict[str, str]:
     return {"delimiter": args.delimiter, "encoding": args.encoding}
 
 
+def _batch_limit(args: Namespace) -> dict[str, str]:
+    return {"maxBytesPerTrigger": args.batch_size} if args.batch_size else {}
+
+
 def _extract(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if not args.extract:
         return warehouse.read(loads.STAGING)
@@ -150,15 +154,15 @@ def insert(spark: SparkSession, args: Namespace) -> DataFrame:
 def delete(spark: SparkSession, args: Namespace) -> DataFrame:
     """Delete persons or municipalities that have no payments."""
     warehouse, requests = Warehouse(spark, args.warehouse), spark.read.parquet(args.requests)
-    verdicts = changes.delete_restrict(warehouse, args.table, requests, strict=args.strict)
-    return verdicts.groupBy("outcome").count()
+    outcomes = changes.delete_restrict(warehouse, args.table, requests, strict=args.strict)
+    return outcomes.groupBy("outcome").count()
 
 
 def renumber(spark: SparkSession, args: Namespace) -> DataFrame:
     """Change ids of persons or municipalities, in their payments too."""
     warehouse, requests = Warehouse(spark, args.warehouse), spark.read.parquet(args.requests)
-    verdicts = changes.update_cascade(warehouse, args.table, requests, strict=args.strict)
-    return verdicts.groupBy("outcome").count()
+    outcomes = changes.update_cascade(warehouse, args.table, requests, strict=args.strict)
+    return outcomes.groupBy("outcome").count()
 
 
 def check_keys(spark: SparkSession, args: Namespace) -> None:
@@ -191,7 +195,7 @@ def learn(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def stream_files(spark: SparkSession, args: Namespace) -> None:
     """Load extract files as they arrive."""
-    extract = stream_extract_files(spark, args.inbox, **_file_options(args))
+    extract = stream_extract_files(spark, args.inbox, **_file_options(args), **_batch_limit(args))
     stream_loads.stream_load_star(
         Warehouse(spark, args.warehouse),
         extract,
@@ -203,7 +207,7 @@ def stream_files(spark: SparkSession, args: Namespace) -> None:
 def stream_payments(spark: SparkSession, args: Namespace) -> None:
     """Store, count or watch typed payments as they arrive."""
     warehouse = Warehouse(spark, args.warehouse)
-    payments = read_arrivals(spark, args.inbox, "new_payments")
+    payments = read_arrivals(spark, args.inbox, "new_payments", **_batch_limit(args))
     PAYMENT_STREAMS[args.job](warehouse, payments, interval=args.interval).awaitTermination()
 
 
@@ -211,8 +215,8 @@ def stream_new_persons(spark: SparkSession, args: Namespace) -> None:
     """Count newly registered persons where their first payment arrives."""
     stream_counters.stream_new_person_counts(
         Warehouse(spark, args.warehouse),
-        read_arrivals(spark, args.registrations, "new_persons"),
-        read_arrivals(spark, args.inbox, "new_payments"),
+        read_arrivals(spark, args.registrations, "new_persons", **_batch_limit(args)),
+        read_arrivals(spark, args.inbox, "new_payments", **_batch_limit(args)),
         interval=args.interval,
     ).awaitTermination()
 
@@ -273,6 +277,7 @@ def _add_requests(parser: ArgumentParser) -> None:
 def _add_inbox(parser: ArgumentParser) -> None:
     parser.add_argument("inbox", help="folder in which files arrive")
     parser.add_argument("--interval", help='such as "5 minutes"; default: catch up and stop')
+    parser.add_argument("--batch-size", help="most bytes of files in one batch; default: no limit")
 
 
 def _add_report_parameters(parser: ArgumentParser) -> None:

@@ -25,8 +25,11 @@ def municipality_features(
     cutoff: Decimal = defaults.HIGH_PAYMENT_ABOVE,
     months: int = defaults.CONTINUOUS_MONTHS,
 ) -> DataFrame:
-    """Per municipality: the mean payment, and the shares of high and of late payments and of
-    continuously paid persons."""
+    """The `FEATURES` of each municipality that was paid for `year`.
+
+    They are its mean payment, its shares of high and of late payments, and its share of persons
+    paid for exactly `months` months.
+    """
     owed = owed_in(payments, year)
     of_payments = owed.groupBy("municipality_id").agg(
         ratio(total(), F.count("*")).alias("avg_amount"),
@@ -45,7 +48,7 @@ def cluster_municipalities(features: DataFrame, *, clusters: int = 4) -> DataFra
     The fit runs until no municipality changes sides, and starts over if it leaves a cluster
     empty although there are enough different municipalities.
     """
-    features = materialize(features)
+    features = materialize(features.sortWithinPartitions("municipality_id"))
     summary = features.agg(
         F.count_distinct(*FEATURES).alias("points"), *(_spread(name) for name in FEATURES)
     ).first()

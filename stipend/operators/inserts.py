@@ -57,7 +57,7 @@ def assign_payment_ids(offered: DataFrame, start: int = 1) -> DataFrame:
     return number_rows(complete, order, "payment_id", start).select(PAYMENTS.names)
 
 
-def judge_persons(offered: DataFrame, persons: DataFrame) -> DataFrame:
+def screen_persons(offered: DataFrame, persons: DataFrame) -> DataFrame:
     """Add each offered person's `outcome`: missing_value, too_long, duplicate_key or inserted.
 
     Of the sound rows for an id that is not stored, the one entered first is inserted.
@@ -72,7 +72,7 @@ def judge_persons(offered: DataFrame, persons: DataFrame) -> DataFrame:
     )
 
 
-def judge_payments(
+def screen_payments(
     offered: DataFrame,
     persons: DataFrame,
     municipalities: DataFrame,

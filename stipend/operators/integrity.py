@@ -32,13 +32,13 @@ def domain_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame
 
     `rules` gives, per column, an expression that names the broken rule or is null.
     """
-    verdicts = [
+    findings = [
         F.struct(F.lit(name).alias("column_name"), rule.alias("rule"))
         for name, rule in rules.items()
     ]
     return (
         rows.where(F.coalesce(*rules.values()).isNotNull())
-        .select("*", F.inline(F.array(*verdicts)))
+        .select("*", F.inline(F.array(*findings)))
         .where(F.col("rule").isNotNull())
     )
 

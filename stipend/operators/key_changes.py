@@ -10,13 +10,13 @@ DELETED = "deleted"
 APPLIED = "applied"
 
 
-def judge_deletes(
+def screen_deletes(
     requests: DataFrame, parent: DataFrame, payments: DataFrame, key: str
 ) -> DataFrame:
     """One row per `request_id` and key to delete, with the key's `payments` and its `outcome`.
 
     A stored key with payments is `blocked`, and the rest of its request is `refused`. Otherwise
-    the key is `absent` or `deleted`. Every request is judged against the tables as given.
+    the key is `absent` or `deleted`. Every request is screened against the tables as given.
     """
     asked = requests.select("request_id", key).dropna()
     usage = count_by_key(
@@ -53,12 +53,12 @@ def _with_facts_of_both_ids(changes: DataFrame, facts: DataFrame, key: str) -> D
     return changes
 
 
-def judge_key_changes(requested: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+def screen_key_changes(requested: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """One row per distinct change of `old_<key>` into a different `new_<key>`, with its `outcome`.
 
     It is `unknown` if the old id is not stored, `ambiguous` if another change has the same old
     id, `collision` if the new id is stored or wanted by another change, and else `applied`. All
-    are judged together against the table as given, so swaps and chains are refused.
+    are screened together against the table as given, so swaps and chains are refused.
     """
     old, new = f"old_{key}", f"new_{key}"
     changes = materialize(requested.where(F.col(old) != F.col(new)).select(old, new).distinct())
@@ -84,14 +84,14 @@ def recode(rows: DataFrame, mapping: DataFrame, key: str) -> DataFrame:
 
 
 def effects_of_changes(
-    verdicts: DataFrame, parent: DataFrame, payments: DataFrame, key: str
+    outcomes: DataFrame, parent: DataFrame, payments: DataFrame, key: str
 ) -> DataFrame:
-    """Look up each judged change in the tables as they are afterwards.
+    """Look up each screened change in the tables as they are afterwards.
 
     Adds `payments_old` and `payments_new`, the payments that carry either id, and `botched`: true
     for an applied change that left payments behind or whose new id is not stored exactly once.
     """
-    named = _keys_named_by(verdicts, key)
+    named = _keys_named_by(outcomes, key)
     usage = count_by_key(
         key,
         named=named,
@@ -99,8 +99,8 @@ def effects_of_changes(
         payments=narrowed(payments, named, key),
     ).where(F.col("named") > 0)
     unsound = (F.col("old.payments") > 0) | (F.col("new.stored") != 1)
-    return _with_facts_of_both_ids(verdicts, usage, key).select(
-        *verdicts.columns,
+    return _with_facts_of_both_ids(outcomes, usage, key).select(
+        *outcomes.columns,
         F.col("old.payments").alias("payments_old"),
         F.col("new.payments").alias("payments_new"),
         ((F.col("outcome") == APPLIED) & unsound).alias("botched"),

@@ -62,7 +62,7 @@ def staging_rules(date_format: str | None = None) -> dict[str, Column]:
 
 
 def check_staging(staging: DataFrame, date_format: str | None = None) -> DataFrame:
-    """Convert and judge every staging row in a single pass.
+    """Convert and check every staging row in a single pass.
 
     Gives the nine columns with months, ids and amount converted, and `valid`. An invalid row also
     has `rejected`, a struct for the quarantine: the row's own text, its file and malformed line

@@ -14,8 +14,8 @@ from stipend.operators.key_changes import (
     APPLIED,
     DELETED,
     effects_of_changes,
-    judge_deletes,
-    judge_key_changes,
+    screen_deletes,
+    screen_key_changes,
     recode,
 )
 from stipend.plans import steps
@@ -59,20 +59,20 @@ def delete_restrict(
 ) -> DataFrame:
     """Delete persons or municipalities, refusing a whole request if one of them has payments.
 
-    Returns `judge_deletes` with `still_stored`, read from the table as it is afterwards.
+    Returns `screen_deletes` with `still_stored`, read from the table as it is afterwards.
     """
     key = PRIMARY_KEY[table]
-    verdicts = materialize(
-        judge_deletes(requests, warehouse.read(table), warehouse.read("payments"), key)
+    outcomes = materialize(
+        screen_deletes(requests, warehouse.read(table), warehouse.read("payments"), key)
     )
     if strict:
-        steps.require_none(verdicts.where(F.col("outcome") == "blocked"), "blocked deletes")
+        steps.require_none(outcomes.where(F.col("outcome") == "blocked"), "blocked deletes")
     with warehouse.change() as draft:
-        steps.delete_matching(draft, table, verdicts.where(F.col("outcome") == DELETED).select(key))
+        steps.delete_matching(draft, table, outcomes.where(F.col("outcome") == DELETED).select(key))
     return (
-        lookup(verdicts, marked(warehouse.read(table), key, "still_stored"), key, "left")
+        lookup(outcomes, marked(warehouse.read(table), key, "still_stored"), key, "left")
         .fillna(False, ["still_stored"])
-        .select(*verdicts.columns, "still_stored")
+        .select(*outcomes.columns, "still_stored")
     )
 
 
@@ -81,15 +81,15 @@ def update_cascade(
 ) -> DataFrame:
     """Change ids of persons or municipalities, in their payments and the counter's record too.
 
-    Returns `judge_key_changes` with the number of payments that carry the old and the new id
+    Returns `screen_key_changes` with the number of payments that carry the old and the new id
     afterwards. Refused changes are also kept, in the table `refused_<key>_changes`.
     """
     key = PRIMARY_KEY[table]
-    verdicts = materialize(judge_key_changes(changes, warehouse.read(table), key))
-    refused = verdicts.where(F.col("outcome") != APPLIED)
+    outcomes = materialize(screen_key_changes(changes, warehouse.read(table), key))
+    refused = outcomes.where(F.col("outcome") != APPLIED)
     if strict:
         steps.require_none(refused, "refused key changes")
-    applied = verdicts.where(F.col("outcome") == APPLIED)
+    applied = outcomes.where(F.col("outcome") == APPLIED)
     mapping = applied.select(F.col(f"old_{key}").alias(key), f"new_{key}")
     with warehouse.change() as draft:
 
@@ -109,7 +109,7 @@ def update_cascade(
             lambda: steps.quarantine(draft, f"refused_{key}_changes", refused),
         )
         effects = materialize(
-            effects_of_changes(verdicts, draft.read(table), draft.read("payments"), key)
+            effects_of_changes(outcomes, draft.read(table), draft.read("payments"), key)
         )
         steps.require_none(effects.where("botched"), "changes that would break a key")
     return effects.drop("botched")

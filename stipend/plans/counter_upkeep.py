@@ -91,10 +91,10 @@ def insert_weekly(warehouse: Warehouse, persons: DataFrame, payments: DataFrame)
     _require_kept_current(warehouse)
     with warehouse.change() as draft:
         steps.insert_persons(draft, persons)
-    judged = steps.judged_payments(warehouse, payments, required=NEW_PAYMENTS.names)
+    screened = steps.screened_payments(warehouse, payments, required=NEW_PAYMENTS.names)
     monday = F.when(F.col("outcome") == INSERTED, F.trunc(F.to_date("entered_at"), "week"))
     log = empty_table(warehouse.spark, StructType.fromDDL(_BATCH_LOG))
-    with scratch_table(judged.withColumn("week", monday), "week") as batches:
+    with scratch_table(screened.withColumn("week", monday), "week") as batches:
         with warehouse.change() as draft:
             refused = batches.where(F.isnull("week")).drop("week")
             steps.quarantine(draft, steps.REFUSED_PAYMENTS, refused)

@@ -21,7 +21,7 @@ from stipend.plans import steps
 from stipend.session import side_by_side
 from stipend.sources.extract_files import read_extract_files
 from stipend.sources.scratch import materialize, scratch_table
-from stipend.sources.warehouse import Draft, Snapshot, Warehouse
+from stipend.sources.warehouse import SORT_ORDER, Draft, Snapshot, Warehouse
 
 STAGING = "staging_payments"
 MALFORMED_LINES = "malformed_lines"
@@ -129,12 +129,12 @@ def load_months_strict(
     """Load each payroll month of an extract whole, or not at all if it has an invalid row.
 
     Rows without a valid payroll month form one more delivery. Returns a row per delivery with
-    its verdict and what it loaded. The offending rows go to the quarantine.
+    its outcome and what it loaded. The offending rows go to the quarantine.
     """
     delivery = F.zeroifnull(month_number("payroll_month"))
     with warehouse.change() as draft, _checked(staging, date_format, strict=False) as checked:
         rows = checked.withColumn("delivery", delivery)
-        verdicts = materialize(
+        deliveries = materialize(
             rows.groupBy("delivery").agg(
                 month_start(F.min("payroll_month")).alias("delivery_month"),
                 F.count("*").alias("total_rows"),
@@ -142,12 +142,12 @@ def load_months_strict(
                 F.bool_and("valid").alias("accepted"),
             )
         )
-        accepted_or_offending = lookup(rows, verdicts, "delivery").where("accepted OR NOT valid")
-        added = steps.insert_extract(draft, accepted_or_offending)
+        to_write = lookup(rows, deliveries, "delivery").where("accepted OR NOT valid")
+        added = steps.insert_extract(draft, to_write)
     loaded = added.groupBy(delivery.alias("delivery")).agg(
         F.count("*").alias("payments"), total().alias("total_amount")
     )
-    return verdicts.join(loaded, "delivery", "left").fillna(0).drop("delivery")
+    return deliveries.join(loaded, "delivery", "left").fillna(0).drop("delivery")
 
 
 @dataclass(frozen=True)
@@ -204,5 +204,13 @@ def load_by_month(
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
-    """Rewrite a table that many small appends have fragmented as one part of well-sized files."""
-    warehouse.replace(table, warehouse.read(table).hint("rebalance"))
+    """Rewrite a table that many small appends have fragmented as one part of well-sized files.
+
+    A table with a sort order gets files that do not overlap, so a filter skips most of them whole.
+    """
+    rows = warehouse.read(table)
+    if table in SORT_ORDER:
+        rows = rows.repartitionByRange(*SORT_ORDER[table], schema.PRIMARY_KEY[table])
+    else:
+        rows = rows.hint("rebalance")
+    warehouse.replace(table, rows)

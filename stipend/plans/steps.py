@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stipend import schema
 from stipend.operators.counters import add_counter, first_payment_credits, raise_counters
-from stipend.operators.inserts import INSERTED, judge_payments, judge_persons
+from stipend.operators.inserts import INSERTED, screen_payments, screen_persons
 from stipend.operators.integrity import IntegrityError, require_sound_keys
 from stipend.operators.joins import lookup, narrowed
 from stipend.operators.staging import distinct_municipalities, distinct_persons
@@ -119,21 +119,21 @@ def insert_persons(draft: Draft, offered: DataFrame) -> DataFrame:
 
     Returns every row as written, with its `outcome`.
     """
-    judged = materialize(judge_persons(offered, draft.read("persons")))
+    screened = materialize(screen_persons(offered, draft.read("persons")))
     accepted = F.col("outcome") == INSERTED
     added, refused = side_by_side(
         draft.spark,
-        lambda: draft.append("persons", judged.where(accepted)),
-        lambda: quarantine(draft, REFUSED_PERSONS, judged.where(~accepted)),
+        lambda: draft.append("persons", screened.where(accepted)),
+        lambda: quarantine(draft, REFUSED_PERSONS, screened.where(~accepted)),
     )
     return _outcomes(added, refused)
 
 
-def judged_payments(
+def screened_payments(
     tables: Snapshot, offered: DataFrame, required: Sequence[str] = schema.PAYMENT_VALUES
 ) -> DataFrame:
-    """`judge_payments` against the persons and municipalities of `tables`."""
-    return judge_payments(offered, tables.read("persons"), tables.read("municipalities"), required)
+    """`screen_payments` against the persons and municipalities of `tables`."""
+    return screen_payments(offered, tables.read("persons"), tables.read("municipalities"), required)
 
 
 def append_and_count(draft: Draft, payments: DataFrame) -> DataFrame:
@@ -151,12 +151,12 @@ def insert_payments(draft: Draft, offered: DataFrame) -> DataFrame:
 
     Returns every row as written, with its `outcome` and, if inserted, its `payment_id`.
     """
-    judged = materialize(judged_payments(draft, offered))
+    screened = materialize(screened_payments(draft, offered))
     accepted = F.col("outcome") == INSERTED
     added, refused = side_by_side(
         draft.spark,
-        lambda: append_and_count(draft, judged.where(accepted)),
-        lambda: quarantine(draft, REFUSED_PAYMENTS, judged.where(~accepted)),
+        lambda: append_and_count(draft, screened.where(accepted)),
+        lambda: quarantine(draft, REFUSED_PAYMENTS, screened.where(~accepted)),
     )
     return _outcomes(added, refused)
 

@@ -72,8 +72,8 @@ def update_cascade_municipalities(spark: SparkSession, data_dir: str) -> DataFra
     """Recode municipalities and their payments, and list the municipalities afterwards."""
     warehouse = trial_warehouse(spark, data_dir, *STAR)
     requested = read_table(spark, data_dir, "municipality_id_changes")
-    verdicts = changes.update_cascade(warehouse, "municipalities", requested)
-    return load_summaries.municipalities_after_changes(verdicts, warehouse)
+    outcomes = changes.update_cascade(warehouse, "municipalities", requested)
+    return load_summaries.municipalities_after_changes(outcomes, warehouse)
 
 
 def resolve_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:

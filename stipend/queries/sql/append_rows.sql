@@ -6,7 +6,7 @@ WITH faults AS (
               END AS fault
     FROM new_persons
 )
-SELECT 'payments' AS target, outcome, * EXCLUDE (outcome, entered_at) FROM $judged_payments
+SELECT 'payments' AS target, outcome, * EXCLUDE (outcome, entered_at) FROM $screened_payments
 UNION ALL BY NAME
 SELECT 'persons' AS target, person_id,
        coalesce(fault, if(row_number() OVER (PARTITION BY person_id, fault) = 1,

@@ -1,6 +1,6 @@
 WITH accepted AS (
     SELECT municipality_id, person_id, date_trunc('week', entered_at)::DATE AS week_start
-    FROM $judged_payments WHERE outcome = 'inserted' AND entered_at IS NOT NULL
+    FROM $screened_payments WHERE outcome = 'inserted' AND entered_at IS NOT NULL
 ), arrivals AS (
     SELECT municipality_id, min(coalesce(week_start, DATE '-infinity')) AS first_week
     FROM (FROM accepted UNION ALL BY NAME FROM payments) GROUP BY municipality_id, person_id

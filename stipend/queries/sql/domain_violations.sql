@@ -1,3 +1,3 @@
 SELECT payroll_month, reference_month, state, municipality_id, municipality_name, tax_id, person_id,
-       person_name, amount, verdict.name AS column_name, verdict.rule AS rule
-FROM (SELECT *, unnest(broken) AS verdict FROM $staging_values)
+       person_name, amount, finding.name AS column_name, finding.rule AS rule
+FROM (SELECT *, unnest(broken) AS finding FROM $staging_values)

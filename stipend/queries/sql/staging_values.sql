@@ -38,5 +38,5 @@ SELECT *, list_filter([
     {name: 'tax_id', rule: CASE WHEN length(tax_id) > 14 THEN 'length' END},
     {name: 'amount', rule: CASE WHEN amount IS NULL THEN 'not_null'
         WHEN NOT amount_is_number THEN 'format' WHEN amount_value IS NULL THEN 'range' END}
-], []), lambda verdict: verdict.rule IS NOT NULL) AS broken
+], []), lambda finding: finding.rule IS NOT NULL) AS broken
 FROM converted

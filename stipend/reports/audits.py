@@ -17,13 +17,16 @@ from stipend.sources.scratch import materialize
 def above_mean(payments: DataFrame, totals: DataFrame, factor: Decimal) -> DataFrame:
     """The payments strictly above `factor` times the mean given by `municipality_totals`.
 
-    Adds that mean as `municipality_avg`. The comparison is multiplied out, so it is exact.
+    Adds that mean as `municipality_avg`. Amounts are whole cents, so cutting the limit down to
+    whole cents changes no comparison, and spares each payment any decimal arithmetic.
     """
-    return (
-        lookup(payments, totals, "municipality_id")
-        .where(F.col("amount") * F.col("payments") > F.col("total_amount") * Decimal(str(factor)))
-        .withColumn("municipality_avg", ratio("total_amount", "payments"))
+    limit = F.floor(F.col("total_amount") * Decimal(str(factor)) / F.col("payments"), 2)
+    means = totals.select(
+        "*",
+        limit.cast("decimal(18,2)").alias("limit"),
+        ratio("total_amount", "payments").alias("municipality_avg"),
     )
+    return lookup(payments, means, "municipality_id").where(F.col("amount") > F.col("limit"))
 
 
 def payment_outliers(

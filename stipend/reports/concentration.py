@@ -14,6 +14,7 @@ from stipend.operators.ordering import exact_percentile, rank_histogram
 from stipend.operators.selection import located, municipality_totals, owed_in, paid_in
 from stipend.operators.skew import gathered
 from stipend.schema import TOTAL
+from stipend.sources.scratch import materialize
 
 
 def state_concentration(
@@ -61,12 +62,17 @@ def high_spend_municipalities(
     *,
     threshold: Decimal = defaults.HIGH_SPEND_ABOVE,
 ) -> DataFrame:
-    """The municipality ids that received more than `threshold` over all years, largest first."""
+    """The municipality ids that received more than `threshold` over all years, largest first.
+
+    Sums are cheap and distinct counts are not, so persons are counted only for those that qualify.
+    """
+    above = municipality_totals(payments).where(F.col("total_amount") > threshold)
+    qualified = materialize(above.join(municipalities, "municipality_id"))
     return (
-        payments.groupBy("municipality_id")
-        .agg(total().alias("total_amount"), F.count_distinct("person_id").alias("persons"))
-        .where(F.col("total_amount") > threshold)
-        .join(municipalities, "municipality_id")
+        paid_in(payments, qualified)
+        .groupBy("municipality_id")
+        .agg(F.count_distinct("person_id").alias("persons"))
+        .join(qualified, "municipality_id")
         .orderBy(F.desc("total_amount"), "municipality_id")
         .select("municipality_name", "state", "total_amount", "persons")
     )

@@ -60,10 +60,10 @@ def city_vs_state_trend(
     The average covers the municipalities paid for the month, the city included. Months that the
     city lacks are skipped for both, and the first month shows a change of 0.
     """
-    in_state = paid_in(owed_in(payments, year), municipalities.where(F.col("state") == state))
-    of_city = _monthly_persons(in_state.where(F.col("municipality_name") == city))
+    owed, in_state = owed_in(payments, year), municipalities.where(F.col("state") == state)
+    of_city = _monthly_persons(paid_in(owed, in_state.where(F.col("municipality_name") == city)))
     of_state = (
-        _monthly_persons(in_state, "municipality_id")
+        _monthly_persons(paid_in(owed, in_state), "municipality_id")
         .groupBy("month")
         .agg(F.sum("city_persons").alias("state_persons"), F.count("*").alias("state_cities"))
     )

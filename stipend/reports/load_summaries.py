@@ -98,9 +98,9 @@ def payroll_summary(payments: DataFrame) -> DataFrame:
     )
 
 
-def municipalities_after_changes(verdicts: DataFrame, tables: Snapshot) -> DataFrame:
+def municipalities_after_changes(outcomes: DataFrame, tables: Snapshot) -> DataFrame:
     """Every municipality with the id it had before a recoding, and its payments and money."""
-    recoded = verdicts.where(F.col("outcome") == APPLIED).select(
+    recoded = outcomes.where(F.col("outcome") == APPLIED).select(
         F.col("new_municipality_id").alias("municipality_id"), "old_municipality_id"
     )
     return (

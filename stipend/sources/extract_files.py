@@ -46,7 +46,7 @@ def parse_lines(lines: DataFrame, delimiter: str = ";") -> DataFrame:
     in `bad_line`. Empty lines and headers, wherever they stand, give no row.
 
     Spark's CSV parser is no use here, because it quietly repairs a cut-off quote and would turn
-    `"1294,` into an amount. One pattern both judges the line and finds its fields.
+    `"1294,` into an amount. One pattern both checks the line and finds its fields.
     """
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"not a usable delimiter: {delimiter!r}")

@@ -31,7 +31,7 @@ from stipend.sources.tables import empty_table, table_path
 _FOLDER_COLUMNS = StructType().add("part", StringType()).add("reference_year", IntegerType())
 
 # Sorted files let Parquet statistics skip what a filter on a month, place or person excludes.
-_SORT_ORDER = {
+SORT_ORDER = {
     "payments": ("reference_month", "municipality_id", "person_id"),
     "persons": ("person_id",),
 }
@@ -145,8 +145,8 @@ class Draft(Snapshot):
             self.create(table, rows.schema)
         partitions = _partition_columns(table)
         rows = rows.to(self._schema(table)).withColumns(partitions)
-        if table in _SORT_ORDER:
-            rows = rows.sortWithinPartitions(*partitions, *_SORT_ORDER[table])
+        if table in SORT_ORDER:
+            rows = rows.sortWithinPartitions(*partitions, *SORT_ORDER[table])
         part = uuid4().hex
         rows.write.partitionBy(*partitions).parquet(f"{self.root}/{table}/part={part}")
         self._entry(table)["parts"].append(part)

@@ -64,7 +64,7 @@ def stream_outlier_alerts(
     """Append to `outlier_alerts` each arriving payment above `factor` times its local mean.
 
     The means are taken from the stored payments at the first start and kept, so that a restart
-    neither rescans the history nor changes the verdict on a row.
+    neither rescans the history nor changes which rows raise an alert.
     """
     baseline = f"{OUTLIER_BASELINE}_{year}"
     if baseline not in warehouse.tables:

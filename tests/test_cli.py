@@ -73,7 +73,7 @@ def test_each_way_of_loading_adds_to_the_same_tables(spark, delivered, tmp_path)
     root = tmp_path / "warehouse"
     correction = write_file(tmp_path / "fix.parquet", "staging_payments", [staged(amount="1")])
     write_file(tmp_path / "inbox" / "1.parquet", "new_payments", [offered(1, 10, 7)])
-    assert stipend("stream-files", root, delivered) == 0
+    assert stipend("stream-files", root, delivered, "--batch-size", 10**6) == 0
     assert stipend("stage", root, delivered) == 0
     assert stipend("load", root, "--mode", "increment") == 0
     assert stipend("load", root, correction, "--format", "parquet", "--mode", "merge") == 0

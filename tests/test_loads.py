@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -46,7 +47,7 @@ def test_refresh_normalizes_and_quarantines(new_warehouse, extract):
 
 
 def test_refresh_replaces_the_tables_and_leaves_its_source_alone(country, extract):
-    source = Path(country.parts("payments")[0])
+    source = Path(urlparse(country.parts("payments")[0]).path)
     content = source.read_bytes()
     for _ in range(2):
         loads.load_star(country, extract(staged(), staged(amount="x")))

@@ -1,5 +1,6 @@
 """Every query whose result SQL can state is compared with that SQL, as run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import pytest
@@ -50,10 +51,22 @@ def check(spark, name, folder):
     assert_matches_sql(result, folder, duckdb_sql(name), ordered=name in ORDERED)
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward"])
+@pytest.fixture(scope="module", params=["sample_tables", "awkward"])
+def comparisons(spark, request):
+    """The finished `check` of each selected query. They mostly wait, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+    selected = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    }
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, name, folder) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)

@@ -101,6 +101,15 @@ def test_exactly_twice_the_mean_is_no_outlier(tables, persons):
     assert in_order(wider, "amount") == [(3000,), (1600,)]
 
 
+@pytest.mark.parametrize(
+    ("cents", "expected"), [([0, 0, 1], [1]), ([-1, 0, 0], [0, 0]), ([-1, -1, 0], [0, -1, -1])]
+)
+def test_a_limit_between_two_cents_is_compared_exactly(tables, persons, cents, expected):
+    payments, places = tables([paid(1, 10, 1, f"{cent}e-2") for cent in cents])
+    found = in_order(audits.payment_outliers(payments, persons, places), "amount")
+    assert [amount * 100 for (amount,) in found] == expected
+
+
 def test_high_spend_threshold_is_strict_and_covers_all_years(tables):
     report = concentration.high_spend_municipalities(*tables(), threshold=2400)
     assert rows(report) == [("ALFA", "MG", 7900, 2)]

@@ -74,7 +74,7 @@ def test_a_revision_rewrites_only_the_affected_parts(country):
     assert rows(country.read("persons"), "person_id")[-2:] == [(6,), (8,)]
 
 
-@pytest.mark.parametrize("table", ["persons", "payments"])
+@pytest.mark.parametrize("table", ["municipalities", "persons", "payments"])
 def test_compaction_keeps_the_rows(country, table):
     add_person(country, 7)
     before = rows(country.read(table))
