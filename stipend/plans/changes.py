@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stipend.operators.identities import resolve_id_chains
 from stipend.operators.inserts import INSERTED, absent_rows, usable_persons
-from stipend.operators.joins import lookup, marked
+from stipend.operators.joins import lookup, marked, narrowed
 from stipend.operators.key_changes import (
     APPLIED,
     DELETED,
@@ -68,7 +68,8 @@ def delete_restrict(
     if strict:
         steps.require_none(outcomes.where(F.col("outcome") == "blocked"), "blocked deletes")
     with warehouse.change() as draft:
-        steps.delete_matching(draft, table, outcomes.where(F.col("outcome") == DELETED).select(key))
+        deleted = outcomes.where(F.col("outcome") == DELETED).select(key)
+        steps.delete_matching(draft, table, deleted, found_by=key)
     return (
         lookup(outcomes, marked(warehouse.read(table), key, "still_stored"), key, "left")
         .fillna(False, ["still_stored"])
@@ -97,7 +98,7 @@ def update_cascade(
             if name in draft.tables:
                 draft.revise(
                     name,
-                    affected=lambda rows: lookup(rows, mapping, key, "left_semi"),
+                    affected=lambda rows: narrowed(rows, mapping, key),
                     change=lambda rows: recode(rows, mapping, key),
                 )
 

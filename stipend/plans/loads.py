@@ -117,7 +117,8 @@ def merge_republished_extract(
         steps.create_missing_tables(draft)
         # Noted before any payment is removed, so that no replaced id is handed out again.
         last_stored_id = draft.marks[steps.LAST_PAYMENT_ID] = steps.last_payment_id(draft)
-        steps.delete_matching(draft, "payments", steps.valid_payments(checked).select(slot))
+        republished = steps.valid_payments(checked).select(slot)
+        steps.delete_matching(draft, "payments", republished, found_by="payroll_month")
         steps.insert_extract(draft, checked)
     from_extract = (F.col("payment_id") > last_stored_id).alias("from_extract")
     return warehouse.read("payments").select(*schema.PAYMENTS.names, from_extract)

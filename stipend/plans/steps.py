@@ -1,7 +1,6 @@
 """Steps that the batch and streaming jobs share. Each works on an unpublished draft."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -75,10 +74,17 @@ def count_first_payments(draft: Draft, payments: DataFrame) -> None:
         draft.replace("municipalities", raise_counters(municipalities, counted))
 
 
-def delete_matching(draft: Draft, table: str, keys: DataFrame) -> None:
-    """Remove the rows of a table that agree with a row of `keys` in all of its columns."""
-    matched = partial(lookup, table=materialize(keys.distinct()), on=keys.columns)
-    draft.revise(table, partial(matched, how="left_semi"), partial(matched, how="left_anti"))
+def delete_matching(draft: Draft, table: str, keys: DataFrame, found_by: str) -> None:
+    """Remove the rows of a table that agree with a row of `keys` in all of its columns.
+
+    Only the parts that share a value of the column `found_by` with `keys` are rewritten.
+    """
+    keys = materialize(keys.distinct())
+    draft.revise(
+        table,
+        affected=lambda rows: narrowed(rows, keys.select(found_by).distinct(), found_by),
+        change=lambda rows: lookup(rows, keys, keys.columns, "left_anti"),
+    )
 
 
 def valid_payments(checked: DataFrame) -> DataFrame:

@@ -164,10 +164,11 @@ class Draft(Snapshot):
         change: Callable[[DataFrame], DataFrame],
     ) -> None:
         """Pass through `change` the parts in which `affected` finds a row, and keep the others."""
-        parts = touched = self.parts(table)
-        if len(parts) > 1:
-            found = affected(self._read_parts(table, parts)).select("part").distinct()
-            touched = [row.part for row in found.collect()]
+        parts = self.parts(table)
+        found = affected(self._read_parts(table, parts)).select("part")
+        # With a single part, the first affected row settles it.
+        hits = found.distinct().collect() if len(parts) > 1 else found.take(1)
+        touched = [row.part for row in hits]
         if touched:
             self._entry(table)["parts"] = [part for part in parts if part not in touched]
             self.append(table, change(self._read_parts(table, touched)))

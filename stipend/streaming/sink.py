@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stipend.session import is_single_machine, shuffle_partitions
+from stipend.sources.folder import Folder
 from stipend.sources.warehouse import Draft, Warehouse
 
 # No stream here ever forgets a key, so state belongs on disk rather than on the heap.
@@ -34,7 +35,9 @@ def start_stream(
     that and Spark's own commit, Spark replays the batch and the number shows that it is done.
     The checkpoint lies in the warehouse, under `name`, so that the two stay together.
     """
-    mark = f"last_batch_of_{name}"
+    mark, checkpoint = f"last_batch_of_{name}", f"{warehouse.root}/_streams/{name}"
+    if mark in warehouse.marks and not Folder(warehouse.spark, checkpoint).names():
+        raise ValueError(f"{checkpoint} is lost, so new batches would be mistaken for replays")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.marks.get(mark, -1):
@@ -49,7 +52,7 @@ def start_stream(
     with _state_defaults(stream.sparkSession):
         return (
             stream.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(on_batch)
             .start()

@@ -60,6 +60,7 @@ def test_one_paid_municipality_refuses_its_whole_request(spark, country):
         (1, 10, 9, "blocked", True),
         (1, 12, 0, "refused", True),
     ]
+    assert country.unused_parts() == [] and "/plain/" in country.parts("municipalities")[0]
     alone = frame(spark, "municipality_deletes", [(2, 12), (2, 77)])
     assert rows(changes.delete_restrict(country, "municipalities", alone)) == [
         (2, 12, 0, "deleted", False),

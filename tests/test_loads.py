@@ -97,6 +97,13 @@ def test_merging_replaces_and_can_be_repeated(country, extract):
     require_sound_keys(*map(country.read, STAR))
 
 
+def test_merging_a_new_payroll_rewrites_no_stored_payment(country, extract):
+    (stored,) = country.parts("payments")
+    merged = loads.merge_republished_extract(country, extract(staged(payroll_month="2024-07-01")))
+    assert merged.count() == 16
+    assert stored in country.parts("payments")
+
+
 def test_a_refused_delivery_leaves_nothing_but_its_offending_rows(new_warehouse, extract):
     february = {"payroll_month": "2024-02-10", "person_id": "2", "municipality_id": "20"}
     staging = extract(

@@ -166,6 +166,13 @@ def test_arriving_extract_rows_are_loaded_exactly_once(run, new_warehouse):
     require_sound_keys(*map(final.read, STAR))
 
 
+def test_a_stream_that_lost_its_checkpoint_does_not_start(spark, country, tmp_path):
+    with country.change() as draft:
+        draft.marks["last_batch_of_checked_append"] = 4
+    with pytest.raises(ValueError, match="is lost"):
+        loads.stream_checked_append(country, read_arrivals(spark, str(tmp_path), "new_payments"))
+
+
 def test_a_stream_with_an_interval_keeps_running_on_rocksdb(spark, country, tmp_path):
     write_file(tmp_path / "inbox" / "0.parquet", "new_payments", [offered(1, 10)])
     arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "new_payments")
