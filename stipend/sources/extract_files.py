@@ -18,7 +18,7 @@ def read_extract_files(
     The folder holds either the files themselves or, for files delivered in pieces, one subfolder
     `file_name=<name>` for each.
     """
-    if any(name.startswith("file_name=") for name in Folder(spark, folder).names()):
+    if Folder(spark, folder).has("file_name=*"):
         lines = spark.read.schema("value STRING, file_name STRING").text(folder)
     else:
         lines = spark.read.text(folder).withColumn("file_name", _file_name())

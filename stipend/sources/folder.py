@@ -21,6 +21,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def has(self, pattern: str) -> bool:
+        """Whether an entry matches a glob pattern. Much cheaper than `names` in a large folder."""
+        return bool(self._files.globStatus(self._to_path(self._location, pattern)))
+
     def read_text(self, name: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._to_path(self._location, name))

@@ -36,7 +36,7 @@ def start_stream(
     The checkpoint lies in the warehouse, under `name`, so that the two stay together.
     """
     mark, checkpoint = f"last_batch_of_{name}", f"{warehouse.root}/_streams/{name}"
-    if mark in warehouse.marks and not Folder(warehouse.spark, checkpoint).names():
+    if mark in warehouse.marks and not Folder(warehouse.spark, checkpoint).has("offsets"):
         raise ValueError(f"{checkpoint} is lost, so new batches would be mistaken for replays")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
