@@ -4,20 +4,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stipend.operators.joins import is_small
-from stipend.operators.ordering import first_per_key
 
 
-def one_per_id(rows: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
-    """Only `key` and `columns`, with exactly one row for each key.
+def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
+    """Exactly one whole row for each key, which becomes a long.
 
     A row without a key is left out, since no result could name it. Of the rows that share a key,
-    the first in the order of `columns` stays, nulls last. A pass over the keys alone tells whether
+    the one with the least `content` stays, null last. A pass over the keys alone tells whether
     there are any, so a sound table does not have its texts shuffled for this.
     """
-    named = rows.select(F.col(key).cast("long"), *columns).where(F.col(key).isNotNull())
-    if named.groupBy(key).count().where("count > 1").isEmpty():
+    named = rows.withColumn(key, F.col(key).cast("long")).where(F.col(key).isNotNull())
+    if named.groupBy(key).count().where("count > 1").count() == 0:
         return named
-    return first_per_key(named, key)
+    ranked = F.struct(F.isnull(content), F.col(content), F.struct("*").alias("row"))
+    firsts = named.select(key, ranked.alias("ranked")).groupBy(key).agg(F.min("ranked").alias("first"))
+    return firsts.select("first.row.*")
 
 
 def beside_texts(

@@ -36,7 +36,7 @@ def simhash(documents: DataFrame) -> DataFrame:
     A null, empty or blank text gives 0. Null and repeated ids are treated as in `one_per_id`,
     other columns are ignored, and no rows give none.
     """
-    return simhash_distinct(one_per_id(documents, "text"))
+    return simhash_distinct(one_per_id(documents.select("doc_id", "text")))
 
 
 def simhash_distinct(texts: DataFrame) -> DataFrame:

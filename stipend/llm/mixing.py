@@ -66,7 +66,7 @@ def plan_mix(
         raise ValueError("budgets must not be missing or negative, nor max_epochs below 1")
     # Wrapped in a struct, a null source joins like any other.
     sized = materialize(
-        one_per_id(documents, "text", "source").select(
+        one_per_id(documents.select("doc_id", "text", "source")).select(
             "doc_id",
             F.struct("source").alias("origin"),
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -83,9 +83,7 @@ def plan_mix(
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document, with all its columns, as often as the `plan` for one budget says."""
-    others = [name for name in documents.columns if name not in ("doc_id", "text", "source")]
-    rows = one_per_id(documents, "text", "source", *others)
-    packed = rows.select("doc_id", F.struct(*documents.columns).alias("row"))
+    packed = one_per_id(documents).select("doc_id", F.struct("*").alias("row"))
     taken = lookup(packed, plan.where("copies > 0").select("doc_id", "copies"), "doc_id")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 

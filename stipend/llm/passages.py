@@ -53,7 +53,7 @@ def remove_repeated_passages(
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    texts = one_per_id(documents, "text")
+    texts = one_per_id(documents.select("doc_id", "text"))
     suspects = _suspect_stretches(texts, width, stretches_per_group)
     needed = _passages_by_document(texts, _confirmed_passages(texts, suspects, width))
     return beside_texts(texts, needed, "left").mapInArrow(_scan_shards, CLEANED)

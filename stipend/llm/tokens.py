@@ -1,31 +1,48 @@
 """Encoding many texts with a `tokenizers` model, running it only once on each distinct word."""
 
 import json
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from stipend.llm.arrays import bounds_of, ranges
-from stipend.llm.text import SPACE, strings, utf8
+from stipend.llm.text import NEWLINE, SPACE, strings, utf8
 
-REMEMBERED_BYTES = 1 << 23
+REMEMBERED_BYTES = 1 << 24
 
 
 def _encodes_words_alone(definition: dict) -> bool:
-    """Whether the text before a space has no bearing on the ids of the word after it."""
+    """Whether this is a byte-level model whose tokens never reach across `_token_borders`."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
+        and not splitter["add_prefix_space"]
         and not definition.get("normalizer")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
+        and all(
+            token["content"].isascii()
+            and set(token["content"]).isdisjoint(" \n.,")
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
+def _token_borders(data: np.ndarray) -> np.ndarray:
+    """Flag bytes before which the byte-level pattern splits, whatever else the text holds."""
+    visible, newline = (data > SPACE) & (data < 0x7F), data == NEWLINE
+    blank, stop = newline | (data == SPACE), (data == ord(".")) | (data == ord(","))
+    small_letter = (data >= ord("a")) & (data <= ord("z"))
+    borders = np.zeros(len(data) + 1, bool)
+    borders[1:-1] = visible[:-1] & blank[1:] | small_letter[:-1] & stop[1:]
+    borders[1:-1] |= newline[:-1] & visible[1:]
+    borders[:-2] |= blank[:-1] & visible[1:]
+    return borders
+
+
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated."""
 
@@ -34,33 +51,45 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(json.loads(definition))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
+        if not self._by_word:
+            encoded = [self._run([text or ""]) for text in texts.to_pylist()]
+            return np.fromiter(chain(*encoded), np.uint32), bounds_of(list(map(len, encoded)))
         data, bounds = utf8(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            # A space beside a visible character starts a new token, whatever else surrounds it.
-            visible = (data > SPACE) & (data < 0x7F)
-            is_cut[1:-2] = (data[1:-1] == SPACE) & (visible[:-2] | visible[2:])
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        borders = _token_borders(data)
+        borders[bounds] = True
+        cuts = np.flatnonzero(borders)
         words = strings(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_pylist())
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        kind = words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds_of(sizes)[kind], sizes[kind])]
-        return ids, bounds_of(sizes[kind])[np.searchsorted(cuts, bounds)]
+        entry = self._entries(words.dictionary)[words.indices.to_numpy()]
+        counts = np.diff(self._bounds)[entry]
+        ids = self._ids[ranges(self._bounds[entry], counts)]
+        return ids, bounds_of(counts)[np.searchsorted(cuts, bounds)]
+
+    def _run(self, words: list[str]) -> list[int]:
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return self._tokenizer.encode_batch_fast([words], **options)[0].ids
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        return [self._known.get(word) or self._learn(word) for word in words]
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._ids, self._bounds = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _learn(self, word: str) -> bytes:
-        ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        self._known[word] = packed = np.array(ids, np.uint32).tobytes()
-        self._known_bytes += len(packed)
-        return packed
+    def _entries(self, words: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, after encoding the new ones."""
+        if self._words.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        encoded = (self._run(list(some)) for some in batched(new.to_pylist(), 256))
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), utf8(new)[1][1:])
+        self._words = pa.concat_arrays([self._words, new])
+        self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
+        self._ids = np.concatenate([self._ids, ids])
+        return entries
