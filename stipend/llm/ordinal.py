@@ -12,8 +12,8 @@ import numpy as np
 
 from stipend.llm.arrays import owners
 
-# A feature gets a weight if its log odds ratio at some threshold is this many standard errors.
-SIGNIFICANCE = 1.5
+# A feature gets a weight if a likelihood-ratio test ties it to a grade at the 0.001 level.
+CRITICAL = 10.83
 MAX_FEATURES = 1 << 18
 
 
@@ -77,29 +77,31 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _evidence(examples: list[np.ndarray], level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The features that tell grades apart, and a cautious estimate of their log odds ratio."""
+    """The features that tell some grade from the others, and a shrunken log odds ratio of each."""
     features, total = np.unique(np.concatenate(examples), return_counts=True)
     features, total = features[total > 1], total[total > 1]
-    low, evidence = np.zeros(len(features)), np.zeros(len(features))
-    for cut in range(level.max()):
-        of_level = np.concatenate([examples[at] for at in np.flatnonzero(level == cut)])
-        seen, counts = np.unique(of_level, return_counts=True)
+    evidence = np.zeros(len(features))
+    for own in range(level.max() + 1):
+        members = [examples[at] for at in np.flatnonzero(level == own)]
+        seen, counts = np.unique(np.concatenate(members), return_counts=True)
         found, at = find(features, seen)
-        low[at] += counts[found]
-        lower = np.count_nonzero(level <= cut)
-        share = lower / len(level)
-        # One made-up example with the feature and one without are split between the two sides.
-        cells = np.stack([low, lower - low, total - low, len(level) - lower - total + low])
-        cells += np.repeat([share, 1 - share], 2)[:, None]
-        ratio = np.abs(np.log(cells[0] * cells[3] / (cells[1] * cells[2])))
-        evidence = np.maximum(evidence, ratio - SIGNIFICANCE * np.sqrt((1 / cells).sum(axis=0)))
+        inside = np.bincount(at, counts[found], len(features))
+        # Rows are this grade and the others, columns with and without the feature. One imagined
+        # example per column is shared out between the rows.
+        sizes = np.array([len(members), len(level) - len(members)])[:, None]
+        having = np.stack([inside, total - inside])
+        cells = np.stack([having, sizes - having], axis=1) + sizes[:, None] / len(level)
+        expected = cells.sum(axis=0) * sizes[:, None] / len(level)
+        statistic = 2 * (cells * np.log(cells / expected)).sum(axis=(0, 1))
+        ratio = np.abs(np.log(cells[0, 0] * cells[1, 1] / (cells[0, 1] * cells[1, 0])))
+        evidence = np.maximum(evidence, ratio * (1 - CRITICAL / np.maximum(statistic, CRITICAL)))
     best = np.sort(np.argsort(-evidence, kind="stable")[:MAX_FEATURES])
     best = best[evidence[best] > 0]
     return features[best], evidence[best]
 
 
 def minimise(
-    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 150
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 80
 ) -> np.ndarray:
     """Descend by L-BFGS on a function that gives its value and gradient, until it levels off."""
     value, gradient = loss(point)
