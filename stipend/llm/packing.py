@@ -26,13 +26,16 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ID_BYTES = 4
 
 # The more text is encoded at once, the more of its words are repeats.
-ENCODED_BYTES = 1 << 22
+ENCODED_BYTES = 1 << 21
 
 
 def cut_pieces(
     documents: DataFrame, tokenizer_file: str, capacity: int = 1024, end_id: int = 0
 ) -> DataFrame:
-    """Tokenize each row, add `end_id`, and cut it after every `capacity` ids and nowhere else.
+    """Tokenize each row, add `end_id`, and cut those with more than `capacity` ids.
+
+    They are cut after every `capacity` ids, and once more at their last whole eighth of that: the
+    short ends are what fills the gaps between whole documents.
 
     Gives per piece `doc_id`, `start` (the document's ids before it), `length`, `doc_tokens` and
     `ids`, as little-endian unsigned 32-bit numbers. `tokenizer_file` is a JSON file of the
@@ -56,10 +59,13 @@ def _cut(batches: Batches, definition: Broadcast, capacity: int, end_id: int) ->
         encoder = encoder or Encoder(definition.value)
         ids, bounds = encoder.encode(batch["text"])
         ids, tokens = np.insert(ids, bounds[1:], end_id).astype("<u4"), np.diff(bounds) + 1
-        pieces = -(-tokens // capacity)
-        row, start = owners(pieces), ranges(0, pieces) * capacity
-        length = np.minimum(tokens[row] - start, capacity)
-        buffers = [None, pa.py_buffer(bounds_of(length) * ID_BYTES), pa.py_buffer(ids)]
+        bounds, windows = bounds_of(tokens), -(-tokens // capacity)
+        regular = bounds[owners(windows)] + ranges(0, windows) * capacity
+        short_ends = (bounds[1:] - tokens % max(capacity // 8, 1))[tokens > capacity]
+        cuts = np.unique(np.concatenate([bounds, regular, short_ends]))
+        row = np.searchsorted(bounds, cuts[:-1], "right") - 1
+        start, length = cuts[:-1] - bounds[row], np.diff(cuts)
+        buffers = [None, pa.py_buffer(cuts * ID_BYTES), pa.py_buffer(ids)]
         packed = pa.Array.from_buffers(pa.large_binary(), len(row), buffers).cast(pa.binary())
         yield pa.record_batch(
             [batch["doc_id"].take(row), start, length, tokens[row], packed],

@@ -1,7 +1,7 @@
 """Encoding many texts with a `tokenizers` model, running it only once on each distinct word."""
 
 import json
-from itertools import batched, chain
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,8 @@ from stipend.llm.arrays import bounds_of, ranges
 from stipend.llm.text import NEWLINE, SPACE, strings, utf8
 
 REMEMBERED_BYTES = 1 << 24
+WORDS_PER_TEXT = 128
+TEXTS_PER_CALL = 16
 
 
 def _encodes_words_alone(definition: dict) -> bool:
@@ -33,13 +35,19 @@ def _encodes_words_alone(definition: dict) -> bool:
 
 def _token_borders(data: np.ndarray) -> np.ndarray:
     """Flag bytes before which the byte-level pattern splits, whatever else the text holds."""
-    visible, newline = (data > SPACE) & (data < 0x7F), data == NEWLINE
+
+    def within(first: int, last: int) -> np.ndarray:
+        return (data >= first) & (data <= last)
+
+    # The last bytes of characters that are surely no white space, known by their first bytes.
+    visible, newline = within(0x21, 0x7E), data == NEWLINE
+    solid = visible.copy()
+    solid[1:] |= within(0xC3, 0xDF)[:-1]
+    solid[2:] |= (within(0xE4, 0xEF) | (data == 0xE0))[:-2]
     blank, stop = newline | (data == SPACE), (data == ord(".")) | (data == ord(","))
-    small_letter = (data >= ord("a")) & (data <= ord("z"))
     borders = np.zeros(len(data) + 1, bool)
-    borders[1:-1] = visible[:-1] & blank[1:] | small_letter[:-1] & stop[1:]
-    borders[1:-1] |= newline[:-1] & visible[1:]
-    borders[:-2] |= blank[:-1] & visible[1:]
+    borders[1:-1] = solid[:-1] & blank[1:] | within(ord("a"), ord("z"))[:-1] & stop[1:]
+    borders[2:-1] |= solid[:-2] & newline[1:-1] & visible[2:]
     return borders
 
 
@@ -84,11 +92,17 @@ class Encoder:
         if self._words.nbytes > REMEMBERED_BYTES:
             self._forget()
         entries = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(entries < 0)
-        entries[entries < 0] = len(self._words) + np.arange(len(new))
-        encoded = (self._run(list(some)) for some in batched(new.to_pylist(), 256))
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), utf8(new)[1][1:])
+        missing = np.flatnonzero(entries < 0)
+        plain = np.asarray(pc.match_substring_regex(words.take(missing), r"^ \pL+$"))
+        missing = np.append(missing[plain], missing[~plain])
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        new = words.take(missing)
+        # Plain words come apart again by themselves, and are encoded faster as running text.
+        (data, bounds), joined = utf8(new), np.count_nonzero(plain)
+        texts = strings(data, np.append(bounds[:joined:WORDS_PER_TEXT], bounds[joined:])).to_pylist()
+        calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._run, calls)), np.uint32)
+        ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])
         self._words = pa.concat_arrays([self._words, new])
         self._bounds = np.concatenate([self._bounds, len(self._ids) + ends])
         self._ids = np.concatenate([self._ids, ids])
