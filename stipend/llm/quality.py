@@ -14,7 +14,7 @@ from stipend.llm.corpus import one_per_id
 from stipend.llm.ordinal import OrdinalModel, find, fit_ordinal
 from stipend.llm.text import WORD, Words
 
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
 
 # A text has one feature for each of these shares that a word shape, or repetition, reaches in it.
 SHAPE_SHARES = (0.05, 0.15, 0.3, 0.6)
@@ -43,9 +43,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     lowered = words.data | ((words.data < 0x80).view(np.uint8) << 5)
     starts, ends = true_spans((lowered >= 0x80) | ((lowered >= ord("a")) & (lowered <= ord("z"))))
     row = owners(np.diff(np.searchsorted(starts, words.byte_bounds)))
-    long = ends - starts > STEM_BYTES
-    stems = span_hashes(lowered, starts[long], starts[long] + STEM_BYTES)
-    found = [(row, span_hashes(lowered, starts, ends)), (row[long], stems)]
+    found = [(row, span_hashes(lowered, starts, ends))]
+    for stem in STEM_BYTES:
+        long = np.flatnonzero(ends - starts > stem)
+        found.append((row[long], span_hashes(lowered, starts[long], starts[long] + stem)))
 
     shape = owners(words.counts)
     for at in (words.starts, np.minimum(words.starts + 1, words.ends - 1), words.ends - 1):
