@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stipend.llm.arrays import owners, runs, scramble, span_hashes, true_spans, window_hashes
+from stipend.llm.arrays import owners, ranges, runs, scramble, span_hashes, true_spans, window_hashes
 from stipend.llm.batches import Batches, lists, slices
 from stipend.llm.corpus import one_per_id
 from stipend.llm.ordinal import OrdinalModel, find, fit_ordinal
@@ -16,6 +16,9 @@ from stipend.llm.text import WORD, Words
 
 STEM_BYTES = (5, 7)
 
+# The second and third occurrence of a word or stem are features of their own.
+COUNTED_UP_TO = 3
+
 # A text has one feature for each of these shares that a word shape, or repetition, reaches in it.
 SHAPE_SHARES = (0.05, 0.15, 0.3, 0.6)
 REPEAT_SHARES = (0.1, 0.2, 0.35, 0.5, 0.65, 0.8)
@@ -28,9 +31,9 @@ for _kind, _last in ("az", "AZ", "09"):
 
 
 def _keys(row: np.ndarray, values: np.ndarray, family: int) -> np.ndarray:
-    """A row in the upper half and a 31-bit hash of a family's value in the lower."""
-    hashed = scramble(values.astype(np.uint64) + np.uint64(family << 48)) >> np.uint64(33)
-    return row << 32 | hashed.view(np.int64)
+    """A row in the upper half and a hash of a family's value, with room to count, in the lower."""
+    hashed = scramble(values.astype(np.uint64) + np.uint64(family << 48)) >> np.uint64(35)
+    return row << 32 | hashed.view(np.int64) * COUNTED_UP_TO
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +69,9 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             found.append((repetitive, np.zeros_like(repetitive)))
 
     keys = np.sort(np.concatenate([_keys(*some, family) for family, some in enumerate(found)]))
-    keys = keys[runs(keys)[0]]
+    first, counts = runs(keys)
+    tiers = np.minimum(counts, COUNTED_UP_TO)
+    keys = ranges(keys[first], tiers)
     return keys >> 32, keys.astype(np.int32)
 
 
@@ -137,7 +142,9 @@ def grade_documents(
     )
 
 
-def _grade_distribution(score: Column, model: OrdinalModel, min_grade: int) -> tuple[Column, Column]:
+def _grade_distribution(
+    score: Column, model: OrdinalModel, min_grade: int
+) -> tuple[Column, Column]:
     """The expected grade at a score, and the probability of at least `min_grade`."""
     if not model.grades:
         return F.lit(None).cast("double"), F.lit(None).cast("double")
