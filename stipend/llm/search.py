@@ -28,6 +28,7 @@ LENGTH_RATIO = 0.9
 
 SEEDS = 1024
 BUCKET_SIZE = 512
+QUERIES_AT_ONCE = 1024
 
 # From this cosine on, testing a query's largest coordinates rules out enough to be worth it.
 COORDINATE_COSINE = 0.85
@@ -44,7 +45,7 @@ def top_inner_products(
     queries: DataFrame,
     k: int = 5,
     shard_size: int = 16_384,
-    block_size: int = 1024,
+    block_size: int = 16_384,
 ) -> DataFrame:
     """The `k` vectors with the highest inner product for each query, other than that of its id.
 
@@ -74,12 +75,17 @@ def top_inner_products(
 
     def route(batches: Batches) -> Batches:
         for batch in batches:
-            for block in pa.table(batch).to_batches(block_size):
+            for block in pa.table(batch).to_batches(QUERIES_AT_ONCE):
                 yield from _routed(block, *shared.value, k)
 
     def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        query, found, score = best_of_shard(asked, shard, asked["bound"].to_numpy(), k)
-        return pa.table({"query_id": asked["vec_id"].take(query), "vec_id": found, "score": score})
+        answers = []
+        for start in range(0, max(len(asked), 1), QUERIES_AT_ONCE):
+            some = asked.slice(start, QUERIES_AT_ONCE)
+            query, found, score = best_of_shard(some, shard, some["bound"].to_numpy(), k)
+            query_id = some["vec_id"].take(query)
+            answers.append(pa.table({"query_id": query_id, "vec_id": found, "score": score}))
+        return pa.concat_tables(answers)
 
     def dealt(name: str, count: Column) -> Column:
         return F.pmod(F.xxhash64("vec_id"), count).alias(name)
@@ -87,7 +93,9 @@ def top_inner_products(
     def copied(name: str, count: Column) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias(name)
 
-    routed = queries.mapInArrow(route, f"{queries.schema.toDDL()}, bound double, class long, shards long")
+    routed = queries.mapInArrow(
+        route, f"{queries.schema.toDDL()}, bound double, class long, shards long"
+    )
     asked = routed.select("*", dealt("block", F.lit(blocks)), copied("shard", F.col("shards")))
     stored = vectors.join(F.broadcast(spark.createDataFrame(classes)), "class").select(
         *vectors.columns, dealt("shard", F.col("shards")), copied("block", F.lit(blocks))
@@ -102,10 +110,11 @@ def top_inner_products(
 def _measured(rows: DataFrame, kind: str) -> DataFrame:
     """The vectors that take part, with their `length`."""
     rows = one_per_id(rows.select("vec_id", "embedding"), "vec_id", "embedding")
-    square = F.aggregate(F.col("embedding").cast("array<double>"), F.lit(0.0), lambda s, x: s + x * x)
+    doubles = F.col("embedding").cast("array<double>")
+    length = F.sqrt(F.aggregate(doubles, F.lit(0.0), lambda square, x: square + x * x))
     limit = 2.0**31.5 * (1 - SLACK) if kind == "long" else float("inf")
     embedding = F.col("embedding").cast(f"array<{kind}>")
-    return rows.select("vec_id", embedding, F.sqrt(square).alias("length")).where(F.col("length") < limit)
+    return rows.select("vec_id", embedding, length.alias("length")).where(F.col("length") < limit)
 
 
 def _routed(queries: pa.RecordBatch, seeds: pa.Table, classes: pa.Table, k: int) -> Batches:
@@ -164,10 +173,12 @@ def coordinate_candidates(asked: np.ndarray, stored: np.ndarray, cosines: np.nda
 
 def best_of_shard(queries: pa.Table, shard: pa.Table, bounds: np.ndarray, k: int) -> Hits:
     """Each query's `k` best scores in a shard, as far as they reach its bound."""
-    shard, bounds = shard.sort_by([("length", "descending"), ("vec_id", "ascending")]), bounds.copy()
+    shard, bounds = shard.sort_by([("length", "descending")]), bounds.copy()
     asked, stored = _matrices(queries, shard)
     own_ids, ids = queries["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    own_lengths, lengths = (np.maximum(rows["length"].to_numpy(), 1e-150) for rows in (queries, shard))
+    own_lengths, lengths = (
+        np.maximum(rows["length"].to_numpy(), 1e-150) for rows in (queries, shard)
+    )
     best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, asked.dtype))
     for start in range(0, len(ids), BUCKET_SIZE):
         bucket = np.arange(start, min(start + BUCKET_SIZE, len(ids)))
@@ -186,7 +197,8 @@ def best_of_shard(queries: pa.Table, shard: pa.Table, bounds: np.ndarray, k: int
         rows, columns = possible.any(axis=1), possible.any(axis=0)
         live, bucket, possible = live[rows], bucket[columns], possible[rows][:, columns]
         # One matrix product in doubles finds the few pairs that are worth an exact product.
-        rough = np.where(possible, asked[live].astype(float) @ stored[bucket].T.astype(float), -np.inf)
+        rough = asked[live].astype(float) @ stored[bucket].T.astype(float)
+        rough[~possible] = -np.inf
         least = bounds[live]
         if len(bucket) > k:
             least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
@@ -198,7 +210,9 @@ def best_of_shard(queries: pa.Table, shard: pa.Table, bounds: np.ndarray, k: int
     return best
 
 
-def _products(left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray) -> np.ndarray:
+def _products(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, others: np.ndarray
+) -> np.ndarray:
     """The product of each pair of rows, in bounded steps since ties can make them many."""
     steps = len(rows) * left.shape[1] // 2**20 + 1
     pairs = zip(np.array_split(rows, steps), np.array_split(others, steps))
