@@ -177,10 +177,15 @@ def _grouped(sets: DataFrame, threshold: Fraction) -> DataFrame:
 def _postings(sets: DataFrame) -> DataFrame:
     """Each group under each token of its prefix, with the number of tokens from that one on."""
     groups = sets.select("group", "size", "shared", "prefix").distinct()
-    tokens = groups.select("group", "size", "shared", F.posexplode("prefix").alias("at", "bucket"))
+    tokens = groups.select("*", F.posexplode("prefix").alias("at", "bucket"))
     rest = (F.col("shared") - F.col("at")).alias("rest")
-    position = (F.col("size") - rest).alias("rank")
-    return tokens.select("bucket", "group", position, F.struct("size", rest).alias("traits"))
+    return tokens.select(
+        "bucket",
+        "group",
+        (F.col("size") - rest).alias("rank"),
+        F.struct("size", rest).alias("traits"),
+        F.get("prefix", F.col("at") - 1).alias("previous"),
+    )
 
 
 def _plausible(one: Column, other: Column, threshold: Fraction) -> Column:

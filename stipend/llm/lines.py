@@ -44,6 +44,7 @@ LOWEST_BITS = np.uint64(0x0101010101010101)
 
 ENTRIES_PER_SHARD = 500_000
 SMALL_BUCKET = 64
+POSTINGS = ["bucket", "group", "rank", "previous"]
 
 
 def remove_repeated_lines(
@@ -172,12 +173,13 @@ def _postings(forms: DataFrame, radius: int) -> DataFrame:
             at = at[following[at] >= gap]
             near = at[np.bitwise_count(prints[at] ^ prints[at + gap]) <= radius]
             kept[near] = kept[near + gap] = True
-        group = prints[kept].view(np.int64)
-        return pa.table({"bucket": buckets[kept], "group": group, "rank": -copies[kept]})
+        group, table = prints[kept].view(np.int64), notes[order[kept]] % len(masks)
+        previous = pa.array(bucket_of(group, table - 1).view(np.int64), mask=table == 0)
+        return pa.table([buckets[kept], group, -copies[kept], previous], POSTINGS)
 
     groups = forms.groupBy("fingerprint").agg(F.sum("copies"), (F.count("*") > 1).cast("long"))
     sent = groups.mapInArrow(send, PARCELS).groupBy("shard")
-    sifted = sent.applyInArrow(sift, "bucket long, group long, rank long")
+    sifted = sent.applyInArrow(sift, ", ".join(f"{name} long" for name in POSTINGS))
     return sifted.withColumn("traits", F.col("group"))
 
 

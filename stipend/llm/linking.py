@@ -1,7 +1,7 @@
 """The connected groups of a similarity join, without verifying all pairs inside a group.
 
 A family of near copies has quadratically many links, but a few per member connect it. So each
-node is first compared with one hub, and afterwards only candidates that are not connected yet are
+node is first compared with hubs, and afterwards only candidates that are not connected yet are
 formed at all. No link between different components is skipped: the components are exactly those
 of the full join.
 """
@@ -22,6 +22,9 @@ from stipend.operators.graph import connected_components
 from stipend.operators.joins import is_small, lookup
 from stipend.sources.scratch import materialize
 
+FEW_PARTNERS = 4
+PROGRESS = 0.7
+
 PAIRS_PER_CALL = 500
 POSTINGS_PER_TILE = 2000
 EDGES_PER_TASK = 1_000_000
@@ -31,9 +34,12 @@ EDGES_PER_TASK = 1_000_000
 class SimilarityJoin:
     """A filter-and-verify join of `nodes` (`node`, `group`, `payload`) with themselves.
 
-    The members of a group share their `postings` (`bucket`, `group`, `rank`, `traits`). Two nodes
-    are candidates if their groups meet in a bucket with traits that are `plausible` together,
-    and linked if their payloads then `match`. The lowest rank in a bucket is its hub.
+    The members of a group share their `postings`: `bucket`, `group`, `rank`, `traits` and the
+    group's `previous` bucket in an order that all follow. Two nodes are candidates if their groups
+    first meet in a bucket with traits that are `plausible` together, and linked if their payloads
+    then `match`. The lowest rank in a bucket is its hub.
+
+    A cell is the members of one group that are in one component, and is named after the lowest.
     """
 
     space: Workspace
@@ -44,46 +50,42 @@ class SimilarityJoin:
 
     def components(self) -> DataFrame:
         """Each `node` that has a link, with the lowest node of its `component`."""
-        members = self.nodes.select("node", "group")
-        size = members.count()
-        labels = _components(self._verified(self._spokes(members, size)))
-        members = _labelled(members, labels, "node", "component", size)
-        unsettled = self.space.save(self._cell_pairs(members, size))
-        # Trying one partner per cell goes on for as long as it halves the work that is left.
-        left, before = _member_pairs(unsettled), float("inf")
-        while size < left <= before / 2:
-            partner = F.min_by("b", F.xxhash64("a", "b", F.lit(left))).alias("b")
-            labels = _components(labels.union(self._verified(unsettled.groupBy("a").agg(partner))))
-            unsettled = self.space.save(_still_apart(unsettled, labels, size))
-            left, before = _member_pairs(unsettled), left
-        if left:
-            labels = _components(labels.union(self._verified(_expanded(unsettled, members, left))))
-        return labels
-
-    def _spokes(self, members: DataFrame, size: int) -> DataFrame:
+        nodes = self.nodes.select("node", "group")
+        size = nodes.count()
+        labels = _components(self._verified(self._spokes(nodes, size)))
+        before = float("inf")
+        while True:
+            members = _labelled(nodes, labels, size)
+            postings = self._unsettled(members, size)
+            count, work = postings.agg(F.count("*"), F.sum("partners")).first()
+            if not count:
+                return labels
+            # Hubs are tried for as long as many pairs are left and a turn removes a good part.
+            if work <= FEW_PARTNERS * count or work > before * PROGRESS:
+                pairs = self._all_pairs(postings, members, count)
+                return _components(labels.union(self._verified(pairs)))
+            labels = _components(labels.union(self._verified(self._hub_pairs(postings, count))))
+            before = work
+
+    def _spokes(self, nodes: DataFrame, size: int) -> DataFrame:
         """Each node with its group's leader, and each leader with its largest bucket's hub."""
-        leaders = members.groupBy("group").agg(F.min("node").alias("leader"))
+        leaders = nodes.groupBy("group").agg(F.min("node").alias("cell"))
         postings = lookup(self.postings, leaders, "group", size=size)
-        hubs = self.space.save(
-            postings.groupBy("bucket")
-            .agg(F.count("*").alias("crowd"), F.min(F.struct("rank", "leader", "traits")).alias("hub"))
-            .where("crowd > 1")
-        )
+        hubs = postings.groupBy("bucket").agg(F.count("*").alias("crowd"), _hub().alias("hub"))
         to_hubs = (
-            lookup(postings, hubs, "bucket")
-            .where(F.col("leader") != F.col("hub.leader"))
+            lookup(postings, self.space.save(hubs.where("crowd > 1")), "bucket")
+            .where(F.col("cell") != F.col("hub.cell"))
             .where(self.plausible(F.col("traits"), F.col("hub.traits")))
-            .groupBy("leader")
-            .agg(F.max_by("hub.leader", "crowd"))
+            .groupBy("cell")
+            .agg(F.max_by("hub.cell", "crowd"))
         )
-        to_leaders = lookup(members, leaders, "group", size=size).where("node != leader")
-        return to_hubs.union(to_leaders.select("node", "leader")).toDF("a", "b")
+        to_leaders = lookup(nodes, leaders, "group", size=size).where("node != cell")
+        return to_hubs.union(to_leaders.select("node", "cell")).toDF("a", "b")
 
-    def _cell_pairs(self, members: DataFrame, size: int) -> DataFrame:
-        """The candidates in different components, as pairs of cells.
+    def _unsettled(self, members: DataFrame, size: int) -> DataFrame:
+        """The postings, by cell, of the buckets that hold several components.
 
-        A cell is the members of one group in one component, and is named after the lowest. Only
-        postings outside their bucket's largest component look for partners, tile by tile.
+        Only those outside the bucket's largest component have `partners` to look through.
         """
         cells = members.groupBy("group", "component").agg(
             F.min("node").alias("cell"), F.count("*").alias("members")
@@ -95,32 +97,67 @@ class SimilarityJoin:
             .groupBy("bucket")
             .agg(
                 F.max_by("component", "count").alias("largest"),
-                F.ceil(F.sum("count") / POSTINGS_PER_TILE).alias("tiles"),
+                F.sum("count").alias("crowd"),
                 F.count("*").alias("components"),
             )
             .where("components > 1")
         )
-        postings = self.space.save(lookup(postings, mixed, "bucket"))
-        probing = F.col("component") != F.col("largest")
-        side = F.struct("cell", "group", "component", "members", "traits", probing.alias("probing"))
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-        own_tile = F.pmod(F.xxhash64("cell"), F.col("tiles"))
-        probes = postings.where(probing).select("bucket", every_tile.alias("tile"), side.alias("a"))
-        partners = postings.select("bucket", own_tile.alias("tile"), side.alias("b"))
+        partners = F.when(F.col("component") != F.col("largest"), F.col("crowd")).otherwise(0)
+        return self.space.save(lookup(postings, mixed, "bucket").withColumn("partners", partners))
+
+    def _hub_pairs(self, postings: DataFrame, size: int) -> DataFrame:
+        """Each cell with its buckets' hubs: that of the largest component and that of the rest."""
+        hubs = postings.groupBy("bucket", F.col("partners") > 0).agg(_hub("component").alias("hub"))
         return (
-            probes.join(partners.hint("merge"), ["bucket", "tile"])
-            .where("NOT b.probing OR b.component < a.component")
-            .where(self.plausible(F.col("a.traits"), F.col("b.traits")))
-            .selectExpr(
-                "a.cell AS a",
-                "b.cell AS b",
-                "struct(a.group, a.component) AS a_cell",
-                "struct(b.group, b.component) AS b_cell",
-                "a.members * b.members AS pairs",
+            lookup(postings, hubs.select("bucket", "hub"), "bucket", size=size)
+            .where(F.col("component") != F.col("hub.component"))
+            .where(self.plausible(F.col("traits"), F.col("hub.traits")))
+            .select(
+                F.greatest("cell", "hub.cell").alias("a"), F.least("cell", "hub.cell").alias("b")
             )
             .distinct()
         )
 
+    def _all_pairs(self, postings: DataFrame, members: DataFrame, count: int) -> DataFrame:
+        """Every candidate between different components.
+
+        The filter runs on kinds of postings that it cannot tell apart, of which even a huge family
+        has few. Only the kinds that pass are expanded to their members.
+        """
+        probing = (F.col("partners") > 0).alias("probing")
+        postings = postings.withColumn("kind", F.struct("bucket", "traits", "previous", probing))
+        pairs = self.space.save(self._plausible_kinds(postings))
+        size, cell = pairs.agg(F.sum("pairs")).first()[0] or 0, ["group", "component"]
+        posted = lookup(members, postings.select(*cell, "kind"), cell, size=count)
+        for end in "ab":
+            side = posted.selectExpr(
+                f"node AS {end}", f"component AS {end}_in", f"kind AS {end}_kind"
+            )
+            pairs = lookup(side, pairs, f"{end}_kind", size=size)
+        return pairs.where("NOT b_kind.probing OR b_in < a_in").select("a", "b").distinct()
+
+    def _plausible_kinds(self, postings: DataFrame) -> DataFrame:
+        """Pairs of kinds and the most `pairs` they stand for. Large buckets are cut into tiles."""
+        kinds = postings.groupBy("kind").agg(
+            F.sum("members").alias("members"),
+            F.min("component").alias("lowest"),
+            F.max("component").alias("highest"),
+            F.ceil(F.max("crowd") / POSTINGS_PER_TILE).alias("tiles"),
+        )
+        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
+        own_tile = F.pmod(F.xxhash64("kind"), F.col("tiles")).alias("tile")
+        probes = kinds.where("kind.probing").select(
+            "kind.bucket", every_tile, F.struct("*").alias("a")
+        )
+        partners = kinds.select("kind.bucket", own_tile, F.struct("*").alias("b"))
+        return (
+            probes.join(partners.hint("merge"), ["bucket", "tile"])
+            .where("NOT b.kind.probing OR b.lowest < a.highest")
+            .where("a.kind.previous IS NULL OR a.kind.previous IS DISTINCT FROM b.kind.previous")
+            .where(self.plausible(F.col("a.kind.traits"), F.col("b.kind.traits")))
+            .selectExpr("a.kind AS a_kind", "b.kind AS b_kind", "a.members * b.members AS pairs")
+        )
+
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`a`, `b`) that match. They are dealt out evenly, and payloads follow them."""
         pairs = self.space.save(pairs.select("a", "b"))
@@ -131,7 +168,9 @@ class SimilarityJoin:
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), lot)
         wanted = wanted.groupBy("node").agg(F.collect_set("lot").alias("lots"))
         wanted = wanted.hint("broadcast" if is_small(wanted, 2 * count) else "merge")
-        sent = self.nodes.join(wanted, "node").select(F.explode("lots").alias("lot"), "node", "payload")
+        sent = self.nodes.join(wanted, "node").select(
+            F.explode("lots").alias("lot"), "node", "payload"
+        )
 
         def matching(lot: pa.Table, payloads: pa.Table) -> pa.Table:
             payload = dict(zip(payloads["node"].to_pylist(), payloads["payload"].to_pylist()))
@@ -142,28 +181,15 @@ class SimilarityJoin:
         return self.space.save(lots.applyInArrow(matching, "a long, b long"))
 
 
-def _member_pairs(cell_pairs: DataFrame) -> int:
-    return cell_pairs.agg(F.sum("pairs")).first()[0] or 0
-
-
-def _labelled(rows: DataFrame, labels: DataFrame, node: str, name: str, size: int) -> DataFrame:
-    """Add the component of the column `node` as `name`. A node without links is its own."""
-    joined = lookup(rows, labels.toDF(node, name), node, "left", size=size)
-    return joined.withColumn(name, F.coalesce(name, node))
-
-
-def _still_apart(cell_pairs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    labelled = _labelled(_labelled(cell_pairs, labels, "a", "of_a", size), labels, "b", "of_b", size)
-    return labelled.where("of_a != of_b").select(cell_pairs.columns)
+def _hub(*more: str) -> Column:
+    """Aggregate postings into the one of lowest rank."""
+    return F.min(F.struct("rank", "cell", "traits", *more))
 
 
-def _expanded(cell_pairs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """The `size` pairs of nodes that pairs of cells stand for."""
-    pairs = cell_pairs.select("a_cell", "b_cell")
-    for end in "ab":
-        cell = F.struct("group", "component").alias(f"{end}_cell")
-        pairs = lookup(members.select(F.col("node").alias(end), cell), pairs, f"{end}_cell", size=size)
-    return pairs
+def _labelled(nodes: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Add each node's `component`. A node without links is its own."""
+    joined = lookup(nodes, labels, "node", "left", size=size)
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _contract(batches: Batches) -> Batches:
