@@ -13,8 +13,6 @@ Batches = Iterator[pa.RecordBatch]
 # Working arrays take some tens of bytes per byte of text. At this size they stay in the cache.
 SLICE_BYTES = 1 << 18
 
-PARCELS = "shard long, parcel binary"
-
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Batches:
     """The same rows, in batches with about `limit` bytes of `text`. No text is ever cut."""
@@ -51,25 +49,3 @@ def elements(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
     """The row of each element of a list column, and the elements."""
     counts = pc.list_value_length(column).fill_null(0).to_numpy()
     return np.repeat(np.arange(len(column)), counts), column.flatten()
-
-
-def parcels(shards: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    """Bundle pairs of 64-bit numbers into one `PARCELS` row for each shard that they go to.
-
-    A shuffle then pays Spark's cost per row once per parcel. Bytes of equal significance are laid
-    side by side, so the shuffle's compression removes those that hardly vary.
-    """
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    pairs = np.stack([first.view(np.int64)[order], second.view(np.int64)[order]], axis=1)
-    pair_bytes, shards = pairs.view(np.uint8), shards[order].astype(np.int64)
-    starts, counts = runs(shards)
-    packed = [pair_bytes[start : start + count].T.tobytes() for start, count in zip(starts, counts)]
-    return pa.record_batch({"shard": shards[starts], "parcel": pa.array(packed, pa.binary())})
-
-
-def unpack(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs in the parcels that one shard received."""
-    packed = shard["parcel"].to_pylist()
-    planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(16, -1) for parcel in packed])
-    first, second = (half.T.copy().view(np.int64).ravel() for half in (planes[:8], planes[8:]))
-    return first, second

@@ -23,10 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stipend.llm.arrays import bounds_of, owners, ranges, runs, scramble, window_hashes
-from stipend.llm.batches import PARCELS, Batches, lists, parcels, slices, unpack
+from stipend.llm.arrays import bounds_of, owners, ranges, runs, window_hashes
+from stipend.llm.batches import Batches, lists, slices
 from stipend.llm.corpus import beside_texts, one_per_id
 from stipend.llm.linking import SimilarityJoin
+from stipend.llm.parcels import PARCELS, Post, scatter
 from stipend.llm.text import Words
 from stipend.llm.workspace import Workspace
 from stipend.operators.joins import lookup
@@ -34,8 +35,7 @@ from stipend.sources.scratch import materialize
 
 HASH_BITS = 56
 
-# The text whose shingles are sent out together, and the text whose shingles one shard receives.
-SENT_BYTES = 1 << 23
+# The shingles of this much text are sent out together, and as many are counted together.
 SHARD_BYTES = 1 << 22
 
 
@@ -86,9 +86,9 @@ def _reaches(overlap: Column | int, sizes: Column | int, threshold: Fraction) ->
     return threshold.denominator * overlap >= threshold.numerator * (sizes - overlap)
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of each distinct shingle of each text."""
-    words = Words(pc.ascii_lower(texts))
+def _entries(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's id, beside the hash of each of its distinct shingles and beside `~size`."""
+    words = Words(pc.ascii_lower(batch["text"]))
     word_hashes = words.hashes()
     from_word = window_hashes(np.append(word_hashes, np.zeros(width, np.uint64)), width)
     short = (words.counts > 0) & (words.counts < width)
@@ -100,7 +100,8 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
         of_one_text.sort()
     row = owners(counts)
     distinct, _ = runs(row, hashes)
-    return row[distinct], hashes[distinct]
+    docs, sizes = batch["doc_id"].to_numpy(), np.bincount(row[distinct], minlength=len(batch))
+    return np.append(docs[row[distinct]], docs), np.append(hashes[distinct], ~sizes)
 
 
 def _ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -111,25 +112,26 @@ def _ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
     bytes, or is null if the prefix holds no shared shingle.
     """
     shards = ceil((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
+    by_document = Post(shards, lambda docs, _: scatter(docs, shards))
+    # Ranges of hashes share their leading bytes, which then compress away.
+    step = -(-(2**HASH_BITS) // shards)
+    by_shingle = Post(
+        shards, lambda docs, hashes: np.where(hashes < 0, scatter(docs, shards), hashes // step)
+    )
 
     def send(batches: Batches) -> Batches:
-        for batch in slices(batches, SENT_BYTES):
-            row, hashes = _shingles(batch["text"], width)
-            docs, sizes = batch["doc_id"].to_numpy(), np.bincount(row, minlength=len(batch))
-            to = np.append(hashes // -(-(2**HASH_BITS) // shards), _home(docs, shards))
-            yield parcels(to, np.append(docs[row], docs), np.append(hashes, ~sizes))
-
-    def count(shard: pa.Table) -> pa.Table:
-        docs, hashes = unpack(shard)
+        for batch in slices(batches, SHARD_BYTES):
+            entries = zip(*(_entries(some, width) for some in slices([batch])))
+            yield by_shingle.send(*map(np.concatenate, entries))
+
+    def count(docs: np.ndarray, hashes: np.ndarray) -> pa.Table:
         _, kind, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         back = np.flatnonzero((counts[kind] > 1) | (hashes < 0))
         back = back[np.argsort(docs[back])]
-        docs, hashes = docs[back], hashes[back]
-        tokens = (3 * np.log2(counts[kind[back]])).astype(np.int64) << HASH_BITS | hashes
-        return pa.table(parcels(_home(docs, shards), docs, tokens))
+        commonness = (3 * np.log2(counts[kind[back]])).astype(np.int64)
+        return pa.table(by_document.send(docs[back], commonness << HASH_BITS | hashes[back]))
 
-    def collect(shard: pa.Table) -> pa.Table:
-        docs, tokens = unpack(shard)
+    def collect(docs: np.ndarray, tokens: np.ndarray) -> pa.Table:
         order = np.argsort(docs)
         starts, counts = runs(docs[order])
         tokens = tokens[order]
@@ -150,13 +152,9 @@ def _ordered_sets(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
             }
         )
 
-    counted = texts.mapInArrow(send, PARCELS).groupBy("shard").applyInArrow(count, PARCELS)
+    counted = by_shingle.deliver(texts.mapInArrow(send, PARCELS), count, PARCELS)
     columns = "doc_id long, size long, shared long, prefix array<long>, tokens binary"
-    return counted.groupBy("shard").applyInArrow(collect, columns)
-
-
-def _home(docs: np.ndarray, shards: int) -> np.ndarray:
-    return (scramble(docs) % np.uint64(shards)).view(np.int64)
+    return by_document.deliver(counted, collect, columns)
 
 
 def _grouped(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -26,11 +26,12 @@ from stipend.llm.arrays import (
     span_hashes,
     window_hashes,
 )
-from stipend.llm.batches import PARCELS, Batches, parcels, slices, unpack
+from stipend.llm.batches import Batches, slices
 from stipend.llm.corpus import beside_texts, one_per_id
 from stipend.llm.edits import within_edits
 from stipend.llm.fingerprints import distance, table_masks
 from stipend.llm.linking import SimilarityJoin
+from stipend.llm.parcels import PARCELS, Post, scatter
 from stipend.llm.text import NEWLINE, SPACE, code_points, folding_table
 from stipend.llm.workspace import Workspace
 from stipend.operators.joins import lookup
@@ -147,20 +148,23 @@ def _postings(forms: DataFrame, radius: int) -> DataFrame:
     """
     count = forms.count()
     masks = np.array(table_masks(radius, count))
-    shards = np.uint64(max(ceil(count * len(masks) / ENTRIES_PER_SHARD), 1))
+    shards = max(ceil(count * len(masks) / ENTRIES_PER_SHARD), 1)
 
     def bucket_of(prints: np.ndarray, tables: np.ndarray) -> np.ndarray:
         return scramble(scramble(prints & masks[tables]) + tables.view(np.uint64))
 
+    # A fingerprint travels with a note: its lines, whether it has several forms, and the table.
+    post = Post(
+        shards, lambda prints, notes: scatter(bucket_of(prints, notes % len(masks)), shards)
+    )
+
     def send(batches: Batches) -> Batches:
         for batch in batches:
             prints, copies, shared = (np.tile(column, len(masks)) for column in batch.columns)
             tables = np.repeat(np.arange(len(masks)), len(batch))
-            notes = (2 * copies + shared) * len(masks) + tables
-            yield parcels(bucket_of(prints, tables) % shards, prints, notes)
+            yield post.send(prints, (2 * copies + shared) * len(masks) + tables)
 
-    def sift(shard: pa.Table) -> pa.Table:
-        prints, notes = unpack(shard)
+    def sift(prints: np.ndarray, notes: np.ndarray) -> pa.Table:
         buckets = bucket_of(prints, notes % len(masks))
         order = np.argsort(buckets)
         _, sizes = runs(buckets[order])
@@ -178,8 +182,8 @@ def _postings(forms: DataFrame, radius: int) -> DataFrame:
         return pa.table([buckets[kept], group, -copies[kept], previous], POSTINGS)
 
     groups = forms.groupBy("fingerprint").agg(F.sum("copies"), (F.count("*") > 1).cast("long"))
-    sent = groups.mapInArrow(send, PARCELS).groupBy("shard")
-    sifted = sent.applyInArrow(sift, ", ".join(f"{name} long" for name in POSTINGS))
+    columns = ", ".join(f"{name} long" for name in POSTINGS)
+    sifted = post.deliver(groups.mapInArrow(send, PARCELS), sift, columns)
     return sifted.withColumn("traits", F.col("group"))
 
 
@@ -224,7 +228,9 @@ def _repeats(space: Workspace, lines: DataFrame, forms: DataFrame, labels: DataF
 
 def _without(rows: DataFrame, repeats: DataFrame, entries: int) -> DataFrame:
     packed = rows.select("doc_id", F.struct("*").alias("row"))
-    split = beside_texts(packed, repeats, "left", entries).withColumn("lines", F.split("row.text", "\n"))
+    split = beside_texts(packed, repeats, "left", entries).withColumn(
+        "lines", F.split("row.text", "\n")
+    )
     count = F.array_size("lines")
     kept = F.array_except(F.sequence(F.lit(0), count - 1), "repeats")
     text = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")

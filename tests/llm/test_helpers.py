@@ -6,8 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stipend.llm.arrays import window_hashes, window_minima
-from stipend.llm.batches import parcels, slices, unpack, whole_groups
+from stipend.llm.batches import slices, whole_groups
 from stipend.llm.edits import edit_distance, within_edits
+from stipend.llm.parcels import pack, unpack
 from stipend.llm.text import Words
 from tests.llm.support import words_of
 
@@ -66,7 +67,7 @@ def test_no_group_is_split_between_batches(keys, size):
 @thorough
 @given(st.lists(st.tuples(st.integers(0, 70_000), LONGS, LONGS), min_size=1))
 def test_parcels_arrive_unchanged(entries):
-    sent = pa.table(parcels(*np.array(entries, np.int64).T))
+    sent = pa.table(pack(*np.array(entries, np.int64).T))
     received = [
         (shard, *pair)
         for at, shard in enumerate(sent["shard"].to_pylist())

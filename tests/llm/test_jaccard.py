@@ -6,7 +6,7 @@ from random import Random
 
 import pytest
 
-from stipend.llm import jaccard, linking, queries
+from stipend.llm import jaccard, linking, parcels, queries
 from stipend.llm.jaccard import drop_near_duplicates, jaccard_components
 from tests.llm.support import (
     ODD_ROWS,
@@ -56,16 +56,23 @@ def test_components_are_those_of_all_pairs(spark, width, threshold):
     assert rows(found) == by_brute_force(texts | ODD_TEXTS, width, threshold)
 
 
-def test_the_result_is_the_same_when_everything_is_split(spark, nothing_is_small, monkeypatch):
+def test_the_result_is_the_same_when_everything_is_split(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     monkeypatch.setattr(jaccard, "SHARD_BYTES", 20_000)
     monkeypatch.setattr(linking, "POSTINGS_PER_TILE", 7)
     monkeypatch.setattr(linking, "PAIRS_PER_CALL", 20)
-    monkeypatch.setattr(linking, "EDGES_PER_TASK", 100)
     texts = related_texts(1)
     assert rows(jaccard_components(corpus(spark, texts.items()))) == by_brute_force(texts, 5, "0.8")
 
 
-def test_exactly_the_threshold_links(spark):
+def test_links_found_by_different_tasks_are_connected(spark, monkeypatch):
+    monkeypatch.setattr(linking, "EDGES_PER_TASK", 4)
+    words = made_up_words(Random(0), 200)
+    chain = [(at, " ".join(words[5 * at : 5 * at + 60])) for at in range(12)]
+    assert rows(jaccard_components(corpus(spark, chain)), "component_id") == [(0,)] * 12
+
+
+def test_exactly_the_threshold_links(spark, nothing_is_small):
     words = made_up_words(Random(0), 14)
     documents = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[3:]))]
     assert rows(jaccard_components(corpus(spark, documents))) == [(1, 10, 1), (2, 8, 1), (3, 7, 3)]
