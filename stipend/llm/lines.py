@@ -37,7 +37,9 @@ from stipend.llm.workspace import Workspace
 from stipend.operators.joins import lookup
 from stipend.sources.scratch import materialize_measuring
 
-GRAM = 4
+# N-grams start as pairs and grow by one character at each of these lengths of a form. With a fixed
+# width, all long lines of a language would share most n-grams and get like fingerprints.
+WIDER_GRAMS_FROM = 3 ** np.arange(3, 13)
 
 # Eight bits are counted at once in the bytes of one word, which hold this many votes.
 VOTES_PER_BYTE = 255
@@ -49,7 +51,7 @@ POSTINGS = ["bucket", "group", "rank", "previous"]
 
 
 def remove_repeated_lines(
-    documents: DataFrame, radius: int = 3, similarity: float = 0.8
+    documents: DataFrame, radius: int = 4, similarity: float = 0.8
 ) -> DataFrame:
     """Keep only the first occurrence, by `doc_id` and line, of each group of like lines.
 
@@ -114,6 +116,18 @@ def _majorities(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> n
     return np.packbits(2 * ayes > counts[:, None], axis=1).view(np.int64).ravel()
 
 
+def _simhashes(folded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The fingerprint of each form, from the n-grams of it and the line break after it."""
+    widths = 2 + np.searchsorted(WIDER_GRAMS_FROM, lengths, "right")
+    prints = np.empty(len(starts), np.int64)
+    for width in np.unique(widths).tolist():
+        chosen = widths == width
+        sizes = lengths[chosen] + 1
+        grams = window_hashes(np.pad(folded.take(ranges(starts[chosen], sizes)), (0, 1)), width)
+        prints[chosen] = _majorities(grams, bounds_of(sizes)[:-1], sizes - width + 1)
+    return prints
+
+
 def _hash_lines(batches: Batches, table: np.ndarray) -> Batches:
     for batch in slices(batches):
         points, bounds = code_points(batch["text"])
@@ -124,18 +138,12 @@ def _hash_lines(batches: Batches, table: np.ndarray) -> Batches:
         lengths = np.diff(ends, prepend=-1) - 1
         filled = np.flatnonzero(lengths)
         starts, lengths = (ends - lengths)[filled], lengths[filled]
-        forms = span_hashes(folded, starts, starts + lengths).view(np.int64)
-        # A form shorter than one n-gram is its own only feature.
-        prints, long = forms.copy(), lengths >= GRAM
-        if long.any():
-            grams = window_hashes(folded, GRAM)
-            prints[long] = _majorities(grams, starts[long], lengths[long] - GRAM + 1)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners(lines)[filled]),
                 "line": ranges(0, lines)[filled].astype(np.int32),
-                "form": forms,
-                "fingerprint": prints,
+                "form": span_hashes(folded, starts, starts + lengths).view(np.int64),
+                "fingerprint": _simhashes(folded, starts, lengths),
             }
         )
 

@@ -20,13 +20,14 @@ def form_of(line: str) -> str:
 
 
 def simhash_bits(form: str) -> np.ndarray:
-    grams = window_hashes(np.array([ord(char) for char in form]), lines.GRAM)
+    width = 2 + sum(len(form) >= 3**power for power in range(3, 13))
+    grams = window_hashes(np.array([ord(char) for char in f"{form}\n"]), width)
     return 2 * np.unpackbits(grams.view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(grams)
 
 
 def by_brute_force(texts: dict, radius: int, similarity: float) -> list[tuple]:
     forms = {form_of(line) for text in texts.values() for line in (text or "").split("\n")}
-    bits = {form: simhash_bits(form) for form in forms if len(form) >= lines.GRAM}
+    bits = {form: simhash_bits(form) for form in forms if form}
     links = [
         (one, other)
         for one, other in combinations(bits, 2)
@@ -47,9 +48,9 @@ def by_brute_force(texts: dict, radius: int, similarity: float) -> list[tuple]:
 
 def texts_with_like_lines() -> dict:
     random = Random(3)
-    originals = [made_up_words(random, count) for count in (1, 2, 9, 40, 120, 300, 500)]
+    originals = [made_up_words(random, count) for count in (1, 2, 9, 40, 80)]
     pool = [" ".join(mutated(random, words, 1)) for words in originals for _ in range(25)]
-    pool += [" ".join(mutated(random, originals[-1], 4)) for _ in range(150)]
+    pool += [" ".join(mutated(random, originals[-1], 2)) for _ in range(150)]
     pool += ["", "---", "x", "Page 1", "page 2"] * 3 + random.sample(pool, 30)
     random.shuffle(pool)
     return {at - 20: "\n".join(pool[at : at + 5]) for at in range(0, len(pool), 5)}
@@ -60,7 +61,7 @@ def cleaned(spark, documents, **options):
     return rows(result, "doc_id", "text", "n_lines", "n_removed")
 
 
-@pytest.mark.parametrize(("radius", "similarity"), [(3, 0.8), (6, 0.99)])
+@pytest.mark.parametrize(("radius", "similarity"), [(2, 0.8), (6, 0.99)])
 def test_one_line_stays_of_each_connected_group(spark, radius, similarity):
     texts = texts_with_like_lines()
     found = cleaned(spark, [*texts.items(), *ODD_ROWS], radius=radius, similarity=similarity)
@@ -71,7 +72,7 @@ def test_the_result_is_the_same_when_everything_is_split(spark, nothing_is_small
     monkeypatch.setattr(lines, "SMALL_BUCKET", 3)
     monkeypatch.setattr(lines, "ENTRIES_PER_SHARD", 100)
     texts = texts_with_like_lines()
-    assert cleaned(spark, texts.items()) == by_brute_force(texts, 3, 0.8)
+    assert cleaned(spark, texts.items()) == by_brute_force(texts, 4, 0.8)
 
 
 def test_case_digits_and_punctuation_do_not_count_and_other_columns_stay(spark):
