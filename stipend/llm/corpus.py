@@ -17,7 +17,9 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     if named.groupBy(key).count().where("count > 1").count() == 0:
         return named
     ranked = F.struct(F.isnull(content), F.col(content), F.struct("*").alias("row"))
-    firsts = named.select(key, ranked.alias("ranked")).groupBy(key).agg(F.min("ranked").alias("first"))
+    firsts = named.select(key, ranked.alias("ranked")).groupBy(key).agg(
+        F.min("ranked").alias("first")
+    )
     return firsts.select("first.row.*")
 
 

@@ -85,7 +85,9 @@ def table_masks(radius: int, fingerprints: int) -> list[int]:
     while chosen < MAX_KEY_BLOCKS and 2 ** (BITS * chosen / (radius + chosen)) < fingerprints:
         chosen += 1
     count = radius + chosen
-    blocks = [sum(1 << bit for bit in range(BITS) if bit * count // BITS == at) for at in range(count)]
+    blocks = [
+        sum(1 << bit for bit in range(BITS) if bit * count // BITS == at) for at in range(count)
+    ]
     masks = [sum(choice) for choice in combinations(blocks, chosen)]
     return [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
 

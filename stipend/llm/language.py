@@ -122,7 +122,9 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     names = [row.lang for row in examples.select("lang").distinct().take(MAX_LANGUAGES + 1)]
     if len(names) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    counted = examples.mapInArrow(partial(_count, alphabet=_alphabet()), "lang string, at long, n long")
+    counted = examples.mapInArrow(
+        partial(_count, alphabet=_alphabet()), "lang string, at long, n long"
+    )
     summed = counted.groupBy("lang", "at").agg(F.sum("n").alias("n")).toArrow()
     names.sort()
     counts = np.zeros((len(names), COUNTERS))
@@ -205,27 +207,35 @@ def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarra
     return path[column]
 
 
+def _word_scores(
+    model: LanguageModel, trigrams: np.ndarray, scripts: np.ndarray, run_starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The candidate languages, how far each trails on each word, and which words any can read."""
+    is_word = scripts[run_starts] > 0
+    script = scripts[run_starts[is_word]]
+    candidates = np.union1d(0, np.flatnonzero(model.written_in[:, np.unique(script)].any(axis=1)))
+    possible = model.written_in[candidates].take(script, axis=1)
+    tables = model.log_probabilities[candidates]
+    sums = np.stack([np.add.reduceat(own.take(trigrams), run_starts)[is_word] for own in tables])
+    # Each letter is part of three trigrams, so their sum counts its evidence three times.
+    scores, readable = np.where(possible, sums / 3, -np.inf), possible.any(axis=0)
+    scores[:, ~readable] = 0
+    return candidates, scores - scores.max(axis=0), readable
+
+
 def label_texts(texts: pa.Array, model: LanguageModel, penalty: float, alphabet: tuple) -> dict:
-    """The columns of `identify_languages` for one array of texts."""
+    """The columns of `identify_languages` for one array of texts. A word is a run of one script."""
     trigrams, scripts, bounds = _read(texts, alphabet)
     run_starts, run_lengths = runs(scripts)
     is_word = scripts[run_starts] > 0
     starts, lengths = run_starts[is_word], run_lengths[is_word]
     counts = np.diff(np.searchsorted(starts, bounds))
-    present = np.unique(scripts[starts])
-    candidates = np.union1d(0, np.flatnonzero(model.written_in[:, present].any(axis=1)))
-    possible = model.written_in[candidates].take(scripts[starts], axis=1)
-    readable = possible.any(axis=0)
-    # Each letter is part of three trigrams, so their sum counts its evidence three times.
-    sums = [np.add.reduceat(row.take(trigrams), run_starts) for row in model.log_probabilities[candidates]]
-    scores = np.where(possible, np.stack(sums).compress(is_word, axis=1) / 3, -np.inf)
-    scores[:, ~readable] = 0
-    scores -= scores.max(axis=0)
-    path = viterbi(scores, counts, penalty)
+    candidates, scores, readable = _word_scores(model, trigrams, scripts, run_starts)
+    row, path = owners(counts), viterbi(scores, counts, penalty)
 
-    row, names = owners(counts), pa.array([*(model.languages[at] for at in candidates), UNDETERMINED])
-    letters = np.bincount(row * len(candidates) + path, lengths * readable, len(texts) * len(candidates))
-    letters = letters.reshape(len(texts), -1)
+    names = pa.array([*(model.languages[at] for at in candidates), UNDETERMINED])
+    cell, cells = row * len(candidates) + path, len(texts) * len(candidates)
+    letters = np.bincount(cell, lengths * readable, cells).reshape(len(texts), -1)
     winner = letters.argmax(axis=1)
     won = np.flatnonzero(path == winner[row])
     totals = np.stack([np.bincount(row[won], score[won], len(texts)) for score in scores])

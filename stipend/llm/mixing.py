@@ -132,7 +132,12 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     missing = F.col("target") - epochs * F.col("source_size")
     kept = [*targets.columns, "epochs"]
     cuts = targets.withColumns(
-        {"epochs": epochs, "threshold": F.lit(0).cast("long"), "missing": missing, "open": missing > 0}
+        {
+            "epochs": epochs,
+            "threshold": F.lit(0).cast("long"),
+            "missing": missing,
+            "open": missing > 0,
+        }
     )
     for shift in range(HASH_BITS - BUCKET_BITS, -1, -BUCKET_BITS):
         cuts, found = materialize_measuring(cuts, open=F.count_if("open"))

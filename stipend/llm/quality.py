@@ -8,7 +8,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stipend.llm.arrays import owners, ranges, runs, scramble, span_hashes, true_spans, window_hashes
+from stipend.llm.arrays import (
+    owners,
+    ranges,
+    runs,
+    scramble,
+    span_hashes,
+    true_spans,
+    window_hashes,
+)
 from stipend.llm.batches import Batches, lists, slices
 from stipend.llm.corpus import one_per_id
 from stipend.llm.ordinal import OrdinalModel, find, fit_ordinal

@@ -12,7 +12,19 @@ from importlib.resources import files
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stipend.llm import jaccard, language, lines, mixing, packing, passages, quality, search, urls
+from stipend.llm import (
+    fingerprints,
+    jaccard,
+    language,
+    lines,
+    mixing,
+    packing,
+    passages,
+    quality,
+    search,
+    urls,
+)
+from stipend.sources.scratch import materialize
 from stipend.sources.tables import table_path
 
 JUNK, TOXIC, CLEAN = range(3)
@@ -82,10 +94,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.train_language_model(documents.where(~held_out))
     return language.identify_languages(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("spans").alias("spans")
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("spans").alias(
+            "spans"
+        )
     )
 
 
+def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and how many others lie within three bits of it."""
+    return fingerprints.neighbourhoods(materialize(fingerprints.simhash(read(spark, data_dir))))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard.jaccard_components(read(spark, data_dir))

@@ -99,7 +99,8 @@ class Encoder:
         new = words.take(missing)
         # Plain words come apart again by themselves, and are encoded faster as running text.
         (data, bounds), joined = utf8(new), np.count_nonzero(plain)
-        texts = strings(data, np.append(bounds[:joined:WORDS_PER_TEXT], bounds[joined:])).to_pylist()
+        text_bounds = np.append(bounds[:joined:WORDS_PER_TEXT], bounds[joined:])
+        texts = strings(data, text_bounds).to_pylist()
         calls = (texts[at : at + TEXTS_PER_CALL] for at in range(0, len(texts), TEXTS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(map(self._run, calls)), np.uint32)
         ends = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds[1:])

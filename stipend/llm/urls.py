@@ -55,7 +55,7 @@ class TreeSettings:
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
-    """Add the `host`, with A-Z lower-cased, and the `path` of `url`; without `://` both are empty."""
+    """Add the `host` (A-Z lower-cased) and the `path` of `url`; without `://` both are empty."""
     url, parts = F.coalesce("url", F.lit("")), r"://([^/?#]*)([^?#]*)"
     host = F.translate(F.regexp_extract(url, parts, 1), ascii_uppercase, ascii_lowercase)
     return pages.withColumns({"host": host, "path": F.regexp_extract(url, parts, 2)})
@@ -67,7 +67,9 @@ def longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
@@ -98,7 +100,11 @@ def filter_urls(
     is_bad = F.coalesce("label", F.col("ruling.verdict") == BLOCK)
     shapes, found = materialize_measuring(
         located.groupBy("host", "shape")
-        .agg(F.count("*").alias("pages"), F.count(is_bad).alias("labelled"), F.count_if(is_bad).alias("bad"))
+        .agg(
+            F.count("*").alias("pages"),
+            F.count(is_bad).alias("labelled"),
+            F.count_if(is_bad).alias("bad"),
+        )
         .withColumn("segments", F.split("shape", "/", settings.levels))
         .withColumn("template", F.lit("")),
         levels=F.max(F.size("segments")),
@@ -111,7 +117,9 @@ def filter_urls(
     prior = settings.prior_pages
     purity = (F.sum("bad") + prior * settings.prior_share) / (F.sum("labelled") + prior)
     templates = shapes.groupBy("host", "template").agg(purity.alias("purity"))
-    rated = lookup(shapes.select("host", "shape", "template"), templates, ["host", "template"], size=size)
+    rated = lookup(
+        shapes.select("host", "shape", "template"), templates, ["host", "template"], size=size
+    )
     by_template = F.when(F.col("purity") > settings.max_purity, BLOCK).otherwise(ALLOW)
     verdict = F.coalesce("ruling.verdict", by_template).alias("verdict")
     judged = lookup(located, rated, ["host", "shape"], size=size)
@@ -137,8 +145,8 @@ def _generalised(shapes: DataFrame, level: int, settings: TreeSettings, size: in
         F.try_divide(of_named(F.col("bad")), of_named(labelled)).alias("share"),
     )
     share = F.col("share")
-    error = F.sqrt(labelled * share * (1 - share))
-    alike = (labelled > 0) & (F.abs(F.col("bad") - labelled * share) <= settings.merge_errors * error)
+    tolerance = settings.merge_errors * F.sqrt(labelled * share * (1 - share))
+    alike = (labelled > 0) & (F.abs(F.col("bad") - labelled * share) <= tolerance)
     name = (
         F.when(F.col("varies") & rare, VARIABLE)
         .when((F.col("comparable") > 1) & alike, MERGED)

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 import xxhash
 
+from stipend.llm.__main__ import main
 from stipend.llm.fingerprints import near_fingerprints, neighbourhoods, simhash, table_masks
 from tests.llm.support import ODD_ROWS, ODD_TEXTS, corpus, made_up_words, words_of
 from tests.support import rows
@@ -72,3 +73,11 @@ def test_neighbourhoods_count_copies_and_near_copies(spark, nothing_is_small):
 
 def test_no_documents_give_no_rows(spark):
     assert rows(neighbourhoods(simhash(corpus(spark, [])))) == []
+
+
+def test_the_command_line_writes_the_whole_result(spark, tmp_path):
+    documents = corpus(spark, [(1, "same words"), (2, "Words same"), (3, "something else")])
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    main(["fingerprint-neighbours", str(tmp_path), f"{tmp_path}/out"])
+    written = spark.read.parquet(f"{tmp_path}/out")
+    assert rows(written, "doc_id", "n_near", "first_near_id") == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]

@@ -28,7 +28,9 @@ def prose(random: Random, lang: str, words: int) -> str:
 def model(spark):
     random = Random(0)
     examples = [(1, prose(random, lang, 200), lang) for lang in [*SYLLABLES] * 3]
-    return train_language_model(corpus(spark, [*examples, (2, None, "aa"), (3, "x", None)], "lang string"))
+    return train_language_model(
+        corpus(spark, [*examples, (2, None, "aa"), (3, "x", None)], "lang string")
+    )
 
 
 @pytest.mark.parametrize("penalty", [0, 0.7, 2, 100])
@@ -71,7 +73,9 @@ def test_the_end_of_a_very_long_text_counts(spark, model):
 
 def test_odd_rows_have_defined_results(spark, model):
     documents = [*ODD_ROWS, (1, "12 + 3 \u0301 ½"), (2, "αβγ δεζ")]
-    found = rows(identify_languages(corpus(spark, documents), model), "doc_id", "lang_pred", "score")
+    found = rows(
+        identify_languages(corpus(spark, documents), model), "doc_id", "lang_pred", "score"
+    )
     assert len(found) == len(documents) and all(0 <= score <= 1 for *_, score in found)
     assert found[:5] == [(1, "und", 0), (2, "bb", 0), *((at, "und", 0) for at in (900, 901, 902))]
     assert [row for row in found[5:] if row[1] not in SYLLABLES] == [(906, "und", 0)]

@@ -76,6 +76,8 @@ def test_no_documents_give_no_rows(spark):
 
 def test_every_source_of_the_sample_comes_near_its_target(spark, sample_tables):
     mix = queries.source_mix(spark, sample_tables)
-    sources = rows(mix.groupBy("source", "target").agg(F.sum("taken"), F.max("size"), F.sum("size")))
+    sources = rows(
+        mix.groupBy("source", "target").agg(F.sum("taken"), F.max("size"), F.sum("size"))
+    )
     assert all(abs(taken - target) <= largest / 2 for _, target, taken, largest, _ in sources)
     assert sum(row[1] for row in sources) == pytest.approx(sum(row[4] for row in sources))

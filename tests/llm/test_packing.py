@@ -40,7 +40,10 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer_file, m
     encoder, tokenizer = tokens.Encoder(definition), Tokenizer.from_str(definition)
     bits = [*"   \n\n\t\r.,'sdA7é!\0\x1c\x85\u00a0\u3000\U0001f600", "the", "'ll", "<|endoftext|>"]
     for size in (3000, 1, 3000, 3000):
-        texts = [None, *("".join(random.choices(bits, k=random.randrange(25))) for _ in range(size - 1))]
+        texts = [
+            None,
+            *("".join(random.choices(bits, k=random.randrange(25))) for _ in range(size - 1)),
+        ]
         ids, bounds = encoder.encode(pa.array(texts, pa.string()))
         found = [own.tolist() for own in np.split(ids, bounds[1:-1])]
         assert found == [ids_of(tokenizer, text) for text in texts]
@@ -69,17 +72,19 @@ def test_documents_come_back_whole_from_their_sequences(spark, tokenizer_file):
     random, tokenizer = Random(1), Tokenizer.from_file(tokenizer_file)
     documents = [(at, " ".join(made_up_words(random, at))) for at in (*range(60), 9000)]
     documents += [*ODD_ROWS, (70, " a" * 63), *[(71, "one of a flood")] * 300]
-    packed = pack_pieces(cut_pieces(corpus(spark, documents), tokenizer_file, 64), 64, pool_size=100)
+    packed = pack_pieces(
+        cut_pieces(corpus(spark, documents), tokenizer_file, 64), 64, pool_size=100
+    )
     sequences = {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     found = Counter()
     for piece in packed.collect():
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]
-        found[piece.doc_id, piece.start, piece.doc_tokens, *ids.tolist()] += 1
+        placed = enumerate(ids.tolist(), piece.start)
+        found.update((piece.doc_id, piece.doc_tokens, *token) for token in placed)
+        assert piece.length == piece.doc_tokens or piece.doc_tokens > 64
     encoded = [(doc_id, [*ids_of(tokenizer, text), 0]) for doc_id, text in documents]
     assert found == Counter(
-        (doc_id, start, len(ids), *ids[start : start + 64])
-        for doc_id, ids in encoded
-        for start in range(0, len(ids), 64)
+        (doc_id, len(ids), *token) for doc_id, ids in encoded for token in enumerate(ids)
     )
     assert all(len(row.ids) == 4 * sum(row.lengths) <= 4 * 64 for row in sequences.values())
 
@@ -93,4 +98,5 @@ def test_padding_is_small_and_partitioning_does_not_matter(spark, sample_tables,
 
 
 def test_no_documents_give_no_rows(spark, tokenizer_file):
-    assert rows(assemble_sequences(pack_pieces(cut_pieces(corpus(spark, []), tokenizer_file)))) == []
+    packed = pack_pieces(cut_pieces(corpus(spark, []), tokenizer_file))
+    assert rows(assemble_sequences(packed)) == []

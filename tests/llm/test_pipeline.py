@@ -28,7 +28,9 @@ def planted() -> tuple[dict, list]:
 
 
 def write_folder(spark, folder, texts, labels) -> str:
-    documents = [(at, text, None, f"s{(at or 0) % 2}", text and len(text) or 0) for at, text in texts]
+    documents = [
+        (at, text, None, f"s{(at or 0) % 2}", text and len(text) or 0) for at, text in texts
+    ]
     table = corpus(spark, documents, "lang string, source string, n_chars long")
     table.write.parquet(f"{folder}/documents.parquet")
     rated = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
@@ -38,7 +40,9 @@ def write_folder(spark, folder, texts, labels) -> str:
 
 def test_each_stage_acts_on_what_was_kept(spark, tmp_path):
     texts, labels = planted()
-    folder = write_folder(spark, tmp_path, [*texts.items(), *ODD_ROWS], [*labels, (101, None, None)])
+    folder = write_folder(
+        spark, tmp_path, [*texts.items(), *ODD_ROWS], [*labels, (101, None, None)]
+    )
     docs, after = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
@@ -61,7 +65,9 @@ def test_each_stage_acts_on_what_was_kept(spark, tmp_path):
     assert sorted(row.doc_id for row in after["packing"] if row.start == 0) == ids("mixing")
 
 
-@pytest.mark.parametrize(("name", "count"), [("line_dedup", 7), ("near_duplicates", 7), ("packing", 11)])
+@pytest.mark.parametrize(
+    ("name", "count"), [("line_dedup", 7), ("near_duplicates", 7), ("packing", 11)]
+)
 def test_later_stages_take_odd_rows_too(spark, tmp_path, name, count):
     folder = write_folder(spark, tmp_path, ODD_ROWS, [])
     docs = spark.read.parquet(f"{folder}/documents.parquet")

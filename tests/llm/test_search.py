@@ -12,7 +12,9 @@ from tests.support import assert_rows, rows
 
 
 def table(spark, vectors, kind="long"):
-    return with_clashes(spark.createDataFrame(list(vectors), f"vec_id long, embedding array<{kind}>"))
+    return with_clashes(
+        spark.createDataFrame(list(vectors), f"vec_id long, embedding array<{kind}>")
+    )
 
 
 def by_brute_force(vectors: dict, asked: list[int], k: int) -> list[tuple]:

@@ -18,8 +18,12 @@ def judged(spark, pages, *columns, rules=()):
 
 def test_the_longest_fitting_rule_decides(spark):
     expected = {
-        "https://A.Example.COM/en/1?x=/fr/#y": ("a.example.com", "/en/1", "example.com/en/", "block"),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        "https://A.Example.COM/en/1?x=/fr/#y": (
+            "a.example.com", "/en/1", "example.com/en/", "block"
+        ),
+        "http://m.www.example.com/en/": (
+            "m.www.example.com", "/en/", "www.example.com/en/", "allow"
+        ),
         "http://notexample.com/en/1": ("notexample.com", "/en/1", "com/", "allow"),
         "http://example.com/EN/1": ("example.com", "/EN/1", "com/", "allow"),
         "http://example.com?to=/en/": ("example.com", "", None, "allow"),
@@ -56,7 +60,9 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark, request, broadca
         "http://d.org/tag/2": ("/tag/*", 3 / 4, "allow"),
         "http://e.org" + "/deep/7" * 9000: ("/deep/*" * 9000, 1 / 2, "allow"),
     }
-    found = judged(spark, pages + [(url, None) for url in expected], "template", "purity", "verdict")
+    found = judged(
+        spark, pages + [(url, None) for url in expected], "template", "purity", "verdict"
+    )
     assert {url: found[url] for url in expected} == expected
 
 
