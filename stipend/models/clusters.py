@@ -16,6 +16,7 @@ from stipend.sources.scratch import materialize
 
 FEATURES = ["avg_amount", "high_share", "late_share", "continuous_share"]
 ATTEMPTS = 10
+ITERATIONS = 500
 
 
 def municipality_features(
@@ -45,8 +46,9 @@ def municipality_features(
 def cluster_municipalities(features: DataFrame, *, clusters: int = 4) -> DataFrame:
     """Add a k-means `cluster` to `municipality_features`, each standardized to weigh the same.
 
-    The fit runs until no municipality changes sides, and starts over if it leaves a cluster
-    empty although there are enough different municipalities.
+    The fit runs until no municipality changes sides. It starts over if it does not get there, or
+    leaves a cluster empty although there are enough different municipalities. If all `ATTEMPTS`
+    end so, it raises `RuntimeError`.
     """
     features = materialize(features.sortWithinPartitions("municipality_id"))
     summary = features.agg(
@@ -58,13 +60,11 @@ def cluster_municipalities(features: DataFrame, *, clusters: int = 4) -> DataFra
     standardized = [(F.col(name) - summary[name].mean) * summary[name].scale for name in FEATURES]
     points = features.withColumn("features", array_to_vector(F.array(*standardized)))
     for seed in range(ATTEMPTS):
-        kmeans = KMeans(
-            k=wanted, seed=seed, initSteps=2 + seed, maxIter=500, tol=1e-9, predictionCol="cluster"
-        )
-        model = kmeans.fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
+        kmeans = KMeans(k=wanted, seed=seed, initSteps=2 + seed, maxIter=ITERATIONS, tol=1e-9)
+        model = kmeans.setPredictionCol("cluster").fit(points)
+        if all(model.summary.clusterSizes) and model.summary.numIter < ITERATIONS:
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means did not settle on {wanted} clusters in {ATTEMPTS} attempts")
 
 
 def _spread(name: str) -> Column:

@@ -109,11 +109,11 @@ def with_actual_exits(scores: DataFrame, payments: DataFrame, month: date) -> Da
 def exit_quality(outcomes: DataFrame) -> DataFrame:
     """One row on `with_actual_exits`: actual and predicted exit share, Brier score and ROC area.
 
-    For the ROC area, probabilities that agree to four places count as tied, so that only
-    10,001 levels have to be ranked however many persons there are.
+    Persons with the same `TRAITS` have the same probability, so the levels to be ranked for the
+    ROC area are bounded however many persons there are.
     """
     probability, exited = F.col("exit_probability"), F.col("exited")
-    levels = outcomes.groupBy(F.round(probability, 4).alias("level")).agg(
+    levels = outcomes.groupBy(probability.alias("level")).agg(
         F.count_if(exited).alias("exits"),
         F.count_if(~exited).cast("double").alias("stays"),
         F.sum(probability).alias("expected"),

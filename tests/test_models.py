@@ -71,7 +71,7 @@ def test_exit_model_beats_lowest_amount_first_without_seeing_june(sample, sample
     assert len(found) == len(truth) == scores.count()
     assert area > roc_area(found.exited, -found.may_amount) + 0.03
     assert found.exit_probability.mean() == pytest.approx(found.exited.mean(), abs=0.03)
-    assert sample.read("exit_quality").first().roc_area == pytest.approx(area, abs=0.001)
+    assert sample.read("exit_quality").first().roc_area == pytest.approx(area, abs=1e-12)
     assert PipelineModel.load(sample.marks[learning.EXIT_MODEL]).stages
 
     blind = learning.predict_exit(forget_june(sample))
@@ -138,6 +138,16 @@ def test_every_municipality_is_nearest_to_its_own_cluster(spark, request, tables
     assert (distances.argmin(axis=1) == found.cluster).all()
 
 
+def test_a_fit_that_never_settles_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "ITERATIONS", 1)
+    monkeypatch.setattr(clusters, "ATTEMPTS", 1)
+    features = spark.range(9).selectExpr(
+        "id AS municipality_id", *(f"id AS {name}" for name in clusters.FEATURES)
+    )
+    with pytest.raises(RuntimeError, match="did not settle"):
+        clusters.cluster_municipalities(features)
+
+
 def test_four_kinds_of_municipality_make_four_clusters(spark, tmp_path):
     amounts = ["100"] * 50 + ["100.01", "100.02", "600"]
     payments = numbered(paid(1, place, 1, amount) for place, amount in enumerate(amounts))
