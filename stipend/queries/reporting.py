@@ -131,17 +131,17 @@ def city_trends_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def beneficiary_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's monthly entries, exits and moves."""
+    """Each state's monthly entries, exits and moves in the half year."""
     return flows.beneficiary_flows(*_with_places(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's newcomers a state still pays in the months that follow."""
+    """Over the whole history, how many of each month's newcomers a state still pays later."""
     return flows.cohort_retention(*_with_places(spark, data_dir))
 
 
 def spend_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's monthly change in money, split into newcomers, leavers, raises and cuts."""
+    """Each state's change in money in every month, split into newcomers, leavers, raises, cuts."""
     return flows.spend_change_breakdown(*_with_places(spark, data_dir))
 
 

@@ -1,9 +1,10 @@
 WITH paid AS (
-    SELECT DISTINCT state, person_id, month(reference_month) AS m,
-           min(m) OVER (PARTITION BY state, person_id) AS cohort
-    FROM $year_payments WHERE m <= 6
+    SELECT DISTINCT state, person_id, date_trunc('month', reference_month)::DATE AS owed,
+           min(owed) OVER (PARTITION BY state, person_id) AS cohort_month
+    FROM payments JOIN municipalities USING (municipality_id)
 )
-SELECT state, make_date(2024, cohort, 1) AS cohort_month, make_date(2024, later, 1) AS month,
-       count(DISTINCT person_id) AS cohort_persons, count(*) FILTER (m = later) AS paid_persons,
+SELECT state, cohort_month, month,
+       count(DISTINCT person_id) AS cohort_persons, count(*) FILTER (owed = month) AS paid_persons,
        (100 * paid_persons)::DOUBLE / cohort_persons AS paid_pct
-FROM paid JOIN range(1, 7) months(later) ON later >= cohort GROUP BY state, cohort, later
+FROM paid JOIN (SELECT DISTINCT state, owed AS month FROM paid) USING (state)
+WHERE month >= cohort_month GROUP BY 1, 2, 3

@@ -13,6 +13,9 @@ from stipend.functions.periods import month_number, month_start
 from stipend.operators.selection import located, owed_between
 from stipend.operators.skew import gathered
 
+# One bit set holds this many months, and the month before them.
+MONTHS_PER_SET = 63
+
 
 @dataclass(frozen=True)
 class Period:
@@ -22,8 +25,8 @@ class Period:
     end: date = defaults.LAST_MONTH
 
     def __post_init__(self) -> None:
-        if not 1 <= self.last_step <= 63:
-            raise ValueError(f"end must lie 1 to 63 months after start, not {self.last_step}")
+        if self.last_step < 1:
+            raise ValueError("end must lie in a later month than start")
 
     @property
     def last_step(self) -> int:
@@ -34,36 +37,37 @@ class Period:
         step = month_number("reference_month") - month_number(F.lit(self.start))
         return owed_between(payments, self.start, self.end).withColumn("step", step)
 
-    def steps_from(self, first: Column | int) -> Column:
-        """One row for each step from `first` to the last."""
-        return F.explode(F.sequence(F.lit(first), F.lit(self.last_step)))
-
-    def month(self, step: str) -> Column:
+    def month(self, step: Column) -> Column:
         """The first day of a step's month."""
-        return F.add_months(F.lit(self.start.replace(day=1)), F.col(step))
+        return F.add_months(F.lit(self.start.replace(day=1)), step)
 
 
 def beneficiary_flows(
     payments: DataFrame, municipalities: DataFrame, period: Period = Period()
 ) -> DataFrame:
     """Explain each state's monthly change in persons by entries, exits and moves between states."""
+    step = F.col("step")
+    # The last month of one set is also the month before the next.
+    sets = F.array_distinct(F.array(*(F.floor(at / MONTHS_PER_SET) for at in (step - 1, step))))
     # Persons with the same paid months, in the state and anywhere, flow alike and are merged
     # before the months are spelled out.
     patterns = (
         located(gathered(period.select(payments), "person_id"), municipalities)
-        .groupBy("person_id", "state")
-        .agg(bit_set(F.col("step")).alias("here"))
-        .withColumn("anywhere", F.bit_or("here").over(Window.partitionBy("person_id")))
-        .groupBy("state", "here", "anywhere")
+        .withColumn("set", F.explode(sets))
+        .groupBy("person_id", "state", "set")
+        .agg(bit_set(step - F.col("set") * MONTHS_PER_SET).alias("here"))
+        .withColumn("anywhere", F.bit_or("here").over(Window.partitionBy("person_id", "set")))
+        .groupBy("state", "set", "here", "anywhere")
         .agg(F.count("*").alias("persons"))
     )
-    step = F.col("step")
-    here_now, here_before = has_bit("here", step), has_bit("here", step - 1)
-    paid_now, paid_before = has_bit("anywhere", step), has_bit("anywhere", step - 1)
+    bit = F.col("bit")
+    here_now, here_before = has_bit("here", bit), has_bit("here", bit - 1)
+    paid_now, paid_before = has_bit("anywhere", bit), has_bit("anywhere", bit - 1)
     return (
-        patterns.withColumn("step", period.steps_from(1))
-        .where(here_now | here_before)
-        .groupBy("state", period.month("step").alias("month"))
+        patterns.withColumn("bit", F.explode(F.sequence(F.lit(1), F.lit(MONTHS_PER_SET))))
+        .withColumn("step", (F.col("set") * MONTHS_PER_SET + bit).cast("int"))
+        .where(step.between(1, period.last_step) & (here_now | here_before))
+        .groupBy("state", period.month(step).alias("month"))
         .agg(
             _persons(here_now & here_before).alias("stayed"),
             _persons(here_now & ~paid_before).alias("entered"),
@@ -79,49 +83,53 @@ def _persons(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("persons")).otherwise(0))
 
 
-def cohort_retention(
-    payments: DataFrame, municipalities: DataFrame, period: Period = Period()
-) -> DataFrame:
+def cohort_retention(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Of the persons a state first paid for one month, how many it paid for each month since.
 
-    "First" means within the period, so the first month's cohort includes long-standing persons.
+    It covers the whole history. A cohort has a row for every month from its own on for which the
+    state paid anybody.
     """
-    patterns = (
-        located(period.select(payments), municipalities)
+    histories = (
+        located(payments, municipalities)
         .groupBy("state", "person_id")
-        .agg(F.min("step").alias("cohort"), bit_set(F.col("step")).alias("paid"))
-        .groupBy("state", "cohort", "paid")
-        .agg(F.count("*").alias("persons"))
+        .agg(F.collect_set(month_start("reference_month")).alias("months"))
+    )
+    paid = (
+        histories.withColumn("month", F.explode("months"))
+        .groupBy("state", F.array_min("months").alias("cohort_month"), "month")
+        .agg(F.count("*").alias("paid_persons"))
+    )
+    cohorts = paid.where("month = cohort_month").drop("month").toDF(
+        "state", "cohort_month", "cohort_persons"
     )
-    months = [period.month("cohort").alias("cohort_month"), period.month("step").alias("month")]
+    calendars = paid.groupBy("state").agg(F.collect_set("month").alias("months"))
     return (
-        patterns.withColumn("step", period.steps_from(F.col("cohort")))
-        .groupBy("state", *months)
-        .agg(
-            F.sum("persons").alias("cohort_persons"),
-            _persons(has_bit("paid", F.col("step"))).alias("paid_persons"),
-        )
+        cohorts.join(calendars, "state")
+        .select(*cohorts.columns, F.explode("months").alias("month"))
+        .where("month >= cohort_month")
+        .join(paid, ["state", "cohort_month", "month"], "left")
+        .fillna(0)
         .withColumn("paid_pct", percent("paid_persons", "cohort_persons"))
     )
 
 
-def spend_change_breakdown(
-    payments: DataFrame, municipalities: DataFrame, period: Period = Period()
-) -> DataFrame:
+def spend_change_breakdown(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Split each state's monthly change in money into newcomers, leavers, raises and cuts.
 
-    Leavers and cuts carry a minus sign, so the four add up to `net_change`.
+    It covers every month after the first that anybody was paid for, up to the last. Leavers and
+    cuts carry a minus sign, so the four add up to `net_change`.
     """
-    step = F.col("step")
-    amounts = [F.sum(F.when(step == each, F.col("amount"))) for each in range(period.last_step + 1)]
-    now, before = F.col("amounts")[step], F.col("amounts")[step - 1]
+    owed, month = month_start("reference_month"), F.col("month")
+    now, before, everything = F.col("now"), F.col("before"), Window.partitionBy()
     return (
-        located(period.select(payments), municipalities)
-        .groupBy("state", "person_id")
-        .agg(F.array(*amounts).alias("amounts"))
-        .withColumn("step", period.steps_from(1))
-        .where(now.isNotNull() | before.isNotNull())
-        .groupBy("state", period.month("step").alias("month"))
+        located(payments, municipalities)
+        .withColumn("month", F.explode(F.array(owed, F.add_months(owed, 1))))
+        .groupBy("state", "person_id", "month")
+        .agg(
+            F.sum(F.when(month == owed, F.col("amount"))).alias("now"),
+            F.sum(F.when(month > owed, F.col("amount"))).alias("before"),
+        )
+        .groupBy("state", "month")
         .agg(
             total(F.when(before.isNull(), now)).alias("newcomers"),
             total(F.when(now.isNull(), -before)).alias("leavers"),
@@ -129,6 +137,11 @@ def spend_change_breakdown(
             total(F.when(now < before, now - before)).alias("cuts"),
             total(F.zeroifnull(now) - F.zeroifnull(before)).alias("net_change"),
         )
+        .withColumns(
+            {"first": F.min(month).over(everything), "beyond": F.max(month).over(everything)}
+        )
+        .where("first < month AND month < beyond")
+        .drop("first", "beyond")
     )
 
 

@@ -1,7 +1,5 @@
 """Summaries for managers: one municipality and year, or every area and period."""
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,9 +61,9 @@ def register_profile_function(
     """Let the session's SQL say `SELECT * FROM municipality_profile(id, year)`."""
     if not name.isidentifier():
         raise ValueError(f"not a function name: {name!r}")
-    view = f"{name}_{uuid4().hex}"
+    view = f"{name}_payments"
     dated = payments.withColumn("reference_year", reference_year(payments))
-    located(dated, municipalities).createTempView(view)
+    located(dated, municipalities).createOrReplaceTempView(view)
     payments.sparkSession.sql(_PROFILE_FUNCTION.format(name=name, located_payments=view))
 
 

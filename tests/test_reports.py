@@ -195,13 +195,32 @@ def test_flows_tell_moves_from_entries_and_exits(tables):
         ("BA", month(1), 0, 0, 1, 0, 0, 1),
         ("MG", month(1), 1, 1, 0, 1, 1, -1),
     ]
-    assert rows(flows.spend_change_breakdown(*inputs, period)) == [
+    assert rows(flows.spend_change_breakdown(*inputs)) == [
         ("BA", month(1), 600, 0, 0, 0, 600),
         ("MG", month(1), 300, -1200, 50, 0, -850),
     ]
 
 
-@pytest.mark.parametrize("end", [month(1), month(5, 2029)])
-def test_a_period_must_fit_a_set_of_months(end):
-    with pytest.raises(ValueError, match="1 to 63 months"):
-        flows.Period(month(1), end)
+def test_a_period_needs_two_months():
+    with pytest.raises(ValueError, match="later month"):
+        flows.Period(month(1), month(1))
+
+
+def test_flows_and_cohorts_cover_a_history_of_many_years(tables):
+    months = [month(number, year) for year in range(2013, 2025) for number in range(1, 13)]
+    inputs = tables([paid(1, 10, owed) for owed in months])
+    stays = flows.beneficiary_flows(*inputs, flows.Period(months[0], months[-1]))
+    assert rows(stays) == [("MG", owed, 1, 0, 0, 0, 0, 0) for owed in months[1:]]
+    assert rows(flows.spend_change_breakdown(*inputs)) == [
+        ("MG", m, 0, 0, 0, 0, 0) for m in months[1:]
+    ]
+    assert rows(flows.cohort_retention(*inputs)) == [
+        ("MG", months[0], m, 1, 1, 100) for m in months
+    ]
+
+
+def test_registering_the_profile_again_leaves_no_further_view(spark, tables):
+    profiles.register_profile_function(*tables(), name="again")
+    views = len(spark.catalog.listTables())
+    profiles.register_profile_function(*tables(), name="again")
+    assert len(spark.catalog.listTables()) == views
