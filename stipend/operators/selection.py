@@ -1,10 +1,12 @@
 """Choosing payments by year and by place in ways that let the scan skip data."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stipend import defaults
 from stipend.functions.money import total
 from stipend.operators.joins import lookup
 
@@ -53,3 +55,22 @@ def municipality_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("municipality_id").agg(
         F.count("*").alias("payments"), total().alias("total_amount")
     )
+
+
+def amount_summaries(
+    payments: DataFrame, *split_by: Column, cutoff: Decimal = defaults.HIGH_PAYMENT_ABOVE
+) -> DataFrame:
+    """`municipality_totals` with all else that reports need to know about the amounts.
+
+    Spark computes only the figures that are used. Reports that take these `summaries` as an
+    argument can share one scan.
+    """
+    return payments.groupBy("municipality_id", *split_by).agg(
+        F.count("*").alias("payments"),
+        total().alias("total_amount"),
+        F.count_if(F.col("amount") <= cutoff).alias("low_payments"),
+        F.count_if(F.col("amount") > cutoff).alias("high_payments"),
+        F.min("amount").alias("min_amount"),
+        F.max("amount").alias("max_amount"),
+        F.var_pop("amount").alias("variance"),
+    )

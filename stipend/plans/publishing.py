@@ -1,6 +1,7 @@
 """Running the twelve standard reports together and publishing them as one set."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from stipend import defaults
 from stipend.operators.joins import union_all
 from stipend.plans.loads import load_star
-from stipend.reports import amounts, audits, concentration, headcounts, histories
+from stipend.reports import amounts, audits, concentration, digest, headcounts, histories
+from stipend.schema import STAR
 from stipend.session import side_by_side
 from stipend.sources.extract_files import read_extract_files
+from stipend.sources.scratch import materialize, scratch_table
 from stipend.sources.warehouse import Snapshot, Warehouse, open_tables
 
 # The column of each report that is summed, so that two runs can be compared at a glance.
@@ -57,44 +60,79 @@ class ReportParameters:
 
 def standard_reports(
     tables: Snapshot, parameters: ReportParameters
-) -> dict[str, Callable[[], DataFrame]]:
+) -> dict[str, Callable[..., DataFrame]]:
     """The twelve reports by name, each bound to one version of the tables and its parameters."""
-    with_persons = [tables.read(name) for name in ("payments", "persons", "municipalities")]
-    with_places = [with_persons[0], with_persons[2]]
+    arguments = {name: tables.read(name) for name in STAR} | vars(parameters)
 
-    def bound(report: Callable[..., DataFrame], inputs: list[DataFrame], *names: str) -> partial:
-        return partial(report, *inputs, **{name: getattr(parameters, name) for name in names})
+    def bound(report: Callable[..., DataFrame], *names: str) -> partial:
+        return partial(
+            report, **{name: arguments[name] for name in ("payments", "municipalities", *names)}
+        )
 
     reports = [
-        bound(histories.payment_history, with_persons, "person_id", "municipality_id", "year"),
-        bound(concentration.state_concentration, with_places, "year"),
-        bound(headcounts.city_vs_state_trend, with_places, "city", "state", "year"),
-        bound(histories.continuous_dependency, with_places, "city", "state", "year", "months"),
-        bound(audits.payment_outliers, with_persons, "year", "factor"),
-        bound(concentration.high_spend_municipalities, with_places, "threshold"),
-        bound(concentration.capital_vs_interior, with_places, "capital", "state", "year"),
-        bound(headcounts.beneficiary_change, with_places, "start", "end"),
-        bound(headcounts.median_beneficiaries, with_places, "exclude_states"),
-        bound(amounts.top_municipalities, with_places, "focus_states", "year", "n"),
-        bound(amounts.value_band_split, with_places, "focus_states", "year", "cutoff"),
-        bound(amounts.state_amount_profile, with_places, "year"),
+        bound(histories.payment_history, "persons", "person_id", "municipality_id", "year"),
+        bound(concentration.state_concentration, "year"),
+        bound(headcounts.city_vs_state_trend, "city", "state", "year"),
+        bound(histories.continuous_dependency, "city", "state", "year", "months"),
+        bound(audits.payment_outliers, "persons", "year", "factor"),
+        bound(concentration.high_spend_municipalities, "threshold"),
+        bound(concentration.capital_vs_interior, "capital", "state", "year"),
+        bound(headcounts.beneficiary_change, "start", "end"),
+        bound(headcounts.median_beneficiaries, "exclude_states"),
+        bound(amounts.top_municipalities, "focus_states", "year", "n"),
+        bound(amounts.value_band_split, "focus_states", "year", "cutoff"),
+        bound(amounts.state_amount_profile, "year"),
     ]
     return {report.func.__name__: report for report in reports}
 
 
+def _shortcuts(shared: digest.Digest) -> dict[str, dict[str, DataFrame]]:
+    """For each report, the arguments that spare it scans of the payments."""
+    of_year = {"summaries": shared.summaries_of_year()}
+    return {
+        "payment_history": {},
+        "state_concentration": {"payments": shared.paid_in_year(), **of_year},
+        "city_vs_state_trend": {"payments": shared.paid_by_month()},
+        "continuous_dependency": {"payments": shared.paid_by_month()},
+        "payment_outliers": of_year,
+        "high_spend_municipalities": {
+            "payments": shared.persons,
+            "summaries": shared.totals_of_all_years(),
+        },
+        "capital_vs_interior": {"payments": shared.paid_in_year()},
+        "beneficiary_change": {"payments": shared.paid_on_days()},
+        "median_beneficiaries": {"payments": shared.persons},
+        "top_municipalities": of_year,
+        "value_band_split": of_year,
+        "state_amount_profile": of_year,
+    }
+
+
 def publish_reports(
     spark: SparkSession, tables: str, output: str, parameters: ReportParameters | None = None
 ) -> Warehouse:
     """Write the twelve reports on the warehouse or plain tables at `tables` under `output`.
 
-    Each gets a folder of its own. They replace the reports of an earlier run all at once.
+    Each gets a folder of its own. They replace the reports of an earlier run all at once. The
+    payments are read for the two aggregates of `digest` and for the outliers, and twice more only
+    as far as they concern the history's municipality.
     """
-    reports = standard_reports(open_tables(spark, tables), parameters or ReportParameters())
-    published = Warehouse(spark, output)
-    with published.change() as draft:
+    stored, parameters = open_tables(spark, tables), parameters or ReportParameters()
+    reports, published = standard_reports(stored, parameters), Warehouse(spark, output)
+    payments, year, days = stored.read("payments"), parameters.year, (
+        parameters.start, parameters.end
+    )
+    persons = digest.persons_by_place(payments, year, days).sortWithinPartitions("municipality_id")
+    with published.change() as draft, ExitStack() as scratch:
+        aggregates = side_by_side(
+            spark,
+            lambda: materialize(digest.money_by_place(payments, year, parameters.cutoff)),
+            lambda: scratch.enter_context(scratch_table(persons)),
+        )
+        shortcuts = _shortcuts(digest.Digest(*aggregates, year, days))
 
         def write(name: str) -> None:
-            draft.replace(name, reports[name]())
+            draft.replace(name, reports[name](**shortcuts[name]))
 
         side_by_side(spark, *(partial(write, name) for name in reports))
     return published
@@ -118,12 +156,14 @@ def files_to_reports(
     output_folder: str,
     parameters: ReportParameters | None = None,
     *,
-    delimiter: str = ";",
-    encoding: str = "UTF-8",
     date_format: str | None = None,
+    **file_options,
 ) -> Warehouse:
-    """Load delivered files into `<output>/tables` and publish the reports in `<output>/reports`."""
-    extract = read_extract_files(spark, input_folder, delimiter=delimiter, encoding=encoding)
+    """Load delivered files into `<output>/tables` and publish the reports in `<output>/reports`.
+
+    `file_options` are those of `read_extract_files`.
+    """
+    extract = read_extract_files(spark, input_folder, **file_options)
     warehouse = Warehouse(spark, f"{output_folder}/tables")
     load_star(warehouse, extract, date_format=date_format)
     return publish_reports(spark, warehouse.root, f"{output_folder}/reports", parameters)

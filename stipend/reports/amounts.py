@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stipend import defaults
 from stipend.functions.money import percent, ratio, total
 from stipend.operators.ordering import exact_percentile, rank_histogram
-from stipend.operators.selection import located, municipality_totals, owed_in
+from stipend.operators.selection import amount_summaries, located, owed_in
 
 
 def top_municipalities(
@@ -19,15 +19,16 @@ def top_municipalities(
     focus_states: Sequence[str] = defaults.FOCUS_STATES,
     year: int = defaults.YEAR,
     n: int = defaults.RANKING_SIZE,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """The `n` municipalities with the highest mean payment, in the focus states and nationally.
 
     Namesakes within a state count as one. Ties share a rank but never lengthen a list: they are
     cut by state, then name.
     """
+    summaries = summaries or amount_summaries(owed_in(payments, year))
     candidates = (
-        municipality_totals(owed_in(payments, year))
-        .join(municipalities, "municipality_id")
+        summaries.join(municipalities, "municipality_id")
         .groupBy("municipality_name", "state")
         .agg(total("total_amount").alias("total_amount"), F.sum("payments").alias("payments"))
         .withColumn("exact_mean", F.col("total_amount") / F.col("payments"))
@@ -57,38 +58,45 @@ def value_band_split(
     focus_states: Sequence[str] = defaults.FOCUS_STATES,
     year: int = defaults.YEAR,
     cutoff: Decimal = defaults.HIGH_PAYMENT_ABOVE,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Payments up to and above `cutoff`, counted for the focus states and for all others."""
+    summaries = summaries or amount_summaries(owed_in(payments, year), cutoff=cutoff)
     state_group = F.when(F.col("state").isin(*focus_states), "focus").otherwise("other")
     return (
-        located(owed_in(payments, year), municipalities.withColumn("state_group", state_group))
-        .groupBy("state_group")
-        .agg(
-            F.count("*").alias("payments"),
-            F.count_if(F.col("amount") <= cutoff).alias("low_payments"),
-            F.count_if(F.col("amount") > cutoff).alias("high_payments"),
-        )
+        summaries.join(municipalities, "municipality_id")
+        .groupBy(state_group.alias("state_group"))
+        .agg(*(F.sum(name).alias(name) for name in ("payments", "low_payments", "high_payments")))
         .withColumn("high_pct", percent("high_payments", "payments"))
     )
 
 
 def state_amount_profile(
-    payments: DataFrame, municipalities: DataFrame, *, year: int = defaults.YEAR
+    payments: DataFrame,
+    municipalities: DataFrame,
+    *,
+    year: int = defaults.YEAR,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Per state, the least, greatest and mean payment and the sample standard deviation.
 
     The widest spread comes first, after states with a single payment, whose deviation is null.
     """
+    summaries = summaries or amount_summaries(owed_in(payments, year))
+    state, count, money = Window.partitionBy("state"), F.sum("payments"), F.sum("total_amount")
+    off_centre = ratio("total_amount", "payments") - ratio(money.over(state), count.over(state))
+    variance = F.try_divide(F.sum("squares"), count - 1)
     # Merging partial results can leave a trace of floating-point noise where there is no spread.
-    all_equal = (F.count("*") > 1) & (F.min("amount") == F.max("amount"))
+    all_equal = (count > 1) & (F.min("min_amount") == F.max("max_amount"))
     return (
-        located(owed_in(payments, year), municipalities)
+        summaries.join(municipalities, "municipality_id")
+        .withColumn("squares", F.col("payments") * (F.col("variance") + off_centre**2))
         .groupBy("state")
         .agg(
-            F.min("amount").alias("min_amount"),
-            F.max("amount").alias("max_amount"),
-            ratio(total(), F.count("*")).alias("avg_amount"),
-            F.when(all_equal, 0.0).otherwise(F.stddev_samp("amount")).alias("stddev_amount"),
+            F.min("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+            ratio(money, count).alias("avg_amount"),
+            F.when(all_equal, 0.0).otherwise(F.sqrt(variance)).alias("stddev_amount"),
         )
         .orderBy(F.desc_nulls_first("stddev_amount"), "state")
     )

@@ -9,7 +9,7 @@ from stipend import defaults
 from stipend.functions.money import percent, ratio, total
 from stipend.functions.periods import month_start, months_late
 from stipend.operators.joins import lookup
-from stipend.operators.selection import located, municipality_totals, owed_in
+from stipend.operators.selection import amount_summaries, located, owed_in
 from stipend.schema import PAYMENT_VALUES
 from stipend.sources.scratch import materialize
 
@@ -36,10 +36,14 @@ def payment_outliers(
     *,
     year: int = defaults.YEAR,
     factor: Decimal = defaults.OUTLIER_FACTOR,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """The year's payments above `factor` times their municipality's mean, largest first."""
     owed = owed_in(payments, year)
-    totals = materialize(municipality_totals(owed).join(municipalities, "municipality_id"))
+    totals = (summaries or amount_summaries(owed)).select(
+        "municipality_id", "payments", "total_amount"
+    )
+    totals = materialize(totals.join(municipalities, "municipality_id"))
     outliers = materialize(above_mean(owed, totals, factor))
     return (
         lookup(outliers, persons, "person_id")

@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 from stipend import defaults
 from stipend.functions.money import percent, ratio, total, widened
 from stipend.operators.ordering import exact_percentile, rank_histogram
-from stipend.operators.selection import located, municipality_totals, owed_in, paid_in
+from stipend.operators.selection import (
+    amount_summaries,
+    located,
+    municipality_totals,
+    owed_in,
+    paid_in,
+)
 from stipend.operators.skew import gathered
 from stipend.schema import TOTAL
 from stipend.sources.scratch import materialize
 
 
 def state_concentration(
-    payments: DataFrame, municipalities: DataFrame, *, year: int = defaults.YEAR
+    payments: DataFrame,
+    municipalities: DataFrame,
+    *,
+    year: int = defaults.YEAR,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """Per state, largest share first: its total, share, cumulative share and amounts per head.
 
@@ -28,7 +38,7 @@ def state_concentration(
     # Two distinct counts in one aggregation would triple the rows before the shuffle. Apart,
     # the money shuffles one row per municipality and the persons shuffle only their ids.
     money = (
-        municipality_totals(owed)
+        (summaries or amount_summaries(owed))
         .join(municipalities, "municipality_id")
         .groupBy("state")
         .agg(total("total_amount").alias("total_amount"), F.count("*").alias("municipalities"))
@@ -61,12 +71,14 @@ def high_spend_municipalities(
     municipalities: DataFrame,
     *,
     threshold: Decimal = defaults.HIGH_SPEND_ABOVE,
+    summaries: DataFrame | None = None,
 ) -> DataFrame:
     """The municipality ids that received more than `threshold` over all years, largest first.
 
     Sums are cheap and distinct counts are not, so persons are counted only for those that qualify.
     """
-    above = municipality_totals(payments).where(F.col("total_amount") > threshold)
+    totals = (summaries or amount_summaries(payments)).select("municipality_id", "total_amount")
+    above = totals.where(F.col("total_amount") > threshold)
     qualified = materialize(above.join(municipalities, "municipality_id"))
     return (
         paid_in(payments, qualified)

@@ -16,6 +16,7 @@ from stipend.functions.periods import (
 from stipend.operators.joins import lookup
 from stipend.operators.selection import located, owed_in, paid_in
 from stipend.operators.skew import gathered
+from stipend.sources.scratch import materialize
 
 
 def first_retroactive_person(payments: DataFrame, municipality_id: int, year: int) -> int | None:
@@ -42,7 +43,8 @@ def payment_history(
         person_id = first_retroactive_person(payments, municipality_id, year)
     is_person = F.col("person_id") == F.lit(person_id)
     place = municipalities.where(F.col("municipality_id") == municipality_id)
-    received = paid_in(payments.where(is_person), place)
+    # Sorting reads its input twice, which should not mean searching all payments twice.
+    received = materialize(paid_in(payments.where(is_person), place))
     label = F.date_format("reference_month", "MM-yyyy")
     return (
         lookup(received, persons.where(is_person), "person_id", size=1)
