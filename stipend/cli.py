@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stipend import defaults, schema
 from stipend.operators.integrity import require_sound_keys
-from stipend.plans import changes, counter_upkeep, learning, loads, publishing
+from stipend.plans import changes, counter_upkeep, exports, learning, loads, maintenance, publishing
 from stipend.plans.publishing import ReportParameters
 from stipend.queries.catalog import QUERIES
 from stipend.reports.load_summaries import table_sizes
 from stipend.reports.profiles import register_profile_function
 from stipend.session import build_session
-from stipend.sources.extract_files import ENCODINGS, read_extract_files, stream_extract_files
-from stipend.sources.tables import empty_table, read_arrivals, read_staging
+from stipend.sources.extract_files import (
+    ENCODINGS,
+    read_extract_files,
+    read_staging,
+    stream_extract_files,
+)
+from stipend.sources.tables import empty_table, read_arrivals, read_tables
 from stipend.sources.warehouse import Warehouse, open_tables
 from stipend.streaming import counters as stream_counters
 from stipend.streaming import loads as stream_loads
@@ -27,6 +32,8 @@ from stipend.streaming import monitors
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+SHOWN_ROWS = 100
+
 LOADS = {
     "refresh": loads.load_star,
     "increment": loads.load_increment,
@@ -41,6 +48,7 @@ PREDICTIONS = {
 
 PAYMENT_STREAMS = {
     "append": stream_loads.stream_checked_append,
+    "counter": stream_counters.stream_live_counter,
     "beneficiaries": stream_counters.stream_beneficiary_counts,
     "dependency": stream_counters.stream_continuous_dependency,
     "totals": monitors.stream_monthly_totals,
@@ -54,8 +62,8 @@ def _read(spark: SparkSession, path: str | None, table: str) -> DataFrame:
     return spark.read.schema(columns).parquet(path) if path else empty_table(spark, columns)
 
 
-def _file_options(args: Namespace) -> dict[str, str]:
-    return {"delimiter": args.delimiter, "encoding": args.encoding}
+def _file_options(args: Namespace) -> dict:
+    return {"delimiter": args.delimiter, "encoding": args.encoding, "header": args.header}
 
 
 def _batch_limit(args: Namespace) -> dict[str, str]:
@@ -65,9 +73,13 @@ def _batch_limit(args: Namespace) -> dict[str, str]:
 def _extract(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if not args.extract:
         return warehouse.read(loads.STAGING)
-    if args.format:
-        return read_staging(warehouse.spark, args.extract, args.format, **_file_options(args))
-    return read_extract_files(warehouse.spark, args.extract, **_file_options(args))
+    if args.format in ("csv", "text"):
+        return read_extract_files(warehouse.spark, args.extract, **_file_options(args))
+    return read_staging(warehouse.spark, args.extract, args.format, encoding=args.encoding)
+
+
+def _offered(spark: SparkSession, args: Namespace) -> list[DataFrame]:
+    return [_read(spark, args.persons, "new_persons"), _read(spark, args.payments, "new_payments")]
 
 
 def _report_parameters(args: Namespace) -> ReportParameters:
@@ -93,6 +105,8 @@ def load(spark: SparkSession, args: Namespace) -> DataFrame:
     before, extract = warehouse.pinned(), _extract(warehouse, args)
     options = {"date_format": args.date_format, "strict": args.strict}
     if args.mode == "by-month":
+        if not args.name:
+            raise ValueError("a load by month needs a --name, under which it can be resumed")
         options["name"] = args.name
     LOADS[args.mode](warehouse, extract, **options)
     return table_sizes(warehouse.since(before))
@@ -118,13 +132,9 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.standard_reports(tables, _report_parameters(args))[args.name]()
 
 
-def query(spark: SparkSession, args: Namespace) -> DataFrame | None:
+def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of plain tables, which it leaves as they are."""
-    result = QUERIES[args.name](spark, args.folder)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return None
+    return QUERIES[args.name](spark, args.folder)
 
 
 def files_to_reports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -140,14 +150,39 @@ def files_to_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     return publishing.control_totals(published)
 
 
+def files_to_counter(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load delivered files, add the counter, and show it before and after some inserts."""
+    return counter_upkeep.files_to_counter(
+        spark,
+        args.folder,
+        args.warehouse,
+        *_offered(spark, args),
+        date_format=args.date_format,
+        **_file_options(args),
+    )
+
+
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Deliver the tables as monthly extract files, and print the folder that holds them."""
+    print(exports.export_extract_files(open_tables(spark, args.warehouse), args.output))
+
+
+def maintain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Work off a folder of corrections, inserts, key changes and deletes."""
+    inputs = dict(zip(maintenance.INPUTS, read_tables(spark, args.folder, *maintenance.INPUTS)))
+    return maintenance.maintenance_cycle(Warehouse(spark, args.warehouse), inputs)
+
+
+def merge_persons(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold persons who are linked by id changes, or by tax id and name, into one."""
+    links = _read(spark, args.changes, "person_id_changes")
+    return changes.merge_linked_persons(Warehouse(spark, args.warehouse), links)
+
+
 def insert(spark: SparkSession, args: Namespace) -> DataFrame:
     """Insert typed persons and payments, quarantining rows that break a rule."""
-    outcomes = changes.append_rows(
-        Warehouse(spark, args.warehouse),
-        _read(spark, args.persons, "new_persons"),
-        _read(spark, args.payments, "new_payments"),
-        strict=args.strict,
-    )
+    warehouse = Warehouse(spark, args.warehouse)
+    outcomes = changes.append_rows(warehouse, *_offered(spark, args), strict=args.strict)
     return outcomes.groupBy("target", "outcome").count()
 
 
@@ -248,6 +283,13 @@ def _number(text: str) -> Decimal:
 def _add_file_options(parser: ArgumentParser) -> None:
     parser.add_argument("--delimiter", default=";")
     parser.add_argument("--encoding", default=ENCODINGS[0], type=str.upper, choices=ENCODINGS)
+    names = {"nargs": len(schema.STAGING), "default": (), "metavar": "NAME"}
+    parser.add_argument("--header", help="the publisher's names of the fields", **names)
+
+
+def _add_offered(parser: ArgumentParser) -> None:
+    parser.add_argument("--persons", help="Parquet path")
+    parser.add_argument("--payments", help="Parquet path")
 
 
 def _add_date_format(parser: ArgumentParser) -> None:
@@ -260,7 +302,7 @@ def _add_warehouse(parser: ArgumentParser) -> None:
 
 def _add_extract(parser: ArgumentParser) -> None:
     parser.add_argument("extract", nargs="?", help="folder of files; default: the staging table")
-    parser.add_argument("--format", help="a Spark format such as parquet, if not delimited files")
+    parser.add_argument("--format", default="csv", type=str.lower, help="or another, like parquet")
     _add_file_options(parser)
     _add_date_format(parser)
 
@@ -300,6 +342,9 @@ def build_parser() -> ArgumentParser:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
+        if command.__annotations__["return"] is DataFrame:
+            purpose = "new folder for the whole result as Parquet, instead of showing its start"
+            subparser.add_argument("--output", dest="result_folder", metavar="FOLDER", help=purpose)
         for add_options in option_groups:
             add_options(subparser)
         return subparser
@@ -311,7 +356,7 @@ def build_parser() -> ArgumentParser:
     add(stage, _add_warehouse, _add_file_options).add_argument("folder")
     loading = add(load, _add_warehouse, _add_extract, _add_strict)
     loading.add_argument("--mode", choices=LOADS, required=True)
-    loading.add_argument("--name", default="extract", help="by-month skips months done under it")
+    loading.add_argument("--name", help="required by-month, which skips months done under it")
     add(load_sound_months, _add_warehouse, _add_extract)
     add(reports, _add_warehouse, _add_report_parameters).add_argument("output")
     one_report = add(report, _add_warehouse, _add_report_parameters)
@@ -319,10 +364,14 @@ def build_parser() -> ArgumentParser:
     ready_made = add(query)
     ready_made.add_argument("folder", help="holds <table>.parquet")
     ready_made.add_argument("name", choices=QUERIES, metavar="name", help="one of %(choices)s")
-    ready_made.add_argument("--output", help="new folder for the whole result, as Parquet")
-    inserting = add(insert, _add_warehouse, _add_strict)
-    inserting.add_argument("--persons", help="Parquet path")
-    inserting.add_argument("--payments", help="Parquet path")
+    counting = add(
+        files_to_counter, _add_warehouse, _add_offered, _add_file_options, _add_date_format
+    )
+    counting.add_argument("folder", help="folder of delivered files")
+    add(export, _add_warehouse).add_argument("output")
+    add(maintain, _add_warehouse).add_argument("folder", help="holds <input>.parquet")
+    add(merge_persons, _add_warehouse).add_argument("--changes", help="Parquet path")
+    add(insert, _add_warehouse, _add_offered, _add_strict)
     add(delete, _add_warehouse, _add_requests, _add_strict)
     add(renumber, _add_warehouse, _add_requests, _add_strict)
     add(check_keys, _add_warehouse)
@@ -344,9 +393,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         result = args.command(build_session(), args)
+        if result is not None and args.result_folder:
+            result.write.parquet(args.result_folder)
+        elif result is not None:
+            result.show(SHOWN_ROWS, truncate=False)
     except (AnalysisException, FileExistsError, LookupError, ValueError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
-    if result is not None:
-        result.show(100, truncate=False)
     return 0

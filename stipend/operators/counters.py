@@ -60,7 +60,7 @@ def registered_first_payments(
 ) -> DataFrame:
     """Each registered person who has a dated payment in a stored municipality, with the `first`.
 
-    Both inputs meet in one aggregation instead of a join, so they may be streams in any order.
+    Both inputs meet in one aggregation instead of a join, so repeats shrink before the shuffle.
     """
     registered = registrations.select("person_id", F.lit(True).alias("registered"))
     paid = located(payments, municipalities.select("municipality_id"))

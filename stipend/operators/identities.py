@@ -9,19 +9,23 @@ from stipend.operators.joins import lookup
 from stipend.sources.scratch import materialize
 
 
+def _successors(changes: DataFrame) -> DataFrame:
+    lowest, highest = F.min("new_person_id"), F.max("new_person_id")
+    return (
+        changes.where(F.col("old_person_id") != F.col("new_person_id"))
+        .groupBy(F.col("old_person_id").alias("node"))
+        .agg(lowest.alias("next"), (lowest != highest).alias("forks"))
+    )
+
+
 def resolve_id_chains(changes: DataFrame) -> DataFrame:
     """Follow each old person id through all its changes to the current one.
 
     An id with several successors takes the lowest. One whose changes never end is `in_loop`, and
     has neither a `final_person_id` nor `hops`.
     """
-    successors = (
-        changes.where(F.col("old_person_id") != F.col("new_person_id"))
-        .groupBy(F.col("old_person_id").alias("node"))
-        .agg(F.min("new_person_id").alias("next"))
-    )
     ended = F.col("ended")
-    return follow_links(successors).select(
+    return follow_links(_successors(changes)).select(
         F.col("node").alias("old_person_id"),
         F.when(ended, F.col("end")).alias("final_person_id"),
         F.when(ended, F.col("hops")).cast("int").alias("hops"),
@@ -29,6 +33,24 @@ def resolve_id_chains(changes: DataFrame) -> DataFrame:
     )
 
 
+def chain_ends(changes: DataFrame) -> DataFrame:
+    """Each `old_person_id` with the `new_person_id` that its changes lead to beyond doubt.
+
+    Otherwise that is null, and `outcome` says why: `ambiguous` if an id on the way has several
+    successors, or else `in_loop`.
+    """
+    successors = materialize(_successors(changes))
+    forks = successors.where("forks").selectExpr("node AS end", "forks")
+    paths = follow_links(successors.where("NOT forks")).select("node", "end", "ended")
+    paths = paths.union(forks.selectExpr("end AS node", "end", "true AS ended"))
+    outcome = F.when(F.col("forks"), "ambiguous").when(~F.col("ended"), "in_loop")
+    return lookup(paths, forks, "end", "left").select(
+        F.col("node").alias("old_person_id"),
+        F.when(outcome.isNull(), F.col("end")).alias("new_person_id"),
+        outcome.alias("outcome"),
+    )
+
+
 def _same_identity_links(persons: DataFrame) -> DataFrame:
     """Link each person to the lowest id with the same tax id and, case and spacing aside, name.
 
@@ -45,31 +67,33 @@ def _same_identity_links(persons: DataFrame) -> DataFrame:
     return linked.select("person_id", "lowest_id")
 
 
-def link_person_records(persons: DataFrame, changes: DataFrame, payments: DataFrame) -> DataFrame:
+def linked_persons(persons: DataFrame, changes: DataFrame) -> DataFrame:
     """Group stored persons who are connected by id changes or by equal tax id and name.
 
-    One row per member of a group of two or more, with the group's lowest id, its size, and the
-    number of reference months for which more than one member was paid.
+    One row per `person_id` in a group of two or more, with the lowest as `group_id`, and the
+    `group_size`.
     """
     edges = changes.select("old_person_id", "new_person_id").union(_same_identity_links(persons))
     linked = connected_components(edges).select(
         F.explode(F.array("node", "component")).alias("person_id"), "component"
     )
     members = materialize(linked.distinct().join(persons.select("person_id"), "person_id"))
+    groups = members.groupBy("component").agg(
+        F.min("person_id").alias("group_id"), F.count("*").alias("group_size")
+    )
+    several = materialize(groups.where("group_size > 1"))
+    return lookup(members, several, "component").drop("component")
+
+
+def link_person_records(persons: DataFrame, changes: DataFrame, payments: DataFrame) -> DataFrame:
+    """`linked_persons` with the number of months for which several of a group were paid."""
+    members = materialize(linked_persons(persons, changes))
     double_paid = (
         lookup(payments, members, "person_id")
-        .groupBy("component", month_start("reference_month").alias("month"))
+        .groupBy("group_id", month_start("reference_month"))
         .agg((F.min("person_id") != F.max("person_id")).alias("several"))
-        .where("several")
-    )
-    groups = (
-        members.unionByName(double_paid, allowMissingColumns=True)
-        .groupBy("component")
-        .agg(
-            F.min("person_id").alias("group_id"),
-            F.count("person_id").alias("group_size"),
-            F.count("month").alias("double_paid_months"),
-        )
-        .where(F.col("group_size") > 1)
+        .groupBy("group_id")
+        .agg(F.count_if("several").alias("double_paid_months"))
     )
-    return lookup(members, materialize(groups), "component").drop("component")
+    counted = lookup(members, materialize(double_paid), "group_id", "left").fillna(0)
+    return counted.select(*members.columns, "double_paid_months")

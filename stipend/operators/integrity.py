@@ -1,5 +1,6 @@
 """The rules that a database would enforce on every write, as checks over whole tables."""
 
+from collections import Counter
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -99,15 +100,16 @@ def key_faults(primary: Mapping[str, DataFrame], foreign: Mapping[str, DataFrame
     return faults.fillna(0)
 
 
-def require_sound_keys(municipalities: DataFrame, persons: DataFrame, payments: DataFrame) -> None:
-    """Raise `IntegrityError` unless the three primary keys and both foreign keys hold."""
+def star_faults(municipalities: DataFrame, persons: DataFrame, payments: DataFrame) -> Counter:
+    """The `key_faults` of the three primary keys and both foreign keys, by key and kind."""
     primary = {"municipality_id": municipalities, "person_id": persons, "payment_id": payments}
     foreign = {"municipality_id": payments, "person_id": payments}
-    found = [
-        f"{row.key} has {row[kind]} {kind}"
-        for row in key_faults(primary, foreign).collect()
-        for kind in ("nulls", "repeats", "orphans")
-        if row[kind]
-    ]
-    if found:
+    kinds, found = ("nulls", "repeats", "orphans"), key_faults(primary, foreign).collect()
+    return Counter({(row.key, kind): row[kind] for row in found for kind in kinds})
+
+
+def require_sound_keys(*star: DataFrame, inherited: Counter | None = None) -> None:
+    """Raise `IntegrityError` if the three tables have more `star_faults` than were `inherited`."""
+    if faults := star_faults(*star) - (inherited or Counter()):
+        found = (f"{key} has {count} {kind}" for (key, kind), count in faults.items())
         raise IntegrityError("; ".join(sorted(found)))

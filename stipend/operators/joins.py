@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from stipend.operators.skew import measure_spread
 from stipend.session import broadcast_rows
+from stipend.sources.scratch import materialize
 
 
 def is_small(rows: DataFrame, size: int | None = None) -> bool:
@@ -37,8 +38,6 @@ def lookup(
         return rows.join(F.broadcast(table), keys, how)
     # Spark's estimate of a size can be far too low, and must not overrule the measurement.
     shuffled = table.hint("merge")
-    if rows.isStreaming:
-        return rows.join(shuffled, keys, how)
     spread = measure_spread(rows, keys)
     if is_small(rows, spread.rows):
         return rows.join(narrowed(table, rows, *keys, size=spread.rows), keys, how)
@@ -52,13 +51,21 @@ def narrowed(table: DataFrame, batch: DataFrame, *keys: str, size: int | None =
     """A part of `table` that holds every row matching `batch` on `keys`, and perhaps more.
 
     A small batch filters the table as it is scanned, which spares the next step from shuffling a
-    huge table for the sake of a few keys. For a large batch this is the whole table.
+    huge table for the sake of a few keys. For a large batch this is the whole table, so the next
+    step must itself match on `keys`. Where the rows as such matter, use `matching`.
     """
     if is_small(batch, size):
         return table.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
     return table
 
 
+def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """Exactly the rows of `table` that agree on `keys` with a row of `batch`, whatever its size."""
+    if is_small(batch):
+        return narrowed(table, batch, *keys, size=0)
+    return lookup(table, materialize(batch.select(*keys).distinct()), keys, "left_semi")
+
+
 def marked(rows: DataFrame, key: str, flag: str) -> DataFrame:
     """Only `key` and a true `flag`, which after a left join tells the rows that had a match."""
     return rows.select(key, F.lit(True).alias(flag))

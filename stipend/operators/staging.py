@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stipend.functions.evaluation import evaluated_once
 from stipend.functions.parsing import (
     looks_like_amount,
     looks_like_id,
@@ -85,30 +86,25 @@ def check_staging(staging: DataFrame, date_format: str | None = None) -> DataFra
     )
 
 
-def distinct_municipalities(rows: DataFrame) -> DataFrame:
+def distinct_municipalities(rows: DataFrame, *first: str) -> DataFrame:
     """One municipality per id of converted rows: its least state and the commonest name there.
 
     Reports find cities by name, so a stray misspelling must not win. Ties go to the least name.
+    Only an id's rows with the lowest values in the columns `first` count, which are kept.
     """
-    spellings = rows.groupBy(MUNICIPALITIES.names).agg((-F.count("*")).alias("rarity"))
-    return first_per_key(spellings, "municipality_id", ["state", "rarity"]).drop("rarity")
+    spellings = rows.groupBy(*MUNICIPALITIES.names, *first).agg((-F.count("*")).alias("rarity"))
+    return first_per_key(spellings, "municipality_id", [*first, "state", "rarity"]).drop("rarity")
 
 
-def distinct_persons(rows: DataFrame) -> DataFrame:
-    """One person per id of converted rows: the least spelling by name, then tax id."""
-    return first_per_key(rows.select(PERSONS.names), "person_id")
-
-
-def _evaluated_once(rows: DataFrame, values: dict[str, Column], *kept: str) -> DataFrame:
-    """Select costly `values` through a generator, so that a later filter cannot repeat them."""
-    as_row = F.struct(*(value.alias(name) for name, value in values.items()))
-    return rows.select(F.inline(F.array(as_row)), *kept)
+def distinct_persons(rows: DataFrame, *first: str) -> DataFrame:
+    """One person per id of converted rows: the least by the columns `first`, name and tax id."""
+    return first_per_key(rows.select(*PERSONS.names, *first), "person_id", first)
 
 
 def _usable(staging: DataFrame, key: str, *texts: str) -> DataFrame:
     """The rows whose `key` converts and whose `texts` are valid, with the key converted."""
     sound = staging.where(F.coalesce(*map(text_rule, texts)).isNull())
-    return _evaluated_once(sound, {key: parse_id(F.col(key))}, *texts).dropna(subset=key)
+    return sound.select(evaluated_once(**{key: parse_id(F.col(key))}), *texts).dropna(subset=key)
 
 
 def extract_municipalities(staging: DataFrame) -> DataFrame:
@@ -123,14 +119,26 @@ def extract_persons(staging: DataFrame) -> DataFrame:
 
 def build_payments(staging: DataFrame, date_format: str | None = None) -> DataFrame:
     """A typed payment for each row whose two months, two ids and amount convert, repeats kept."""
-    return _evaluated_once(staging, _conversions(date_format)).dropna()
+    return staging.select(evaluated_once(**_conversions(date_format))).dropna()
+
 
+def convert_payments(staging: DataFrame, date_format: str | None = None) -> DataFrame:
+    """`build_payments` and what it leaves out, in one pass: a row for each row with a person.
 
-def unconvertible_payments(staging: DataFrame, date_format: str | None = None) -> DataFrame:
-    """The rows with a person that `build_payments` leaves out, with the first failing column."""
-    failures = [F.when(value.isNull(), name) for name, value in _conversions(date_format).items()]
+    Where a value does not convert, `unconvertible` has the row's text and the first `column_name`
+    that failed.
+    """
+    converted = evaluated_once(**_conversions(date_format))
+    failed = F.coalesce(*(F.when(F.isnull(name), name) for name in PAYMENT_VALUES))
+    unconvertible = F.when(failed.isNotNull(), F.col("text").withField("column_name", failed))
     return (
         staging.where(_has_person())
-        .withColumn("column_name", F.coalesce(*failures))
-        .where(F.col("column_name").isNotNull())
+        .select(F.struct(*STAGING.names).alias("text"), *PAYMENT_VALUES)
+        .select("text", converted)
+        .select(*PAYMENT_VALUES, unconvertible.alias("unconvertible"))
     )
+
+
+def unconvertible_payments(converted: DataFrame) -> DataFrame:
+    """The rows of `convert_payments` that did not convert, as text."""
+    return converted.where(F.col("unconvertible").isNotNull()).select("unconvertible.*")

@@ -4,25 +4,31 @@ By default a job does what the rules allow and reports the rest. With `strict` i
 database statement: a single refusal raises `IntegrityError` and nothing changes.
 """
 
+from contextlib import nullcontext
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stipend.operators.identities import resolve_id_chains
+from stipend.operators.identities import chain_ends, linked_persons
 from stipend.operators.inserts import INSERTED, absent_rows, usable_persons
-from stipend.operators.joins import lookup, marked, narrowed
+from stipend.operators.integrity import require_sound_keys, star_faults
+from stipend.operators.joins import lookup, marked
 from stipend.operators.key_changes import (
     APPLIED,
     DELETED,
     effects_of_changes,
+    recode,
     screen_deletes,
     screen_key_changes,
-    recode,
 )
-from stipend.plans import steps
-from stipend.schema import PAYMENTS, PRIMARY_KEY
+from stipend.plans import steps, tallies
+from stipend.schema import PAYMENTS, PRIMARY_KEY, STAR
 from stipend.session import side_by_side
-from stipend.sources.scratch import materialize
-from stipend.sources.warehouse import Warehouse
+from stipend.sources.scratch import materialize, materialize_measuring
+from stipend.sources.warehouse import Draft, Warehouse
+
+MERGED_PERSONS = "merged_persons"
 
 
 def insert_if_absent(warehouse: Warehouse, offered: DataFrame) -> DataFrame:
@@ -69,7 +75,9 @@ def delete_restrict(
         steps.require_none(outcomes.where(F.col("outcome") == "blocked"), "blocked deletes")
     with warehouse.change() as draft:
         deleted = outcomes.where(F.col("outcome") == DELETED).select(key)
-        steps.delete_matching(draft, table, deleted, found_by=key)
+        steps.delete_matching(draft, table, deleted)
+        if table == "municipalities":
+            _forget_municipalities(draft, deleted)
     return (
         lookup(outcomes, marked(warehouse.read(table), key, "still_stored"), key, "left")
         .fillna(False, ["still_stored"])
@@ -77,56 +85,92 @@ def delete_restrict(
     )
 
 
-def update_cascade(
-    warehouse: Warehouse, table: str, changes: DataFrame, *, strict: bool = False
-) -> DataFrame:
-    """Change ids of persons or municipalities, in their payments and the counter's record too.
+def _forget_municipalities(draft: Draft, deleted: DataFrame) -> None:
+    """Take back what was counted in municipalities from payments that were never stored."""
+    ledgers = [tally.ledger for tally in tallies.kept_in(draft)]
+    with tallies.adjusting(draft, deleted):
+        for ledger in ledgers:
+            steps.delete_matching(draft, ledger, deleted)
+    for record in steps.records_by(draft, "municipality_id"):
+        if record not in ledgers:
+            steps.delete_matching(draft, record, deleted)
 
-    Returns `screen_key_changes` with the number of payments that carry the old and the new id
-    afterwards. Refused changes are also kept, in the table `refused_<key>_changes`.
-    """
-    key = PRIMARY_KEY[table]
-    outcomes = materialize(screen_key_changes(changes, warehouse.read(table), key))
-    refused = outcomes.where(F.col("outcome") != APPLIED)
-    if strict:
-        steps.require_none(refused, "refused key changes")
-    applied = outcomes.where(F.col("outcome") == APPLIED)
-    mapping = applied.select(F.col(f"old_{key}").alias(key), f"new_{key}")
-    with warehouse.change() as draft:
 
-        def renumber(name: str) -> None:
-            if name in draft.tables:
-                draft.revise(
-                    name,
-                    affected=lambda rows: narrowed(rows, mapping, key),
-                    change=lambda rows: recode(rows, mapping, key),
-                )
+def _renumber(draft: Draft, changes: DataFrame, key: str, *tables: str) -> None:
+    """Carry `old_<key>` to `new_<key>` in `tables` and in every record that follows the ids."""
+    mapping, found = materialize_measuring(
+        changes.select(F.col(f"old_{key}").alias(key), f"new_{key}"), size=F.count("*")
+    )
+    revise = partial(
+        draft.revise,
+        affected=lambda rows: lookup(rows, mapping, key, "left_semi", found["size"]),
+        change=lambda rows: recode(rows, mapping, key),
+    )
+    # Two counted persons may become one. A municipality's counts simply move with its id.
+    both_ids = mapping.select(F.explode(F.array("*")).alias(key))
+    with tallies.adjusting(draft, both_ids) if key == "person_id" else nullcontext():
+        names = (*tables, *steps.records_by(draft, key))
+        side_by_side(draft.spark, *(partial(revise, name) for name in names))
 
-        side_by_side(
+
+def _cascade(warehouse: Warehouse, table: str, screened: DataFrame, strict: bool) -> DataFrame:
+    key, outcomes = PRIMARY_KEY[table], materialize(screened)
+    applied = F.col("outcome") == APPLIED
+    if strict:
+        steps.require_none(outcomes.where(~applied), "refused key changes")
+    with warehouse.change() as draft:
+        _renumber(draft, outcomes.where(applied), key, "payments", table)
+        changed = draft.read(table), draft.read("payments")
+        effects, _ = side_by_side(
             warehouse.spark,
-            lambda: renumber("payments"),
-            lambda: renumber(table),
-            lambda: renumber(steps.COUNTED_PAIRS),
-            lambda: steps.quarantine(draft, f"refused_{key}_changes", refused),
-        )
-        effects = materialize(
-            effects_of_changes(outcomes, draft.read(table), draft.read("payments"), key)
+            lambda: materialize(effects_of_changes(outcomes, *changed, key)),
+            lambda: steps.quarantine(draft, f"refused_{key}_changes", outcomes.where(~applied)),
         )
         steps.require_none(effects.where("botched"), "changes that would break a key")
     return effects.drop("botched")
 
 
+def update_cascade(
+    warehouse: Warehouse, table: str, changes: DataFrame, *, strict: bool = False
+) -> DataFrame:
+    """Change ids of persons or municipalities, in their payments and in all counts too.
+
+    Returns `screen_key_changes` with the number of payments that carry the old and the new id
+    afterwards. Refused changes are also kept, in the table `refused_<key>_changes`.
+    """
+    screened = screen_key_changes(changes, warehouse.read(table), PRIMARY_KEY[table])
+    return _cascade(warehouse, table, screened, strict)
+
+
 def cascade_id_chains(
     warehouse: Warehouse, changes: DataFrame, *, strict: bool = False
 ) -> DataFrame:
-    """Work off a backlog of successive person id changes in one `update_cascade`.
+    """Work off a backlog of successive person id changes as one `update_cascade`.
 
-    Each stored person goes straight to the id that their chain ends in. Loops are left alone.
+    Each stored person with a change goes straight to the id that their chain ends in, and has one
+    row in the result. A chain that forks is refused as `ambiguous` and one that never ends as
+    `in_loop`, both without a new id.
     """
-    shortcuts = (
-        resolve_id_chains(changes)
-        .where(~F.col("in_loop"))
-        .join(warehouse.read("persons"), F.col("old_person_id") == F.col("person_id"), "left_semi")
-        .withColumnRenamed("final_person_id", "new_person_id")
-    )
-    return update_cascade(warehouse, "persons", materialize(shortcuts), strict=strict)
+    persons = warehouse.read("persons")
+    stored = persons.select(F.col("person_id").alias("old_person_id"))
+    ends = materialize(chain_ends(changes).join(stored, "old_person_id", "left_semi"))
+    unresolved = ends.where(F.col("outcome").isNotNull())
+    screened = screen_key_changes(ends, persons, "person_id").unionByName(unresolved)
+    return _cascade(warehouse, "persons", screened, strict)
+
+
+def merge_linked_persons(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Fold each group of `linked_persons` into its lowest id, which takes over all their payments.
+
+    Returns each removed id with its survivor, as appended to the table `merged_persons`. Payments
+    keep their own ids, and counts of persons fall where two of a group were counted.
+    """
+    members = linked_persons(warehouse.read("persons"), changes).where("person_id != group_id")
+    folded = members.selectExpr("person_id AS old_person_id", "group_id AS new_person_id")
+    with warehouse.change() as draft:
+        merged = draft.append(MERGED_PERSONS, folded)
+        _renumber(draft, merged, "person_id", "payments")
+        steps.delete_matching(draft, "persons", merged.selectExpr("old_person_id AS person_id"))
+        inherited = star_faults(*map(warehouse.read, STAR))
+        require_sound_keys(*map(draft.read, STAR), inherited=inherited)
+    return merged

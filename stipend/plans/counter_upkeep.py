@@ -1,34 +1,36 @@
 """Storing the beneficiary counter in the municipality table and keeping it right."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from stipend.operators import counters
 from stipend.operators.counters import COUNTER
 from stipend.operators.inserts import INSERTED
 from stipend.plans import steps
+from stipend.plans.changes import append_rows
+from stipend.plans.instalments import Instalments
+from stipend.plans.loads import load_star
+from stipend.reports.headcounts import counter_readings
 from stipend.schema import NEW_PAYMENTS, PAYMENTS
+from stipend.sources.extract_files import read_extract_files
 from stipend.sources.scratch import materialize, scratch_table
 from stipend.sources.tables import empty_table
-from stipend.sources.warehouse import Warehouse
+from stipend.sources.warehouse import Snapshot, Warehouse
 
-_BATCH_LOG = """
-    week_start DATE, municipality_id BIGINT, payment_id BIGINT,
-    count_before BIGINT, count_after BIGINT
-"""
+WEEKLY_LOG = "weekly_log"
 
 
 def add_counter(warehouse: Warehouse, *, backfill: bool = True, keep_current: bool = False) -> None:
     """Give every municipality a counter: its distinct persons so far or, without `backfill`, 0.
 
     With `keep_current` the warehouse also records who has been counted where. Every job that
-    appends payments then raises the counter in the same version, as an insert trigger would.
+    changes payments then adjusts the counter in the same version, as a trigger would.
     """
     history = warehouse.read("payments") if backfill else empty_table(warehouse.spark, PAYMENTS)
     pairs = counters.paid_pairs(history)
     with warehouse.change() as draft:
         draft.drop(steps.COUNTED_PAIRS)
+        draft.drop(steps.CREDITED_PERSONS)
         if keep_current:
             pairs = draft.append(steps.COUNTED_PAIRS, pairs)
         zeroed = counters.add_counter(draft.read("municipalities"))
@@ -54,15 +56,19 @@ def count_new_persons(
 ) -> None:
     """Credit each person who is not stored to the municipality of their first new payment.
 
-    Run it once per batch, before the batch's persons are stored.
+    Run it before the batch's persons are stored. Who was credited is recorded with the counter, so
+    nobody counts twice, however often they are offered.
     """
     if steps.COUNTED_PAIRS in warehouse.tables:
         raise ValueError("this counter already follows first payments and would count them twice")
     with warehouse.change() as draft:
         municipalities = draft.read("municipalities")
-        credits = counters.new_person_credits(
-            municipalities, draft.read("persons"), new_persons, new_payments
+        stored = draft.read("persons").select("person_id")
+        known = stored.union(
+            draft.read_or_empty(steps.CREDITED_PERSONS, stored.schema).select("person_id")
         )
+        credits = counters.new_person_credits(municipalities, known, new_persons, new_payments)
+        credits = draft.append(steps.CREDITED_PERSONS, credits)
         draft.replace("municipalities", counters.raise_counters(municipalities, credits))
 
 
@@ -85,40 +91,77 @@ def repair_counter(warehouse: Warehouse, payments: DataFrame | None = None) -> D
 def insert_weekly(warehouse: Warehouse, persons: DataFrame, payments: DataFrame) -> DataFrame:
     """Insert persons, then payments in one batch per week of entry, oldest first.
 
-    Each batch is published with the counter it leads to. Returns, per week and municipality with
-    accepted payments, their number and the counter as read before and after the batch.
+    Each batch is published with the counter it leads to and its rows of `weekly_log`, which are
+    also returned: per week and municipality with accepted payments, their number and the counter
+    as written before and after the batch.
     """
     _require_kept_current(warehouse)
+    monday = F.unix_date(F.trunc(F.to_date("entered_at"), "week"))
     with warehouse.change() as draft:
         steps.insert_persons(draft, persons)
-    screened = steps.screened_payments(warehouse, payments, required=NEW_PAYMENTS.names)
-    monday = F.when(F.col("outcome") == INSERTED, F.trunc(F.to_date("entered_at"), "week"))
-    log = empty_table(warehouse.spark, StructType.fromDDL(_BATCH_LOG))
-    with scratch_table(screened.withColumn("week", monday), "week") as batches:
+        screened = steps.screened_payments(draft, payments, required=NEW_PAYMENTS.names)
+        with scratch_table(screened) as offered:
+            inserted = F.col("outcome") == INSERTED
+            steps.quarantine(draft, steps.REFUSED_PAYMENTS, offered.where(~inserted))
+            accepted = offered.where(inserted).withColumn("period", monday)
+            # One number per week: the calendar bounds them, however many payments there are.
+            weeks = sorted(accepted.agg(F.collect_set("period")).first()[0])
+            waiting = Instalments(draft, weeks)
+            added = waiting.add(payments=accepted)["payments"]
+        log = _weekly_log(draft, added, waiting.count_first_payments(added))
+        log = waiting.add(**{WEEKLY_LOG: log.hint("rebalance", "period")})[WEEKLY_LOG]
+    for week in weeks:
         with warehouse.change() as draft:
-            refused = batches.where(F.isnull("week")).drop("week")
-            steps.quarantine(draft, steps.REFUSED_PAYMENTS, refused)
-        for (week,) in sorted(batches.select("week").dropna().distinct().collect()):
-            before = _reading(warehouse, "count_before")
-            with warehouse.change() as draft:
-                added = steps.append_and_count(draft, batches.where(F.col("week") == week))
-            after = _reading(warehouse, "count_after")
-            for entries in (before, added.select("municipality_id", "payment_id"), after):
-                dated = entries.withColumn("week_start", F.lit(week))
-                log = log.unionByName(dated, allowMissingColumns=True)
+            waiting.hand_over(draft, week)
+    return log.drop("period")
+
+
+def _weekly_log(start: Snapshot, payments: DataFrame, weekly_counters: DataFrame) -> DataFrame:
+    key = ["municipality_id", "period"]
+    last_week = F.lag(COUNTER).over(Window.partitionBy("municipality_id").orderBy("period"))
     return (
-        log.groupBy("week_start", "municipality_id")
-        .agg(
-            F.count("payment_id").alias("inserted_payments"),
-            F.max("count_before").alias("count_before"),
-            F.max("count_after").alias("count_after"),
+        weekly_counters.join(_reading(start, "at_start"), "municipality_id")
+        .withColumn("count_before", F.coalesce(last_week, "at_start"))
+        .join(payments.groupBy(key).agg(F.count("*").alias("inserted_payments")), key)
+        .select(
+            F.date_from_unix_date("period").alias("week_start"),
+            *key,
+            "inserted_payments",
+            "count_before",
+            F.col(COUNTER).alias("count_after"),
         )
-        .where(F.col("inserted_payments") > 0)
     )
 
 
-def _reading(warehouse: Warehouse, name: str) -> DataFrame:
-    return warehouse.read("municipalities").select("municipality_id", F.col(COUNTER).alias(name))
+def files_to_counter(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    persons: DataFrame,
+    payments: DataFrame,
+    *,
+    date_format: str | None = None,
+    **file_options,
+) -> DataFrame:
+    """Load delivered files, add the counter, and insert `persons` and then `payments`.
+
+    Returns each municipality's counter as written before and after the inserts, its state's median
+    afterwards, and the number of lines that the load `quarantined`. `file_options` are those of
+    `read_extract_files`.
+    """
+    warehouse = Warehouse(spark, output_folder)
+    extract = read_extract_files(spark, input_folder, **file_options)
+    load_star(warehouse, extract, date_format=date_format)
+    add_counter(warehouse, keep_current=True)
+    before = warehouse.read("municipalities")
+    append_rows(warehouse, persons, payments)
+    readings = counter_readings(before, warehouse.read("municipalities"))
+    quarantined = F.lit(warehouse.read(steps.REJECTED_ROWS).count()).cast("long")
+    return readings.withColumnRenamed(COUNTER, "count_after").withColumn("quarantined", quarantined)
+
+
+def _reading(tables: Snapshot, name: str) -> DataFrame:
+    return tables.read("municipalities").select("municipality_id", F.col(COUNTER).alias(name))
 
 
 def _require_kept_current(warehouse: Warehouse) -> None:

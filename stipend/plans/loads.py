@@ -8,17 +8,19 @@ Invalid rows are quarantined with a reason or, with `strict`, make the load fail
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stipend import schema
 from stipend.functions.money import total
 from stipend.functions.periods import month_number, month_start
+from stipend.operators.integrity import IntegrityError
 from stipend.operators.joins import lookup
 from stipend.operators.staging import check_staging
 from stipend.plans import steps
-from stipend.session import side_by_side
+from stipend.plans.instalments import Instalments
 from stipend.sources.extract_files import read_extract_files
 from stipend.sources.scratch import materialize, scratch_table
 from stipend.sources.warehouse import SORT_ORDER, Draft, Snapshot, Warehouse
@@ -27,25 +29,32 @@ STAGING = "staging_payments"
 MALFORMED_LINES = "malformed_lines"
 LOADED_MONTHS = "loaded_months"
 
+# The month number of rows without a valid payroll month, which come last.
+UNDATED = 2**31 - 1
 
-def import_extract_files(
-    warehouse: Warehouse, folder: str, *, delimiter: str = ";", encoding: str = "UTF-8"
-) -> DataFrame:
+_DELIVERED = (*schema.STAGING.names, "bad_line")
+
+
+def import_extract_files(warehouse: Warehouse, folder: str, **file_options) -> DataFrame:
     """Replace the staging table with a folder's well-formed lines, and set the others aside.
 
-    Returns both kinds as written, each with its file name.
+    `file_options` are those of `read_extract_files`. Returns both kinds of lines as written, each
+    with its file name.
     """
-    lines = read_extract_files(warehouse.spark, folder, delimiter=delimiter, encoding=encoding)
-    well_formed = lines.where(F.isnull("bad_line")).drop("bad_line")
-    malformed = lines.select("file_name", "bad_line").where(F.col("bad_line").isNotNull())
+    lines = read_extract_files(warehouse.spark, folder, **file_options)
     with warehouse.change() as draft:
+        # One pass writes each kind to a part of its own, and only the few malformed are copied.
+        draft.create(STAGING, lines.schema)
+        kind = F.col("bad_line").isNotNull().cast("int")
+        parts = draft.write_ahead(STAGING, lines.withColumn("period", kind))
+        well_formed = parts.pop(0, None)
+        malformed = draft.read_parts(STAGING, list(parts.values())).select("file_name", "bad_line")
         draft.drop(MALFORMED_LINES)
-        staged, set_aside = side_by_side(
-            warehouse.spark,
-            lambda: draft.replace(STAGING, well_formed),
-            lambda: steps.quarantine(draft, MALFORMED_LINES, malformed),
-        )
-    return staged.unionByName(set_aside, allowMissingColumns=True)
+        set_aside = steps.quarantine(draft, MALFORMED_LINES, malformed)
+        draft.create(STAGING, lines.drop("bad_line").schema)
+        if well_formed:
+            draft.adopt(STAGING, well_formed)
+    return warehouse.read(STAGING).unionByName(set_aside, allowMissingColumns=True)
 
 
 @contextmanager
@@ -77,7 +86,8 @@ def load_star(
 ) -> None:
     """Full refresh: replace the three tables, their counter and their quarantine."""
     with warehouse.change() as draft:
-        for table in (*schema.STAR, steps.COUNTED_PAIRS, steps.REJECTED_ROWS, STAGING):
+        counted = (steps.COUNTED_PAIRS, steps.CREDITED_PERSONS)
+        for table in (*schema.STAR, *counted, steps.REJECTED_ROWS, STAGING):
             draft.drop(table)
         draft.marks.pop(LOADED_MONTHS, None)
         load_into(draft, staging, date_format=date_format, strict=strict)
@@ -110,7 +120,9 @@ def merge_republished_extract(
 ) -> DataFrame:
     """Load an extract whose payments replace those stored for the same person and two months.
 
-    Returns all payments afterwards, with `from_extract` true for the inserted ones.
+    Rows without a person add nothing. A counter that is kept current falls where a correction
+    takes away someone's last payment. Returns all payments afterwards, with `from_extract` true
+    for the inserted ones.
     """
     slot = ["person_id", "payroll_month", "reference_month"]
     with warehouse.change() as draft, _checked(staging, date_format, strict) as checked:
@@ -118,8 +130,9 @@ def merge_republished_extract(
         # Noted before any payment is removed, so that no replaced id is handed out again.
         last_stored_id = draft.marks[steps.LAST_PAYMENT_ID] = steps.last_payment_id(draft)
         republished = steps.valid_payments(checked).select(slot)
-        steps.delete_matching(draft, "payments", republished, found_by="payroll_month")
-        steps.insert_extract(draft, checked)
+        replaced = steps.delete_matching(draft, "payments", republished, narrow_by="payroll_month")
+        steps.insert_extract(draft, checked.where("person_id IS NOT NULL OR NOT valid"))
+        steps.uncount_unpaid(draft, replaced)
     from_extract = (F.col("payment_id") > last_stored_id).alias("from_extract")
     return warehouse.read("payments").select(*schema.PAYMENTS.names, from_extract)
 
@@ -160,48 +173,86 @@ class MonthProgress:
     pending: int
 
 
-def _payroll_label() -> Column:
-    return F.coalesce(F.date_format("payroll_month", "yyyy-MM"), F.lit("undated"))
+def _month_label(number: int) -> str:
+    year, month = divmod(number - 1, 12)
+    return "undated" if number == UNDATED else f"{year:04}-{month + 1:02}"
+
+
+def _pending_months(checked: DataFrame, finished: dict[str, list]) -> dict[int, list]:
+    """The row count and checksum of each month that is not `finished`, oldest first.
+
+    The calendar bounds their number, at 120,000 for years of four digits.
+    """
+    row_hash = F.xxhash64(*schema.STAGING.names, *(f"rejected.{name}" for name in _DELIVERED))
+    months = checked.groupBy("period").agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
+    found = {number: [rows, str(checksum)] for number, rows, checksum in sorted(months.collect())}
+    for number, record in found.items():
+        if finished.get(_month_label(number), record) != record:
+            raise IntegrityError(
+                f"{_month_label(number)} was loaded with other rows under this name"
+            )
+    return {number: found[number] for number in found if _month_label(number) not in finished}
+
+
+def _waves(pending: dict[int, list], rows_per_wave: int) -> Iterator[list[int]]:
+    before = accumulate((rows for rows, _ in pending.values()), initial=0)
+    for _, wave in groupby(zip(pending, before), key=lambda month: month[1] // rows_per_wave):
+        yield [number for number, _ in wave]
+
+
+def _write_ahead(warehouse: Warehouse, checked: DataFrame, months: list[int]) -> Instalments:
+    with warehouse.change() as draft:
+        rows = checked.where(F.col("period").between(months[0], months[-1]))
+        waiting = Instalments(draft, months)
+        added = waiting.add(**steps.extract_additions(draft, rows, "period"))
+        steps.require_sound_additions(draft, added)
+        if steps.COUNTED_PAIRS in draft.tables:
+            waiting.count_first_payments(added["payments"])
+    return waiting
 
 
 def load_by_month(
     warehouse: Warehouse,
     staging: DataFrame,
+    name: str,
     *,
-    name: str = "extract",
     date_format: str | None = None,
     strict: bool = False,
+    rows_per_wave: int = 100_000_000,
     before_publishing: Callable[[MonthProgress], None] | None = None,
 ) -> list[str]:
     """Load an extract's payroll months that are not loaded yet, oldest first, and return them.
 
-    Each month is published together with the record that it is done, so a stopped load can simply
-    be started again. The record is kept under `name`, so a different extract needs a different
-    one. Rows without a valid payroll month come last, as the month `undated`.
+    Each month is published together with a record of its rows, so a stopped load can simply be
+    started again. The record is kept under `name`. Other rows for a month that is finished under
+    it raise `IntegrityError`: a different extract needs a different name. Rows without a valid
+    payroll month come last, as the month `undated`.
 
-    `before_publishing` is called once a month's files are written; if it raises, that month is
-    abandoned and the load stops.
+    Consecutive months are written together until they reach `rows_per_wave`, so stray months cost
+    no jobs of their own, and a stop loses the work of one wave at most. `before_publishing` is
+    called once a month's files are written; if it raises, that month is abandoned.
     """
-    if name not in warehouse.marks.get(LOADED_MONTHS, {}):
+    if not schema.STAR.keys() <= set(warehouse.tables):
         with warehouse.change() as draft:
             steps.create_missing_tables(draft)
-            draft.marks.setdefault(LOADED_MONTHS, {})[name] = []
-    unloaded = (
-        check_staging(staging, date_format)
-        .withColumn("payroll", _payroll_label())
-        .where(~F.col("payroll").isin(warehouse.marks[LOADED_MONTHS][name]))
-    )
-    with scratch_table(unloaded, "payroll") as checked:
+    period = F.coalesce(month_number("payroll_month"), F.lit(UNDATED))
+    loaded: list[str] = []
+    with scratch_table(check_staging(staging, date_format).withColumn("period", period)) as checked:
+        pending = _pending_months(checked, warehouse.marks.get(LOADED_MONTHS, {}).get(name, {}))
+        unloaded = checked.where(F.col("period").isin(*pending))
         if strict:
-            _require_all_valid(checked)
-        months = sorted(row.payroll for row in checked.select("payroll").distinct().collect())
-        for position, month in enumerate(months, start=1):
-            with warehouse.change() as draft:
-                steps.insert_extract(draft, checked.where(F.col("payroll") == month))
-                draft.marks[LOADED_MONTHS][name].append(month)
-                if before_publishing:
-                    before_publishing(MonthProgress(month, position, len(months)))
-    return months
+            _require_all_valid(unloaded)
+        for months in _waves(pending, rows_per_wave):
+            waiting = _write_ahead(warehouse, unloaded, months)
+            for number in months:
+                loaded.append(_month_label(number))
+                with warehouse.change() as draft:
+                    waiting.hand_over(draft, number)
+                    finished = draft.marks.setdefault(LOADED_MONTHS, {}).setdefault(name, {})
+                    finished[loaded[-1]] = pending[number]
+                    if before_publishing:
+                        before_publishing(MonthProgress(loaded[-1], len(loaded), len(pending)))
+    return loaded
 
 
 def compact(warehouse: Warehouse, table: str) -> None:
@@ -211,7 +262,8 @@ def compact(warehouse: Warehouse, table: str) -> None:
     """
     rows = warehouse.read(table)
     if table in SORT_ORDER:
-        rows = rows.repartitionByRange(*SORT_ORDER[table], schema.PRIMARY_KEY[table])
+        payroll = [month_start("payroll_month")] if table == "payments" else []
+        rows = rows.repartitionByRange(*payroll, *SORT_ORDER[table], schema.PRIMARY_KEY[table])
     else:
         rows = rows.hint("rebalance")
     warehouse.replace(table, rows)

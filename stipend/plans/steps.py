@@ -1,25 +1,37 @@
 """Steps that the batch and streaming jobs share. Each works on an unpublished draft."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stipend import schema
-from stipend.operators.counters import add_counter, first_payment_credits, raise_counters
+from stipend.operators.counters import (
+    PAIR,
+    add_counter,
+    first_payment_credits,
+    paid_pairs,
+    raise_counters,
+    shift_counters,
+)
 from stipend.operators.inserts import INSERTED, screen_payments, screen_persons
 from stipend.operators.integrity import IntegrityError, require_sound_keys
-from stipend.operators.joins import lookup, narrowed
+from stipend.operators.joins import lookup, matching, narrowed
 from stipend.operators.staging import distinct_municipalities, distinct_persons
+from stipend.plans import tallies
 from stipend.session import side_by_side
-from stipend.sources.scratch import materialize
+from stipend.sources.scratch import materialize, materialize_measuring
 from stipend.sources.warehouse import Draft, Snapshot
 
 # Tables kept beside the three main ones.
 REJECTED_ROWS = "rejected_extract_rows"
 REFUSED_PERSONS = "refused_persons"
 REFUSED_PAYMENTS = "refused_payments"
-COUNTED_PAIRS = "counted_pairs"
+COUNTED_PAIRS = tallies.STORED_COUNTER.ledger
+CREDITED_PERSONS = "credited_persons"
+OUTLIER_BASELINE = "outlier_baseline"
 
 LAST_PAYMENT_ID = "last_payment_id"
 
@@ -51,8 +63,9 @@ def last_payment_id(tables: Snapshot) -> int:
     return tables.read("payments").agg(F.max("payment_id")).first()[0] or 0
 
 
-def append_payments(draft: Draft, payments: DataFrame) -> DataFrame:
-    """Store payments under new ids, above every earlier one, and return them as written.
+@contextmanager
+def numbering(draft: Draft, payments: DataFrame) -> Iterator[DataFrame]:
+    """Yield `payments` under new ids, above every earlier one, for the block to write once.
 
     Each write task numbers its rows within a block of its own. That leaves gaps, but needs no
     shuffle, survives a retried task, and has room for a billion tasks in a table's life.
@@ -60,9 +73,14 @@ def append_payments(draft: Draft, payments: DataFrame) -> DataFrame:
     last_id, written = last_payment_id(draft), Observation()
     numbered = payments.withColumn("payment_id", F.monotonically_increasing_id() + (last_id + 1))
     greatest = F.coalesce(F.max("payment_id"), F.lit(last_id)).alias(LAST_PAYMENT_ID)
-    added = draft.append("payments", numbered.observe(written, greatest))
+    yield numbered.observe(written, greatest)
     draft.marks.update(written.get)
-    return added
+
+
+def append_payments(draft: Draft, payments: DataFrame) -> DataFrame:
+    """Store payments under new ids and return them as written."""
+    with numbering(draft, payments) as numbered:
+        return draft.append("payments", numbered)
 
 
 def count_first_payments(draft: Draft, payments: DataFrame) -> None:
@@ -74,17 +92,48 @@ def count_first_payments(draft: Draft, payments: DataFrame) -> None:
         draft.replace("municipalities", raise_counters(municipalities, counted))
 
 
-def delete_matching(draft: Draft, table: str, keys: DataFrame, found_by: str) -> None:
-    """Remove the rows of a table that agree with a row of `keys` in all of its columns.
+def uncount_unpaid(draft: Draft, removed: DataFrame) -> None:
+    """Lower a counter that is kept current wherever a person's last payment was `removed`."""
+    if COUNTED_PAIRS in draft.tables:
+        at_risk = materialize(paid_pairs(removed))
+        counted, paid = (
+            paid_pairs(matching(draft.read(table), at_risk, *PAIR))
+            for table in (COUNTED_PAIRS, "payments")
+        )
+        unpaid = materialize(counted.join(paid, list(PAIR), "left_anti"))
+        delete_matching(draft, COUNTED_PAIRS, unpaid)
+        lowered = shift_counters(draft.read("municipalities"), unpaid.withColumn("step", F.lit(-1)))
+        draft.replace("municipalities", lowered)
+
+
+def delete_matching(
+    draft: Draft, table: str, keys: DataFrame, narrow_by: str | None = None
+) -> DataFrame:
+    """Remove the rows that agree with a row of `keys` in all of its columns, and return them.
 
-    Only the parts that share a value of the column `found_by` with `keys` are rewritten.
+    Only the files that hold such a row are rewritten. `narrow_by` may name a column in which
+    `keys` has few values, so that the search for them need not shuffle the rest of the table.
     """
-    keys = materialize(keys.distinct())
-    draft.revise(
-        table,
-        affected=lambda rows: narrowed(rows, keys.select(found_by).distinct(), found_by),
-        change=lambda rows: lookup(rows, keys, keys.columns, "left_anti"),
-    )
+    keys, found = materialize_measuring(keys.distinct(), size=F.count("*"))
+
+    def joined(rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows, keys, keys.columns, how, found["size"])
+
+    def affected(rows: DataFrame) -> DataFrame:
+        if narrow_by:
+            rows = narrowed(rows, keys.select(narrow_by).distinct(), narrow_by)
+        return joined(rows, "left_semi")
+
+    former = draft.revise(table, affected, lambda rows: joined(rows, "left_anti"))
+    return joined(former, "left_semi")
+
+
+def records_by(tables: Snapshot, key: str) -> list[str]:
+    """The tables beside the three main ones whose column `key` must follow a change of ids."""
+    names = {name for tally in tallies.kept_in(tables) for name in (tally.ledger, tally.counts)}
+    for prefix in (CREDITED_PERSONS, OUTLIER_BASELINE):
+        names |= {name for name in tables.tables if name.startswith(prefix)}
+    return [name for name in sorted(names - schema.STAR.keys()) if key in tables.columns(name)]
 
 
 def valid_payments(checked: DataFrame) -> DataFrame:
@@ -92,32 +141,49 @@ def valid_payments(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("valid") & F.col("person_id").isNotNull())
 
 
-def insert_extract(draft: Draft, checked: DataFrame) -> DataFrame:
-    """Add the stored result of `check_staging` to the tables and return the new payments.
+def extract_additions(tables: Snapshot, checked: DataFrame, *first: str) -> dict[str, DataFrame]:
+    """The rows that the stored result of `check_staging` adds to each table.
 
-    Municipalities and persons are added only if absent, every payment is appended, and invalid
-    rows go to the quarantine. The keys of what was written are checked at the end.
+    Municipalities and persons are added only if absent, every payment is added, and invalid rows
+    go to the quarantine. All keep the columns `first`, by which a key's earliest row is chosen.
     """
-    create_missing_tables(draft)
     payments = valid_payments(checked)
-    known_persons = narrowed(draft.read("persons"), payments, "person_id")
-    new_persons = distinct_persons(payments).join(known_persons, "person_id", "left_anti")
-    new_places = distinct_municipalities(checked.where("valid")).join(
-        draft.read("municipalities"), "municipality_id", "left_anti"
-    )
-    rejected = checked.where(~F.col("valid")).select("rejected.*")
-    added_payments, added_persons, *_ = side_by_side(
-        draft.spark,
-        lambda: append_payments(draft, payments),
-        lambda: draft.append("persons", new_persons),
-        lambda: draft.append("municipalities", add_counter(new_places)),
-        lambda: quarantine(draft, REJECTED_ROWS, rejected),
-    )
+    known = narrowed(tables.read("persons"), payments, "person_id")
+    named = distinct_municipalities(checked.where("valid"), *first)
+    places = named.join(tables.read("municipalities"), "municipality_id", "left_anti")
+    # Attached payments may have named a municipality before it was stored.
+    kept_current = COUNTED_PAIRS in tables.tables
+    paid = narrowed(tables.read(COUNTED_PAIRS), places, "municipality_id") if kept_current else None
+    return {
+        "payments": payments,
+        "persons": distinct_persons(payments, *first).join(known, "person_id", "left_anti"),
+        "municipalities": add_counter(places, paid),
+        REJECTED_ROWS: checked.where("NOT valid").select("rejected.*", *first).hint("rebalance"),
+    }
+
+
+def require_sound_additions(before: Snapshot, added: dict[str, DataFrame]) -> None:
+    """Check the keys of rows as written, with the municipalities and the persons they name."""
+    named = matching(before.read("persons"), added["payments"], "person_id")
+    places = before.read("municipalities")
     require_sound_keys(
-        draft.read("municipalities"), known_persons.unionByName(added_persons), added_payments
+        places.unionByName(added["municipalities"], allowMissingColumns=True),
+        named.unionByName(added["persons"], allowMissingColumns=True),
+        added["payments"],
     )
-    count_first_payments(draft, added_payments)
-    return added_payments
+
+
+def insert_extract(draft: Draft, checked: DataFrame) -> DataFrame:
+    """Append and check the `extract_additions`, and return the new payments."""
+    create_missing_tables(draft)
+    before, additions = draft.pinned(), extract_additions(draft, checked)
+    with numbering(draft, additions["payments"]) as numbered:
+        additions["payments"] = numbered
+        jobs = (partial(draft.append, table, rows) for table, rows in additions.items())
+        added = dict(zip(additions, side_by_side(draft.spark, *jobs)))
+    require_sound_additions(before, added)
+    count_first_payments(draft, added["payments"])
+    return added["payments"]
 
 
 def insert_persons(draft: Draft, offered: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stipend.operators import identities, inserts, integrity
-from stipend.plans import changes, steps
+from stipend.plans import changes, maintenance, steps
 from stipend.queries import trial_warehouse
 from stipend.reports import load_summaries
 from stipend.schema import PAYMENT_VALUES, STAR
@@ -82,7 +82,7 @@ def resolve_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_id_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move each person straight to the end of their chain of id changes, payments included."""
+    """Move each person to the end of their chain of id changes, or say why that is refused."""
     warehouse = trial_warehouse(spark, data_dir, *STAR)
     return changes.cascade_id_chains(warehouse, read_table(spark, data_dir, "person_id_changes"))
 
@@ -91,3 +91,18 @@ def link_person_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored persons who are probably one human, and the months paid under several of their ids."""
     tables = read_tables(spark, data_dir, "persons", "person_id_changes", "payments")
     return identities.link_person_records(*tables)
+
+
+def merge_linked_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fold linked beneficiary numbers into one, and list all persons afterwards."""
+    warehouse = trial_warehouse(spark, data_dir, *STAR)
+    links = read_table(spark, data_dir, "person_id_changes")
+    return load_summaries.persons_after_merge(
+        changes.merge_linked_persons(warehouse, links), warehouse
+    )
+
+
+def maintenance_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every kind of offered change in turn, and show each municipality after each step."""
+    inputs = dict(zip(maintenance.INPUTS, read_tables(spark, data_dir, *maintenance.INPUTS)))
+    return maintenance.maintenance_cycle(trial_warehouse(spark, data_dir, *STAR), inputs)

@@ -1,16 +1,17 @@
-"""Examining the staged extract and loading it."""
+"""Examining the staged extract, loading it, and exporting the tables as one."""
 
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stipend.operators import integrity, reconciliation, staging
-from stipend.plans import loads, steps
+from stipend.plans import exports, loads, steps
 from stipend.queries import trial_warehouse
 from stipend.reports import load_summaries
 from stipend.schema import STAR
+from stipend.sources.scratch import fresh_path
 from stipend.sources.tables import read_table
-from stipend.sources.warehouse import Warehouse
+from stipend.sources.warehouse import Warehouse, open_tables
 
 
 def _extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,10 @@ def extract_persons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract's typed payments. Rows that have a person but do not convert are quarantined."""
-    extract = _extract(spark, data_dir)
     with trial_warehouse(spark).change() as draft:
-        steps.quarantine(draft, "unconvertible_payments", staging.unconvertible_payments(extract))
-    return staging.build_payments(extract)
+        converted = draft.append("converted", staging.convert_payments(_extract(spark, data_dir)))
+        steps.quarantine(draft, "unconvertible_payments", staging.unconvertible_payments(converted))
+    return converted.drop("unconvertible").dropna()
 
 
 def load_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,10 +93,16 @@ def load_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         if progress.position == min(3, progress.pending):
             raise InterruptedError(f"stopped while writing {progress.month}")
 
-    warehouse, extract = trial_warehouse(spark), _extract(spark, data_dir)
+    warehouse, extract, name = trial_warehouse(spark), _extract(spark, data_dir), "staged"
     with suppress(InterruptedError):
-        loads.load_by_month(warehouse, extract, before_publishing=stop_in_third_month)
+        loads.load_by_month(warehouse, extract, name, before_publishing=stop_in_third_month)
     restarted = Warehouse(spark, warehouse.root)
-    loads.load_by_month(restarted, extract)
-    loads.load_by_month(restarted, extract)
+    loads.load_by_month(restarted, extract, name)
+    loads.load_by_month(restarted, extract, name)
     return load_summaries.payroll_summary(restarted.read("payments"))
+
+
+def export_extract_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the stored tables as monthly extract files, and read their lines back."""
+    folder = exports.export_extract_files(open_tables(spark, data_dir), fresh_path(spark, "export"))
+    return exports.exported_lines(spark, folder)

@@ -158,6 +158,17 @@ def counter_lookup(municipalities: DataFrame, municipality_id: int) -> DataFrame
     return place.select("municipality_name", "beneficiary_count")
 
 
+def counter_readings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each counter in two versions of the municipality table, and the later `state_median`."""
+    earlier = before.select("municipality_id", F.col("beneficiary_count").alias("count_before"))
+    medians = median_from_counter(after).toDF("state", "state_median")
+    return (
+        after.join(earlier, "municipality_id", "left")
+        .join(medians, "state", "left")
+        .select("municipality_id", "state", "count_before", "beneficiary_count", "state_median")
+    )
+
+
 def median_counter_gap(
     payments: DataFrame,
     municipalities: DataFrame,

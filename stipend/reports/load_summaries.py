@@ -117,3 +117,19 @@ def municipalities_after_changes(outcomes: DataFrame, tables: Snapshot) -> DataF
         )
         .fillna(0)
     )
+
+
+def persons_after_merge(merged: DataFrame, tables: Snapshot) -> DataFrame:
+    """Every person with the number of others `merged` into them, and their payments and money."""
+    survivors = merged.selectExpr("new_person_id AS person_id", "old_person_id")
+    figures = (
+        tables.read("payments")
+        .unionByName(survivors, allowMissingColumns=True)
+        .groupBy("person_id")
+        .agg(
+            F.count("old_person_id").alias("merged_persons"),
+            F.count("payment_id").alias("payments"),
+            total().alias("total_amount"),
+        )
+    )
+    return tables.read("persons").join(figures, "person_id", "left").fillna(0)

@@ -1,28 +1,41 @@
-"""Reading delivered extract files, in which any line may be damaged."""
+"""Reading and writing delivered extract files, in which any line may be damaged."""
+
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stipend.schema import STAGING
+from stipend.functions.evaluation import evaluated_once
+from stipend.schema import MAX_LENGTH, STAGING
 from stipend.sources.folder import Folder
 
 # Encodings in which a line break is a single byte, so that a file can be split anywhere.
 ENCODINGS = ("UTF-8", "ISO-8859-1")
 
+# The only files of a delivery that hold no data: success markers and checksums.
+MARKER = re.compile(r".*/(_SUCCESS|\.[^/]+\.crc)", re.DOTALL)
+
+PIECES = "file_name="
+
 
 def read_extract_files(
-    spark: SparkSession, folder: str, *, delimiter: str = ";", encoding: str = "UTF-8"
+    spark: SparkSession,
+    folder: str,
+    *,
+    delimiter: str = ";",
+    encoding: str = "UTF-8",
+    header: Sequence[str] = (),
 ) -> DataFrame:
-    """The lines of all files in `folder`, split into fields by `parse_lines`.
+    """The lines of all files in and below `folder`, split into fields by `parse_lines`.
 
-    The folder holds either the files themselves or, for files delivered in pieces, one subfolder
-    `file_name=<name>` for each.
+    A file goes by its path below the folder, and the pieces in a subfolder `file_name=<name>` go
+    by that name. Spark cannot read a file whose name starts with `_` or `.`, so a folder that
+    holds one, other than a `MARKER`, is refused.
     """
-    if Folder(spark, folder).has("file_name=*"):
-        lines = spark.read.schema("value STRING, file_name STRING").text(folder)
-    else:
-        lines = spark.read.text(folder).withColumn("file_name", _file_name())
-    return parse_lines(_decoded(lines, encoding), delimiter)
+    delivery = _readable_whole(spark, folder)
+    lines = spark.read.text(folder, recursiveFileLookup=True)
+    return parse_lines(_decoded(lines, delivery, encoding), delimiter, header)
 
 
 def stream_extract_files(
@@ -31,60 +44,117 @@ def stream_extract_files(
     *,
     delimiter: str = ";",
     encoding: str = "UTF-8",
+    header: Sequence[str] = (),
     **options: str,
 ) -> DataFrame:
-    """`read_extract_files` as a stream of the files that arrive in `inbox`."""
-    lines = spark.readStream.options(**options).text(inbox).withColumn("file_name", _file_name())
-    return parse_lines(_decoded(lines, encoding), delimiter)
+    """`read_extract_files` as a stream of the files that arrive in `inbox`.
+
+    Unreadable names are looked for at each start. Such a file is read once it has been renamed.
+    """
+    delivery = _readable_whole(spark, inbox)
+    lines = spark.readStream.options(**options).text(inbox, recursiveFileLookup=True)
+    return parse_lines(_decoded(lines, delivery, encoding), delimiter, header)
+
+
+def read_staging(spark: SparkSession, path: str, format: str = "csv", **options) -> DataFrame:
+    """A raw extract in any format that Spark reads, with the nine text columns.
+
+    Delimited text is always read by `read_extract_files`, to which `options` then go.
+    """
+    if format.lower() in ("csv", "text"):
+        return read_extract_files(spark, path, **options)
+    return spark.read.schema(STAGING).format(format).options(**options).load(path)
 
 
-def parse_lines(lines: DataFrame, delimiter: str = ";") -> DataFrame:
+def parse_lines(lines: DataFrame, delimiter: str = ";", header: Sequence[str] = ()) -> DataFrame:
     """Turn (`file_name`, `line_text`) into `file_name`, the nine staging columns and `bad_line`.
 
     A well-formed line has nine fields, each in double quotes (inner ones doubled) or free of
     quotes and delimiters; empty fields become null. Any other line has nine nulls and its text
-    in `bad_line`. Empty lines and headers, wherever they stand, give no row.
+    in `bad_line`. Empty lines give no row, and nor do lines of the staging columns' names or of
+    the publisher's own `header`, wherever they stand.
 
     Spark's CSV parser is no use here, because it quietly repairs a cut-off quote and would turn
-    `"1294,` into an amount. One pattern both checks the line and finds its fields.
+    `"1294,` into an amount. One pass of one pattern both checks the line and finds its fields.
     """
     if len(delimiter) != 1 or delimiter in '"\r\n':
         raise ValueError(f"not a usable delimiter: {delimiter!r}")
+    if header and len(header) != len(STAGING):
+        raise ValueError(f"a header has {len(STAGING)} names, not {len(header)}")
     separator = rf"\x{{{ord(delimiter):x}}}"
-
-    def whole_line(fields: list[str]) -> str:
-        return rf"\A{separator.join(fields)}\z"
-
     # Possessive quantifiers keep matching linear and off the stack, however long a line is.
     quoted_or_bare = rf'(?:"([^"]*+(?:""[^"]*+)*+)"|([^"{separator}]*+))'
-    record = whole_line([quoted_or_bare] * len(STAGING))
-    header = whole_line([f'(?:{name}|"{name}")' for name in STAGING.names])
+    record = rf"\A{separator.join([quoted_or_bare] * len(STAGING))}\z"
     # No line holds a line break, so that can separate the fields once their quotes are gone.
     contents = "\n".join(f"${2 * at + 1}${2 * at + 2}" for at in range(len(STAGING)))
-    line, well_formed = F.col("line_text"), F.col("well_formed")
-    unquoted = F.replace(F.regexp_replace(line, record, contents), F.lit('""'), F.lit('"'))
+    line, unquoted = F.col("line_text"), F.col("unquoted")
+    parsed = F.replace(F.regexp_replace(line, record, contents), F.lit('""'), F.lit('"'))
+    well_formed = unquoted.contains("\n") & F.is_valid_utf8(line)
     fields = [
         F.nullif(F.get("fields", at), F.lit("")).alias(name)
         for at, name in enumerate(STAGING.names)
     ]
     return (
-        lines.where((line != "") & ~line.rlike(header))
-        .withColumn("well_formed", F.is_valid_utf8(line) & line.rlike(record))
+        lines.select("file_name", line, evaluated_once(unquoted=parsed))
+        .where(~unquoted.isin("", "\n".join(STAGING.names), "\n".join(header)))
         .withColumn("fields", F.when(well_formed, F.split(unquoted, "\n")))
-        .withColumn("bad_line", F.when(~well_formed, F.make_valid_utf8(line)))
+        .withColumn("bad_line", F.when(F.isnull("fields"), F.make_valid_utf8(line)))
         .select("file_name", *fields, "bad_line")
     )
 
 
-def _file_name() -> Column:
-    """The name of a row's file. Spark gives it percent-encoded, but with plus signs as they are."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def write_extract_files(payments: DataFrame, folder: str) -> None:
+    """Write typed rows with the staging columns to a new folder, as a publisher would.
+
+    Each payroll month gets a subfolder `month=<first day>` of files with a header. Every field is
+    quoted, amounts have a decimal comma, null is empty and a line break becomes a space.
+    """
+    texts = {name: F.col(name).cast("string") for name in STAGING.names}
+    texts["amount"] = F.replace(texts["amount"], F.lit("."), F.lit(","))
+    for name in MAX_LENGTH:
+        texts[name] = F.regexp_replace(F.coalesce(name, F.lit("")), r"[\r\n]", " ")
+    month = F.trunc("payroll_month", "month").alias("month")
+    lines = payments.select(month, *(text.alias(name) for name, text in texts.items()))
+    lines.write.partitionBy("month").csv(
+        folder,
+        sep=";",
+        header=True,
+        quoteAll=True,
+        escape='"',
+        lineSep="\n",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
+
+
+def _readable_whole(spark: SparkSession, path: str) -> Folder:
+    folder = Folder(spark, path)
+    for hidden in folder.hidden():
+        if not MARKER.fullmatch(hidden):
+            raise ValueError(f"Spark would skip {hidden}; rename or remove it")
+    return folder
+
 
+def _unescaped(text: Column) -> Column:
+    """Undo percent-encoding in which plus signs stand for themselves."""
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)
 
-def _decoded(lines: DataFrame, encoding: str) -> DataFrame:
+
+def _decoded(lines: DataFrame, delivery: Folder, encoding: str) -> DataFrame:
     encoding = encoding.upper()
     if encoding not in ENCODINGS:
         raise ValueError(f"encoding must be one of {', '.join(ENCODINGS)}, not {encoding}")
-    raw = F.col("value")
+    raw, url, root = F.col("value"), F.col("_metadata.file_path"), f"{delivery.encoded_path}/"
     text = raw if encoding == "UTF-8" else F.decode(raw.cast("binary"), encoding)
-    return lines.select("file_name", text.alias("line_text"))
+    below = F.when(url.contains(root), F.substring_index(url, root, -1))
+    path = F.col("path")
+    whole_file = F.substr(F.substring_index(path, "/", 1), F.lit(len(PIECES) + 1))
+    name = F.when(path.startswith(PIECES), _unescaped(whole_file)).otherwise(path)
+    return (
+        lines.select(
+            text.alias("line_text"), F.coalesce(below, "_metadata.file_name").alias("path")
+        )
+        .withColumn("path", _unescaped(path))
+        .select(name.alias("file_name"), "line_text")
+    )

@@ -1,5 +1,6 @@
 """Small files on any file system that Spark can reach."""
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ class Folder:
         self._location = self._files.makeQualified(given)
         self.path: str = self._location.toString()
 
+    @property
+    def encoded_path(self) -> str:
+        """The path as it stands in the URL of a file below it, without scheme and host."""
+        return self._location.toUri().getRawPath()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if the folder does not exist."""
         if not self._files.exists(self._location):
@@ -25,6 +31,14 @@ class Folder:
         """Whether an entry matches a glob pattern. Much cheaper than `names` in a large folder."""
         return bool(self._files.globStatus(self._to_path(self._location, pattern)))
 
+    def hidden(self) -> Iterator[str]:
+        """The paths, at any depth, that Spark's readers pass over because of their names."""
+        level = ""
+        while self.has(f"{level}*"):
+            pattern = self._to_path(self._location, level + "{_*,.*,*._COPYING_}")
+            yield from (entry.getPath().toString() for entry in self._files.globStatus(pattern))
+            level += "*/"
+
     def read_text(self, name: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._files.open(self._to_path(self._location, name))

@@ -21,15 +21,6 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
-def read_staging(spark: SparkSession, path: str, format: str = "csv", **options: str) -> DataFrame:
-    """A raw extract in any format that Spark reads, as the nine text columns.
-
-    This trusts the format's own reader. For delimited files that may be damaged, use
-    `extract_files.read_extract_files`, which tells malformed lines from well-formed ones.
-    """
-    return spark.read.schema(schema.STAGING).format(format).options(**options).load(path)
-
-
 def read_arrivals(spark: SparkSession, inbox: str, table: str, **options: str) -> DataFrame:
     """A stream of the Parquet files that arrive anywhere under `inbox`, with `table`'s schema.
 

@@ -5,21 +5,25 @@ then publishes one small file that lists the parts of every table:
 
     root/_versions/00000002.json
     root/persons/part=<id>/
-    root/payments/part=<id>/reference_year=2024/
+    root/payments/part=<id>/reference_year=2024/payroll=2024-01/
 
 Readers follow that list. A job that dies leaves nothing visible, an append never copies stored
-rows, and no file is ever changed or deleted. A warehouse has one writer at a time.
+rows, and no file is ever changed or deleted. When some files of a part are rewritten, the list
+names its other folders and files instead. A warehouse has one writer at a time.
 """
 
 import json
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 from functools import reduce
+from math import log
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -28,7 +32,11 @@ from stipend.sources.folder import Folder
 from stipend.sources.tables import empty_table, table_path
 
 # Columns whose values stand in folder names rather than in files.
-_FOLDER_COLUMNS = StructType().add("part", StringType()).add("reference_year", IntegerType())
+_FOLDER_COLUMNS = {"part": StringType(), "reference_year": IntegerType(), "payroll": StringType()}
+
+# A stream's parts are folded once it has this many of about one size, until they are large.
+FOLD_PARTS = 8
+LARGE_PART_ROWS = 100_000_000
 
 # Sorted files let Parquet statistics skip what a filter on a month, place or person excludes.
 SORT_ORDER = {
@@ -38,11 +46,26 @@ SORT_ORDER = {
 
 
 def _partition_columns(table: str) -> dict[str, Column]:
-    return {"reference_year": F.year("reference_month")} if table == "payments" else {}
+    if table != "payments":
+        return {}
+    payroll = F.substring_index(F.col("payroll_month").cast("string"), "-", 2)
+    return {"reference_year": F.year("reference_month"), "payroll": payroll}
+
+
+def _writer(table: str, rows: DataFrame, *split_by: str) -> DataFrameWriter:
+    partitions = _partition_columns(table)
+    rows = rows.withColumns(partitions)
+    if table in SORT_ORDER:
+        rows = rows.sortWithinPartitions(*split_by, *partitions, *SORT_ORDER[table])
+    return rows.write.partitionBy(*split_by, *partitions)
 
 
 def _is_attached(part: str) -> bool:
-    return "/" in part
+    return ":/" in part
+
+
+def _ancestors(part: str) -> list[str]:
+    return [part[: slash.start()] for slash in re.finditer("/", part)]
 
 
 class Snapshot:
@@ -66,12 +89,16 @@ class Snapshot:
         return sorted(self._contents["tables"])
 
     def parts(self, table: str) -> list[str]:
-        """The ids of a table's own parts and the paths of its attached ones."""
+        """A table's folders and files: its own from their part's id on, attached ones in full."""
         return list(self._entry(table)["parts"])
 
+    def columns(self, table: str) -> list[str]:
+        """The names of a table's stored columns."""
+        return self._schema(table).names
+
     def read(self, table: str) -> DataFrame:
         """A table's rows. The DataFrame keeps showing them whatever is published later."""
-        return self._read_parts(table, self.parts(table)).drop("part")
+        return self.read_parts(table, self.parts(table)).drop("part")
 
     def read_or_empty(self, table: str, columns: StructType) -> DataFrame:
         """`read`, for a table that may not have been written yet."""
@@ -86,7 +113,9 @@ class Snapshot:
         recent = self.pinned()
         for table in set(self.tables) & set(earlier.tables):
             old = set(earlier.parts(table))
-            recent._entry(table)["parts"] = [part for part in self.parts(table) if part not in old]
+            recent._entry(table)["parts"] = [
+                part for part in self.parts(table) if old.isdisjoint([part, *_ancestors(part)])
+            ]
         return recent
 
     def _entry(self, table: str) -> dict[str, Any]:
@@ -97,21 +126,23 @@ class Snapshot:
     def _schema(self, table: str) -> StructType:
         return StructType.fromJson(self._entry(table)["schema"])
 
-    def _read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
-        """Some parts of a table, with a column `part` that tells them apart."""
+    def _location(self, table: str, part: str) -> str:
+        return part if _is_attached(part) else f"{self.root}/{table}/part={part}"
+
+    def read_parts(self, table: str, parts: Sequence[str], *more: str) -> DataFrame:
+        """Some parts of a table, listed or not, with their id as `part` and `more` columns."""
         columns, partitions = self._schema(table), _partition_columns(table)
-        folder = f"{self.root}/{table}"
-        frames = [
-            self.spark.read.schema(columns)
-            .parquet(path)
-            .withColumns({"part": F.lit(path), **partitions})
-            for path in filter(_is_attached, parts)
-        ]
-        for name in ("part", *partitions):
-            columns = StructType([*columns, _FOLDER_COLUMNS[name]])
-        if own := [f"{folder}/part={part}" for part in parts if not _is_attached(part)]:
-            frames.append(self.spark.read.schema(columns).option("basePath", folder).parquet(*own))
-        return reduce(DataFrame.union, frames) if frames else empty_table(self.spark, columns)
+        in_folders = [StructField(name, _FOLDER_COLUMNS[name]) for name in ("part", *partitions)]
+        with_folders, frames = StructType([*columns, *in_folders]), []
+        if attached := list(filter(_is_attached, parts)):
+            rows = self.spark.read.schema(columns).options(**self._entry(table).get("options", {}))
+            frames.append(rows.parquet(*attached).withColumns({"part": F.lit(""), **partitions}))
+        if own := [self._location(table, part) for part in parts if not _is_attached(part)]:
+            rows = self.spark.read.schema(with_folders).option("basePath", f"{self.root}/{table}")
+            frames.append(rows.parquet(*own))
+        shown = [*columns.names, "part", *partitions.keys() - {"payroll"}, *more]
+        frames = frames or [empty_table(self.spark, with_folders)]
+        return reduce(DataFrame.union, (rows.select(shown) for rows in frames))
 
 
 class Draft(Snapshot):
@@ -120,12 +151,19 @@ class Draft(Snapshot):
     Different tables may be written from different threads at once.
     """
 
-    def create(self, table: str, columns: StructType, attached: Sequence[str] = ()) -> None:
-        """Start a table afresh: empty, or on top of Parquet paths that are read where they lie."""
+    def __init__(self, spark: SparkSession, root: str, contents: dict[str, Any]):
+        super().__init__(spark, root, contents)
+        self._appended: dict[str, int] = {}
+
+    def create(self, table: str, columns: StructType, attached: str | None = None) -> None:
+        """Start a table afresh: empty, or on top of a Parquet path that is read where it lies."""
         derived = _partition_columns(table)
         stored = StructType([column for column in columns if column.name not in derived])
-        entry = {"schema": stored.toNullable().jsonValue(), "parts": list(attached)}
-        self._contents["tables"][table] = entry
+        parts = [Folder(self.spark, attached).path] if attached else []
+        self._contents["tables"][table] = {
+            "schema": stored.toNullable().jsonValue(),
+            "parts": parts,
+        }
 
     def drop(self, table: str) -> None:
         """Leave a table out of this version, if it is there."""
@@ -139,18 +177,34 @@ class Draft(Snapshot):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table, which is created if need be, and return them as written.
 
-        Columns that the table lacks are left out, and those that the rows lack are null.
+        Columns that the table lacks are left out, and those that the rows lack are null. Without
+        rows, no part is listed.
         """
         if table not in self.tables:
             self.create(table, rows.schema)
-        partitions = _partition_columns(table)
-        rows = rows.to(self._schema(table)).withColumns(partitions)
-        if table in SORT_ORDER:
-            rows = rows.sortWithinPartitions(*partitions, *SORT_ORDER[table])
-        part = uuid4().hex
-        rows.write.partitionBy(*partitions).parquet(f"{self.root}/{table}/part={part}")
-        self._entry(table)["parts"].append(part)
-        return self._read_parts(table, [part]).drop("part")
+        part, written = uuid4().hex, Observation()
+        counted = rows.to(self._schema(table)).observe(written, F.count("*").alias("rows"))
+        _writer(table, counted).parquet(self._location(table, part))
+        parts = [part] if written.get["rows"] else []
+        self._entry(table)["parts"] += parts
+        self._appended[part] = written.get["rows"]
+        return self.read_parts(table, parts).drop("part")
+
+    def write_ahead(self, table: str, rows: DataFrame) -> dict[int, str]:
+        """Write in one pass a part for each value of the integer column `period`, to `adopt` later.
+
+        A part's id ends in an underscore and its period.
+        """
+        prefix, folder = f"{uuid4().hex}_", f"{self.root}/{table}"
+        named = rows.withColumn("part", F.concat(F.lit(prefix), F.col("period").cast("string")))
+        named = named.to(self._schema(table).add("part", StringType()))
+        _writer(table, named, "part").mode("append").parquet(folder)
+        parts = [name.removeprefix("part=") for name in Folder(self.spark, folder).names()]
+        return {int(part.removeprefix(prefix)): part for part in parts if part.startswith(prefix)}
+
+    def adopt(self, table: str, part: str, *, alone: bool = False) -> None:
+        """List a part that was written ahead, beside the table's others or `alone`."""
+        self._entry(table)["parts"] = [*([] if alone else self.parts(table)), part]
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table itself, its only content and its schema."""
@@ -162,16 +216,71 @@ class Draft(Snapshot):
         table: str,
         affected: Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
-    ) -> None:
-        """Pass through `change` the parts in which `affected` finds a row, and keep the others."""
-        parts = self.parts(table)
-        found = affected(self._read_parts(table, parts)).select("part")
-        # With a single part, the first affected row settles it.
-        hits = found.distinct().collect() if len(parts) > 1 else found.take(1)
-        touched = [row.part for row in hits]
+    ) -> DataFrame:
+        """Pass through `change` the files in which `affected` finds a row, and keep the others.
+
+        Returns the rows that those files held.
+        """
+        touched = self._files_with(table, affected)
+        self._unlist(table, touched)
+        former = self.read_parts(table, sorted(touched)).drop("part")
         if touched:
-            self._entry(table)["parts"] = [part for part in parts if part not in touched]
-            self.append(table, change(self._read_parts(table, touched)))
+            self.append(table, change(former))
+        return former
+
+    def _unlist(self, table: str, files: set[str]) -> None:
+        """List, in place of each folder that holds one of `files`, its other entries."""
+        entry, opened = self._entry(table), {above for file in files for above in _ancestors(file)}
+
+        def spelled_out(part: str) -> list[str]:
+            if part not in opened:
+                return [part]
+            if _is_attached(part):
+                # Folder names below an attached path may hold some of its columns.
+                entry.setdefault("options", {"basePath": part})
+            names = Folder(self.spark, self._location(table, part)).names()
+            visible = (f"{part}/{name}" for name in names if not name.startswith(("_", ".")))
+            return [path for child in visible for path in spelled_out(child)]
+
+        paths = [path for part in entry["parts"] for path in spelled_out(part)]
+        if strays := files - set(paths):
+            raise LookupError(f"{table} does not list {min(strays)}")
+        entry["parts"] = [path for path in paths if path not in files]
+
+    def _files_with(self, table: str, affected: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The files with an affected row: some of those that Spark lists here to plan the scan."""
+        if not self.parts(table):
+            return set()
+        found = affected(self.read_parts(table, self.parts(table), "_metadata.file_path"))
+        own = f"{Folder(self.spark, self.root).path}/{table}/part="
+        urls = (row.file_path for row in found.select("file_path").distinct().collect())
+        return {unquote(url).replace(":///", ":/", 1).removeprefix(own) for url in urls}
+
+    def fold_small_parts(self) -> None:
+        """Merge the small parts that this draft and earlier ones that called this have appended.
+
+        Only parts of like size are merged, so a row is rewritten a few times at most while the
+        list of parts stays short.
+        """
+        for table in self.tables:
+            entry = self._entry(table)
+            while True:
+                rows = entry.get("small", {}) | self._appended
+                small = {part: rows.get(part, LARGE_PART_ROWS) for part in entry["parts"]}
+                entry["small"] = {part: n for part, n in small.items() if n < LARGE_PART_ROWS}
+                if not (due := _due_for_folding(table, entry["small"])):
+                    break
+                entry["parts"] = [part for part in entry["parts"] if part not in due]
+                self.append(table, self.read_parts(table, due).hint("rebalance"))
+
+
+def _due_for_folding(table: str, rows: dict[str, int]) -> list[str]:
+    if table == "municipalities":
+        return list(rows) if len(rows) > 1 else []
+    sizes: dict[int, list[str]] = {}
+    for part, count in rows.items():
+        sizes.setdefault(int(log(count, FOLD_PARTS)), []).append(part)
+    return next((parts for parts in sizes.values() if len(parts) >= FOLD_PARTS), [])
 
 
 class Warehouse(Snapshot):
@@ -185,6 +294,12 @@ class Warehouse(Snapshot):
             self.version = int(published[-1].removesuffix(".json"))
             self._contents = json.loads(self._versions.read_text(published[-1]))
 
+    def refresh(self) -> None:
+        """Move on to whatever other writers have published in the meantime."""
+        while self._versions.has(name := f"{self.version + 1:08}.json"):
+            self._contents = json.loads(self._versions.read_text(name))
+            self.version += 1
+
     @contextmanager
     def change(self) -> Iterator[Draft]:
         """Yield a draft and publish it if the block ends without an error.
@@ -201,10 +316,9 @@ class Warehouse(Snapshot):
         """Take plain tables from `folder` as the starting point, without copying them."""
         if taken := sorted(set(tables) & set(self.tables)):
             raise ValueError(f"{self.root} already has {', '.join(taken)}")
-        absolute = Folder(self.spark, folder).path
         with self.change() as draft:
             for table in tables:
-                draft.create(table, schema.TABLES[table], [table_path(absolute, table)])
+                draft.create(table, schema.TABLES[table], table_path(folder, table))
         return self
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -213,13 +327,13 @@ class Warehouse(Snapshot):
             return draft.replace(table, rows)
 
     def unused_parts(self) -> list[str]:
-        """Folders that this version does not list: replaced parts and those of failed jobs."""
+        """Part folders of which this version lists nothing: replaced, empty or of failed jobs."""
+        used = {part.partition("/")[0] for table in self.tables for part in self.parts(table)}
         return [
             f"{self.root}/{table}/{name}"
             for table in Folder(self.spark, self.root).names()
             for name in Folder(self.spark, f"{self.root}/{table}").names()
-            if name.startswith("part=")
-            and (table not in self.tables or name.removeprefix("part=") not in self.parts(table))
+            if name.startswith("part=") and name.removeprefix("part=") not in used
         ]
 
 
@@ -230,5 +344,5 @@ def open_tables(spark: SparkSession, location: str) -> Snapshot:
         return warehouse
     plain = Draft(spark, location, {"tables": {}, "marks": {}})
     for table, columns in schema.STAR.items():
-        plain.create(table, columns, [table_path(location, table)])
+        plain.create(table, columns, table_path(location, table))
     return plain

@@ -1,52 +1,46 @@
 """Streams that keep counts of beneficiaries current. No row is too late, so none has a watermark.
 
-The state of each stream is an aggregation, which unlike `dropDuplicates` merges copies before the
-shuffle. It tells what each batch brings that is new, so the small result tables are adjusted by
-the difference instead of being recounted.
+Each count is a `Tally`: it follows new municipalities, new ids and merged persons between batches.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stipend import defaults
-from stipend.functions.periods import MONTHS_OF_YEAR
-from stipend.operators import counters
+from stipend.functions.bits import single_bit
+from stipend.operators.counters import PAIR
 from stipend.operators.joins import narrowed
 from stipend.operators.selection import located, owed_in
-from stipend.sources.scratch import materialize
-from stipend.sources.warehouse import Draft, Warehouse
+from stipend.plans import steps, tallies
+from stipend.plans.counter_upkeep import add_counter
+from stipend.sources.warehouse import Draft, Snapshot, Warehouse
+from stipend.streaming.loads import stream_checked_append
 from stipend.streaming.sink import start_stream
 
-BENEFICIARY_COUNTS = "beneficiary_counts"
-NEW_PERSON_COUNTS = "new_person_counts"
-NEW_PERSON_CREDITS = "new_person_credits"
-DEPENDENCY_COUNTS = "dependency_counts"
+BENEFICIARY_COUNTS = tallies.BENEFICIARIES.counts
+NEW_PERSON_COUNTS = tallies.NEW_PERSONS.counts
+DEPENDENCY_COUNTS = tallies.dependency(defaults.CONTINUOUS_MONTHS).counts
+DEPENDENCY_YEAR = "dependency_year"
 
 
-def _countable(warehouse: Warehouse, payments: DataFrame) -> DataFrame:
-    """The payments with a person and a stored municipality, stamped with their batch's start."""
-    places = warehouse.read("municipalities").select("municipality_id")
-    countable = located(payments.where(F.col("person_id").isNotNull()), places)
-    return countable.withColumn("batch_start", F.current_timestamp())
+def _countable(tables: Snapshot, payments: DataFrame) -> DataFrame:
+    """The payments with a person and a stored municipality."""
+    places = tables.read("municipalities").select("municipality_id")
+    return located(payments.where(F.col("person_id").isNotNull()), places)
 
 
-def _new_in_batch(condition: Column) -> Column:
-    """Aggregate: whether all rows that ever met `condition` are of this batch; null if none did.
+def stream_live_counter(
+    warehouse: Warehouse, payments: DataFrame, *, interval: str | None = None
+) -> StreamingQuery:
+    """Insert arriving payments and raise the counter in the municipality table itself.
 
-    Spark logs a batch's start time and keeps it in a replay, so it identifies the batch. Only
-    equality is tested, so a clock that was set back does no harm.
+    It is `stream_checked_append` on a counter that is kept current, which is added if need be.
+    After each batch, lookups and medians agree with the stored payments.
     """
-    seen, this_batch = F.when(condition, F.col("batch_start")), F.current_timestamp()
-    return (F.min(seen) == this_batch) & (F.max(seen) == this_batch)
-
-
-def _shift_counters(draft: Draft, table: str, steps: DataFrame) -> None:
-    if table in draft.tables:
-        current = draft.read(table)
-    else:
-        current = counters.add_counter(draft.read("municipalities"))
-    draft.replace(table, counters.shift_counters(current, steps))
+    if steps.COUNTED_PAIRS not in warehouse.tables:
+        add_counter(warehouse, keep_current=True)
+    return stream_checked_append(warehouse, payments, interval=interval)
 
 
 def stream_beneficiary_counts(
@@ -54,20 +48,15 @@ def stream_beneficiary_counts(
 ) -> StreamingQuery:
     """Keep `beneficiary_counts` at each municipality's number of distinct persons in the stream.
 
-    For all-time counts, let the payment history arrive first.
+    The payments themselves are not stored. For all-time counts, let the history arrive first.
     """
-    first_payments = (
-        _countable(warehouse, payments)
-        .groupBy(*counters.PAIR)
-        .agg(_new_in_batch(F.lit(True)).alias("is_new"))
-        .where("is_new")
-    )
 
-    def count_batch(draft: Draft, pairs: DataFrame) -> None:
-        steps = pairs.groupBy("municipality_id").agg(F.count("*").alias("step"))
-        _shift_counters(draft, BENEFICIARY_COUNTS, materialize(steps))
+    def count_batch(draft: Draft, batch: DataFrame) -> None:
+        tallies.BENEFICIARIES.record(draft, _countable(draft, batch))
 
-    return start_stream(first_payments, warehouse, BENEFICIARY_COUNTS, count_batch, interval)
+    return start_stream(
+        payments.select(*PAIR), warehouse, BENEFICIARY_COUNTS, count_batch, interval
+    )
 
 
 def stream_new_person_counts(
@@ -79,30 +68,21 @@ def stream_new_person_counts(
 ) -> StreamingQuery:
     """Keep `new_person_counts` at the number of new persons first paid in each municipality.
 
-    A payment may arrive before its person. `new_person_credits` logs where each person has been
-    credited, so that a late but earlier payment can move the credit.
+    A person is new if they are not stored when their registration arrives. A payment may arrive
+    before its person, and a late but earlier payment moves the person's count.
     """
-    places = warehouse.read("municipalities")
-    matched = counters.registered_first_payments(places, registrations, payments)
+    registered = registrations.select("person_id", F.lit(True).alias("registered"))
+    paid = payments.select(*PAIR, "reference_month")
 
     def credit_batch(draft: Draft, batch: DataFrame) -> None:
-        touched = materialize(batch)
-        credited = (
-            narrowed(draft.read_or_empty(NEW_PERSON_CREDITS, batch.schema), touched, "person_id")
-            .groupBy("person_id")
-            .agg(F.min("first").alias("replaced"))
-        )
-        changed = (
-            touched.join(narrowed(draft.read("persons"), touched, "person_id"), "person_id", "anti")
-            .join(credited, "person_id", "left")
-            .where(~F.col("first").eqNullSafe(F.col("replaced")))
-        )
-        logged = draft.append(NEW_PERSON_CREDITS, changed)
-        gains = logged.select("first.municipality_id", F.lit(1).alias("step"))
-        losses = logged.select("replaced.municipality_id", F.lit(-1).alias("step"))
-        _shift_counters(draft, NEW_PERSON_COUNTS, gains.union(losses))
-
-    return start_stream(matched, warehouse, NEW_PERSON_COUNTS, credit_batch, interval)
+        offered = batch.where("registered").select("person_id").dropna()
+        stored = narrowed(draft.read("persons"), offered, "person_id")
+        newcomers = offered.distinct().join(stored, "person_id", "left_anti")
+        facts = _countable(draft, batch).unionByName(newcomers, allowMissingColumns=True)
+        tallies.NEW_PERSONS.record(draft, facts)
+
+    arrivals = paid.unionByName(registered, allowMissingColumns=True)
+    return start_stream(arrivals, warehouse, NEW_PERSON_COUNTS, credit_batch, interval)
 
 
 def stream_continuous_dependency(
@@ -115,37 +95,18 @@ def stream_continuous_dependency(
 ) -> StreamingQuery:
     """Keep `dependency_counts` at each municipality's persons by their paid months of `year`.
 
-    It counts all of them, those with exactly `months` months and those with more.
+    It counts all of them, those with exactly `months` months and those with more. A restart with
+    another `year` or `months` is refused.
     """
-    is_new = [_new_in_batch(F.col("month") == month) for month in MONTHS_OF_YEAR]
-
-    def how_many(conditions: list[Column]) -> Column:
-        return sum(F.when(condition, 1).otherwise(0) for condition in conditions)
-
-    paid_months = (
-        _countable(warehouse, owed_in(payments, year))
-        .withColumn("month", F.month("reference_month"))
-        .groupBy(*counters.PAIR)
-        .agg(
-            how_many([~new for new in is_new]).alias("before"),
-            how_many([new.isNotNull() for new in is_new]).alias("now"),
-        )
-    )
-    classes = {
-        "total_persons": (1, 12),
-        "continuous_persons": (months, months),
-        "longer_persons": (months + 1, 12),
-    }
-
-    def change(fewest: int, most: int) -> Column:
-        now, before = (F.col(name).between(fewest, most).cast("long") for name in ("now", "before"))
-        return now - before
-
-    def adjust(draft: Draft, batch: DataFrame) -> None:
-        changes = [change(*limits).alias(name) for name, limits in classes.items()]
-        rows = batch.select("municipality_id", *changes)
-        rows = draft.read_or_empty(DEPENDENCY_COUNTS, rows.schema).unionByName(rows)
-        sums = [F.sum(name).alias(name) for name in classes]
-        draft.replace(DEPENDENCY_COUNTS, rows.groupBy("municipality_id").agg(*sums))
-
-    return start_stream(paid_months, warehouse, DEPENDENCY_COUNTS, adjust, interval)
+    parameters = {DEPENDENCY_YEAR: year, tallies.CONTINUOUS_MONTHS: months}
+    for name, value in parameters.items():
+        if warehouse.marks.get(name, value) != value:
+            raise ValueError(f"this stream was started with {name} {warehouse.marks[name]}")
+
+    def count_batch(draft: Draft, batch: DataFrame) -> None:
+        draft.marks.update(parameters)
+        tallies.dependency(months).record(draft, _countable(draft, batch))
+
+    month = single_bit(F.month("reference_month")).alias("months")
+    owed = owed_in(payments, year).select(*PAIR, month)
+    return start_stream(owed, warehouse, DEPENDENCY_COUNTS, count_batch, interval)

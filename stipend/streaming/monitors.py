@@ -10,14 +10,13 @@ from stipend import defaults
 from stipend.functions.money import total
 from stipend.functions.periods import month_start, months_late
 from stipend.operators.selection import located, municipality_totals, owed_in
+from stipend.plans.steps import OUTLIER_BASELINE
 from stipend.reports.audits import above_mean
 from stipend.schema import PAYMENT_VALUES
-from stipend.sources.scratch import materialize
 from stipend.sources.warehouse import Draft, Warehouse
 from stipend.streaming.sink import start_stream
 
 MONTHLY_TOTALS = "monthly_totals"
-OUTLIER_BASELINE = "outlier_baseline"
 OUTLIER_ALERTS = "outlier_alerts"
 
 
@@ -30,27 +29,26 @@ def stream_monthly_totals(
 ) -> StreamingQuery:
     """Keep `monthly_totals` current for each state and reference month.
 
-    Arrears revise months long past, so no month ever closes. The state is one row per result row.
+    Arrears revise months long past, so no month ever closes.
     """
-    key = ["state", "month"]
-    totals = (
-        located(payments, warehouse.read("municipalities"))
-        .withColumn("month", month_start("reference_month"))
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("payments"),
-            total().alias("total_amount"),
-            F.count_if(F.col("amount") > cutoff).alias("high_payments"),
-            total(F.when(months_late() > 0, F.col("amount"))).alias("arrears_amount"),
-        )
-    )
+    figures = {
+        "payments": F.count("*"),
+        "total_amount": total(),
+        "high_payments": F.count_if(F.col("amount") > cutoff),
+        "arrears_amount": total(F.when(months_late() > 0, F.col("amount"))),
+    }
+    sums = [(total if name.endswith("amount") else F.sum)(name).alias(name) for name in figures]
 
-    def upsert(draft: Draft, batch: DataFrame) -> None:
-        changed = materialize(batch)
-        kept = draft.read_or_empty(MONTHLY_TOTALS, batch.schema).join(changed, key, "left_anti")
-        draft.replace(MONTHLY_TOTALS, kept.unionByName(changed).hint("rebalance"))
+    def add_batch(draft: Draft, batch: DataFrame) -> None:
+        added = (
+            located(batch, draft.read("municipalities"))
+            .groupBy("state", month_start("reference_month").alias("month"))
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
+        )
+        both = draft.read_or_empty(MONTHLY_TOTALS, added.schema).union(added)
+        draft.replace(MONTHLY_TOTALS, both.groupBy("state", "month").agg(*sums))
 
-    return start_stream(totals, warehouse, MONTHLY_TOTALS, upsert, interval)
+    return start_stream(payments, warehouse, MONTHLY_TOTALS, add_batch, interval)
 
 
 def stream_outlier_alerts(
@@ -70,9 +68,9 @@ def stream_outlier_alerts(
     if baseline not in warehouse.tables:
         stored = owed_in(warehouse.read("payments"), year)
         warehouse.replace(baseline, municipality_totals(stored))
-    alerts = above_mean(owed_in(payments, year), warehouse.read(baseline), factor)
 
     def append_alerts(draft: Draft, batch: DataFrame) -> None:
-        draft.append(OUTLIER_ALERTS, batch.select(*PAYMENT_VALUES, "municipality_avg"))
+        alerts = above_mean(batch, draft.read(baseline), factor)
+        draft.append(OUTLIER_ALERTS, alerts.select(*PAYMENT_VALUES, "municipality_avg"))
 
-    return start_stream(alerts, warehouse, OUTLIER_ALERTS, append_alerts, interval)
+    return start_stream(owed_in(payments, year), warehouse, OUTLIER_ALERTS, append_alerts, interval)

@@ -1,24 +1,13 @@
 """Applying each batch of a stream to a warehouse exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from stipend.session import is_single_machine, shuffle_partitions
 from stipend.sources.folder import Folder
 from stipend.sources.warehouse import Draft, Warehouse
 
-# No stream here ever forgets a key, so state belongs on disk rather than on the heap.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start_stream(
     stream: DataFrame,
@@ -27,53 +16,27 @@ def start_stream(
     apply_batch: Callable[[Draft, DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start applying the new or changed rows of each batch to a draft of `warehouse`.
+    """Start applying each batch to a draft of `warehouse`, as the tables are at that moment.
 
     Without `interval` (such as "5 minutes") the query works off what has arrived and ends.
 
     A batch's number is published in the same version as its writes. If the process dies between
     that and Spark's own commit, Spark replays the batch and the number shows that it is done.
-    The checkpoint lies in the warehouse, under `name`, so that the two stay together.
+    The checkpoint lies in the warehouse, under `name`, so that the two stay together. What a
+    stream remembers lies in tables too, where key changes can reach it, and not in Spark's state.
     """
     mark, checkpoint = f"last_batch_of_{name}", f"{warehouse.root}/_streams/{name}"
     if mark in warehouse.marks and not Folder(warehouse.spark, checkpoint).has("offsets"):
         raise ValueError(f"{checkpoint} is lost, so new batches would be mistaken for replays")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= warehouse.marks.get(mark, -1):
-            # Running the batch is what commits Spark's state for it.
-            batch.write.format("noop").mode("append").save()
-            return
-        with warehouse.change() as draft:
-            apply_batch(draft, batch)
-            draft.marks[mark] = batch_id
+        warehouse.refresh()
+        if batch_id > warehouse.marks.get(mark, -1):
+            with warehouse.change() as draft:
+                apply_batch(draft, batch)
+                draft.fold_small_parts()
+                draft.marks[mark] = batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _state_defaults(stream.sparkSession):
-        return (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-            .foreachBatch(on_batch)
-            .start()
-        )
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in unset settings for the moment in which a starting query copies them.
-
-    State keeps its number of partitions for good. That defaults to one per core, but a cluster,
-    which may still be growing, gets no fewer than Spark's own default.
-    """
-    fewest = 1 if is_single_machine(spark) else shuffle_partitions(spark)
-    partitions = max(spark.sparkContext.defaultParallelism, fewest)
-    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.foreachBatch(on_batch).start()

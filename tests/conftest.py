@@ -12,7 +12,10 @@ from tests import small_country
 from tests.awkward import awkward_tables
 from tests.support import warehouse_of, write_tables
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseSerialGC -Xms1g "
+    "-XX:MetaspaceSize=400m -Djdk.lang.Process.launchMechanism=vfork"
+)
 
 # Every example runs Spark jobs, so there are few of them and they are not shrunk.
 settings.register_profile(
@@ -34,6 +37,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.driver.memory": "3g",
             # The tests run thousands of tiny jobs, which the optimizing compiler only slows down.
             "spark.driver.extraJavaOptions": QUICK_START,
+            # Hadoop starts a process for every local file, checksums and markers included.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -47,6 +53,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -85,3 +93,10 @@ def nothing_is_small(spark: SparkSession) -> Iterator[None]:
     yield
     for key in limits:
         spark.conf.unset(key)
+
+
+@pytest.fixture(params=["broadcasts", "shuffles"])
+def at_any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test twice: as small tables are handled, and as large ones are."""
+    if request.param == "shuffles":
+        request.getfixturevalue("nothing_is_small")

@@ -1,10 +1,11 @@
 """Building small tables and comparing results. All persons, ids and tax ids here are made up."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -107,6 +108,20 @@ def assert_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
+def files_of(tables: Warehouse, table: str) -> set[str]:
+    return set(tables.read(table).inputFiles())
+
+
+def jobs_started_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
     database = duckdb.connect()
     for table in schema.TABLES:

@@ -9,9 +9,11 @@ from hypothesis import strategies as st
 
 from stipend.operators.integrity import IntegrityError, key_faults, require_sound_keys
 from stipend.plans import changes, steps
+from stipend.plans.counter_upkeep import add_counter
+from stipend.plans.loads import compact
 from stipend.schema import PAYMENTS, STAR
 from tests import small_country
-from tests.support import frame, offered, rows
+from tests.support import files_of, frame, offered, rows
 
 EARLY, LATE = datetime(2024, 7, 1), datetime(2024, 7, 2)
 
@@ -90,9 +92,46 @@ def test_a_cascade_that_left_payments_behind_is_not_published(spark, country, mo
     assert country.version == 1
 
 
-def test_a_chain_of_changes_cascades_in_one_go(spark, country):
-    requested = frame(spark, "person_id_changes", [(1, 50), (50, 51), (51, 52), (2, 60), (60, 2)])
-    assert rows(changes.cascade_id_chains(country, requested)) == [(1, 52, "applied", 0, 7)]
+def test_every_stored_id_of_a_backlog_gets_an_outcome(spark, country):
+    chain, loop = [(1, 50), (50, 51), (51, 52)], [(2, 60), (60, 2)]
+    forks = [(3, 70), (3, 71), (4, 80), (80, 81), (80, 82)]
+    requested = frame(spark, "person_id_changes", chain + loop + forks)
+    refused = [(2, None, "in_loop", 3), (3, None, "ambiguous", 1), (4, None, "ambiguous", 2)]
+    assert rows(changes.cascade_id_chains(country, requested)) == [
+        (1, 52, "applied", 0, 7),
+        *((*row, None) for row in refused),
+    ]
+    assert rows(country.read("refused_person_id_changes")) == [row[:3] for row in refused]
+    with pytest.raises(IntegrityError, match="refused key changes: 1"):
+        changes.cascade_id_chains(country, frame(spark, "person_id_changes", loop), strict=True)
+
+
+def test_renumbering_one_person_rewrites_only_their_files(spark, country, at_any_size):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "2")
+    for table in ("persons", "payments"):
+        compact(country, table)
+    spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    before = country.pinned()
+    changes.update_cascade(country, "persons", frame(spark, "person_id_changes", [(4, 50)]))
+    for table, files_with_person in (("persons", 1), ("payments", 2)):
+        assert len(files_of(before, table) - files_of(country, table)) == files_with_person
+        assert country.since(before).read(table).count() <= 2 * files_with_person
+        assert country.read(table).count() == before.read(table).count()
+
+
+def test_merged_persons_keep_their_payments_and_count_once(spark, country):
+    add_counter(country, keep_current=True)
+    links = frame(spark, "person_id_changes", [(5, 99), (99, 4), (3, 1)])
+    assert rows(changes.merge_linked_persons(country, links)) == [(3, 1), (5, 4)]
+    assert rows(country.read("payments"), *PAYMENTS.names) == [
+        (
+            *row[:4], {3: 1, 5: 4}.get(row[4], row[4]), row[5]
+        ) for row in small_country.TABLES["payments"]
+    ]
+    assert [row[3] for row in rows(country.read("municipalities"))] == [2, 2, 0, 1, 1]
+    merged = country.pinned()
+    assert rows(changes.merge_linked_persons(country, links)) == []
+    assert all(country.parts(table) == merged.parts(table) for table in STAR)
 
 
 def test_strict_changes_are_all_or_nothing(spark, country):

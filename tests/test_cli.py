@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from stipend.cli import main
-from stipend.plans import steps
+from stipend.plans import maintenance, steps
 from stipend.plans.publishing import CONTROL_COLUMNS
 from stipend.reports.concentration import state_concentration
 from stipend.sources.warehouse import Warehouse
@@ -103,6 +103,51 @@ def test_a_single_report_or_query_can_be_run(spark, tmp_path, capsys):
     assert rows(spark.read.parquet(output)) == [(10, 11, 1, 1)]
 
 
+def test_a_result_too_long_to_show_can_be_written_whole(spark, country, tmp_path):
+    statement = "SELECT * FROM range(500)"
+    assert stipend("sql", country.root, statement, "--output", tmp_path / "all") == 0
+    assert spark.read.parquet(str(tmp_path / "all")).count() == 500
+    assert stipend("report", country.root, "payment_outliers", "--output", tmp_path / "all") == 1
+
+
+def test_a_load_by_month_needs_a_name(delivered, tmp_path, capsys):
+    assert stipend("load", tmp_path / "warehouse", delivered, "--mode", "by-month") == 1
+    assert "needs a --name" in capsys.readouterr().err
+
+
+def test_a_maintenance_run_logs_each_step_and_refusal(spark, country, tmp_path):
+    inputs = write_tables(
+        tmp_path / "changes",
+        staging_payments=[staged(person_id="3", municipality_id="12"), staged(amount="x")],
+        new_persons=small_country.JULY_PERSONS,
+        new_payments=[offered(6, 12), offered(8, 12)],
+        person_id_changes=[(7, 70), (1, 2)],
+        municipality_id_changes=[(12, 13)],
+        person_deletes=[(1, 70), (2, 3)],
+        municipality_deletes=[(1, 13)],
+    )
+    assert stipend("maintain", country.root, inputs) == 0
+    country.refresh()
+    log = country.read(maintenance.LOG)
+    assert [row[4] for row in rows(log.where("municipality_id = 11"))] == [2, 1, 1, 1, 1, 1, 1]
+    assert rows(log.where("municipality_id IN (12, 13)")) == [
+        (0, 12, 0, 0, 0, 6),
+        (1, 12, 1, 600, 1, 6),
+        (2, 12, 2, 1200, 2, 7),
+        (3, 12, 2, 1200, 2, 7),
+        (4, 13, 2, 1200, 2, 7),
+        (5, 13, 2, 1200, 2, 6),
+        (6, 13, 2, 1200, 2, 6),
+    ]
+    assert rows(country.read(maintenance.REFUSALS), "step", "reason") == [
+        (1, "amount: format"),
+        (2, "unknown_person"),
+        (3, "collision"),
+        (5, "blocked"),
+        (6, "blocked"),
+    ]
+
+
 def test_a_missing_folder_is_refused_in_one_line(tmp_path, capsys):
     assert stipend("reports", tmp_path / "nowhere", tmp_path / "out") == 1
     assert "refused: [PATH_NOT_FOUND]" in capsys.readouterr().err

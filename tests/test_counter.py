@@ -1,16 +1,17 @@
 """The stored beneficiary counter under both of its rules."""
 
 from datetime import date, datetime
+from itertools import starmap
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from stipend.plans import changes, loads, steps
 from stipend.plans import counter_upkeep as upkeep
 from stipend.reports import headcounts
 from tests import small_country
-from tests.support import frame, offered, rows, staged, warehouse_of
+from tests.support import frame, jobs_started_by, offered, rows, staged, warehouse_of
 
 BACKFILLED = {10: 2, 11: 2, 12: 0, 20: 2, 30: 1}
 
@@ -52,6 +53,13 @@ def test_the_new_person_rule_misses_a_move_until_it_is_repaired(country, july):
     assert counts(country) == BACKFILLED | {10: 3, 20: 3}
 
 
+def test_crediting_new_persons_twice_equals_once(spark, country, july):
+    upkeep.add_counter(country)
+    for _ in range(2):
+        upkeep.count_new_persons(country, *july)
+        assert counts(country) == BACKFILLED | {10: 3}
+
+
 def test_a_person_registered_before_any_payment_is_credited_nowhere(spark, country, july):
     upkeep.add_counter(country)
     upkeep.count_new_persons(country, july[0], frame(spark, "new_payments", []))
@@ -69,6 +77,64 @@ def test_a_counter_kept_current_follows_inserts_loads_and_key_changes(spark, cou
     assert rows(upkeep.repair_counter(country)) == []
 
 
+PAYMENT = st.tuples(st.integers(1, 7), st.sampled_from([10, 11, 12, 40]), st.sampled_from([1, 6]))
+ID_CHANGE = st.tuples(st.sampled_from([1, 3, 4, 10, 11]), st.sampled_from([7, 40]))
+
+
+@settings(max_examples=2)
+@given(
+    st.permutations(range(5)),
+    st.lists(PAYMENT, min_size=9, unique=True),
+    st.sets(ID_CHANGE, min_size=2),
+)
+@example([2, 4], [(3, 12, 1)] * 3 + [(1, 11, 1)] * 3, {(10, 40)})
+def test_no_mix_of_jobs_leaves_anything_to_repair(spark, tmp_path_factory, order, payments, ids):
+    warehouse = warehouse_of(spark, tmp_path_factory.mktemp("mixed"), **small_country.TABLES)
+    upkeep.add_counter(warehouse, keep_current=True)
+
+    def extract(some):
+        texts = [(str(person), str(place), f"2024-{owed}-1") for person, place, owed in some]
+        lines = [
+            staged(person_id=p, municipality_id=m, payroll_month=d, reference_month=d)
+            for p, m, d in texts
+        ]
+        return frame(spark, "staging_payments", lines)
+
+    inserts = frame(spark, "new_persons", []), frame(
+        spark, "new_payments", starmap(offered, payments[::3])
+    )
+    jobs = [
+        lambda: changes.append_rows(warehouse, *inserts),
+        lambda: loads.load_increment(warehouse, extract(payments[1::3])),
+        lambda: loads.merge_republished_extract(warehouse, extract(payments[2::3])),
+        lambda: changes.update_cascade(
+            warehouse, "persons", frame(spark, "person_id_changes", ids)
+        ),
+        lambda: changes.update_cascade(
+            warehouse, "municipalities", frame(spark, "municipality_id_changes", ids)
+        ),
+    ]
+    for job in order:
+        jobs[job]()
+    assert rows(upkeep.repair_counter(warehouse)) == []
+
+
+def test_the_counter_follows_an_insert_into_freshly_loaded_files(spark, tmp_path, july):
+    names = "paid owed uf code town tax number name value".split()
+    places = [("1", "10"), ("2", "10"), ("", "11")]
+    lines = [
+        names,
+        *(staged(person_id=p, municipality_id=m, tax_id="") for p, m in places),
+        ["END"],
+    ]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("\n".join(map(";".join, lines)))
+    readings = upkeep.files_to_counter(
+        spark, f"{tmp_path}/in", f"{tmp_path}/out", *july, header=names
+    )
+    assert rows(readings) == [(10, "MG", 2, 3, 1.5, 1), (11, "MG", 0, 0, 1.5, 1)]
+
+
 def test_the_two_rules_cannot_be_mixed(country, july):
     with pytest.raises(ValueError, match="keep_current"):
         upkeep.count_first_payments(country, july[1])
@@ -103,3 +169,12 @@ def test_weeks_run_from_monday_to_sunday(spark, country, july):
     assert rows(log) == [(date(2024, 7, 1), 10, 1, 2, 3), (date(2024, 7, 8), 10, 2, 3, 4)]
     assert rows(country.read(steps.REFUSED_PAYMENTS), "outcome") == [("missing_value",)]
     assert len(set(rows(country.read("payments"), "payment_id"))) == 18
+
+
+def test_stray_weeks_cost_no_jobs_of_their_own(spark, country, july):
+    entries = [offered(7, 10, at=datetime(year, 1, 9)) for year in range(1950, 2150)]
+    payments = frame(spark, "new_payments", entries)
+    upkeep.add_counter(country, keep_current=True)
+    assert jobs_started_by(spark, lambda: upkeep.insert_weekly(country, july[0], payments)) < 60
+    log = rows(country.read(upkeep.WEEKLY_LOG))
+    assert [row[1:] for row in log] == [(10, 1, 2, 3)] + [(10, 1, 3, 3)] * 199

@@ -5,10 +5,15 @@ from random import Random
 
 import pytest
 
+from stipend.plans import exports
 from stipend.schema import STAGING
-from stipend.sources.extract_files import parse_lines, read_extract_files
-from stipend.sources.tables import read_staging
-from tests.support import assert_rows, frame, in_order, rows, staged
+from stipend.sources.extract_files import (
+    parse_lines,
+    read_extract_files,
+    read_staging,
+    stream_extract_files,
+)
+from tests.support import assert_rows, frame, in_order, month, paid, rows, staged, warehouse_of
 
 HEADER = ";".join(STAGING.names)
 LINE = "2024-01-01;2024-01-01;MG;10;ALFA;;1;P1;600,00"
@@ -78,6 +83,61 @@ def test_a_file_delivered_in_pieces_keeps_its_name(spark, tmp_path):
     assert rows(read_extract_files(spark, str(tmp_path))) == [("007", *staged(), None)] * 2
 
 
+def test_files_beside_and_below_each_other_are_all_read(spark, tmp_path):
+    folder = tmp_path / "in box%"
+    for name in ("a.csv", "feb/b.csv", "feb/deep/c.csv", "file_name=d%3A1/piece"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(LINE)
+    (folder / "feb" / "_SUCCESS").touch()
+    expected = [("a.csv",), ("d:1",), ("feb/b.csv",), ("feb/deep/c.csv",)]
+    assert rows(read_extract_files(spark, str(folder)), "file_name") == expected
+    assert rows(read_extract_files(spark, str(folder / "a.csv")), "file_name") == expected[:1]
+    writer = stream_extract_files(spark, str(folder)).writeStream.trigger(availableNow=True)
+    writer.start(format="memory", queryName="streamed_lines").awaitTermination()
+    assert rows(spark.table("streamed_lines"), "file_name") == expected
+
+
+@pytest.mark.parametrize("read", [read_extract_files, stream_extract_files])
+@pytest.mark.parametrize("name", ["_late.csv", "feb/.late.csv", "_late/a.csv", "late._COPYING_"])
+def test_a_folder_with_a_file_that_spark_would_skip_is_refused(spark, tmp_path, read, name):
+    (tmp_path / name).parent.mkdir(exist_ok=True)
+    (tmp_path / name).write_text(LINE)
+    with pytest.raises(ValueError, match="would skip .*late"):
+        read(spark, str(tmp_path))
+
+
+def test_a_publishers_header_is_skipped_only_if_it_is_named(spark):
+    names = "paid owed uf code town tax number name value".split()
+    lines = frame(
+        spark, "extract_lines", [("f", 1, '"' + '";"'.join(names) + '"'), ("f", 2, HEADER)]
+    )
+    assert rows(parse_lines(lines)) == [("f", *names, None)]
+    assert rows(parse_lines(lines, header=names)) == []
+
+
+def test_staging_from_csv_repairs_no_damaged_line(spark, tmp_path):
+    damaged = [LINE.replace("600,00", '"12'), f"{LINE};tenth"]
+    (tmp_path / "a.csv").write_text("\n".join(damaged))
+    assert rows(read_staging(spark, str(tmp_path)), "amount", "bad_line") == [
+        (None, line) for line in damaged
+    ]
+
+
+def test_an_export_quotes_every_field_and_a_rerun_replaces_it(spark, tmp_path):
+    warehouse = warehouse_of(
+        spark,
+        tmp_path,
+        municipalities=[(10, ' A;"B"\\ ', "")],
+        persons=[(1, "TWO\r\nLINES", None)],
+        payments=[(1, *paid(1, 10, amount="-0.05", payroll=month(2).replace(day=9)))],
+    )
+    folders = [exports.export_extract_files(warehouse, str(tmp_path / "out")) for _ in range(2)]
+    assert folders[0] != folders[1] == exports.current_delivery(spark, str(tmp_path / "out"))
+    line = '"2024-02-09";"2024-01-01";"";"10";" A;""B""\\ ";"";"1";"TWO  LINES";"-0,05"'
+    assert rows(exports.exported_lines(spark, folders[1])) == [(month(2), line)]
+    assert in_order(spark.read.text(folders[1]), "value")[0][0].replace('"', "") == HEADER
+
+
 def test_delimiter_and_encoding_are_options(spark, tmp_path):
     line = LINE.replace(";", "|").replace("ALFA", "SÃO;JOÃO")
     (tmp_path / "a.txt").write_bytes(line.encode("latin-1"))
@@ -88,7 +148,7 @@ def test_delimiter_and_encoding_are_options(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "option", [{"delimiter": '"'}, {"delimiter": ";;"}, {"encoding": "UTF-16"}]
+    "option", [{"delimiter": '"'}, {"delimiter": ";;"}, {"encoding": "UTF-16"}, {"header": ["one"]}]
 )
 def test_unusable_options_are_refused(spark, tmp_path, option):
     with pytest.raises(ValueError):
@@ -98,5 +158,5 @@ def test_unusable_options_are_refused(spark, tmp_path, option):
 @pytest.mark.parametrize("format", ["csv", "json", "parquet", "orc"])
 def test_staging_is_read_as_text_from_any_format(spark, tmp_path, format):
     row, path = staged(municipality_id="0042"), str(tmp_path / "extract")
-    frame(spark, "staging_payments", [row]).write.save(path, format)
-    assert rows(read_staging(spark, path, format)) == [row]
+    frame(spark, "staging_payments", [row]).write.save(path, format, sep=";")
+    assert rows(read_staging(spark, path, format), *STAGING.names) == [row]

@@ -1,17 +1,22 @@
 """Loading extracts. Invalid rows are made up for the tests."""
 
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
 from stipend.operators.integrity import IntegrityError, require_sound_keys
-from stipend.operators.staging import extract_municipalities, unconvertible_payments
-from stipend.plans import loads, steps
+from stipend.operators.staging import (
+    convert_payments,
+    extract_municipalities,
+    unconvertible_payments,
+)
+from stipend.plans import counter_upkeep, loads, steps
 from stipend.schema import PAYMENT_VALUES, STAGING, STAR
 from stipend.sources.warehouse import Warehouse
-from tests.support import frame, month, paid, rows, staged, warehouse_of
+from tests.support import files_of, frame, jobs_started_by, month, paid, rows, staged, warehouse_of
 
 
 @pytest.fixture
@@ -57,7 +62,12 @@ def test_refresh_replaces_the_tables_and_leaves_its_source_alone(country, extrac
 
 @pytest.mark.parametrize(
     "load",
-    [loads.load_star, loads.load_increment, loads.merge_republished_extract, loads.load_by_month],
+    [
+        loads.load_star,
+        loads.load_increment,
+        loads.merge_republished_extract,
+        partial(loads.load_by_month, name="first"),
+    ],
 )
 def test_a_strict_load_fails_on_one_invalid_row(country, extract, load):
     with pytest.raises(IntegrityError, match="invalid rows"):
@@ -72,6 +82,14 @@ def test_a_load_is_not_published_over_a_broken_key(spark, tmp_path, extract):
     assert payment_ids(Warehouse(spark, warehouse.root)) == []
 
 
+def test_a_broken_key_that_the_extract_never_names_stops_no_load(
+    spark, tmp_path, extract, at_any_size
+):
+    warehouse = warehouse_of(spark, tmp_path, persons=[(9, "P9", None), (9, "TWIN", None)])
+    loads.load_increment(warehouse, extract(staged()))
+    assert len(payment_ids(warehouse)) == 1
+
+
 def test_increments_keep_stored_rows_and_append_every_payment(country, extract):
     months = {"payroll_month": "202401", "reference_month": "202401"}
     staging = extract(
@@ -104,6 +122,15 @@ def test_merging_a_new_payroll_rewrites_no_stored_payment(country, extract):
     assert stored in country.parts("payments")
 
 
+def test_republishing_one_month_leaves_the_files_of_the_others(new_warehouse, extract, at_any_size):
+    months = [staged(payroll_month=f"2024-0{number}-01") for number in (1, 2, 3)]
+    loads.load_star(new_warehouse, extract(*months).coalesce(1))
+    before = files_of(new_warehouse, "payments")
+    assert loads.merge_republished_extract(new_warehouse, extract(months[1])).count() == 3
+    (rewritten,) = before - files_of(new_warehouse, "payments")
+    assert len(before) == 3 and "2024-02" in rewritten
+
+
 def test_a_refused_delivery_leaves_nothing_but_its_offending_rows(new_warehouse, extract):
     february = {"payroll_month": "2024-02-10", "person_id": "2", "municipality_id": "20"}
     staging = extract(
@@ -135,14 +162,14 @@ def test_a_stopped_monthly_load_resumes_without_loss_or_doubling(spark, new_ware
             raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        loads.load_by_month(new_warehouse, staging, before_publishing=stop_in_february)
+        loads.load_by_month(new_warehouse, staging, "first", before_publishing=stop_in_february)
     restarted = Warehouse(spark, new_warehouse.root)
     assert restarted.unused_parts()
     assert [restarted.read(table).count() for table in STAR] == [1, 1, 1]
 
-    assert loads.load_by_month(restarted, staging) == ["2024-02", "undated"]
+    assert loads.load_by_month(restarted, staging, "first") == ["2024-02", "undated"]
     finished = restarted.version
-    assert loads.load_by_month(restarted, staging) == []
+    assert loads.load_by_month(restarted, staging, "first") == []
     assert restarted.version == finished
     assert rows(restarted.read("payments"), "person_id") == [(1,), (2,)]
     assert rows(restarted.read(steps.REJECTED_ROWS), "reason") == [
@@ -152,6 +179,51 @@ def test_a_stopped_monthly_load_resumes_without_loss_or_doubling(spark, new_ware
     assert loads.load_by_month(restarted, extract(staged()), name="late rows") == ["2024-01"]
 
 
+def test_other_rows_for_a_finished_month_are_refused(new_warehouse, extract):
+    loads.load_by_month(new_warehouse, extract(staged()), "first")
+    for january in ([staged(amount="601")], [staged()] * 3):
+        different = extract(*january, staged(payroll_month="2024-02-01"))
+        with pytest.raises(IntegrityError, match="2024-01 was loaded with other rows"):
+            loads.load_by_month(new_warehouse, different, "first")
+    assert len(payment_ids(new_warehouse)) == 1
+
+
+@pytest.mark.parametrize("rows_per_wave", [2, 100])
+def test_each_month_appears_with_its_own_keys_and_counter(country, extract, rows_per_wave):
+    counter_upkeep.add_counter(country, keep_current=True)
+    arrivals = [("1", "7", "12"), ("2", "7", "40"), ("3", "7", "12"), ("3", "8", "40")]
+    staging = extract(
+        *(
+            staged(payroll_month=f"2024-{m}-1", person_id=p, municipality_id=at)
+            for m, p, at in arrivals
+        )
+    )
+    versions = []
+    options = {
+        "rows_per_wave": rows_per_wave,
+        "before_publishing": lambda _: versions.append(country.pinned()),
+    }
+    loads.load_by_month(country, staging, "first", **options)
+
+    def state(tables):
+        counters = dict(rows(tables.read("municipalities"), "municipality_id", "beneficiary_count"))
+        return tables.read("persons").count(), counters[12], counters.get(40)
+
+    assert [*map(state, versions), state(country)] == [
+        (6, 0, None),
+        (7, 1, None),
+        (7, 1, 1),
+        (8, 1, 2),
+    ]
+    require_sound_keys(*map(country.read, STAR))
+
+
+def test_stray_months_cost_no_jobs_of_their_own(spark, new_warehouse, extract):
+    staging = extract(*(staged(payroll_month=f"{year}-1-1") for year in range(1900, 2100)))
+    assert jobs_started_by(spark, lambda: loads.load_by_month(new_warehouse, staging, "first")) < 40
+    assert len(set(payment_ids(new_warehouse))) == 200
+
+
 def test_import_separates_malformed_lines_and_a_refresh_drops_staging(new_warehouse, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.csv").write_text("2024-01-01;2024-01-01;MG;10;ALFA;;1;P1;600,00\nEND")
@@ -171,4 +243,5 @@ def test_a_stray_misspelling_does_not_rename_a_municipality(extract):
 
 def test_only_rows_with_a_person_count_as_unconvertible(extract):
     staging = extract(staged(state=None), staged(amount="x"), staged(amount="x", person_id=""))
-    assert rows(unconvertible_payments(staging)) == [(*staged(amount="x"), "amount")]
+    unconvertible = unconvertible_payments(convert_payments(staging))
+    assert rows(unconvertible) == [(*staged(amount="x"), "amount")]

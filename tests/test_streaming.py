@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stipend.operators.integrity import require_sound_keys
-from stipend.plans import steps
+from stipend.plans import changes, steps
+from stipend.plans.loads import load_increment
+from stipend.reports.headcounts import counter_lookup
 from stipend.reports.load_summaries import municipality_summary
 from stipend.schema import STAR
 from stipend.sources.tables import read_arrivals
 from stipend.sources.warehouse import Warehouse
 from stipend.streaming import counters, loads, monitors
-from tests.support import month, offered, paid, rows, staged, write_file
+from tests.support import frame, month, offered, paid, rows, staged, write_file
 
 
 class DiesBeforePublishing(Warehouse):
@@ -58,6 +60,11 @@ def payments(*offers):
     return {"new_payments": offers}
 
 
+def renumber(warehouse, kind, change):
+    table = {"person": "persons", "municipality": "municipalities"}[kind]
+    changes.update_cascade(warehouse, table, frame(warehouse.spark, f"{kind}_id_changes", [change]))
+
+
 def nonzero(warehouse, table):
     counts = rows(warehouse.read(table), "municipality_id", "beneficiary_count")
     assert len(counts) == 5
@@ -173,15 +180,51 @@ def test_a_stream_that_lost_its_checkpoint_does_not_start(spark, country, tmp_pa
         loads.stream_checked_append(country, read_arrivals(spark, str(tmp_path), "new_payments"))
 
 
-def test_a_stream_with_an_interval_keeps_running_on_rocksdb(spark, country, tmp_path):
-    write_file(tmp_path / "inbox" / "0.parquet", "new_payments", [offered(1, 10)])
+def test_a_running_stream_sees_what_others_publish_between_batches(spark, country, tmp_path):
+    write_file(tmp_path / "inbox" / "0.parquet", "new_payments", [offered(3, 10)])
     arrivals = read_arrivals(spark, str(tmp_path / "inbox"), "new_payments")
-    query = counters.stream_beneficiary_counts(country, arrivals, interval="100 milliseconds")
+    query = counters.stream_live_counter(country, arrivals, interval="100 milliseconds")
     try:
         query.processAllAvailable()
-        assert query.isActive
-        assert "rocksdbGetCount" in query.recentProgress[0].stateOperators[0].customMetrics
+        assert rows(counter_lookup(country.read("municipalities"), 10)) == [("ALFA", 3)]
+        renumber(Warehouse(spark, country.root), "municipality", (10, 99))
+        write_file(tmp_path / "1.parquet", "new_payments", [offered(3, 99), offered(4, 99)])
+        (tmp_path / "1.parquet").rename(tmp_path / "inbox" / "1.parquet")
+        query.processAllAvailable()
     finally:
         query.stop()
-    assert nonzero(country, counters.BENEFICIARY_COUNTS) == {10: 1}
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert rows(counter_lookup(country.read("municipalities"), 99)) == [("ALFA", 4)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (counters.stream_beneficiary_counts, counters.BENEFICIARY_COUNTS),
+        (counters.stream_continuous_dependency, counters.DEPENDENCY_COUNTS),
+        (counters.stream_new_person_counts, counters.NEW_PERSON_COUNTS),
+    ],
+)
+def test_counts_equal_a_recount_after_keys_change_between_batches(
+    spark, country, tmp_path, job, table
+):
+    def deliver(name, *offers):
+        registered = [(offer[3], "NEW", None, None) for offer in offers]
+        inputs = {"new_persons": registered} if table == counters.NEW_PERSON_COUNTS else {}
+        streams = []
+        for kind, arriving in (inputs | payments(*offers)).items():
+            write_file(tmp_path / kind / name, kind, arriving)
+            streams.append(read_arrivals(spark, str(tmp_path / kind), kind))
+        job(country, *streams).awaitTermination()
+
+    # Person 7 turns out to be person 50, and municipality 12 is given up.
+    deliver("first", offered(7, 10), offered(50, 10), offered(8, 12))
+    newcomers = frame(spark, "staging_payments", [staged(person_id="7", municipality_id="40")])
+    load_increment(country, newcomers)
+    renumber(country, "person", (7, 50))
+    renumber(country, "municipality", (10, 99))
+    changes.delete_restrict(
+        country, "municipalities", frame(spark, "municipality_deletes", [(1, 12)])
+    )
+    deliver("second", offered(50, 99), offered(8, 40), offered(9, 40))
+    counts = country.read(table).drop("municipality_name", "state")
+    assert {place: count for place, count, *_ in rows(counts) if count} == {40: 2, 99: 1}

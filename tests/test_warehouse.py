@@ -11,7 +11,7 @@ from stipend.plans.loads import compact
 from stipend.session import side_by_side
 from stipend.sources.scratch import scratch_table, shared_folder
 from stipend.sources.warehouse import Warehouse
-from tests.support import frame, rows
+from tests.support import files_of, frame, rows
 
 
 def reopened(warehouse):
@@ -74,6 +74,43 @@ def test_a_revision_rewrites_only_the_affected_parts(country):
     assert rows(country.read("persons"), "person_id")[-2:] == [(6,), (8,)]
 
 
+def test_a_revision_keeps_the_other_files_of_an_oddly_named_attached_table(spark, tmp_path):
+    folder = tmp_path / "a b+c%é"
+    persons = frame(spark, "persons", [(person, "P", f"T {person % 3}") for person in range(12)])
+    persons.repartition(2).write.partitionBy("tax_id").parquet(f"{folder}/persons.parquet")
+    warehouse = Warehouse(spark, f"{folder}/warehouse").attach(str(folder), "persons")
+    for person in range(0, 9, 3):
+        before, chosen = files_of(warehouse, "persons"), F.col("person_id") == person
+        with warehouse.change() as draft:
+            draft.revise(
+                "persons", lambda rows: rows.where(chosen), lambda rows: rows.where(~chosen)
+            )
+        assert len(before - files_of(warehouse, "persons")) == 1
+    assert rows(reopened(warehouse).read("persons")) == rows(
+        persons.where("person_id NOT IN (0, 3, 6)")
+    )
+
+
+def test_an_empty_append_adds_no_part(spark, country):
+    before = country.parts("persons")
+    with country.change() as draft:
+        assert rows(draft.append("persons", frame(spark, "persons", []))) == []
+    assert country.parts("persons") == before
+
+
+def test_folding_keeps_the_list_of_parts_short(spark, country):
+    add_person(country, 7)
+    earlier = country.pinned()
+    for person in range(10, 28):
+        with country.change() as draft:
+            draft.append("persons", frame(spark, "persons", [(person, "NEW", None)]))
+            draft.fold_small_parts()
+    assert len(country.parts("persons")) == 2 + 2 + 2
+    assert rows(country.since(earlier).read("persons"), "person_id") == [
+        (n,) for n in range(10, 28)
+    ]
+
+
 @pytest.mark.parametrize("table", ["municipalities", "persons", "payments"])
 def test_compaction_keeps_the_rows(country, table):
     add_person(country, 7)
