@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from stipend.llm.arrays import owners
+from stipend.llm.arrays import owners, runs
 
 # A feature gets a weight if a likelihood-ratio test ties it to a grade at the 0.001 level.
 CRITICAL = 10.83
@@ -44,8 +44,8 @@ def fit_ordinal(examples: list[np.ndarray], ratings: np.ndarray, penalty: float)
     if len(grades) < 2:
         return OrdinalModel(grades.tolist(), [], np.zeros(0, np.int32), np.zeros(0))
     features, scales = _evidence(examples, level)
-    used = [find(features, example)[1] for example in examples]
-    row, column = owners(np.array([len(one) for one in used])), np.concatenate(used)
+    used = [find(features, example)[1].astype(np.int32) for example in examples]
+    row, column = owners(np.array([len(one) for one in used])), np.concatenate(used, dtype=np.intp)
     cuts = len(grades) - 1
 
     def unpacked(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,14 +78,22 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(values / 2)) / 2
 
 
+def _counted(examples: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature and its number of examples. Sorting in place spares a copy of them all."""
+    features = np.concatenate(examples)
+    features.sort()
+    first, counts = runs(features)
+    return features[first], counts
+
+
 def _evidence(examples: list[np.ndarray], level: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features that tell some grade from the others, and a shrunken log odds ratio of each."""
-    features, total = np.unique(np.concatenate(examples), return_counts=True)
+    features, total = _counted(examples)
     features, total = features[total > 1], total[total > 1]
     evidence = np.zeros(len(features))
     for own in range(level.max() + 1):
         members = [examples[at] for at in np.flatnonzero(level == own)]
-        seen, counts = np.unique(np.concatenate(members), return_counts=True)
+        seen, counts = _counted(members)
         found, at = find(features, seen)
         inside = np.bincount(at, counts[found], len(features))
         # Rows are this grade and the others, columns with and without the feature. One imagined

@@ -1,6 +1,7 @@
 """Grading documents by ordinal regression on hashed features of their whole text."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,8 @@ from stipend.llm.corpus import one_per_id
 from stipend.llm.ordinal import OrdinalModel, find, fit_ordinal
 from stipend.llm.text import WORD, Words
 
+MODEL = "grades array<long>, thresholds array<double>, features array<int>, weights array<double>"
+
 STEM_BYTES = (5, 7)
 
 # The second and third occurrence of a word or stem are features of their own.
@@ -90,14 +93,28 @@ def _examples(batches: Batches) -> Batches:
         yield batch.drop_columns("text").append_column("features", per_text)
 
 
+def _fit(batches: Batches, penalty: float) -> Batches:
+    sample = {
+        (doc_id.as_py(), grade.as_py()): features.values.to_numpy()
+        for batch in batches
+        for doc_id, grade, features in zip(*batch.columns)
+    }
+    rated = sorted(sample)
+    grades = np.array([grade for _, grade in rated], np.int64)
+    model = fit_ordinal([sample[rating] for rating in rated], grades, penalty)
+    kinds = (pa.int64(), pa.float64(), pa.int32(), pa.float64())
+    fields = zip(vars(model).items(), kinds, strict=True)
+    yield pa.record_batch({name: pa.array([held], pa.list_(kind)) for (name, held), kind in fields})
+
+
 def train_quality_model(
     documents: DataFrame, ratings: DataFrame, max_examples: int = 20_000, penalty: float = 1.0
 ) -> OrdinalModel:
     """Fit a model to `ratings` (`doc_id`, integer `grade`; higher is better).
 
-    The fit is the one step that runs outside the executors. It sees the features of at most
-    `max_examples` ratings, drawn by a hash of the id. A document may have several grades, each of
-    which counts once. Null grades, and ratings of absent or wordless texts, are left out.
+    The fit runs in one task. It sees the features of at most `max_examples` ratings, drawn by a
+    hash of the id. A document may have several grades, each of which counts once. Null grades, and
+    ratings of absent or wordless texts, are left out.
     """
     texts = one_per_id(documents.select("doc_id", "text"))
     drawn = (
@@ -109,11 +126,10 @@ def train_quality_model(
         .limit(max_examples)
     )
     rated = texts.join(F.broadcast(drawn), "doc_id").where(F.col("text").rlike(WORD))
-    sample = rated.mapInArrow(_examples, "doc_id long, grade long, features array<int>").toArrow()
-    grades = sample["grade"].to_numpy()
-    order = np.lexsort((grades, sample["doc_id"].to_numpy()))
-    examples = [features.values.to_numpy() for features in sample["features"]]
-    return fit_ordinal([examples[at] for at in order], grades[order], penalty)
+    sample = rated.mapInArrow(_examples, "doc_id long, grade long, features array<int>")
+    (model,) = sample.repartition(1).mapInArrow(partial(_fit, penalty=penalty), MODEL).collect()
+    features, weights = np.array(model.features, np.int32), np.array(model.weights)
+    return OrdinalModel(model.grades, model.thresholds, features, weights)
 
 
 def grade_documents(
