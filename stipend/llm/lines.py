@@ -35,7 +35,7 @@ from stipend.llm.parcels import PARCELS, Post, scatter
 from stipend.llm.text import NEWLINE, SPACE, code_points, folding_table
 from stipend.llm.workspace import Workspace
 from stipend.operators.joins import lookup
-from stipend.sources.scratch import materialize_measuring
+from stipend.sources.scratch import materialize, materialize_measuring
 
 # N-grams start as pairs and grow by one character at each of these lengths of a form. With a fixed
 # width, all long lines of a language would share most n-grams and get like fingerprints.
@@ -86,10 +86,7 @@ def remove_repeated_lines(
             lambda one, other: distance(one, other) <= radius,
             match,
         ).components()
-        repeats, found = materialize_measuring(
-            _repeats(space, lines, forms, labels), lines=F.sum(F.size("repeats"))
-        )
-    return _without(rows, repeats, found["lines"] or 0)
+        return _without(rows, materialize(_repeats(space, lines, forms, labels)))
 
 
 def normal_form(line: str, table: np.ndarray) -> str:
@@ -234,11 +231,9 @@ def _repeats(space: Workspace, lines: DataFrame, forms: DataFrame, labels: DataF
     return later.groupBy("doc_id").agg(F.collect_list("line").alias("repeats"))
 
 
-def _without(rows: DataFrame, repeats: DataFrame, entries: int) -> DataFrame:
+def _without(rows: DataFrame, repeats: DataFrame) -> DataFrame:
     packed = rows.select("doc_id", F.struct("*").alias("row"))
-    split = beside_texts(packed, repeats, "left", entries).withColumn(
-        "lines", F.split("row.text", "\n")
-    )
+    split = beside_texts(packed, repeats, "left").withColumn("lines", F.split("row.text", "\n"))
     count = F.array_size("lines")
     kept = F.array_except(F.sequence(F.lit(0), count - 1), "repeats")
     text = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
