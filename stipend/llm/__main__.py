@@ -13,6 +13,8 @@ QUERIES = (
     queries.repeated_lines,
     queries.repeated_passages,
     queries.near_duplicate_groups,
+    queries.near_duplicate_classes,
+    queries.near_duplicate_links,
     queries.fingerprint_neighbours,
     queries.nearest_vectors,
     queries.source_mix,

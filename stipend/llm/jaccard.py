@@ -7,7 +7,8 @@ The grouping follows Bouros, Ge and Mamoulis, "Spatio-Textual Similarity Joins"
 2. Two sets can reach the threshold only if their prefixes in that order meet. Documents with the
    same size and prefix form one group, which is indexed once.
 3. Pairs of groups are filtered by length and position, expanded to their members and verified on
-   the whole sets, as far as they are not connected already (see `linking`).
+   the whole sets. `jaccard_join` gives every link, and `jaccard_components` skips those between
+   documents that are connected already (see `linking`).
 
 Shingles are compared by 56-bit hashes. A collision can move a similarity only if it falls within
 the two sets compared.
@@ -16,6 +17,7 @@ the two sets compared.
 from fractions import Fraction
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,13 @@ HASH_BITS = 56
 SHARD_BYTES = 1 << 22
 
 
+class JoinResult(NamedTuple):
+    """Two documents link exactly if `links` has a row for their classes in `members`."""
+
+    members: DataFrame
+    links: DataFrame
+
+
 def jaccard_components(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group documents that are connected by a Jaccard similarity of at least `threshold`.
 
@@ -49,29 +58,42 @@ def jaccard_components(documents: DataFrame, width: int = 5, threshold: float =
     A null, empty or blank text has no shingles and links to nothing. Null and repeated ids are
     treated as in `one_per_id`, other columns are ignored, and no rows give none.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
-    texts = one_per_id(documents.select("doc_id", "text"))
-    with Workspace(texts.sparkSession) as space:
-        sets = space.save(_grouped(_ordered_sets(texts, width, exact), exact))
-        joinable = sets.where(F.col("group").isNotNull())
-        twins = space.save(joinable.groupBy("group", "twin").agg(F.min("doc_id").alias("node")))
-        size = twins.count()
-        nodes = space.save(
-            beside_texts(joinable, twins.select(F.col("node").alias("doc_id")), entries=size)
+    with Workspace(documents.sparkSession) as space:
+        classes = _Classes(space, documents, width, threshold)
+        placed = classes.per_document(classes.join.components())
+        component = F.coalesce("component", "class_id").alias("component_id")
+        return materialize(placed.select("doc_id", "n_shingles", component))
+
+
+def jaccard_join(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> JoinResult:
+    """Every link behind `jaccard_components`, without spelling out the pairs among copies.
+
+    A class holds copies, and near copies that differ only in shingles that nothing else has.
+    `members` gives per document `doc_id`, `n_shingles`, `class_id` (the lowest id in its class) and
+    `n_links`, the number of other documents it links with. `links` gives `class_id` <=
+    `other_class_id` and the `similarity` of their members; a class of several links with itself.
+
+    The work grows with the number of links, so deduplication should use `jaccard_components`.
+    Odd rows are treated as they are there.
+    """
+    with Workspace(documents.sparkSession) as space:
+        classes = _Classes(space, documents, width, threshold)
+        within = classes.twins.where("members > 1").select("node", "node")
+        links = classes.join.verified(classes.join.candidates().union(within), similarity=_jaccard)
+        both_ways = links.selectExpr("a AS own", "b AS node").union(
+            links.where("a != b").select("b", "a")
+        )
+        others = F.col("members") - (F.col("own") == F.col("node")).cast("long")
+        degrees = (
+            lookup(both_ways, classes.twins.select("node", "members"), "node", size=classes.count)
+            .groupBy(F.col("own").alias("node"))
+            .agg(F.sum(others).alias("n_links"))
+        )
+        members = classes.per_document(degrees).fillna({"n_links": 0})
+        return JoinResult(
+            materialize(members.select("doc_id", "n_shingles", "class_id", "n_links")),
+            materialize(links.toDF("class_id", "other_class_id", "similarity")),
         )
-        labels = SimilarityJoin(
-            space,
-            nodes.select(F.col("doc_id").alias("node"), "group", F.col("tokens").alias("payload")),
-            space.save(_postings(nodes)),
-            partial(_plausible, threshold=exact),
-            partial(_match, threshold=exact),
-        ).components()
-        linked = lookup(twins, labels, "node", "left", size=size)
-        placed = lookup(sets.drop("tokens", "prefix"), linked, ["group", "twin"], "left", size=size)
-        component = F.coalesce("component", "node", "doc_id").alias("component_id")
-        return materialize(placed.select("doc_id", F.col("size").alias("n_shingles"), component))
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -81,6 +103,40 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return beside_texts(rows, later.select("doc_id"), "left_anti", later.count())
 
 
+class _Classes:
+    """The documents' `sets`, their `count` classes of `twins`, and the `join` of those classes."""
+
+    def __init__(self, space: Workspace, documents: DataFrame, width: int, threshold: float):
+        if width < 1 or not 0 < threshold <= 1:
+            raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
+        exact = Fraction(threshold).limit_denominator(10**6)
+        texts = one_per_id(documents.select("doc_id", "text"))
+        self.sets = space.save(_grouped(_ordered_sets(texts, width, exact), exact))
+        joinable = self.sets.where(F.col("group").isNotNull())
+        self.twins = space.save(
+            joinable.groupBy("group", "twin").agg(
+                F.min("doc_id").alias("node"), F.count("*").alias("members")
+            )
+        )
+        self.count = self.twins.count()
+        firsts = self.twins.select(F.col("node").alias("doc_id"))
+        nodes = space.save(beside_texts(joinable, firsts, entries=self.count))
+        self.join = SimilarityJoin(
+            space,
+            nodes.select(F.col("doc_id").alias("node"), "group", F.col("tokens").alias("payload")),
+            space.save(_postings(nodes)),
+            partial(_plausible, threshold=exact),
+            partial(_match, threshold=exact),
+        )
+
+    def per_document(self, per_node: DataFrame) -> DataFrame:
+        """Each document's `n_shingles` and `class_id`, with that class's row of `per_node`."""
+        known = lookup(self.twins, per_node, "node", "left", size=self.count)
+        sets = self.sets.select("doc_id", F.col("size").alias("n_shingles"), "group", "twin")
+        placed = lookup(sets, known, ["group", "twin"], "left", size=self.count)
+        return placed.withColumn("class_id", F.coalesce("node", "doc_id"))
+
+
 def _reaches(overlap: Column | int, sizes: Column | int, threshold: Fraction) -> Column | bool:
     """Whether two sets with `sizes` shingles between them, `overlap` in common, are similar."""
     return threshold.denominator * overlap >= threshold.numerator * (sizes - overlap)
@@ -191,7 +247,17 @@ def _plausible(one: Column, other: Column, threshold: Fraction) -> Column:
     return _reaches(F.least(one["rest"], other["rest"]), one["size"] + other["size"], threshold)
 
 
-def _match(one: bytes, other: bytes, threshold: Fraction) -> bool:
+def _overlap(one: bytes, other: bytes) -> tuple[int, int]:
+    """The number of shingles that two sets have in common, and the sum of their sizes."""
     left, right = np.frombuffer(one, np.int64), np.frombuffer(other, np.int64)
     found = right.take(np.searchsorted(right, left[1:]), mode="clip")
-    return _reaches(int(np.sum(found == left[1:])), int(~left[0] + ~right[0]), threshold)
+    return int(np.sum(found == left[1:])), int(~left[0] + ~right[0])
+
+
+def _match(one: bytes, other: bytes, threshold: Fraction) -> bool:
+    return _reaches(*_overlap(one, other), threshold)
+
+
+def _jaccard(one: bytes, other: bytes) -> float:
+    overlap, sizes = _overlap(one, other)
+    return overlap / (sizes - overlap)

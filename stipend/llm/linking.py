@@ -52,7 +52,7 @@ class SimilarityJoin:
         """Each `node` that has a link, with the lowest node of its `component`."""
         nodes = self.nodes.select("node", "group")
         size = nodes.count()
-        labels = _components(self._verified(self._spokes(nodes, size)))
+        labels = _components(self.verified(self._spokes(nodes, size)))
         before = float("inf")
         while True:
             members = _labelled(nodes, labels, size)
@@ -63,10 +63,50 @@ class SimilarityJoin:
             # Hubs are tried for as long as many pairs are left and a turn removes a good part.
             if work <= FEW_PARTNERS * count or work > before * PROGRESS:
                 pairs = self._all_pairs(postings, members, count)
-                return _components(labels.union(self._verified(pairs)))
-            labels = _components(labels.union(self._verified(self._hub_pairs(postings, count))))
+                return _components(labels.union(self.verified(pairs)))
+            labels = _components(labels.union(self.verified(self._hub_pairs(postings, count))))
             before = work
 
+    def candidates(self) -> DataFrame:
+        """Every two nodes `a` < `b` that pass the filter, for those who need each link."""
+        members = self.nodes.select("node", "group", F.col("node").alias("component"))
+        postings = self._unsettled(members, members.count())
+        pairs = self._all_pairs(postings, members, postings.count())
+        return pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+    def verified(self, pairs: DataFrame, **measures: Callable[[Any, Any], float]) -> DataFrame:
+        """The pairs (`a`, `b`) that match, with the named `measures` of their payloads.
+
+        Pairs are dealt out evenly, and payloads follow them.
+        """
+        pairs = self.space.save(pairs.select("a", "b"))
+        count, match = pairs.count(), self.match
+        if not count:
+            return pairs.select("*", *(F.lit(0.0).alias(name) for name in measures))
+        lot = F.pmod(F.xxhash64("a", "b"), F.lit(ceil(count / PAIRS_PER_CALL))).alias("lot")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), lot)
+        wanted = wanted.groupBy("node").agg(F.collect_set("lot").alias("lots"))
+        wanted = wanted.hint("broadcast" if is_small(wanted, 2 * count) else "merge")
+        sent = self.nodes.join(wanted, "node").select(
+            F.explode("lots").alias("lot"), "node", "payload"
+        )
+
+        def matching(lot: pa.Table, payloads: pa.Table) -> pa.Table:
+            payload = dict(zip(payloads["node"].to_pylist(), payloads["payload"].to_pylist()))
+
+            def compared(some: pa.Table, compare: Callable[[Any, Any], Any]) -> list:
+                ends = zip(some["a"].to_pylist(), some["b"].to_pylist())
+                return [compare(payload[a], payload[b]) for a, b in ends]
+
+            links = lot.select(["a", "b"]).filter(compared(lot, match))
+            for name, measure in measures.items():
+                links = links.append_column(name, pa.array(compared(links, measure), pa.float64()))
+            return links
+
+        lots = pairs.select(lot, "a", "b").groupBy("lot").cogroup(sent.groupBy("lot"))
+        columns = ", ".join(["a long, b long", *(f"{name} double" for name in measures)])
+        return self.space.save(lots.applyInArrow(matching, columns))
+
     def _spokes(self, nodes: DataFrame, size: int) -> DataFrame:
         """Each node with its group's leader, and each leader with its largest bucket's hub."""
         leaders = nodes.groupBy("group").agg(F.min("node").alias("cell"))
@@ -158,28 +198,6 @@ class SimilarityJoin:
             .selectExpr("a.kind AS a_kind", "b.kind AS b_kind", "a.members * b.members AS pairs")
         )
 
-    def _verified(self, pairs: DataFrame) -> DataFrame:
-        """The pairs (`a`, `b`) that match. They are dealt out evenly, and payloads follow them."""
-        pairs = self.space.save(pairs.select("a", "b"))
-        count, match = pairs.count(), self.match
-        if not count:
-            return pairs
-        lot = F.pmod(F.xxhash64("a", "b"), F.lit(ceil(count / PAIRS_PER_CALL))).alias("lot")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), lot)
-        wanted = wanted.groupBy("node").agg(F.collect_set("lot").alias("lots"))
-        wanted = wanted.hint("broadcast" if is_small(wanted, 2 * count) else "merge")
-        sent = self.nodes.join(wanted, "node").select(
-            F.explode("lots").alias("lot"), "node", "payload"
-        )
-
-        def matching(lot: pa.Table, payloads: pa.Table) -> pa.Table:
-            payload = dict(zip(payloads["node"].to_pylist(), payloads["payload"].to_pylist()))
-            ends = zip(lot["a"].to_pylist(), lot["b"].to_pylist())
-            return lot.select(["a", "b"]).filter([match(payload[a], payload[b]) for a, b in ends])
-
-        lots = pairs.select(lot, "a", "b").groupBy("lot").cogroup(sent.groupBy("lot"))
-        return self.space.save(lots.applyInArrow(matching, "a long, b long"))
-
 
 def _hub(*more: str) -> Column:
     """Aggregate postings into the one of lowest rank."""

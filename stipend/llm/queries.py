@@ -110,8 +110,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(read(spark, data_dir))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies, and how many documents reach a similarity of 0.8 with it."""
+    return jaccard.jaccard_join(read(spark, data_dir)).members
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two classes of copies whose Jaccard similarity is at least 0.8, with its value."""
+    return jaccard.jaccard_join(read(spark, data_dir)).links
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade (junk 0, toxic 1, clean 2) and whether it is kept."""
+    """Each document's expected grade (toxic 0, junk 1, clean 2) and whether it is kept."""
     judged = graded(read(spark, data_dir), read(spark, data_dir, "labels"))
     return judged.select("doc_id", "expected_grade", "tail_probability", "keep")
 

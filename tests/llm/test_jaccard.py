@@ -1,13 +1,14 @@
 """The grouped prefix join, against comparing all pairs."""
 
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
 
 from stipend.llm import jaccard, linking, parcels, queries
-from stipend.llm.jaccard import drop_near_duplicates, jaccard_components
+from stipend.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from tests.llm.support import (
     ODD_ROWS,
     ODD_TEXTS,
@@ -21,17 +22,23 @@ from tests.llm.support import (
 from tests.support import rows
 
 
-def by_brute_force(texts: dict, width: int, threshold: str) -> list[tuple]:
+def sets_and_links(texts: dict, width: int, threshold: str) -> tuple[dict, dict]:
+    """Each text's shingles, and the similarity of each linked pair, the lower id first."""
     sets = {}
     for doc_id, text in texts.items():
         words = words_of((text or "").encode().lower().decode())
         starts = range(max(len(words) - width + 1, bool(words)))
         sets[doc_id] = {tuple(words[at : at + width]) for at in starts}
-    links = [
-        (one, other)
-        for (one, a), (other, b) in combinations(sets.items(), 2)
+    links = {
+        (one, other): shared / (len(a) + len(b) - shared)
+        for (one, a), (other, b) in combinations(sorted(sets.items()), 2)
         if (shared := len(a & b)) and shared >= Fraction(threshold) * (len(a) + len(b) - shared)
-    ]
+    }
+    return sets, links
+
+
+def by_brute_force(texts: dict, width: int, threshold: str) -> list[tuple]:
+    sets, links = sets_and_links(texts, width, threshold)
     components = lowest_linked(sets, links)
     return sorted((doc_id, len(sets[doc_id]), components[doc_id]) for doc_id in sets)
 
@@ -56,6 +63,33 @@ def test_components_are_those_of_all_pairs(spark, width, threshold):
     assert rows(found) == by_brute_force(texts | ODD_TEXTS, width, threshold)
 
 
+def test_classes_and_their_links_expand_to_exactly_the_similar_pairs(spark, at_any_size):
+    texts = related_texts(4)
+    joined = jaccard_join(corpus(spark, [*texts.items(), *ODD_ROWS]))
+    sets, expected = sets_and_links(texts | ODD_TEXTS, 5, "0.8")
+    degrees = Counter(doc_id for pair in expected for doc_id in pair)
+    assert rows(joined.members, "doc_id", "n_shingles", "n_links") == sorted(
+        (doc_id, len(shingles), degrees[doc_id]) for doc_id, shingles in sets.items()
+    )
+    classes, links = {}, rows(joined.links)
+    for class_id, doc_id in rows(joined.members, "class_id", "doc_id"):
+        classes.setdefault(class_id, []).append(doc_id)
+    assert all(class_id == min(members) for class_id, members in classes.items())
+    assert len({frozenset(link[:2]) for link in links}) == len(links) < len(expected)
+    assert expected == {
+        (min(pair), max(pair)): similarity
+        for one, other, similarity in links
+        for pair in product(classes[one], classes[other])
+        if pair[0] != pair[1]
+    }
+
+
+def test_thousands_of_copies_are_one_link(spark):
+    joined = jaccard_join(corpus(spark, [(at, "the same few words") for at in range(5000)]))
+    assert rows(joined.links) == [(0, 0, 1.0)]
+    assert set(rows(joined.members, "class_id", "n_links")) == {(0, 4999)}
+
+
 def test_the_result_is_the_same_when_everything_is_split(spark, monkeypatch):
     monkeypatch.setattr(parcels, "FAN_OUT", 4)
     monkeypatch.setattr(jaccard, "SHARD_BYTES", 20_000)
@@ -80,13 +114,13 @@ def test_exactly_the_threshold_links(spark, nothing_is_small):
 
 def test_a_large_family_of_near_copies_takes_linear_work(spark, monkeypatch):
     random, compared = Random(2), []
-    base, verified = made_up_words(random, 200), linking.SimilarityJoin._verified
+    base, verified = made_up_words(random, 200), linking.SimilarityJoin.verified
 
     def counting(join, pairs):
         compared.append(pairs.count())
         return verified(join, pairs)
 
-    monkeypatch.setattr(linking.SimilarityJoin, "_verified", counting)
+    monkeypatch.setattr(linking.SimilarityJoin, "verified", counting)
     family = corpus(spark, [(at, " ".join(mutated(random, base, 2))) for at in range(3000)])
     kept = drop_near_duplicates(family)
     assert kept.columns == family.columns and rows(kept, "doc_id", "group") == [(0, "clash")]
@@ -95,6 +129,7 @@ def test_a_large_family_of_near_copies_takes_linear_work(spark, monkeypatch):
 
 def test_no_documents_give_no_rows(spark):
     assert rows(jaccard_components(corpus(spark, []))) == []
+    assert [rows(table) for table in jaccard_join(corpus(spark, []))] == [[], []]
 
 
 def test_the_query_equals_its_sql(spark, sample_tables):
