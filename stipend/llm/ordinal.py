@@ -12,8 +12,8 @@ import numpy as np
 
 from stipend.llm.arrays import owners, runs
 
-# A feature gets a weight if a likelihood-ratio test ties it to a grade at the 0.001 level.
-CRITICAL = 10.83
+# A feature gets a weight if a likelihood-ratio test ties it to a grade at the 0.01 level.
+CRITICAL = 6.63
 MAX_FEATURES = 1 << 18
 
 
@@ -57,9 +57,8 @@ def fit_ordinal(examples: list[np.ndarray], ratings: np.ndarray, penalty: float)
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         at_least, above = (_logistic(scores - edges[level + up]) for up in (0, 1))
         likelihood = np.maximum(at_least - above, 1e-15)
-        by_lower, by_upper = at_least * (
-            1 - at_least
-        ) / likelihood, above * (above - 1) / likelihood
+        by_lower = at_least * (1 - at_least) / likelihood
+        by_upper = above * (above - 1) / likelihood
         by_edge = np.bincount(level, by_lower)[1:] + np.bincount(level, by_upper)[:-1]
         by_step = np.cumsum(by_edge[::-1])[::-1] * np.append(1, np.exp(point[1:cuts]))
         by_weight = -np.bincount(column, (by_lower + by_upper)[row], len(features)) * scales

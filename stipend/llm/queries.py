@@ -27,7 +27,10 @@ from stipend.llm import (
 from stipend.sources.scratch import materialize
 from stipend.sources.tables import table_path
 
-JUNK, TOXIC, CLEAN = range(3)
+# Toxic is the lowest grade because insults add up. In the middle, their weights would have to stay
+# small enough that a text full of them does not fall through to junk.
+TOXIC, JUNK, CLEAN = range(3)
+
 SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -53,8 +56,8 @@ def duckdb_sql(name: str) -> str:
 def graded(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with their grade, from a model of `labels`. Only clean ones are to be kept."""
     grade = (
-        F.when(F.col("quality") == 0, JUNK)
-        .when(F.col("toxic") == 1, TOXIC)
+        F.when(F.col("toxic") == 1, TOXIC)
+        .when(F.col("quality") == 0, JUNK)
         .when((F.col("quality") == 1) & (F.col("toxic") == 0), CLEAN)
     )
     model = quality.train_quality_model(documents, labels.select("doc_id", grade.alias("grade")))
@@ -93,11 +96,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language.train_language_model(documents.where(~held_out))
-    return language.identify_languages(documents, model).select(
-        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.to_json("spans").alias(
-            "spans"
-        )
-    )
+    labelled = language.identify_languages(documents, model).withColumn("spans", F.to_json("spans"))
+    return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "spans")
 
 
 def fingerprint_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

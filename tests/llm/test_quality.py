@@ -99,11 +99,8 @@ def test_held_out_documents_are_kept_only_if_clean(spark, data_root):
         queries.read(spark, str(data_root / "sf0.1"), t) for t in ("documents", "labels")
     )
     held_out = F.col("doc_id") % 4 == 0
-    judged = queries.graded(documents, labels.where(~held_out)).join(
-        labels.where(held_out), "doc_id"
-    )
-    kind = F.when(F.col("quality") == 0, "junk").when(F.col("toxic") == 1, "toxic").otherwise(
-        "clean"
-    )
+    judged = queries.graded(documents, labels.where(~held_out))
+    judged = judged.join(labels.where(held_out), "doc_id")
+    kind = F.expr("CASE WHEN quality = 0 THEN 'junk' WHEN toxic = 1 THEN 'toxic' ELSE 'clean' END")
     kept = dict(rows(judged.groupBy(kind).agg(F.mean(F.col("keep").cast("int")))))
-    assert kept["clean"] > 0.98 and kept["junk"] < 0.05 and kept["toxic"] < 0.1
+    assert kept["clean"] > 0.98 and kept["junk"] < 0.05 and kept["toxic"] < 0.02
