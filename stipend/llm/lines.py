@@ -29,7 +29,7 @@ from stipend.llm.arrays import (
 from stipend.llm.batches import Batches, slices
 from stipend.llm.corpus import beside_texts, one_per_id
 from stipend.llm.edits import within_edits
-from stipend.llm.fingerprints import distance, table_masks
+from stipend.llm.fingerprints import BITS, distance, table_masks
 from stipend.llm.linking import SimilarityJoin
 from stipend.llm.parcels import PARCELS, Post, scatter
 from stipend.llm.text import NEWLINE, SPACE, code_points, folding_table
@@ -41,9 +41,11 @@ from stipend.sources.scratch import materialize, materialize_measuring
 # width, all long lines of a language would share most n-grams and get like fingerprints.
 WIDER_GRAMS_FROM = 3 ** np.arange(3, 13)
 
-# Eight bits are counted at once in the bytes of one word, which hold this many votes.
-VOTES_PER_BYTE = 255
-LOWEST_BITS = np.uint64(0x0101010101010101)
+# An n-gram's vote on a bit is its hash times that bit's factor, masked and read as a float. Such
+# weights span many orders of magnitude, so a few n-grams decide each bit, and an edit flips about
+# half as many bits as under equal votes. Unrelated lines stay as far apart.
+VOTE_FACTORS = scramble(np.arange(1, BITS + 1)).astype(np.uint32) | 1
+KEEP_FINITE = 0xBFFFFFFF
 
 ENTRIES_PER_SHARD = 500_000
 SMALL_BUCKET = 64
@@ -102,15 +104,14 @@ def line_fingerprints(texts: DataFrame) -> DataFrame:
 
 
 def _majorities(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each non-empty run of hashes, 64 bits that tell which bits most of them have set."""
-    parts = -(-counts // VOTES_PER_BYTE)
-    run, skipped = owners(parts), ranges(0, parts) * VOTES_PER_BYTE
-    part_ends = starts[run] + np.minimum(skipped + VOTES_PER_BYTE, counts[run])
-    edges = np.stack([starts[run] + skipped, part_ends], axis=1).ravel()
-    sums = [np.add.reduceat(hashes >> np.uint64(bit) & LOWEST_BITS, edges)[::2] for bit in range(8)]
-    votes = np.stack(sums, axis=1).view(np.uint8).astype(np.int32)
-    ayes = np.add.reduceat(votes, bounds_of(parts)[:-1])
-    return np.packbits(2 * ayes > counts[:, None], axis=1).view(np.int64).ravel()
+    """For each non-empty run of hashes, the 64 bits on which the votes in favour weigh more."""
+    hashes, edges = hashes.astype(np.uint32), np.stack([starts, starts + counts], axis=1).ravel()
+    votes, won = np.empty_like(hashes), np.empty((len(starts), BITS), bool)
+    for bit, factor in enumerate(VOTE_FACTORS):
+        np.multiply(hashes, factor, out=votes)
+        votes &= KEEP_FINITE
+        won[:, bit] = np.add.reduceat(votes.view(np.float32), edges)[::2] > 0
+    return np.packbits(won, axis=1).view(np.int64).ravel()
 
 
 def _simhashes(folded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -22,7 +22,8 @@ def form_of(line: str) -> str:
 def simhash_bits(form: str) -> np.ndarray:
     width = 2 + sum(len(form) >= 3**power for power in range(3, 13))
     grams = window_hashes(np.array([ord(char) for char in f"{form}\n"]), width)
-    return 2 * np.unpackbits(grams.view(np.uint8)).reshape(-1, 64).sum(axis=0) > len(grams)
+    votes = np.outer(grams.astype(np.uint32), lines.VOTE_FACTORS) & lines.KEEP_FINITE
+    return votes.view(np.float32).sum(axis=0, dtype=float) > 0
 
 
 def by_brute_force(texts: dict, radius: int, similarity: float) -> list[tuple]:
@@ -102,5 +103,17 @@ def test_fingerprints_differ_as_the_votes_of_their_grams_do(spark):
         assert ((a ^ b) % 2**64).bit_count() == differing.sum()
 
 
+@pytest.mark.parametrize(("words", "recall"), [(10, 0.55), (40, 0.9)])
+def test_a_typo_mostly_stays_within_the_radius_and_other_lines_do_not(spark, words, recall):
+    random = Random(6)
+    originals = [" ".join(made_up_words(random, words)) for _ in range(400)]
+    typos = [f"{line[:20]}y{line[21:]}" for line in originals]
+    found = line_fingerprints(corpus(spark, enumerate(originals + typos)))
+    prints = np.array(rows(found, "doc_id", "fingerprint"))[:, 1].astype(np.uint64)
+    original, mistyped = np.split(prints, 2)
+    assert np.mean(np.bitwise_count(original ^ mistyped) <= 4) > recall
+    assert np.bitwise_count(original ^ np.roll(original, 1)).min() > 12
+
+
 def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []) == []
