@@ -32,6 +32,9 @@ from stipend.sources.scratch import materialize
 # An anchor phrase's share of a window. Longer ones recur less by chance but change more often.
 ANCHOR_SHARE = 0.4
 
+# Every group of a split anchor passes its windows on, so tiny groups would only add work.
+LEAST_GROUP = 100
+
 PASSAGE = ["source_id", "source_start", "length"]
 SPANS = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()}))
 CLEANED = """doc_id long, n_words long, n_removed long,
@@ -45,8 +48,8 @@ def remove_repeated_passages(
 
     Gives per document `doc_id`, `n_words`, `n_removed`, the `removed` spans (in words, from 0) and
     the remaining `text`, with its white space as it was. Runs are judged on the input, and a
-    repeat within one document alone stays. An anchor with more than `stretches_per_group`
-    stretches is split between tasks, which does not change the result.
+    repeat within one document alone stays. An anchor with more stretches than an average task, or
+    than `stretches_per_group`, is split between tasks, which does not change the result.
 
     A null text stays null and has no words; texts shorter than `width` stay whole. Null and
     repeated ids are treated as in `one_per_id`, other columns are ignored, and no rows give none.
@@ -84,12 +87,13 @@ def _suspect_stretches(texts: DataFrame, width: int, group_size: int) -> DataFra
         stretches = space.save(texts.mapInArrow(partial(_stretches, width=width), columns))
         recurring = space.save(
             stretches.groupBy("anchor")
-            .agg(
-                F.ceil(F.count("*") / group_size).alias("groups"),
-                (F.min("doc_id") < F.max("doc_id")).alias("recurs"),
-            )
+            .agg(F.count("*").alias("crowd"), (F.min("doc_id") < F.max("doc_id")).alias("recurs"))
             .where("recurs")
         )
+        total = recurring.agg(F.sum("crowd")).first()[0] or 0
+        per_task = max(total // shuffle_partitions(texts.sparkSession), LEAST_GROUP)
+        groups = F.ceil(F.col("crowd") / min(group_size, per_task)).alias("groups")
+        recurring = recurring.select("anchor", groups)
         group = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("groups"))).alias("group")
         stretch = F.struct(group, (F.col("groups") > 1).alias("split"), "start", "windows")
         suspects = lookup(stretches, recurring, "anchor").groupBy("doc_id")

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from stipend.llm import queries
+from stipend.llm import passages, queries
 from stipend.llm.passages import remove_repeated_passages
 from tests.llm.support import (
     ODD_ROWS,
@@ -67,6 +67,15 @@ def test_spans_are_reported_and_other_white_space_stays(spark, nothing_is_small)
     ]
 
 
+def test_a_passage_in_every_document_is_compared_in_many_groups(spark):
+    documents = corpus(spark, [(at, "the same five words again") for at in range(2000)])
+    suspects = passages._suspect_stretches(documents.select("doc_id", "text"), 5, 10_000)
+    groups = suspects.selectExpr("inline(stretches)").groupBy("group").count()
+    assert max(rows(groups, "count")) < (400,)
+    cleaned = remove_repeated_passages(documents, width=5)
+    assert rows(cleaned.where("n_removed = 0"), "doc_id") == [(0,)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(remove_repeated_passages(corpus(spark, []))) == []
 
