@@ -116,8 +116,8 @@ def _hashed_stretches(batches: Batches, width: int) -> Batches:
 def _first_occurrences(batches: Batches) -> Batches:
     """Point runs of windows to where their group has them first, if that is in another document.
 
-    In a split anchor, a window that comes first in its group may not come first in all. It is
-    passed on alone as `open`, with its hash as `meeting`.
+    In a split anchor, a window that comes first in its group may not come first in all. Each of
+    its occurrences in that document is passed on alone as `open`, with its hash as `meeting`.
     """
     for batch in whole_groups(batches, "group"):
         row, hashes = elements(batch["hashes"])
@@ -129,7 +129,8 @@ def _first_occurrences(batches: Batches) -> Batches:
         repeats = np.flatnonzero(doc[source] < doc)
         step, origin = np.arange(len(repeats)), source[repeats]
         heads, windows = runs(row[repeats], repeats - step, doc[origin], start[origin] - step)
-        unsettled = firsts[batch["split"].to_numpy(zero_copy_only=False)[row[firsts]]]
+        split = batch["split"].to_numpy(zero_copy_only=False)[row]
+        unsettled = np.flatnonzero(split & (doc[source] == doc))
         told = np.concatenate([repeats[heads], unsettled])
         is_open = np.arange(len(told)) >= len(heads)
         yield pa.record_batch(
@@ -160,7 +161,7 @@ def _confirmed_passages(texts: DataFrame, suspects: DataFrame, width: int) -> Da
             open boolean, meeting long""",
         )
     )
-    # However often a window occurs, it arrives here once from each group of its anchor.
+    # However many documents have a window, it is open in only one from each group of its anchor.
     source = F.struct("source_id", "source_start")
     earliest = F.min(source).over(Window.partitionBy("open", "meeting"))
     repeats = (

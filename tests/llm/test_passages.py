@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from stipend.llm import passages, queries
+from stipend.llm.batches import SLICE_BYTES
 from stipend.llm.passages import remove_repeated_passages
 from tests.llm.support import (
     ODD_ROWS,
@@ -76,6 +77,17 @@ def test_a_passage_in_every_document_is_compared_in_many_groups(spark):
     assert rows(cleaned.where("n_removed = 0"), "doc_id") == [(0,)]
 
 
+@pytest.mark.parametrize("group", [2, 10_000])
+def test_splitting_an_anchor_loses_no_later_occurrence_in_a_document(spark, group):
+    passage = made_up_words(Random(1), 30)
+    texts = {at: " ".join([*passage, f"own{at}", *passage[at : at + 5]]) for at in range(20)}
+    # The padding gives each copy an automaton of its own, which no other copy's passages reach.
+    texts |= dict.fromkeys(range(20, 32), "a b c d e f g " * 3 + " " * SLICE_BYTES)
+    cleaned = remove_repeated_passages(corpus(spark, texts.items()), 5, group)
+    found = {row.doc_id: words_of(row.text) for row in cleaned.collect()}
+    assert found == kept_by_brute_force(texts, 5)
+
+
 def test_no_documents_give_no_rows(spark):
     assert rows(remove_repeated_passages(corpus(spark, []))) == []
 
