@@ -5,12 +5,15 @@ form gets a SimHash of its character n-grams. Fingerprints within the radius sha
 block key, forms that meet there are verified by edit similarity, and of each connected group of
 forms only the first occurrence stays.
 
+Longer forms have wider n-grams, and fingerprints of different widths are unrelated. So a form is
+also fingerprinted at the width of every shorter form that could be within its allowed edits.
+
 Only hashes are shuffled for this; a line's text is fetched only if it has a candidate. Forms are
 told apart by a 64-bit hash.
 """
 
 from functools import partial
-from math import ceil, floor
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,7 @@ from stipend.llm.arrays import (
     span_hashes,
     window_hashes,
 )
-from stipend.llm.batches import Batches, slices
+from stipend.llm.batches import Batches, lists, slices
 from stipend.llm.corpus import beside_texts, one_per_id
 from stipend.llm.edits import within_edits
 from stipend.llm.fingerprints import BITS, distance, table_masks
@@ -57,8 +60,8 @@ def remove_repeated_lines(
 ) -> DataFrame:
     """Keep only the first occurrence, by `doc_id` and line, of each group of like lines.
 
-    Two normal forms are alike if their fingerprints differ in at most `radius` of 64 bits and one
-    minus their edit distance over the longer length is at least `similarity`. Gives the input's
+    Two normal forms are alike if a fingerprint of each differs in at most `radius` of 64 bits and
+    one minus their edit distance over the longer length is at least `similarity`. Gives the input's
     columns with `text` cleaned, and `n_lines` and `n_removed`, which replace any of those names.
 
     Lines end at a line feed. One without letters and digits always stays, as does a null text,
@@ -70,20 +73,21 @@ def remove_repeated_lines(
 
     def match(one: str, other: str) -> bool:
         one, other = normal_form(one, table.value), normal_form(other, table.value)
-        allowed = floor((1 - similarity) * max(len(one), len(other)) + 1e-9)
-        return within_edits(one, other, allowed)
+        return within_edits(one, other, int(_allowed_edits(max(len(one), len(other)), similarity)))
 
     with Workspace(texts.sparkSession) as space:
-        lines = space.save(line_fingerprints(texts))
+        lines = space.save(line_fingerprints(texts, similarity))
         forms = space.save(
-            lines.groupBy("form", "fingerprint").agg(
+            lines.groupBy("form", "fingerprint", "narrower").agg(
                 F.count("*").alias("copies"), F.min(F.struct("doc_id", "line")).alias("first")
             )
         )
-        postings = space.save(_postings(forms, radius))
+        every_width = F.explode(F.array_append("narrower", F.col("fingerprint")))
+        printed = forms.select("form", "copies", "first", every_width.alias("fingerprint"))
+        postings = space.save(_postings(printed, radius))
         labels = SimilarityJoin(
             space,
-            space.save(_candidate_lines(texts, forms, postings)),
+            space.save(_candidate_lines(texts, printed, postings)),
             postings,
             lambda one, other: distance(one, other) <= radius,
             match,
@@ -97,10 +101,23 @@ def normal_form(line: str, table: np.ndarray) -> str:
     return folded[folded != SPACE].tobytes().decode("utf-32-le")
 
 
-def line_fingerprints(texts: DataFrame) -> DataFrame:
-    """Each line with a normal form: `doc_id`, `line` (from 0), the `form`'s hash, `fingerprint`."""
-    hash_lines = partial(_hash_lines, table=folding_table())
-    return texts.mapInArrow(hash_lines, "doc_id long, line int, form long, fingerprint long")
+def line_fingerprints(texts: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """Each line with a normal form: `doc_id`, `line` (from 0), the `form`'s hash, `fingerprint`.
+
+    `narrower` has its fingerprints at each lesser width that a form within `similarity` can have.
+    """
+    hash_lines = partial(_hash_lines, table=folding_table(), similarity=similarity)
+    columns = "doc_id long, line int, form long, fingerprint long, narrower array<long>"
+    return texts.mapInArrow(hash_lines, columns)
+
+
+def _allowed_edits(longer: np.ndarray | int, similarity: float) -> np.ndarray | float:
+    """The most edits between two like forms, given the length of the `longer` one."""
+    return ((1 - similarity) * longer + 1e-9) // 1
+
+
+def _gram_widths(lengths: np.ndarray) -> np.ndarray:
+    return 2 + np.searchsorted(WIDER_GRAMS_FROM, lengths, "right")
 
 
 def _majorities(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -114,9 +131,10 @@ def _majorities(hashes: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> n
     return np.packbits(won, axis=1).view(np.int64).ravel()
 
 
-def _simhashes(folded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _simhashes(
+    folded: np.ndarray, starts: np.ndarray, lengths: np.ndarray, widths: np.ndarray
+) -> np.ndarray:
     """The fingerprint of each form, from the n-grams of it and the line break after it."""
-    widths = 2 + np.searchsorted(WIDER_GRAMS_FROM, lengths, "right")
     prints = np.empty(len(starts), np.int64)
     for width in np.unique(widths).tolist():
         chosen = widths == width
@@ -126,7 +144,7 @@ def _simhashes(folded: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return prints
 
 
-def _hash_lines(batches: Batches, table: np.ndarray) -> Batches:
+def _hash_lines(batches: Batches, table: np.ndarray, similarity: float) -> Batches:
     for batch in slices(batches):
         points, bounds = code_points(batch["text"])
         lines = np.diff(np.searchsorted(np.flatnonzero(points == NEWLINE), bounds))
@@ -136,12 +154,17 @@ def _hash_lines(batches: Batches, table: np.ndarray) -> Batches:
         lengths = np.diff(ends, prepend=-1) - 1
         filled = np.flatnonzero(lengths)
         starts, lengths = (ends - lengths)[filled], lengths[filled]
+        widths = _gram_widths(lengths)
+        more = widths - _gram_widths(lengths - _allowed_edits(lengths, similarity))
+        form, less = owners(more + 1), ranges(0, more + 1)
+        prints = _simhashes(folded, starts[form], lengths[form], widths[form] - less)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(owners(lines)[filled]),
                 "line": ranges(0, lines)[filled].astype(np.int32),
                 "form": span_hashes(folded, starts, starts + lengths).view(np.int64),
-                "fingerprint": _simhashes(folded, starts, lengths),
+                "fingerprint": prints[less == 0],
+                "narrower": lists(more, prints[less > 0]),
             }
         )
 
@@ -194,7 +217,7 @@ def _postings(forms: DataFrame, radius: int) -> DataFrame:
 
 
 def _candidate_lines(texts: DataFrame, forms: DataFrame, postings: DataFrame) -> DataFrame:
-    """The forms that have postings as nodes, with their first occurrence as the payload."""
+    """Each form as a node under each posted fingerprint, with its first occurrence as payload."""
     posted = postings.select(F.col("group").alias("fingerprint")).distinct()
     wanted, found = materialize_measuring(
         lookup(forms, posted, "fingerprint")

@@ -3,6 +3,7 @@
 import re
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -19,8 +20,16 @@ def form_of(line: str) -> str:
     return re.sub(r"\d", "0", "".join(char.lower()[0] for char in line if char.isalnum()))
 
 
-def simhash_bits(form: str) -> np.ndarray:
-    width = 2 + sum(len(form) >= 3**power for power in range(3, 13))
+def width_at(length: int) -> int:
+    return 2 + sum(length >= 3**power for power in range(3, 13))
+
+
+def partner_widths(form: str, similarity: float) -> set[int]:
+    return {width_at(length) for length in range(len(form) + 1) if length / len(form) >= similarity}
+
+
+def simhash_bits(form: str, width: int | None = None) -> np.ndarray:
+    width = width or width_at(len(form))
     grams = window_hashes(np.array([ord(char) for char in f"{form}\n"]), width)
     votes = np.outer(grams.astype(np.uint32), lines.VOTE_FACTORS) & lines.KEEP_FINITE
     return votes.view(np.float32).sum(axis=0, dtype=float) > 0
@@ -28,11 +37,18 @@ def simhash_bits(form: str) -> np.ndarray:
 
 def by_brute_force(texts: dict, radius: int, similarity: float) -> list[tuple]:
     forms = {form_of(line) for text in texts.values() for line in (text or "").split("\n")}
-    bits = {form: simhash_bits(form) for form in forms if form}
+    bits = {
+        form: {width: simhash_bits(form, width) for width in partner_widths(form, similarity)}
+        for form in forms
+        if form
+    }
     links = [
         (one, other)
         for one, other in combinations(bits, 2)
-        if np.count_nonzero(bits[one] != bits[other]) <= radius
+        if any(
+            np.count_nonzero(bits[one][width] != bits[other][width]) <= radius
+            for width in bits[one].keys() & bits[other].keys()
+        )
         and 1 - edit_distance(one, other) / max(len(one), len(other)) >= similarity
     ]
     assert len(links) > 50
@@ -115,5 +131,38 @@ def test_a_typo_mostly_stays_within_the_radius_and_other_lines_do_not(spark, wor
     assert np.bitwise_count(original ^ np.roll(original, 1)).min() > 12
 
 
+def pairs_across(random: Random, step: int, edits: int, count: int) -> list[tuple[str, str]]:
+    """Made-up lines of just under `step` letters, each with itself after `edits` insertions."""
+    pairs = []
+    for _ in range(count):
+        short, at = "".join(random.choices(ascii_lowercase, k=step - 1)), random.randrange(step)
+        added = "".join(random.choices(ascii_lowercase, k=edits))
+        pairs.append((short, short[:at] + added + short[at:]))
+    return pairs
+
+
+def test_insertions_and_deletions_across_a_change_of_width_go_by_edit_similarity(spark):
+    random, pairs = Random(7), []
+    for step in (27, 81, 243, 729):
+        most = (step - 1) // 4
+        for edits in (1, 2, most, most + 1):
+            grown, shrunk = pairs_across(random, step, edits, 2)
+            pairs += [grown, shrunk[::-1]]
+    alike = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    # At the widest radius related fingerprints meet even after many edits; unrelated ones do not.
+    found = cleaned(spark, enumerate(map("\n".join, pairs)), radius=16)
+    assert [row[3] for row in found] == alike
+
+
+def test_a_letter_inserted_across_a_change_of_width_is_found_as_often_as_below_it(spark):
+    random, steps = Random(8), (27, 81, 243, 729)
+    lengths = [step - below for below in (0, 1) for step in steps]
+    pairs = [pair for length in lengths for pair in pairs_across(random, length, 1, 200)]
+    found = cleaned(spark, enumerate(map("\n".join, pairs)))
+    across, below = np.reshape([row[3] for row in found], (2, len(steps), -1)).mean(axis=2)
+    assert (below > 0.5).all()
+    assert (across > below - 0.1).all()
+
+
 def test_no_documents_give_no_rows(spark):
     assert cleaned(spark, []) == []
