@@ -27,6 +27,16 @@ def _amount_band(amount: Column) -> Column:
     return F.when(amount > 0, F.floor(F.log2(amount) * 4).cast("string")).otherwise("none")
 
 
+def _per_payroll(payments: DataFrame) -> DataFrame:
+    return payments.groupBy("person_id", "payroll").agg(
+        total().alias("amount"),
+        F.bool_or(months_late() > 0).alias("late"),
+        F.bool_or(months_late() == 0).alias("on_time"),
+        F.bool_or(months_late() < 0).alias("early"),
+        F.min("municipality_id").alias("municipality_id"),
+    )
+
+
 def payroll_histories(payments: DataFrame, municipalities: DataFrame, month: date) -> DataFrame:
     """One row per person and payroll before `month`, with the `TRAITS` known at that payroll.
 
@@ -34,18 +44,10 @@ def payroll_histories(payments: DataFrame, municipalities: DataFrame, month: dat
     person missed the following payroll, and is null for -1: nothing from `month` on is read.
     """
     first_day = F.lit(month.replace(day=1))
-    monthly = (
-        gathered(payments.where(F.col("payroll_month") < first_day), "person_id")
-        .withColumn("payroll", month_number("payroll_month") - month_number(first_day))
-        .groupBy("person_id", "payroll")
-        .agg(
-            total().alias("amount"),
-            F.bool_or(months_late() > 0).alias("late"),
-            F.bool_or(months_late() == 0).alias("on_time"),
-            F.bool_or(months_late() < 0).alias("early"),
-            F.min("municipality_id").alias("municipality_id"),
-        )
+    earlier = payments.where(F.col("payroll_month") < first_day).withColumn(
+        "payroll", month_number("payroll_month") - month_number(first_day)
     )
+    monthly = gathered(earlier, "person_id", _per_payroll)
     history = Window.partitionBy("person_id").orderBy("payroll")
     payroll, place = F.col("payroll"), F.col("municipality_id")
     unbroken = payroll - F.first(payroll).over(history) == F.row_number().over(history) - 1

@@ -4,13 +4,14 @@ Spark's own skew handling covers only joins, and goes by compressed bytes, so it
 of identical rows. Here rows are counted, in a pass over the key columns alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stipend.session import shuffle_partitions
+from stipend.session import shuffle_partitions, task_rows
 from stipend.sources.scratch import materialize_measuring
 
 # Keys are counted in this many hash buckets per shuffle task. A bucket is hot if it holds more
@@ -61,10 +62,32 @@ def measure_spread(rows: DataFrame, keys: Sequence[str]) -> KeySpread:
     return KeySpread(bucket, sizes, total, largest, max(total // (tasks * PIECES_PER_TASK), 1))
 
 
-def gathered(rows: DataFrame, key: str) -> DataFrame:
-    """Partition `rows` by `key`, unless a key is hot.
+def partitioned(rows: DataFrame, size: int, *keys: str) -> DataFrame:
+    """Shuffle up to `size` rows by `keys`, so that the average task gets `task_rows` at most.
+
+    More rows thus make more tasks and not larger ones, in whole waves over the cores. Spark never
+    merges partitions whose number was named, so for one task's worth the number is left to it.
+    """
+    spark = rows.sparkSession
+    tasks, cores = ceil(size / task_rows(spark)), spark.sparkContext.defaultParallelism
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(ceil(tasks / cores) * cores, *keys)
+
+
+def gathered(
+    rows: DataFrame, key: str, reduced: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Partition `rows` by `key` into tasks of a bounded size, unless a key is hot.
 
     A chain of aggregations, windows and joins that all include the key then needs one shuffle
     instead of one each. With a hot key, each step keeps its own shuffle and reduces before it.
+
+    `reduced` is the chain's first aggregation, if that leaves few rows per key. Its result is
+    returned, and is partitioned in this way even if a key is hot.
     """
-    return rows.repartition(key) if measure_spread(rows, [key]).is_even else rows
+    spread = measure_spread(rows, [key])
+    if not spread.is_even:
+        return partitioned(reduced(rows), spread.rows, key) if reduced else rows
+    together = partitioned(rows, spread.rows, key)
+    return reduced(together) if reduced else together

@@ -15,6 +15,11 @@ Result = TypeVar("Result")
 BROADCAST_SETTING = "spark.stipend.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 
+# Spark sizes tasks by compressed bytes. A payment takes about ten in a shuffle but hundreds in a
+# task's hash tables and sorts, so shuffles whose rows were counted are cut by rows instead.
+TASK_ROWS_SETTING = "spark.stipend.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -49,6 +54,11 @@ def broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """The most rows that the average task gets from a shuffle whose rows were counted."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
