@@ -145,6 +145,11 @@ def continuous_dependency_all(
     )
 
 
+def _monthly_amounts(payments: DataFrame) -> DataFrame:
+    month = month_start("reference_month").alias("month")
+    return payments.groupBy("person_id", month).agg(total().alias("amount"))
+
+
 def receipt_spells(payments: DataFrame) -> DataFrame:
     """Each person's unbroken runs of paid reference months, with the gap before each run.
 
@@ -155,9 +160,7 @@ def receipt_spells(payments: DataFrame) -> DataFrame:
     spell = month_number("month") - F.row_number().over(person.orderBy("month"))
     previous_end = F.lag("end_month").over(person.orderBy("start_month"))
     return (
-        gathered(payments, "person_id")
-        .groupBy("person_id", month_start("reference_month").alias("month"))
-        .agg(total().alias("amount"))
+        gathered(payments, "person_id", _monthly_amounts)
         .withColumn("spell", spell)
         .groupBy("person_id", "spell")
         .agg(

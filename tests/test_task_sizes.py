@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stipend import schema
 from stipend.models.exits import payroll_histories
 from stipend.operators.skew import gathered
+from stipend.reports.histories import receipt_spells
 from stipend.session import TASK_ROWS_SETTING
 from tests.small_country import MUNICIPALITIES
 from tests.support import frame, month, rows
@@ -60,3 +61,11 @@ def test_payroll_histories_are_built_in_bounded_tasks(spark, payments):
     assert largest_task(histories) < MOST_ROWS
     outcomes = [(-5, False), (-4, True), (-2, False), (-1, None)]
     assert rows(histories, "payroll", "exited") == sorted(outcomes * PERSONS)
+
+
+def test_spells_are_found_in_bounded_tasks(payments):
+    spells = receipt_spells(payments)
+    assert 2 * largest_task(spells) < MOST_ROWS
+    first, second = (month(1), 2, None), (month(4), 2, 1)
+    found = rows(spells, "start_month", "months", "gap_before")
+    assert found == [first] * PERSONS + [second] * PERSONS
