@@ -145,6 +145,11 @@ def spend_change_breakdown(payments: DataFrame, municipalities: DataFrame) -> Da
     )
 
 
+def _monthly_amounts_by_place(payments: DataFrame) -> DataFrame:
+    month = month_start("reference_month").alias("month")
+    return payments.groupBy("person_id", month, "municipality_id").agg(total().alias("amount"))
+
+
 def municipality_moves(payments: DataFrame) -> DataFrame:
     """How often, and by how many persons, each move between two municipalities was made.
 
@@ -152,11 +157,7 @@ def municipality_moves(payments: DataFrame) -> DataFrame:
     id. A move is a change of home from one paid month to the next.
     """
     # After this aggregation a person's window is bounded by months times municipalities.
-    amounts = (
-        gathered(payments, "person_id")
-        .groupBy("person_id", month_start("reference_month").alias("month"), "municipality_id")
-        .agg(total().alias("amount"))
-    )
+    amounts = gathered(payments, "person_id", _monthly_amounts_by_place)
     person = Window.partitionBy("person_id")
     home_first = person.orderBy("month", F.desc("amount"), "municipality_id")
     return (

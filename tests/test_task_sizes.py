@@ -1,11 +1,14 @@
 """More payments must make more tasks and not larger ones. All payments here are made up."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from stipend import schema
 from stipend.models.exits import payroll_histories
 from stipend.operators.skew import gathered
+from stipend.reports.flows import municipality_moves
 from stipend.reports.histories import receipt_spells
 from stipend.session import TASK_ROWS_SETTING
 from tests.small_country import MUNICIPALITIES
@@ -69,3 +72,12 @@ def test_spells_are_found_in_bounded_tasks(payments):
     first, second = (month(1), 2, None), (month(4), 2, 1)
     found = rows(spells, "start_month", "months", "gap_before")
     assert found == [first] * PERSONS + [second] * PERSONS
+
+
+def test_moves_are_found_in_bounded_tasks(payments, capsys):
+    moves = municipality_moves(payments)
+    moves.explain()
+    shuffle = r"hashpartitioning\(person_id#\w+, (\d+)\), REPARTITION_BY_NUM"
+    (tasks,) = re.findall(shuffle, capsys.readouterr().out)
+    assert int(tasks) * TASK_ROWS >= 4 * PERSONS
+    assert rows(moves) == [(10, 11, PERSONS, PERSONS)]
