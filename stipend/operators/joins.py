@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stipend.operators.skew import measure_spread
+from stipend.operators.skew import measure_spread, partitioned
 from stipend.session import broadcast_rows
 from stipend.sources.scratch import materialize
 
@@ -27,24 +27,44 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     size: int | None = None,
+    *,
+    short_rows: bool = False,
 ) -> DataFrame:
     """Join `rows`, in which any key may be hot, to a `table` that has one row per key.
 
     A small table (see `is_small`) is broadcast. Otherwise hot keys are salted. Both inputs may be
     read more than once, so a costly one should be materialized. `how` is inner or a left join.
+
+    `short_rows`, such as payments, compress so well that Spark would give a task millions. Their
+    shuffle is cut by rows instead, so a task can hash its share of the table and need not sort.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table, size):
         return rows.join(F.broadcast(table), keys, how)
-    # Spark's estimate of a size can be far too low, and must not overrule the measurement.
-    shuffled = table.hint("merge")
     spread = measure_spread(rows, keys)
     if is_small(rows, spread.rows):
         return rows.join(narrowed(table, rows, *keys, size=spread.rows), keys, how)
-    if spread.is_even:
-        return rows.join(shuffled, keys, how)
-    dealt, copied = spread.salted(rows, copied=False), spread.salted(table, copied=True)
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    dealt, copied = rows, table
+    if not spread.is_even:
+        dealt, copied = spread.salted(rows, copied=False), spread.salted(table, copied=True)
+        keys.append("_salt")
+    if short_rows:
+        most = max(spread.rows, table.count() if size is None else size)
+        return _hash_join(dealt, copied, keys, how, most).drop("_salt")
+    # Spark's estimate of a size can be far too low, and must not overrule the measurement.
+    return dealt.join(copied.hint("merge"), keys, how).drop("_salt")
+
+
+def _hash_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, size: int
+) -> DataFrame:
+    """Join two sides of up to `size` rows each, in tasks of a bounded size."""
+    # A join straight after both shuffles raises their partitions to the session's number, and a
+    # write would then make as many tiny files. Renaming the keys in between keeps the number.
+    aliases = {key: f"_key_{key}" for key in keys}
+    shares = partitioned(table.withColumnsRenamed(aliases), size, *aliases.values())
+    shares = shares.toDF(*table.columns).hint("shuffle_hash")
+    return partitioned(rows, size, *keys).join(shares, keys, how)
 
 
 def narrowed(table: DataFrame, batch: DataFrame, *keys: str, size: int | None = None) -> DataFrame:

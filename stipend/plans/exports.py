@@ -23,12 +23,13 @@ def export_extract_files(tables: Snapshot, output: str) -> str:
     they replace an earlier export as the `current_delivery` under `output`.
     """
     spark, written = tables.spark, Observation()
-    named = lookup(tables.read("payments"), tables.read("persons"), "person_id")
+    placed = located(tables.read("payments"), tables.read("municipalities"))
+    # The tasks of the last join also sort their lines by month, so it is the one cut by rows.
+    flat = lookup(placed, tables.read("persons"), "person_id", short_rows=True)
     controls = F.count("*").alias("payments"), total().alias("total_amount")
     with Warehouse(spark, output).change() as draft:
         draft.marks[DELIVERY] = f"{DELIVERY}-{uuid4().hex}"
         folder = f"{draft.root}/{draft.marks[DELIVERY]}"
-        flat = located(named, tables.read("municipalities"))
         write_extract_files(flat.observe(written, *controls), folder)
         imported = build_payments(read_extract_files(spark, folder)).agg(*controls).first().asDict()
         if imported != written.get:

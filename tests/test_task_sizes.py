@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from stipend import schema
 from stipend.models.exits import payroll_histories
+from stipend.operators.joins import lookup
 from stipend.operators.skew import gathered
+from stipend.plans.exports import export_extract_files
 from stipend.reports.flows import municipality_moves
 from stipend.reports.histories import receipt_spells
 from stipend.session import TASK_ROWS_SETTING
 from tests.small_country import MUNICIPALITIES
-from tests.support import frame, month, rows
+from tests.support import frame, in_order, month, rows, warehouse_of
 
 TASK_ROWS = 600
 PERSONS = 3000
@@ -81,3 +83,38 @@ def test_moves_are_found_in_bounded_tasks(payments, capsys):
     (tasks,) = re.findall(shuffle, capsys.readouterr().out)
     assert int(tasks) * TASK_ROWS >= 4 * PERSONS
     assert rows(moves) == [(10, 11, PERSONS, PERSONS)]
+
+
+def test_an_export_is_written_by_bounded_tasks(spark, tmp_path, nothing_is_small):
+    tables = warehouse_of(
+        spark,
+        tmp_path,
+        municipalities=MUNICIPALITIES,
+        persons=[(person, f"P{person}", None) for person in range(PERSONS)],
+        payments=in_order(paid_four_times(spark).where(F.col("payroll_month") == month(1))),
+    )
+    export_extract_files(tables, str(tmp_path / "out"))
+    lines = [len(file.read_text().splitlines()) - 1 for file in tmp_path.glob("out/**/*.csv")]
+    assert sum(lines) == PERSONS
+    assert max(lines) < MOST_ROWS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_of_short_rows_equals_a_join(spark, payments, nothing_is_small, how):
+    some = payments.withColumn("person_id", F.nullif("person_id", F.lit(5)))
+    table = spark.range(PERSONS // 2).select(F.col("id").alias("person_id"), "id")
+    joined = lookup(some, table, "person_id", how, short_rows=True)
+    assert rows(joined) == rows(some.join(table, "person_id", how))
+
+
+def test_a_lookup_of_short_rows_makes_no_needless_tasks(spark, nothing_is_small):
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "2000")
+    try:
+        ids = spark.range(8 * PERSONS).toDF("person_id")
+        joined = lookup(ids, ids.withColumn("held", F.lit(1)), "person_id", short_rows=True)
+        needed = 8 * PERSONS / TASK_ROWS
+        assert 0 <= joined.rdd.getNumPartitions() - needed < spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(setting, usual)
