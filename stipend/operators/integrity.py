@@ -1,7 +1,7 @@
 """The rules that a database would enforce on every write, as checks over whole tables."""
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,8 @@ from stipend.operators.joins import count_by_key, lookup, marked, union_all
 from stipend.schema import MAX_LENGTH, OPTIONAL_COLUMNS
 from stipend.sources.scratch import materialize
 
+STAR_KEYS = ("municipality_id", "person_id", "payment_id")
+
 
 class IntegrityError(ValueError):
     """A change was refused as a whole because it would break a rule of the tables."""
@@ -60,56 +62,65 @@ def orphan_rows(child: DataFrame, **parents: DataFrame) -> DataFrame:
 
 
 def key_faults(primary: Mapping[str, DataFrame], foreign: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the `nulls`, `repeats` and `orphans` of several integer keys in one aggregation.
+    """Count the `nulls`, `repeats` and `orphans` of several integer keys in one job.
 
     Both arguments map a key column to a frame: the table it identifies, and one that refers to it.
     Keys travel as bits, 64 neighbours to a word, so serial keys such as payment ids shrink
     64-fold before the shuffle. The counts are exact.
     """
+    sides = {True: primary, False: foreign}
 
-    def as_bits(key: str, rows: DataFrame, is_primary: bool) -> DataFrame:
-        return rows.select(
-            F.lit(key).alias("key"),
-            F.shiftright(key, 6).alias("word"),
-            single_bit(F.col(key).bitwiseAND(63)).alias("bit"),
-            F.lit(is_primary).alias("is_primary"),
+    def values(key: str) -> DataFrame:
+        return union_all(
+            frames[key].select(key, F.lit(is_primary).alias("is_primary"))
+            for is_primary, frames in sides.items()
+            if key in frames
         )
 
-    def bits_where(condition: Column) -> Column:
-        return F.bit_or(F.when(condition, F.col("bit")).otherwise(0))
-
-    frames = [as_bits(key, rows, True) for key, rows in primary.items()]
-    frames += [as_bits(key, rows, False) for key, rows in foreign.items()]
-    is_primary, is_null = F.col("is_primary"), F.isnull("bit")
-    words = (
-        union_all(frames)
-        .groupBy("key", "word")
-        .agg(
-            F.count_if(is_null).alias("nulls"),
-            F.count_if(is_primary & ~is_null).alias("rows"),
-            bits_where(is_primary).alias("held"),
-            bits_where(~is_primary).alias("used"),
-        )
+    return union_all(_faults_of(values(key), key) for key in {**primary, **foreign})
+
+
+def _faults_of(values: DataFrame, key: str) -> DataFrame:
+    """`key_faults` of one key. On its own, a key is grouped by a bare number, which is fast."""
+    word, is_primary = F.col("word"), F.col("is_primary")
+    bit = single_bit(F.col(key).bitwiseAND(63))
+    placed = values.withColumn("word", F.shiftright(key, 6))
+    words = placed.groupBy(word).agg(
+        F.count_if(is_primary | F.isnull(key)).alias("rows"),
+        F.bit_or(F.when(is_primary, bit).otherwise(0)).alias("held"),
+        F.bit_or(F.when(~is_primary, bit).otherwise(0)).alias("used"),
     )
     unheld = F.col("used").bitwiseAND(F.bitwise_not("held"))
-    faults = words.groupBy("key").agg(
-        F.sum("nulls").alias("nulls"),
-        F.sum(F.col("rows") - F.bit_count("held")).alias("repeats"),
+    faults = words.groupBy(F.lit(key).alias("key")).agg(
+        F.sum(F.when(word.isNull(), F.col("rows"))).alias("nulls"),
+        F.sum(F.when(word.isNotNull(), F.col("rows") - F.bit_count("held"))).alias("repeats"),
         F.sum(F.bit_count(unheld)).alias("orphans"),
     )
     return faults.fillna(0)
 
 
-def star_faults(municipalities: DataFrame, persons: DataFrame, payments: DataFrame) -> Counter:
-    """The `key_faults` of the three primary keys and both foreign keys, by key and kind."""
-    primary = {"municipality_id": municipalities, "person_id": persons, "payment_id": payments}
-    foreign = {"municipality_id": payments, "person_id": payments}
-    kinds, found = ("nulls", "repeats", "orphans"), key_faults(primary, foreign).collect()
+def star_faults(
+    municipalities: DataFrame,
+    persons: DataFrame,
+    payments: DataFrame,
+    keys: Collection[str] = STAR_KEYS,
+) -> Counter:
+    """The `key_faults` of the three primary keys and both foreign keys, by key and kind.
+
+    Only the key columns named in `keys` are read.
+    """
+    tables = dict(zip(STAR_KEYS, (municipalities, persons, payments)))
+    primary = {key: tables[key] for key in keys}
+    foreign = {key: payments for key in keys if key != "payment_id"}
+    found = key_faults(primary, foreign).collect() if keys else []
+    kinds = ("nulls", "repeats", "orphans")
     return Counter({(row.key, kind): row[kind] for row in found for kind in kinds})
 
 
-def require_sound_keys(*star: DataFrame, inherited: Counter | None = None) -> None:
+def require_sound_keys(
+    *star: DataFrame, inherited: Counter | None = None, keys: Collection[str] = STAR_KEYS
+) -> None:
     """Raise `IntegrityError` if the three tables have more `star_faults` than were `inherited`."""
-    if faults := star_faults(*star) - (inherited or Counter()):
+    if faults := star_faults(*star, keys) - (inherited or Counter()):
         found = (f"{key} has {count} {kind}" for (key, kind), count in faults.items())
         raise IntegrityError("; ".join(sorted(found)))

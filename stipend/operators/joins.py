@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stipend.operators.skew import measure_spread, partitioned
 from stipend.session import broadcast_rows
-from stipend.sources.scratch import materialize
+from stipend.sources.scratch import materialize_measuring
 
 
 def is_small(rows: DataFrame, size: int | None = None) -> bool:
@@ -83,7 +83,8 @@ def matching(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     """Exactly the rows of `table` that agree on `keys` with a row of `batch`, whatever its size."""
     if is_small(batch):
         return narrowed(table, batch, *keys, size=0)
-    return lookup(table, materialize(batch.select(*keys).distinct()), keys, "left_semi")
+    wanted, found = materialize_measuring(batch.select(*keys).distinct(), size=F.count("*"))
+    return lookup(table, wanted, keys, "left_semi", found["size"], short_rows=True)
 
 
 def marked(rows: DataFrame, key: str, flag: str) -> DataFrame:

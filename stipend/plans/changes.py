@@ -103,7 +103,9 @@ def _renumber(draft: Draft, changes: DataFrame, key: str, *tables: str) -> None:
     )
     revise = partial(
         draft.revise,
-        affected=lambda rows: lookup(rows, mapping, key, "left_semi", found["size"]),
+        affected=lambda rows: lookup(
+            rows, mapping, key, "left_semi", found["size"], short_rows=True
+        ),
         change=lambda rows: recode(rows, mapping, key),
     )
     # Two counted persons may become one. A municipality's counts simply move with its id.

@@ -14,7 +14,7 @@ from stipend.operators.key_changes import APPLIED
 from stipend.operators.selection import municipality_totals
 from stipend.plans import changes, loads, steps
 from stipend.plans.counter_upkeep import add_counter
-from stipend.schema import STAR
+from stipend.schema import PRIMARY_KEY, STAR
 from stipend.session import side_by_side
 from stipend.sources.warehouse import Snapshot, Warehouse
 
@@ -54,10 +54,14 @@ def maintenance_cycle(warehouse: Warehouse, inputs: Mapping[str, DataFrame]) ->
         add_counter(warehouse, keep_current=True)
     with warehouse.change() as draft:
         draft.drop(REFUSALS)
-        draft.replace(LOG, _standing(draft, 0))
-    inherited = star_faults(*map(warehouse.read, STAR))
+        inherited, _ = side_by_side(
+            warehouse.spark,
+            lambda: star_faults(*map(warehouse.read, STAR)),
+            lambda: draft.replace(LOG, _standing(warehouse, 0)),
+        )
     for step, job in enumerate(jobs, start=1):
-        _close_step(warehouse, step, job(), inherited)
+        before = warehouse.pinned()
+        _close_step(warehouse, before, step, job(), inherited)
     return warehouse.read(LOG)
 
 
@@ -80,14 +84,23 @@ def _delete(warehouse: Warehouse, table: str, requests: DataFrame) -> DataFrame:
     return outcomes.where(F.col("outcome").isin("blocked", "refused"))
 
 
-def _close_step(warehouse: Warehouse, step: int, refused: DataFrame, inherited: Counter) -> None:
+def _keys_at_risk(before: Snapshot, after: Snapshot) -> list[str]:
+    """The keys held by a table whose files changed. The others have the faults they had before."""
+    changed = {table for table in STAR if before.parts(table) != after.parts(table)}
+    return [PRIMARY_KEY[table] for table in STAR if changed & {table, "payments"}]
+
+
+def _close_step(
+    warehouse: Warehouse, before: Snapshot, step: int, refused: DataFrame, inherited: Counter
+) -> None:
     """Check that the step broke no key, and log the tables' state and the rows it `refused`."""
     row = F.to_json(F.struct(*refused.drop("outcome").columns)).alias("row")
     refusals = refused.select(F.lit(step).alias("step"), F.col("outcome").alias("reason"), row)
+    keys = _keys_at_risk(before, warehouse)
     with warehouse.change() as draft:
         side_by_side(
             warehouse.spark,
-            lambda: require_sound_keys(*map(warehouse.read, STAR), inherited=inherited),
+            lambda: require_sound_keys(*map(warehouse.read, STAR), inherited=inherited, keys=keys),
             lambda: draft.append(LOG, _standing(warehouse, step)),
             lambda: steps.quarantine(draft, REFUSALS, refusals),
         )

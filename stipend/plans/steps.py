@@ -117,7 +117,8 @@ def delete_matching(
     keys, found = materialize_measuring(keys.distinct(), size=F.count("*"))
 
     def joined(rows: DataFrame, how: str) -> DataFrame:
-        return lookup(rows, keys, keys.columns, how, found["size"])
+        # The rows that stay are written, and small tasks would make small files of them.
+        return lookup(rows, keys, keys.columns, how, found["size"], short_rows=how == "left_semi")
 
     def affected(rows: DataFrame) -> DataFrame:
         if narrow_by:
